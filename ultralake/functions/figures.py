@@ -28,7 +28,8 @@ def total(values: Column | str) -> Column:
 
 def mean_speed(places: int) -> Column:
     """The mean of the non-null speeds as `avg_speed`, to so many decimal places."""
-    return F.round(F.avg(SPEED), places).alias("avg_speed")
+    # Ten places first, or the order of adding would decide which way an exact half goes.
+    return F.round(F.round(F.avg(SPEED), 10), places).alias("avg_speed")
 
 
 def percentage(part: Column, whole: Column, places: int) -> Column:

@@ -28,10 +28,12 @@ def casefold(text: Column) -> Column:
 
     def fold(letter: Column) -> Column:
         # A trip through upper case folds every letter but the dotless i and the Cherokee script.
+        # Without the `concat`s, Spark would simplify the trip away.
+        trip = F.lower(F.concat(F.upper(F.concat(F.lower(letter)))))
         return (
             F.when(letter == "ı", letter)
             .when(letter.rlike(r"\p{IsCherokee}"), F.upper(letter))
-            .otherwise(F.lower(F.upper(F.lower(letter))))
+            .otherwise(trip)
         )
 
     by_letter = F.array_join(F.transform(F.split(text, ""), fold), "")

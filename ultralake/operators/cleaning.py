@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ultralake import schemas
@@ -178,12 +178,12 @@ def rejection_reason(rules: Rules = CURRENT) -> Column:
 def keep_one_copy(results: DataFrame) -> DataFrame:
     """One whole row per `result_id`.
 
-    A batch keeps the copy that sorts first, filled values before nulls, so reruns agree. Spark
-    applies that limit in every input task before the shuffle: a result delivered a billion times
-    leaves each task once. A stream keeps the first copy to arrive and all ids in its state store.
+    A batch keeps the copy that sorts last, which favours filled values and makes reruns agree. As
+    an aggregate it is applied before the shuffle too: a result delivered a billion times leaves
+    each task once. A stream keeps the first copy to arrive, and all ids in its state store.
     """
     if results.isStreaming:
         return results.dropDuplicates(["result_id"])
-    order = [F.asc_nulls_last(name) for name in results.columns if name != "result_id"]
-    copy = F.row_number().over(Window.partitionBy("result_id").orderBy(*order))
-    return results.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+    copy = F.struct(*[name for name in results.columns if name != "result_id"])
+    kept = results.groupBy("result_id").agg(F.max(copy).alias("copy"))
+    return kept.select("result_id", "copy.*").select(*results.columns)

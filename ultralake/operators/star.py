@@ -6,7 +6,7 @@ No join here forces a broadcast. Spark broadcasts a dimension while its size is
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ultralake import schemas
@@ -20,29 +20,32 @@ FINISHERS = "event_number_of_finishers"
 def event_dimension(results: DataFrame) -> DataFrame:
     """One row per event, with `total_results`.
 
-    All attributes come from the same row, the one that sorts first, so label, km and type agree.
+    All attributes come from the same row, the one that sorts last, so label, km and type agree.
     Finishers are summed over result rows; `event_classes` has the total that counts a class once.
     """
-    return _one_row_per_event(results, F.min(F.struct(*EVENT_ATTRIBUTES)), F.count("*"))
+    # Choosing a row needs a sort, so the results are first hashed down to about one row a class.
+    classes = results.groupBy("event_id", *EVENT_ATTRIBUTES)
+    return _one_row_per_event(classes.agg(F.sum(FINISHERS).alias(FINISHERS), row_count()))
 
 
-def merge_events(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Two event dimensions as one. Known events keep their attributes; the totals add up."""
-    both = known.withColumn("is_new", F.lit(False)).unionByName(
-        arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-    )
-    shown = F.min(F.struct("is_new", *EVENT_ATTRIBUTES))
-    return _one_row_per_event(both, shown, F.sum("total_results")).select(*known.columns)
+def merge_events(known: DataFrame, arrived: DataFrame, keep_attributes: bool = False) -> DataFrame:
+    """The event dimension of two sets of results, from the dimensions of each.
+
+    With `keep_attributes` only the totals of known events change, so that rows already joined with
+    them stay right.
+    """
+    marked = known.withColumn("is_kept", F.lit(keep_attributes))
+    both = marked.unionByName(arrived.withColumn("is_kept", F.lit(False)), allowMissingColumns=True)
+    return _one_row_per_event(both, "is_kept").select(*known.columns)
 
 
-def _one_row_per_event(rows: DataFrame, shown: Column, total_results: Column) -> DataFrame:
+def _one_row_per_event(rows: DataFrame, *precedence: str) -> DataFrame:
+    totals = FINISHERS, "total_results"
     events = rows.groupBy("event_id").agg(
-        shown.alias("shown"),
-        F.sum(FINISHERS).alias(FINISHERS),
-        total_results.alias("total_results"),
+        F.max(F.struct(*precedence, *EVENT_ATTRIBUTES)).alias("shown"),
+        *[F.sum(name).alias(name) for name in totals],
     )
-    attributes = [f"shown.{name}" for name in EVENT_ATTRIBUTES]
-    return events.select("event_id", *attributes, FINISHERS, "total_results")
+    return events.select("event_id", *[f"shown.{name}" for name in EVENT_ATTRIBUTES], *totals)
 
 
 def event_classes(results: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a call site for every expression takes longer than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM's own Unicode case rules spare every executor seconds of loading another set.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
