@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ultralake import schemas
+from ultralake.sources.warehouse import Table, Warehouse
 
 TABLES = {
     "landing_files": schemas.LANDING_FILES,
@@ -164,6 +165,27 @@ def settings(spark, values: dict):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+class FailingWarehouse(Warehouse):
+    """The same warehouse, except that every write to one table ends in an error."""
+
+    def __init__(self, sound: Warehouse, table: Table, after_writing: bool = False):
+        super().__init__(sound.spark, sound.location)
+        self.failing, self.after_writing = table, after_writing
+
+    def append(self, table, *arguments):
+        return self._attempt(super().append, table, *arguments)
+
+    def replace(self, table, *arguments):
+        return self._attempt(super().replace, table, *arguments)
+
+    def _attempt(self, write, table, *arguments):
+        if table != self.failing:
+            return write(table, *arguments)
+        if self.after_writing:
+            write(table, *arguments)
+        raise OSError("power cut")
+
+
 def _row_order(row: tuple) -> tuple:
     def order(value):
         if value is None or value != value:

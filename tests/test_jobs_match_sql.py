@@ -1,6 +1,9 @@
 """Every job whose result SQL can state is compared with DuckDB, in columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from tests.support import assert_same_table, run_sql
 from ultralake.plans import sql
@@ -19,9 +22,27 @@ ASCENDING = {
 DESCENDING = {"gender_conflicts": "cnt", "top_countries": "total_results"}
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample, empty):
+    """The selected jobs' results. Small jobs mostly wait, so several run at once."""
+    sources = {"test_job_matches_sql": sample, "test_job_handles_empty_tables": empty}
+    cases = [
+        (test.callspec.params["name"], sources[test.originalname])
+        for test in request.session.items
+        if test.module is request.module
+    ]
+
+    def run(name: str, source: str):
+        return JOBS[name](spark, source).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(inheritable_thread_target(spark)(run), *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sql.names())
-def test_job_matches_sql(spark, sample, name):
-    actual = JOBS[name](spark, sample).toArrow()
+def test_job_matches_sql(outcomes, sample, name):
+    actual = outcomes[name, sample].result()
 
     assert actual.num_rows > 0
     assert_same_table(actual, run_sql(sample, sql.statement(name)))
@@ -31,8 +52,8 @@ def test_job_matches_sql(spark, sample, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_handles_empty_tables(spark, empty, name):
-    actual = JOBS[name](spark, empty).toArrow()
+def test_job_handles_empty_tables(outcomes, empty, name):
+    actual = outcomes[name, empty].result()
 
     if name in sql.names():
         assert_same_table(actual, run_sql(empty, sql.statement(name)))

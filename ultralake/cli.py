@@ -38,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     run = refresh.full_refresh if args.full else refresh.incremental_refresh
     rules = RECOVERING if args.recover_date_ranges else CURRENT
-    return run(Warehouse(spark, args.warehouse, args.name), args.landing, args.archive, rules)
+    warehouse = Warehouse(spark, args.warehouse, args.name)
+    return refresh.sizes(warehouse, run(warehouse, args.landing, args.archive, rules))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -1,5 +1,7 @@
 """Ids hashed from a row's own values, so that every run and every stream agrees on them."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ ID_PARTS = {
 }
 
 
+@cache
 def derived_id(name: str) -> Column:
     """The id called `name`: the hex SHA-256 of its non-null parts, joined by the separator."""
     parts = [F.col(part).cast("string") for part in ID_PARTS[name]]

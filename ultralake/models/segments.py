@@ -22,10 +22,9 @@ def course_segments(results: DataFrame, segments: int, seed: int = 0) -> DataFra
     """
     courses = scratch.stage(_courses(results), "courses")
     logs = [F.log(trait) for trait in TRAITS]
-    count, means, spreads = courses.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
-    if count == 0:
+    moments = F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    means, spreads = courses.agg(*moments).first()
+    if not any(spread and spread > CONSTANT for spread in spreads):
         return courses.withColumn("segment", F.lit(0))
 
     coordinates = {

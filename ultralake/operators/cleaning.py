@@ -4,7 +4,7 @@ Everything up to the removal of copies works row by row, without a shuffle, on b
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -82,14 +82,18 @@ def interpret(raw: DataFrame, rules: Rules = CURRENT) -> DataFrame:
 
 def with_speed(rows: DataFrame) -> DataFrame:
     """Add the race's km and type, and replace the reported speed by a recomputed one."""
+    return rows.withColumns(_speed_columns())
+
+
+# The large expressions are cached because a stream would build them anew for every batch.
+@cache
+def _speed_columns() -> dict[str, Column]:
     label, performance = F.col(LABEL), F.col("athlete_performance")
-    return rows.withColumns(
-        {
-            "event_distance_km": measures.race_km(label),
-            "event_type": measures.race_type(label),
-            SPEED: measures.average_speed(label, performance),
-        }
-    )
+    return {
+        "event_distance_km": measures.race_km(label),
+        "event_type": measures.race_type(label),
+        SPEED: measures.average_speed(label, performance),
+    }
 
 
 def with_measures(rows: DataFrame) -> DataFrame:
@@ -106,27 +110,37 @@ def with_measures(rows: DataFrame) -> DataFrame:
 
 def with_start_date(rows: DataFrame, recover_date_ranges: bool = False) -> DataFrame:
     """Add `event_date`, the first day of the race, or null if it cannot be read."""
+    as_text, as_date = _start_date_steps(recover_date_ranges)
+    return rows.withColumn("event_date", as_text).withColumn("event_date", as_date)
+
+
+@cache
+def _start_date_steps(recover_date_ranges: bool) -> tuple[Column, Column]:
     written = F.col("event_dates")
     first_day = dates.without_range_end(written)
     if recover_date_ranges:
         first_day = F.coalesce(dates.long_range_start(written), first_day)
-    as_text = rows.withColumn("event_date", first_day)
-    return as_text.withColumn("event_date", dates.plain_date(F.col("event_date")))
+    return first_day, dates.plain_date(F.col("event_date"))
 
 
 def with_tidy_attributes(rows: DataFrame, rules: Rules = CURRENT) -> DataFrame:
     """Repair the race name and the athlete's profile, and add the host country."""
-    born = F.col("athlete_year_of_birth")
+    return rows.withColumns(_tidy_columns(rules))
+
+
+@cache
+def _tidy_columns(rules: Rules) -> dict[str, Column]:
+    name, born = attributes.unquoted(F.col("event_name")), F.col("athlete_year_of_birth")
     tidy = {
-        "event_name": attributes.unquoted(F.col("event_name")),
+        "event_name": name,
+        "event_country": attributes.host_country(name),
         "athlete_year_of_birth": attributes.birth_year(born, *rules.birth_years),
     }
     if rules.standardise_text:
-        tidy["event_name"] = F.trim(tidy["event_name"])
+        tidy["event_name"] = F.trim(name)
         tidy["athlete_country"] = F.upper("athlete_country")
         tidy["athlete_age_category"] = attributes.standard_category(F.col("athlete_age_category"))
-    host = attributes.host_country(F.col("event_name"))
-    return rows.withColumns(tidy).withColumn("event_country", host)
+    return tidy
 
 
 def with_ids(rows: DataFrame) -> DataFrame:
@@ -164,6 +178,7 @@ def no_speed_causes() -> dict[str, Column]:
     }
 
 
+@cache
 def is_valid(rules: Rules = CURRENT) -> Column:
     """Whether an interpreted row breaks no rule."""
     return ~reduce(or_, faults(rules).values())

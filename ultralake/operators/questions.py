@@ -54,6 +54,7 @@ FIGURES = {
     r"(?:how many|number of|most|fewest) (?:athlete )?profiles": "profiles",
     r"(?:how many|number of|most|fewest) countries": "countries",
 }
+COMPARISON = r"\b(most|fewest|fastest|slowest|(highest|lowest)(?! speed))\b"
 COUNTED_ONCE = {"races": "event_name", "profiles": "athlete_id", "countries": "athlete_country"}
 FILLERS = frozenset(
     "a all among are at athletes been did do does events finishers for had has have held highest "
@@ -111,6 +112,9 @@ def understand(text: str) -> Question:
         raise ValueError(f"Cannot answer {text!r}: ask for one of {list(FIGURES.values())}")
     if len({condition.split(" = ")[0] for condition in conditions}) < len(conditions):
         raise ValueError(f"Cannot answer {text!r}: {conditions} exclude each other")
+    compares = figures == ["share of results"] or re.search(COMPARISON, text, re.IGNORECASE)
+    if compares and not breakdown:
+        raise ValueError(f"Cannot answer {text!r}: say what to compare, as in 'by gender'")
     lowest_first = re.search(r"\b(fewest|slowest|lowest|minimum)\b", text, re.IGNORECASE)
     return Question(text, figures[0], tuple(conditions), breakdown, top, bool(lowest_first))
 

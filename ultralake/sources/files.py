@@ -1,11 +1,19 @@
 """Folder operations on whichever file system Spark itself would use for a path."""
 
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    hadoop_path, configuration = _hadoop(spark)
+    location = hadoop_path(path)
+    return location.getFileSystem(configuration), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from ultralake.sources import files, scratch
 
-LAYERS = ("bronze", "silver", "gold")
 WHOLE_FOLDER = {"recursiveFileLookup": "true"}
 # By default a file stream ignores files that are a week older than the newest it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
@@ -51,74 +50,68 @@ class Warehouse:
         self.spark = spark
         self.location = files.qualified(spark, location or scratch.new_folder(spark, "warehouse"))
         self.name = name or f"races_{hashlib.sha256(self.location.encode()).hexdigest()[:10]}"
+        self._described: dict[str, str] = {}
 
     def catalog_name(self, table: Table) -> str:
         """The name under which SQL finds the table."""
         return f"{self._namespace(table.layer)}.`{table.name}`"
 
-    def create_namespaces(self, layers: tuple[str, ...] = LAYERS) -> None:
-        """Create the layers' namespaces where they are missing."""
-        for layer in layers:
-            folder = _sql_text(f"{self.location}/{layer}")
-            self.spark.sql(
-                f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(layer)} LOCATION {folder}"
-            )
+    def home(self, table: Table) -> str:
+        """The folder that holds all versions of the table."""
+        return f"{self.location}/{table.layer}/{table.name}"
 
-    def exists(self, table: Table) -> bool:
-        """Whether the table has been created."""
-        return bool(self._versions(table))
+    def versions(self, table: Table) -> list[str]:
+        """The folders of the table's versions, oldest first. All but the last may be discarded."""
+        names = files.names_matching(self.spark, f"{self.home(table)}/v[0-9]*")
+        return [f"{self.home(table)}/{name}" for name in names]
 
     def path(self, table: Table) -> str:
         """The folder of the table's current version."""
-        versions = self._versions(table)
-        if not versions:
+        if not (versions := self.versions(table)):
             raise FileNotFoundError(f"{self.location} has no table {table.layer}.{table.name}")
-        return f"{self.home(table)}/{versions[-1]}"
-
-    def home(self, table: Table) -> str:
-        """The folder that holds all versions of the table."""
-        return f"{self.location}/{table.layer}/{table.name}"
-
-    def superseded(self, table: Table) -> list[str]:
-        """The folders of earlier versions, oldest first, for the site's retention policy."""
-        return [f"{self.home(table)}/{version}" for version in self._versions(table)[:-1]]
+        return versions[-1]
 
     def increments(self, table: Table) -> list[str]:
         """The names under which the current version was written and extended."""
-        return files.names_matching(self.spark, f"{self.path(table)}/[^_.]*")
+        return self._increments_in(self.path(table))
 
     def read(self, table: Table, increments: Iterable[str] | None = None) -> DataFrame:
         """The rows that the table, or the named increments, hold now; later writes do not show."""
         path = self.path(table)
-        names = self.increments(table) if increments is None else increments
-        return self.spark.read.schema(table.schema).parquet(*[f"{path}/{name}" for name in names])
+        names = self._increments_in(path) if increments is None else increments
+        return self._scan(table, *[f"{path}/{name}" for name in names])
 
     def stream(self, table: Table, **options) -> DataFrame:
         """The table as a stream of appended rows."""
         return stream_parquet(self.spark, self.path(table), table.schema, **options)
 
-    def create(self, table: Table, afresh: bool = False) -> None:
-        """Start the table empty if it is missing, or in any case if `afresh`."""
-        if afresh or not self.exists(table):
-            files.make_folder(self.spark, self._next_version(table))
-        self._describe(table)
+    def create(self, table: Table, afresh: bool = False) -> str:
+        """Start the table empty if it is missing, or in any case if `afresh`; return its folder."""
+        versions = self.versions(table)
+        if afresh or not versions:
+            versions.append(self._version_after(table, versions))
+            files.make_folder(self.spark, versions[-1])
+        self._describe(table, versions[-1])
+        return versions[-1]
 
     def replace(self, table: Table, rows: DataFrame, increment: str = "all") -> DataFrame:
         """Make `rows`, which may derive from the table itself, its content; return it as stored."""
-        pending = self._pending(table)
+        version, pending = self._version_after(table, self.versions(table)), self._pending(table)
         _write(table, rows, f"{pending}/{increment}")
-        files.publish(self.spark, pending, self._next_version(table))
-        self._describe(table)
-        return self.read(table)
+        files.publish(self.spark, pending, version)
+        self._describe(table, version)
+        return self._scan(table, f"{version}/{increment}")
 
     def append(self, table: Table, rows: DataFrame, increment: str) -> DataFrame:
         """Add `rows`, unless this increment was added before; return the increment as stored."""
-        if increment not in self.increments(table):
-            target, pending = f"{self.path(table)}/{increment}", self._pending(table)
+        path = self.path(table)
+        if not files.exists(self.spark, f"{path}/{increment}"):
+            pending = self._pending(table)
             _write(table, rows, pending)
-            files.publish(self.spark, pending, target)
-            self._describe(table)
-        return self.read(table, [increment])
+            files.publish(self.spark, pending, f"{path}/{increment}")
+            self._describe(table, path)
+            self.spark.catalog.refreshTable(self.catalog_name(table))
+        return self._scan(table, f"{path}/{increment}")
 
     def update(
         self, table: Table, change: Callable[[DataFrame], DataFrame], increment: str
@@ -131,25 +124,33 @@ class Warehouse:
     def _namespace(self, layer: str) -> str:
         return f"`{self.name}_{layer}`"
 
-    def _versions(self, table: Table) -> list[str]:
-        return files.names_matching(self.spark, f"{self.home(table)}/v[0-9]*")
+    def _increments_in(self, version: str) -> list[str]:
+        return files.names_matching(self.spark, f"{version}/[^_.]*")
 
-    def _next_version(self, table: Table) -> str:
-        latest = max((int(version[1:]) for version in self._versions(table)), default=0)
+    def _version_after(self, table: Table, versions: list[str]) -> str:
+        latest = int(versions[-1].rpartition("/v")[2]) if versions else 0
         return f"{self.home(table)}/v{latest + 1:08d}"
 
     def _pending(self, table: Table) -> str:
         return f"{self.home(table)}/_pending-{uuid4().hex}"
 
-    def _describe(self, table: Table) -> None:
-        name, path = self.catalog_name(table), self.path(table)
+    def _scan(self, table: Table, *folders: str) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*folders)
+
+    def _describe(self, table: Table, version: str) -> None:
+        """Point the catalog at this version, creating the namespace and the entry if missing."""
+        name = self.catalog_name(table)
+        if self._described.get(name) == version:
+            return
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(path)}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(version)}")
         else:
-            self.create_namespaces((table.layer,))
+            namespace, folder = self._namespace(table.layer), f"{self.location}/{table.layer}"
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_sql_text(folder)}")
             self.spark.catalog.createTable(
-                name, path, "parquet", table.schema, table.description, **WHOLE_FOLDER
+                name, version, "parquet", table.schema, table.description, **WHOLE_FOLDER
             )
+        self._described[name] = version
 
 
 def _write(table: Table, rows: DataFrame, path: str) -> None:
