@@ -27,12 +27,13 @@ _RAW = [
             "٠٦.٠١.٢٠١٨",
         )
     ],
-    *[record(label=label) for label in ("50.km", "50\tkm", "050km", "0km", "9" * 30 + "km", "5e1km")],
+    *[record(label=f"{km}km") for km in ("50.", "50\t", "050", "0", "9" * 30, "5e1")],
     *[record(performance=text) for text in ("4:52:39h", "4:99:99  h", "9" * 30 + ":00:00 h")],
     record(label="24h", performance="192.06 km"),
     record(label="0h", performance="0 km"),
-    *[record(name=name) for name in ('" Lake" (\tSWE ) ', "(a)(b", "((SWE))", "x" * 5000, "😀", "ｚ")],
-    *[record(country=country) for country in ("ñor", "ÑOR", " SWE", "xXx", " XXX")],
+    *[record(name=name) for name in ('" Lake" (\tSWE ) ', "(a)(b", "((SWE))")],
+    *[record(name=name) for name in ("x" * 5000, "😀", "ｚ")],
+    *[record(country=country) for country in ("ñor", "ÑOR", "\u00a0SWE", "xXx", " XXX")],
     record(gender="M", category=None),
     record(gender=None, category="M"),
     record(landed_at=datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=UTC), delivery_id=-1),
@@ -79,7 +80,7 @@ _FILES = {
     "header only.csv": HEADER,
     "../outside.csv": "\n \r\n" + "\r\n".join([HEADER, *_LINES[:2], "\t", csv_line()]),
     "_hidden.csv": "\n".join([HEADER, *_LINES, ""]),
-    "odd header.csv": 'Straße,STRASSE,"a / b, \\"c\\"",, Event  Name\t,\n' + csv_line(),
+    "odd header.csv": 'Straße,STRASSE,"a / b, \\"c\\"",,\u00a0Event  Name\t,\n' + csv_line(),
 }
 
 ROWS = {

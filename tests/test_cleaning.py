@@ -5,7 +5,16 @@ from datetime import date
 
 import pytest
 
-from tests.support import cleaned_frame, dicts, digest, raw_frame, record, result, spelled_out, tuples
+from tests.support import (
+    cleaned_frame,
+    dicts,
+    digest,
+    raw_frame,
+    record,
+    result,
+    spelled_out,
+    tuples,
+)
 from ultralake import schemas
 from ultralake.operators import cleaning, cleaning_audits
 from ultralake.operators.cleaning import COMPLETE, CURRENT, LENIENT, RECOVERING
@@ -62,7 +71,7 @@ def outcomes(spark):
     """The valid and the rejected rows of all cases, by the case's number."""
     changes = [change for change, _ in KEPT + REJECTED]
     raw = raw_frame(spark, [record(delivery_id=n, **change) for n, change in enumerate(changes)])
-    both = cleaning.valid_results(raw), cleaning.rejected_results(raw)
+    both = cleaning.with_ids(cleaning.valid_rows(raw)), cleaning.rejected_results(raw)
     return [{row["delivery_id"]: row for row in dicts(rows)} for rows in both]
 
 
@@ -157,7 +166,7 @@ def test_long_ranges_are_recovered_from_their_first_day(spark):
 def test_an_upgraded_table_needs_no_further_upgrade(spark):
     outdated = [result(country="swe"), result(name=" Lake Loop (SWE)"), result(country="XXX")]
     stored = cleaned_frame(spark, [result(), *outdated])
-    upgraded = cleaning.clean_results(stored.select(*schemas.SOURCE.names))
+    upgraded = cleaning.clean_results(stored)
     new_ids = [result()["result_id"], result()["result_id"], None]
 
     assert tuples(cleaning_audits.changed_ids(stored)) == sorted(

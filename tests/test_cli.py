@@ -24,10 +24,13 @@ def test_a_refreshed_warehouse_serves_jobs_and_questions(spark, landing_folder,
     main(["run", "top_countries", *warehouse, "--set", "k=1", "--output", str(tmp_path / "top")])
     main(["run", "merged_result_audit", *warehouse, "--output", str(tmp_path / "merged")])
     main(["ask", "How many countries took part in 2018?", *warehouse])
+    main(["sql", "SELECT min(`Event distance/length`) FROM races_bronze.raw_results", *warehouse])
 
+    shown = capsys.readouterr().out
     assert tuples(pq.read_table(tmp_path / "top")) == [("NOR", 1, 10.25)]
     assert tuples(pq.read_table(tmp_path / "merged"), "copies", "deliveries") == [(2, 1)]
-    assert "|countries where year_of_event = 2018|NULL|2.0" in capsys.readouterr().out
+    assert "|countries where year_of_event = 2018|NULL|2.0" in shown
+    assert "|50km" in shown
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import cleaned_frame, dicts, result, tuples
-from ultralake.models import segments, speed
+from ultralake.models import difficulty, segments, speed
 from ultralake.plans import models
 from ultralake.schemas import LABEL, SPEED
 from ultralake.sources import inputs
@@ -21,16 +21,18 @@ def measured(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.query(f"event_type == 'distance' and {SPEED} > 0 and event_distance_km > 0")
 
 
-def test_course_difficulty_equals_alternating_means_over_single_rows(spark, sample, stored):
+@pytest.mark.parametrize("sweeps, few_profiles", [(10, difficulty.FEW_PROFILES), (3, 0)])
+def test_course_difficulty_equals_alternating_means(spark, sample, stored, sweeps, few_profiles):
     rows = stored[stored[SPEED] > 0].dropna(subset=["event_name", LABEL])
     course = [rows.event_name, rows[LABEL]]
     score, ability = np.log(rows[SPEED]) - np.log(rows[SPEED]).mean(), 0
-    for _ in range(10):
+    for _ in range(sweeps):
         effect = (score - ability).groupby(course).transform("mean")
         ability = (score - effect).groupby(rows.athlete_id).transform("mean")
     expected = np.exp(effect).groupby(course).agg(["size", "first"])
 
-    rated = tuples(models.course_difficulty(spark, sample))
+    results = inputs.stored_results(spark, sample)
+    rated = tuples(difficulty.course_difficulty(results, sweeps, few_profiles))
 
     assert [row[:3] for row in rated] == [(*key, size) for key, size in expected["size"].items()]
     assert [row[3] for row in rated] == pytest.approx(expected["first"].tolist(), rel=1e-9)
@@ -50,7 +52,8 @@ def test_speed_factors_equal_least_squares(spark, sample, stored):
 
     fitted = dicts(models.speed_factor_model(spark, sample))
 
-    assert [(row["term"], row["training_rows"]) for row in fitted] == [(t, len(rows)) for t in terms]
+    assert [row["term"] for row in fitted] == list(terms)
+    assert {row["training_rows"] for row in fitted} == {len(rows)}
     assert [row["coefficient"] for row in fitted] == pytest.approx(expected, rel=1e-8)
 
 
@@ -77,7 +80,7 @@ def test_speed_factors_are_null_when_the_rows_leave_them_open(spark, lengths, bi
 
 
 @pytest.mark.parametrize("scale, share_of_baseline", [("sf0.01", 1.0), ("sf0.1", 0.85)])
-def test_predictions_beat_the_mean_on_the_held_out_season(spark, data_dir, scale, share_of_baseline):
+def test_predictions_beat_the_mean_on_held_out_rows(spark, data_dir, scale, share_of_baseline):
     rows = measured(pd.read_parquet(data_dir / scale / "stored_results.parquet"))
     earlier, latest = rows.query("year_of_event < 2022"), rows.query("year_of_event >= 2022")
 

@@ -53,7 +53,7 @@ def test_percentiles_by_class(spark, source, stored):
             assert_percentile(value, classes[row[:2]].to_numpy(), fraction, 0.01)
 
 
-def test_stored_sketches_serve_each_year_and_any_set_of_years(spark, source, stored, warehouse):
+def test_stored_sketches_serve_each_year_and_all_up_to_it(spark, source, stored, warehouse):
     years = dicts(reports.approx_yearly_kpis(spark, source, warehouse.location))
 
     assert len(years) == stored.year_of_event.nunique()
@@ -65,8 +65,12 @@ def test_stored_sketches_serve_each_year_and_any_set_of_years(spark, source, sto
             assert row[name] == about(year[column].nunique())
         assert row["events_to_date"] == about(so_far.event_name.nunique())
         assert row["profiles_to_date"] == about(so_far.athlete_id.nunique())
+    assert warehouse.read(tables.YEARLY_SKETCHES).count() == len(years)
+
+
+def test_sketches_serve_any_set_of_years(spark, source, stored):
+    (row,) = dicts(reports.approx_kpis_for_years(spark, source, [2015, 2022]))
 
-    (row,) = dicts(sketches.estimates_for_years(warehouse.read(tables.YEARLY_SKETCHES), [2015, 2022]))
     for column, name in sketches.SKETCHED.items():
         assert row[name] == about(stored.query("year_of_event in (2015, 2022)")[column].nunique())
 

@@ -65,6 +65,15 @@ def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
     assert tuples(spark.sql("SELECT * FROM club_gold.laps")) == [(0,)]
 
 
+def test_a_warehouse_does_not_take_over_the_catalog_entries_of_another(spark, warehouse, tmp_path):
+    warehouse.replace(LAPS, spark.range(1))
+
+    with pytest.raises(ValueError, match="another name"):
+        Warehouse(spark, str(tmp_path / "other"), warehouse.name).create(LAPS)
+
+    assert in_catalog(warehouse) == [(0,)]
+
+
 def test_reading_a_missing_table_says_which(warehouse):
     with pytest.raises(FileNotFoundError, match="gold.laps"):
         warehouse.read(LAPS)

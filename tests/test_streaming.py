@@ -14,7 +14,7 @@ from ultralake.operators.cleaning import LENIENT
 from ultralake.sources import tables
 from ultralake.sources.warehouse import stream_parquet
 from ultralake.streaming import gold, monitors, silver
-from ultralake.streaming.increments import catch_up
+from ultralake.streaming.increments import catch_up, replay
 
 EARLY = [record(), record(), record(country="XXX")]
 LATE = [record(club="Club Z"), record(dates="06.01.1798"), record(performance="04:52:39 h")]
@@ -107,6 +107,16 @@ def test_a_stop_between_the_two_marts_neither_loses_nor_doubles_rows(spark, ware
     assert tuples(gold.read_marts(warehouse), "event_type") == [("distance",)] * 2 + [("time",)]
 
 
+def test_a_replay_that_was_cut_short_delivers_the_rest_once(spark, tmp_path):
+    rows, folder = spark.range(30), str(tmp_path / "inbox")
+
+    next(replay(rows, folder, "id", 3))
+    assert 0 < len(pq.read_table(f"{folder}/arrived")) < 30
+
+    assert len(list(replay(rows, folder, "id", 3))) == 3
+    assert tuples(pq.read_table(f"{folder}/arrived")) == tuples(rows)
+
+
 def test_the_cleaning_operator_also_runs_on_a_stream_with_a_state_store(arrive, tmp_path):
     sizes = []
     for rows in (EARLY, LATE):

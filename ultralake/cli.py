@@ -1,4 +1,4 @@
-"""Refresh a race-results warehouse, run one of its jobs or ask it a question."""
+"""Refresh a race-results warehouse, run one of its jobs, or query it in words or in SQL."""
 
 import argparse
 import ast
@@ -12,7 +12,7 @@ from ultralake.operators.cleaning import CURRENT, RECOVERING
 from ultralake.operators.questions import Question, answer, understand
 from ultralake.plans.catalog import JOBS
 from ultralake.session import build_session
-from ultralake.sources import inputs
+from ultralake.sources import inputs, tables
 from ultralake.sources.warehouse import Warehouse
 
 
@@ -50,6 +50,11 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return answer(inputs.star(spark, _source(spark, args)), args.questions)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    Warehouse(spark, args.warehouse, args.name).register(tables.ALL)
+    return spark.sql(args.statement)
+
+
 def _source(spark: SparkSession, args: argparse.Namespace) -> inputs.Source:
     return args.tables or Warehouse(spark, args.warehouse)
 
@@ -86,14 +91,16 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--tables", metavar="DIR", help="read <table>.parquet exports from here")
     source.add_argument("--warehouse", metavar="DIR", help="read the warehouse at this location")
 
+    named = argparse.ArgumentParser(add_help=False, parents=[common])
+    named.add_argument("--warehouse", metavar="DIR", required=True, help="where the tables are")
+    named.add_argument("--name", default="races", help="prefix of the catalog namespaces")
+
     parser = argparse.ArgumentParser(prog="ultralake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs and their settings")
 
-    load = commands.add_parser("refresh", parents=[common], help="load new files into all layers")
+    load = commands.add_parser("refresh", parents=[named], help="load new files into all layers")
     load.add_argument("--landing", metavar="DIR", required=True, help="where CSV files arrive")
-    load.add_argument("--warehouse", metavar="DIR", required=True, help="where the tables are")
-    load.add_argument("--name", help="prefix of the catalog namespaces")
     load.add_argument("--archive", metavar="PATH", help="Parquet files of earlier records")
     load.add_argument("--full", action="store_true", help="replace all tables")
     load.add_argument(
@@ -109,4 +116,8 @@ def _parser() -> argparse.ArgumentParser:
     ask = commands.add_parser("ask", parents=[reading], help="ask about the marts in plain words")
     ask.add_argument("questions", type=_question, nargs="+", metavar="QUESTION")
     ask.set_defaults(action=_ask)
+
+    query = commands.add_parser("sql", parents=[named], help="run Spark SQL on the stored tables")
+    query.add_argument("statement", help="for example: FROM races_gold.dim_event")
+    query.set_defaults(action=_sql)
     return parser

@@ -14,10 +14,23 @@ ID_PARTS = {
     "athlete_id": PROFILE,
     "result_id": ("event_id", "athlete_id", "event_date", "athlete_performance"),
 }
+IDENTIFYING_COLUMNS = ("event_date", "event_name", "athlete_performance", *PROFILE)
 
 
 @cache
 def derived_id(name: str) -> Column:
     """The id called `name`: the hex SHA-256 of its non-null parts, joined by the separator."""
-    parts = [F.col(part).cast("string") for part in ID_PARTS[name]]
-    return F.sha2(F.concat_ws(SEPARATOR, *parts), 256)
+    return F.sha2(_joined(name), 256)
+
+
+def result_identity() -> dict[str, Column]:
+    """Named values that are equal for two rows exactly when their `result_id`s would be.
+
+    Grouping by these needs no hashing, and unlike hex digests they compress well in a shuffle.
+    """
+    own = {name: F.col(name) for name in IDENTIFYING_COLUMNS if name not in PROFILE}
+    return {**own, "profile": _joined("athlete_id").alias("profile")}
+
+
+def _joined(name: str) -> Column:
+    return F.concat_ws(SEPARATOR, *[F.col(part).cast("string") for part in ID_PARTS[name]])

@@ -1,8 +1,6 @@
 """How fast each course is, after allowing for who runs it."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ultralake.functions.figures import row_count
@@ -10,39 +8,57 @@ from ultralake.operators.relational import lookup
 from ultralake.schemas import LABEL, SPEED
 from ultralake.sources import scratch
 
-COURSE = ("event_name", LABEL)
-ATHLETE = ("athlete_id",)
-SWEEPS_PER_CHECKPOINT = 2
+COURSE = ["event_name", LABEL]
+# The sweeps know courses and profiles by 128-bit hashes, a quarter of the size of their texts.
+COURSE_KEY = ["course_high", "course_low"]
+PROFILE_KEY = ["profile_high", "profile_low"]
+# The abilities of this many profiles take about 64 MB on an executor.
+FEW_PROFILES = 500_000
 
 
-def course_difficulty(results: DataFrame, sweeps: int) -> DataFrame:
+def course_difficulty(
+    results: DataFrame, sweeps: int, few_profiles: int = FEW_PROFILES
+) -> DataFrame:
     """Each course's results and `speed_factor`; below 1 means slower than the average result.
 
     Log speed is split into a course effect and a profile's ability by alternating means, starting
-    from equal abilities. The sweeps need only a count and a sum per course and profile, so the
-    results are read once.
+    from equal abilities. The sweeps need only one cell, a count and a sum, per course and profile.
+
+    With at most `few_profiles` profiles no course has more cells than that. Then the cells stay
+    partitioned by course and only the abilities travel; otherwise each sweep shuffles the cells.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
     usable = results.where(F.col(SPEED) > 0).dropna(subset=COURSE)
+    keyed = usable.withColumns(_hashes(COURSE_KEY, COURSE) | _hashes(PROFILE_KEY, ["athlete_id"]))
+    profiles, overall = keyed.agg(F.count_distinct(*PROFILE_KEY), F.avg(F.log(SPEED))).first()
+
     sums = row_count("rows"), F.sum(F.log(SPEED)).alias("log_sum")
-    cells = scratch.stage(usable.groupBy(*COURSE, *ATHLETE).agg(*sums), "course-cells")
+    cells = keyed.groupBy(*COURSE_KEY, *PROFILE_KEY).agg(*sums)
+    if in_place := profiles <= few_profiles:
+        cells = cells.repartition(*COURSE_KEY).sortWithinPartitions(*COURSE_KEY)
+    cells.persist().count()
+    try:
+        effects = _mean_rest(cells.withColumn("effect", F.lit(0.0)), COURSE_KEY)
+        for _ in range(sweeps - 1):
+            abilities = scratch.checkpoint(_mean_rest(cells.join(effects, COURSE_KEY), PROFILE_KEY))
+            abilities = F.broadcast(abilities) if in_place else abilities
+            effects = _mean_rest(cells.join(abilities, PROFILE_KEY), COURSE_KEY)
+
+        courses = usable.groupBy(COURSE).agg(row_count()).withColumns(_hashes(COURSE_KEY, COURSE))
+        # The overall mean lands in the course effects in the first sweep and stays there.
+        factor = F.exp(F.col("effect") - F.lit(overall)).alias("speed_factor")
+        rated = courses.join(effects, COURSE_KEY).select(*COURSE, "total_results", factor)
+        return scratch.checkpoint(rated)
+    finally:
+        cells.unpersist()
 
-    courses = _mean_rest(cells.withColumn("effect", F.lit(0.0)), COURSE)
-    for sweep in range(1, sweeps):
-        abilities = _mean_rest(cells.join(courses, list(COURSE)), ATHLETE).drop("total_results")
-        if sweep % SWEEPS_PER_CHECKPOINT == 0:
-            abilities = scratch.stage(abilities, "abilities")
-        courses = _mean_rest(cells.join(abilities, list(ATHLETE)), COURSE)
 
-    # The overall mean lands in the course effects in the first sweep and stays there.
-    overall = cells.select(F.sum("log_sum") / F.sum("rows")).scalar()
-    factor = F.exp(F.col("effect") - overall)
-    return courses.select(*COURSE, "total_results", factor.alias("speed_factor"))
+def _hashes(names: list[str], columns: list[str]) -> dict[str, Column]:
+    return {name: F.xxhash64(F.lit(seed), *columns) for seed, name in enumerate(names)}
 
 
-def _mean_rest(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _mean_rest(cells: DataFrame, key: list[str]) -> DataFrame:
     """Per key, the mean log speed that the other side's `effect` leaves unexplained."""
-    rows = F.col("rows")
-    rest = F.sum(F.col("log_sum") - rows * F.col("effect")) / F.sum(rows)
-    return lookup(cells, keys, F.sum(rows).alias("total_results"), rest.alias("effect"))
+    rest = F.sum(F.col("log_sum") - F.col("rows") * F.col("effect")) / F.sum("rows")
+    return lookup(cells, key, rest.alias("effect"))

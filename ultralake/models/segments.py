@@ -33,8 +33,8 @@ def course_segments(results: DataFrame, segments: int, seed: int = 0) -> DataFra
     }
     assembler = VectorAssembler(inputCols=list(coordinates), outputCol="features")
     points = assembler.transform(courses.withColumns(coordinates))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).select(*courses.columns, "segment")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+    return k_means.fit(points).transform(points).select(*courses.columns, "segment")
 
 
 def _courses(results: DataFrame) -> DataFrame:

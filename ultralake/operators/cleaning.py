@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ultralake import schemas
 from ultralake.functions import attributes, dates, measures
-from ultralake.functions.keys import derived_id
+from ultralake.functions.keys import derived_id, result_identity
 from ultralake.functions.text import column_name
 from ultralake.operators.relational import where_derived
 from ultralake.schemas import LABEL, SPEED
@@ -50,8 +50,10 @@ RECOVERING = Rules(recover_date_ranges=True)
 
 def clean_results(raw: DataFrame, rules: Rules = CURRENT) -> DataFrame:
     """The cleaned table for `raw`, whose columns may still bear the delivered headers."""
-    results = valid_results(snake_case_columns(raw), rules).select(*schemas.CLEANED.names)
-    return results if rules.keep_copies else keep_one_copy(results)
+    results = valid_rows(snake_case_columns(raw).select(*schemas.SOURCE.names), rules)
+    if not rules.keep_copies:
+        results = keep_one_copy(results)
+    return with_ids(results).select(*schemas.CLEANED.names)
 
 
 def snake_case_columns(rows: DataFrame) -> DataFrame:
@@ -62,9 +64,9 @@ def snake_case_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
-def valid_results(raw: DataFrame, rules: Rules = CURRENT) -> DataFrame:
-    """The rows that break no rule, typed and with their ids. Copies and other columns stay."""
-    return with_ids(where_derived(interpret(raw, rules), is_valid(rules)))
+def valid_rows(raw: DataFrame, rules: Rules = CURRENT) -> DataFrame:
+    """The rows that break no rule, interpreted but without ids. Copies and other columns stay."""
+    return where_derived(interpret(raw, rules), is_valid(rules))
 
 
 def rejected_results(raw: DataFrame, rules: Rules = CURRENT) -> DataFrame:
@@ -190,15 +192,16 @@ def rejection_reason(rules: Rules = CURRENT) -> Column:
     return F.coalesce(*[F.when(applies, name) for name, applies in reasons.items()])
 
 
-def keep_one_copy(results: DataFrame) -> DataFrame:
-    """One whole row per `result_id`.
+def keep_one_copy(rows: DataFrame) -> DataFrame:
+    """One whole row per result, that is per event, profile and performance text.
 
     A batch keeps the copy that sorts last, which favours filled values and makes reruns agree. As
     an aggregate it is applied before the shuffle too: a result delivered a billion times leaves
-    each task once. A stream keeps the first copy to arrive, and all ids in its state store.
+    each task once. A stream keeps the first copy to arrive, and all results in its state store.
     """
-    if results.isStreaming:
-        return results.dropDuplicates(["result_id"])
-    copy = F.struct(*[name for name in results.columns if name != "result_id"])
-    kept = results.groupBy("result_id").agg(F.max(copy).alias("copy"))
-    return kept.select("result_id", "copy.*").select(*results.columns)
+    identity = result_identity()
+    if rows.isStreaming:
+        return rows.withColumns(identity).dropDuplicates(list(identity)).select(*rows.columns)
+    copy = F.struct(*[name for name in rows.columns if name not in identity])
+    kept = rows.groupBy(*identity.values()).agg(F.max(copy).alias("copy"))
+    return kept.select(*identity, "copy.*").select(*rows.columns)

@@ -7,30 +7,24 @@ from ultralake import schemas
 from ultralake.functions import dates, measures
 from ultralake.functions.attributes import UNKNOWN_COUNTRY
 from ultralake.functions.figures import distinct_count, percentage, row_count
+from ultralake.functions.keys import result_identity
 from ultralake.functions.text import matches
 from ultralake.operators import cleaning
 from ultralake.operators.cleaning import COMPLETE, CURRENT, LENIENT, RECOVERING, Rules
 from ultralake.operators.profiling import value_counts
 from ultralake.operators.relational import lookup, one_row_each, union_labelled, where_derived
 from ultralake.schemas import IDS, LABEL, SPEED
-from ultralake.sources import scratch
 
 # Reported speeds have two or three decimals; closer than this is the same speed.
 SPEED_TOLERANCE = 0.0105
 
 
-def with_verdict(raw: DataFrame, rules: Rules = CURRENT) -> DataFrame:
-    """Every row interpreted and with its ids; `result_id` is null if the row is rejected."""
-    judged = cleaning.with_ids(cleaning.interpret(raw, rules))
-    return judged.withColumn("result_id", F.when(cleaning.is_valid(rules), F.col("result_id")))
-
-
 def loss_account(raw: DataFrame, rules: Rules = CURRENT) -> DataFrame:
     """One row: rows in, results out, and the difference split into rejects and copies."""
-    counts = with_verdict(raw, rules).agg(
+    counts = cleaning.interpret(raw, rules).agg(
         row_count("bronze_rows"),
-        distinct_count("result_id", "silver_rows"),
-        F.count("result_id").alias("valid_rows"),
+        _valid_results(rules).alias("silver_rows"),
+        F.count_if(cleaning.is_valid(rules)).alias("valid_rows"),
     )
     bronze, silver, valid = map(F.col, counts.columns)
     return counts.select(
@@ -43,6 +37,10 @@ def loss_account(raw: DataFrame, rules: Rules = CURRENT) -> DataFrame:
     )
 
 
+def _valid_results(rules: Rules) -> Column:
+    return F.count_distinct(F.when(cleaning.is_valid(rules), F.struct(*result_identity().values())))
+
+
 def rule_impact(raw: DataFrame, rules: Rules = CURRENT) -> DataFrame:
     """Per rule, the rows that break it, and those that break no other and so hang on it alone."""
     faults = cleaning.faults(rules)
@@ -65,37 +63,40 @@ def compare_rule_sets(raw: DataFrame) -> DataFrame:
     The earlier rules look at nothing that the current ones repair, so one reading serves all.
     """
     return (
-        with_verdict(raw)
+        cleaning.interpret(raw)
         .groupBy("year_of_event")
         .agg(
             row_count("raw_rows"),
             F.count_if(cleaning.is_valid(LENIENT)).alias("lenient_rows"),
             F.count_if(cleaning.is_valid(COMPLETE)).alias("complete_rows"),
-            F.count("result_id").alias("valid_rows"),
-            distinct_count("result_id", "distinct_results"),
+            F.count_if(cleaning.is_valid(CURRENT)).alias("valid_rows"),
+            _valid_results(CURRENT).alias("distinct_results"),
         )
     )
 
 
 def merged_results(raw: DataFrame) -> DataFrame:
-    """The results with several valid copies. Several clubs hint at different runners."""
+    """The results with several valid copies. Several clubs hint at different runners.
+
+    A count of 8-byte hashes first rules out the great majority that were delivered only once.
+    """
+    rows = cleaning.interpret(raw).withColumn("hash", F.xxhash64(*result_identity().values()))
+    repeated = lookup(rows, ["hash"], row_count("rows")).where(F.col("rows") > 1)
+    suspects = where_derived(rows.join(repeated, "hash"), cleaning.is_valid())
     traits = {"delivery_id": "deliveries", "athlete_club": "clubs", LABEL: "labels"}
-    copies = scratch.stage(cleaning.valid_results(raw).select(*IDS, *traits), "valid-copies")
-    repeated = lookup(copies, ["result_id"], row_count("copies")).where(F.col("copies") > 1)
     return (
-        copies.join(repeated, "result_id")
-        .groupBy(*IDS, "copies")
-        .agg(*[distinct_count(column, name) for column, name in traits.items()])
+        cleaning.with_ids(suspects)
+        .groupBy(*IDS)
+        .agg(row_count("copies"), *[distinct_count(*trait) for trait in traits.items()])
+        .where(F.col("copies") > 1)
     )
 
 
 def recoverable_results(raw: DataFrame) -> DataFrame:
     """The distinct results that are lost only because their dates cross a month or a year."""
     crossing = raw.where(dates.is_long_range(F.col("event_dates")))
-    recovered = cleaning.valid_results(crossing, RECOVERING)
-    return cleaning.keep_one_copy(
-        recovered.select(*IDS, "event_name", "event_date", "event_type", "athlete_performance")
-    )
+    recovered = cleaning.clean_results(crossing, RECOVERING)
+    return recovered.select(*IDS, "event_name", "event_date", "event_type", "athlete_performance")
 
 
 def cross_month_loss(raw: DataFrame, stored: DataFrame) -> DataFrame:
@@ -154,8 +155,7 @@ def reported_speeds(raw: DataFrame) -> DataFrame:
 def changed_ids(stored: DataFrame, rules: Rules = CURRENT) -> DataFrame:
     """The stored result ids that change under `rules`, or vanish (null), and their rows."""
     source = stored.select(F.col("result_id").alias("old_result_id"), *schemas.SOURCE.names)
-    pairs = with_verdict(source, rules).select(
-        "old_result_id", F.col("result_id").alias("new_result_id")
-    )
+    new_id = F.when(cleaning.is_valid(rules), F.col("result_id")).alias("new_result_id")
+    pairs = cleaning.with_ids(cleaning.interpret(source, rules)).select("old_result_id", new_id)
     changed = where_derived(pairs, ~F.col("new_result_id").eqNullSafe(F.col("old_result_id")))
     return changed.groupBy(*pairs.columns).agg(row_count("stored_rows"))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ultralake.functions.figures import distinct_count, percentage, total
 from ultralake.operators.relational import as_rows, largest, one_row_each, union_all
-from ultralake.operators.star import Star
-from ultralake.schemas import DISTANCE, EVENT_TYPES, SPEED
+from ultralake.operators.star import Star, tally_mean_speed, tally_totals
+from ultralake.schemas import DISTANCE, EVENT_TYPES
 from ultralake.sources import scratch
 
 RACE_SIDE = ("event_name", "event_type", "year_of_event")
@@ -25,11 +25,10 @@ def panels(star: Star, countries: int, races: int) -> DataFrame:
     No panel mixes race and athlete attributes. So one pass over the facts sums them up by either
     side, and every panel is rolled up from that summary.
     """
-    sums = F.sum("weight").alias("rows"), *_speed_sums()
     summary = scratch.checkpoint(
-        star.weighted_marts(*RACE_SIDE, *ATHLETE_SIDE)
+        star.mart_tally(*RACE_SIDE, *ATHLETE_SIDE)
         .groupingSets([RACE_SIDE, ATHLETE_SIDE], *RACE_SIDE, *ATHLETE_SIDE)
-        .agg((F.grouping("athlete_id") == 1).alias("by_race"), *sums)
+        .agg((F.grouping("athlete_id") == 1).alias("by_race"), *tally_totals())
     )
     by_race, by_athlete = summary.where("by_race"), summary.where("NOT by_race")
     men_and_women = by_athlete.where(F.col("athlete_gender").isin("M", "F"))
@@ -69,15 +68,12 @@ def _chart(panel: str, summary: DataFrame, item: str, detail: str | None = None)
         F.lit(panel).alias("panel"),
         F.col(item).cast("string").alias("item"),
         (F.col(detail) if detail else F.lit(None).cast("string")).alias("detail"),
-    ).agg(
-        F.sum("rows").alias("total"),
-        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_speed"),
-    )
+    ).agg(F.sum("rows").alias("total"), tally_mean_speed())
 
 
 def distance_range(star: Star, min_km: float, max_km: float) -> DataFrame:
     """Yearly figures of the distance mart for the races from `min_km` to `max_km` inclusive."""
-    rows = star.weighted_marts(
+    rows = star.mart_tally(
         "event_distance_km", "year_of_event", "event_name", "athlete_country", types=(DISTANCE,)
     )
     return (
@@ -87,20 +83,20 @@ def distance_range(star: Star, min_km: float, max_km: float) -> DataFrame:
             _mart_rows(),
             distinct_count("event_name", "unique_events"),
             distinct_count("athlete_country", "countries"),
-            _mean_speed().alias("avg_speed"),
+            tally_mean_speed(),
         )
     )
 
 
 def chosen_years(star: Star, years: Collection[int] | None) -> DataFrame:
     """Figures per mart and athlete country over the given years; no years means all rows."""
-    rows = star.weighted_marts("year_of_event", "event_name", "athlete_country")
+    rows = star.mart_tally("year_of_event", "event_name", "athlete_country")
     if years:
         rows = rows.where(F.col("year_of_event").isin(*years))
     return rows.groupBy("event_type", "athlete_country").agg(
         _mart_rows(),
         distinct_count("event_name", "unique_events"),
-        _mean_speed().alias("avg_speed"),
+        tally_mean_speed(),
     )
 
 
@@ -123,20 +119,22 @@ def speed_summary(star: Star) -> DataFrame:
     """Lowest, highest and mean speed of each mart; nulls for a mart without speeds."""
 
     def figures(event_type: str) -> Column:
-        speed = F.when(F.col("event_type") == event_type, F.col(SPEED))
+        def own(column: str) -> Column:
+            return F.when(F.col("event_type") == event_type, F.col(column))
+
         return F.struct(
             F.lit(event_type.capitalize()).alias("event_type"),
-            F.min(speed).alias("minimum_speed"),
-            F.max(speed).alias("maximum_speed"),
-            _mean_speed(speed).alias("average_speed"),
+            F.min(own("min_speed")).alias("minimum_speed"),
+            F.max(own("max_speed")).alias("maximum_speed"),
+            F.try_divide(F.sum(own("speed_sum")), F.sum(own("speeds"))).alias("average_speed"),
         )
 
-    return one_row_each(star.weighted_marts(), map(figures, EVENT_TYPES))
+    return one_row_each(star.mart_tally(), map(figures, EVENT_TYPES))
 
 
 def gender_share(star: Star) -> DataFrame:
     """Each gender's rows and percentage of them in each mart, largest first."""
-    rows = star.weighted_marts("athlete_gender")
+    rows = star.mart_tally("athlete_gender")
     genders = rows.groupBy("event_type", "athlete_gender").agg(_mart_rows())
     whole_mart = F.sum("total_results").over(Window.partitionBy("event_type"))
     shares = genders.withColumn("percentage", percentage(F.col("total_results"), whole_mart, 2))
@@ -144,16 +142,4 @@ def gender_share(star: Star) -> DataFrame:
 
 
 def _mart_rows() -> Column:
-    return F.sum("weight").alias("total_results")
-
-
-def _speed_sums(speed: Column | None = None) -> tuple[Column, Column]:
-    speed, weight = F.col(SPEED) if speed is None else speed, F.col("weight")
-    return (
-        F.sum(speed * weight).alias("speed_sum"),
-        F.sum(F.when(speed.isNotNull(), weight)).alias("speeds"),
-    )
-
-
-def _mean_speed(speed: Column | None = None) -> Column:
-    return F.try_divide(*_speed_sums(speed))
+    return F.sum("rows").alias("total_results")

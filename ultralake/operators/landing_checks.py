@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ultralake import schemas
 from ultralake.functions import csv
 from ultralake.functions.text import snake_case
-from ultralake.operators.relational import one_row_each, where_derived
+from ultralake.operators.relational import lookup, one_row_each, where_derived
+from ultralake.sources import scratch
 
 
 def infer_types(fields: DataFrame) -> DataFrame:
@@ -24,6 +25,16 @@ def infer_types(fields: DataFrame) -> DataFrame:
     return one_row_each(fields, [figures(*field) for field in enumerate(fields.columns, start=1)])
 
 
+def repeated_files(deliveries: DataFrame) -> DataFrame:
+    """The files whose whole text arrived before, each with the id of the first such file."""
+    digest = F.sha2("csv_text", 256).alias("digest")
+    digests = deliveries.select("file_id", "file_name", "landed_at", digest)
+    digests = scratch.stage(digests, "file-digests")
+    first = F.min(F.struct("landed_at", "file_id"))["file_id"].alias("first_file_id")
+    matched = digests.join(lookup(digests, ["digest"], first), "digest").drop("digest")
+    return matched.where(F.col("file_id") != F.col("first_file_id"))
+
+
 def header_report(deliveries: DataFrame) -> DataFrame:
     """Each header of each file with its column name, and whether that drifts or collides."""
     first_lines = deliveries.select("file_id", csv.header_line(F.col("csv_text")).alias("line"))
@@ -33,7 +44,7 @@ def header_report(deliveries: DataFrame) -> DataFrame:
         first_lines.where(csv.has_content(F.col("line")))
         .withColumn("headers", F.transform(csv.split_fields(F.col("line")), csv.field_text))
         .withColumn("names", F.transform("headers", snake_case))
-        .select("file_id", "names", F.posexplode("headers").alias("index", "header"))
+        .select("file_id", "names", F.posexplode_outer("headers").alias("index", "header"))
         .withColumn("column_name", F.get("names", "index"))
         .select(
             "file_id",
@@ -52,7 +63,7 @@ def malformed_records(deliveries: DataFrame) -> DataFrame:
     header_number = F.array_position(F.transform("lines", csv.has_content), True)
     records = (
         lines.withColumn("header_number", header_number)
-        .select("file_id", "header_number", F.posexplode("lines").alias("index", "line"))
+        .select("file_id", "header_number", F.posexplode_outer("lines").alias("index", "line"))
         .withColumn("line_number", F.col("index") + 1)
         .where((F.col("line_number") > F.col("header_number")) & csv.has_content(F.col("line")))
         .withColumn("fields", csv.split_fields(F.col("line")))

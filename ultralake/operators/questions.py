@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ultralake.functions.figures import percentage, total
 from ultralake.operators.relational import union_all
-from ultralake.operators.star import Star
-from ultralake.schemas import EVENT_ATTRIBUTES, LABEL, PROFILE, SPEED
+from ultralake.operators.star import Star, tally_mean_speed, tally_totals
+from ultralake.schemas import CLEANED, LABEL
 from ultralake.sources import scratch
 
 # Phrases and the SQL conditions they stand for. A phrase captures only letters, digits and points.
@@ -74,6 +74,12 @@ class Question:
     top: int | None = None
     lowest_first: bool = False
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the conditions, the breakdown and the figure mention."""
+        used = [*self.conditions, self.breakdown or "", COUNTED_ONCE.get(self.figure, "")]
+        return [name for name in CLEANED.names if any(name in part for part in used)]
+
     @property
     def reading(self) -> str:
         """How the question was understood, for the asker to verify."""
@@ -121,23 +127,13 @@ def understand(text: str) -> Question:
 
 def answer(star: Star, questions: Sequence[Question]) -> DataFrame:
     """One row per question and item of its breakdown, with the `reading` and the `answer`."""
-    wording = " ".join(f"{q.reading} {COUNTED_ONCE.get(q.figure, '')}" for q in questions)
-    rows = star.weighted_marts(*[name for name in (*EVENT_ATTRIBUTES, *PROFILE) if name in wording])
-    speed, weight = F.col(SPEED), F.col("weight")
     asked = F.array(*[_contribution(*numbered) for numbered in enumerate(questions)])
     sums = scratch.checkpoint(
-        rows.select(speed, weight, F.inline(asked))
+        star.mart_tally(*[column for question in questions for column in question.columns])
+        .select("*", F.inline(asked))
         .where("applies")
         .groupBy("number", "item")
-        .agg(
-            F.sum(weight).alias("rows"),
-            F.count_distinct("counted").alias("different"),
-            F.min(speed).alias("lowest"),
-            F.max(speed).alias("highest"),
-            F.try_divide(F.sum(speed * weight), F.sum(F.when(speed.isNotNull(), weight))).alias(
-                "mean"
-            ),
-        )
+        .agg(*tally_totals(), F.count_distinct("counted").alias("different"))
     )
     return union_all(
         _answer_from(sums.where(F.col("number") == number), question)
@@ -157,9 +153,9 @@ def _contribution(number: int, question: Question) -> Column:
 def _answer_from(sums: DataFrame, question: Question) -> DataFrame:
     all_rows = sums.select(total("rows")).scalar()
     figures = {
-        "average speed": F.max("mean"),
-        "highest speed": F.max("highest"),
-        "lowest speed": F.min("lowest"),
+        "average speed": tally_mean_speed(),
+        "highest speed": F.max("max_speed"),
+        "lowest speed": F.min("min_speed"),
         "share of results": percentage(total("rows"), F.max(all_rows), 2),
         "results": total("rows"),
         **dict.fromkeys(COUNTED_ONCE, total("different")),

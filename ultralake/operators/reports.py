@@ -95,6 +95,20 @@ def speed_by_distance(results: DataFrame, more_than: int) -> DataFrame:
     return figures.where(F.col("total_results") > more_than).orderBy(*BY_LENGTH)
 
 
+def course_records(results: DataFrame) -> DataFrame:
+    """The editions whose best speed beat all earlier ones for that race name, label and gender.
+
+    Only each edition's best enters the window, so its size does not depend on that of the field.
+    """
+    course = "event_name", LABEL, "athlete_gender"
+    usable = _men_and_women(results).dropna(subset=[*course, "event_date"]).where(F.col(SPEED) > 0)
+    editions = usable.groupBy(*course, "event_date").agg(F.max(SPEED).alias("record_speed"))
+    in_order = Window.partitionBy(*course).orderBy("event_date")
+    standing = F.max("record_speed").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    compared = editions.withColumn("previous_record", standing)
+    return compared.where(F.col("record_speed") > F.coalesce("previous_record", F.lit(0.0)))
+
+
 def filter_totals(results: DataFrame) -> DataFrame:
     """The headline figures for every choice, or "all", of year, race type and gender.
 

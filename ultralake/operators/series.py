@@ -35,9 +35,12 @@ def _spelling_links(names: DataFrame) -> DataFrame:
 
 def _repeated_filings(results: DataFrame) -> DataFrame:
     """The distinct filings of results that may occur more than once, found by a narrow count."""
-    filings = results.select(NAME, *RESULT).dropna().withColumn("fingerprint", F.xxhash64(*RESULT))
+    fingerprint = F.xxhash64(*RESULT).alias("fingerprint")
+    filings = results.select(NAME, *RESULT, fingerprint).dropna()
     repeated = lookup(filings, ["fingerprint"], row_count("spread")).where(F.col("spread") > 1)
-    return scratch.stage(filings.join(repeated, "fingerprint").distinct(), "repeated-filings")
+    # Without the join key, or all copies of a result would have to stay in one task.
+    distinct = filings.join(repeated, "fingerprint").drop("fingerprint").distinct()
+    return scratch.stage(distinct.select("*", fingerprint), "repeated-filings")
 
 
 def _link_refiled(links: DataFrame, filings: DataFrame, min_shared: int) -> DataFrame:

@@ -6,13 +6,14 @@ No join here forces a broadcast. Spark broadcasts a dimension while its size is
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ultralake import schemas
 from ultralake.functions.figures import distinct_count, row_count
 from ultralake.operators.relational import lookup
-from ultralake.schemas import EVENT_ATTRIBUTES, EVENT_TYPES, LABEL, PROFILE
+from ultralake.schemas import EVENT_ATTRIBUTES, EVENT_TYPES, LABEL, PROFILE, SPEED
+from ultralake.sources import scratch
 
 FINISHERS = "event_number_of_finishers"
 
@@ -28,15 +29,19 @@ def event_dimension(results: DataFrame) -> DataFrame:
     return _one_row_per_event(classes.agg(F.sum(FINISHERS).alias(FINISHERS), row_count()))
 
 
-def merge_events(known: DataFrame, arrived: DataFrame, keep_attributes: bool = False) -> DataFrame:
-    """The event dimension of two sets of results, from the dimensions of each.
+def merge_events(known: DataFrame, results: DataFrame, keep_attributes: bool = False) -> DataFrame:
+    """The event dimension `known` after further results: new events inserted, others updated.
 
     With `keep_attributes` only the totals of known events change, so that rows already joined with
-    them stay right.
+    them stay right. While the arrivals are few enough to broadcast, no other event is shuffled.
     """
-    marked = known.withColumn("is_kept", F.lit(keep_attributes))
-    both = marked.unionByName(arrived.withColumn("is_kept", F.lit(False)), allowMissingColumns=True)
-    return _one_row_per_event(both, "is_kept").select(*known.columns)
+    arrived = scratch.stage(event_dimension(results), "arrived-events")
+    touched = known.join(arrived, "event_id", "left_semi")
+    both = touched.withColumn("is_kept", F.lit(keep_attributes)).unionByName(
+        arrived.withColumn("is_kept", F.lit(False)), allowMissingColumns=True
+    )
+    merged = _one_row_per_event(both, "is_kept").select(*known.columns)
+    return known.join(arrived, "event_id", "left_anti").unionByName(merged)
 
 
 def _one_row_per_event(rows: DataFrame, *precedence: str) -> DataFrame:
@@ -86,30 +91,51 @@ class Star:
         """Each fact of that type with every matching row of both dimensions, or with nulls."""
         return (
             self.facts.where(F.col("event_type") == event_type)
-            .join(self.events.drop("event_type"), "event_id", "left")
             .join(self.athletes, "athlete_id", "left")
+            .join(self.events.drop("event_type"), "event_id", "left")
             .select(*schemas.MART.names)
         )
 
-    def weighted(self, *attributes: str) -> DataFrame:
-        """The facts with the named dimension attributes and a `weight`.
+    def tally(self, *attributes: str) -> DataFrame:
+        """Partial totals of the joined rows, fine enough to regroup by type and these attributes.
 
-        The weight is the number of joined rows that a row stands for. Dimension rows that agree
-        on those attributes are counted before the join, so repeated keys do not multiply its work.
-        """
+        `facts` counts facts and `rows` the joined rows they give; `speeds` and `speed_sum` count
+        and add the non-null speeds of those rows, and `min_speed` and `max_speed` bound them.
 
-        def counted(dimension: DataFrame, key: str, own: tuple[str, ...]) -> DataFrame:
-            wanted = [name for name in own if name in attributes and name != "event_type"]
-            return lookup(dimension, [key, *wanted], row_count(f"{key}_rows"))
+        Facts are summed up before they meet the large event dimension, and dimension rows that
+        agree on the attributes are counted instead of joined, so repeated keys cost nothing.
+        """
 
-        weight = F.coalesce("event_id_rows", F.lit(1)) * F.coalesce("athlete_id_rows", F.lit(1))
-        return (
-            self.facts.join(counted(self.events, "event_id", EVENT_ATTRIBUTES), "event_id", "left")
-            .join(counted(self.athletes, "athlete_id", PROFILE), "athlete_id", "left")
-            .withColumn("weight", weight)
-            .drop("event_id_rows", "athlete_id_rows")
+        def with_copies(rows: DataFrame, dimension: DataFrame, key: str, own: list) -> DataFrame:
+            counted = lookup(dimension, [key, *own], row_count("copies"))
+            copies = F.coalesce("copies", F.lit(1))
+            scaled = {name: F.col(name) * copies for name in ("rows", "speeds", "speed_sum")}
+            return rows.join(counted, key, "left").withColumns(scaled).drop("copies")
+
+        of_profile = [name for name in PROFILE if name in attributes]
+        of_event = [name for name in EVENT_ATTRIBUTES if name in set(attributes) - {"event_type"}]
+        speed, one = F.col(SPEED), F.lit(1).cast("long")
+        rows = self.facts.withColumns(
+            dict(facts=one, rows=one, speeds=speed.isNotNull().cast("long"))
+            | dict(speed_sum=speed, min_speed=speed, max_speed=speed)
         )
+        rows = with_copies(rows, self.athletes, "athlete_id", of_profile)
+        # A profile rarely runs an event twice, so summing up per profile would gain nothing.
+        if "athlete_id" not in attributes:
+            rows = rows.groupBy("event_id", "event_type", *of_profile).agg(*tally_totals())
+        return with_copies(rows, self.events, "event_id", of_event)
+
+    def mart_tally(self, *attributes: str, types: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
+        """The part of `tally` that belongs to the marts of these types."""
+        return self.tally(*attributes).where(F.col("event_type").isin(*types))
+
+
+def tally_totals() -> list[Column]:
+    """The aggregates that make one row of a tally out of several."""
+    sums = [F.sum(name).alias(name) for name in ("facts", "rows", "speeds", "speed_sum")]
+    return [*sums, F.min("min_speed").alias("min_speed"), F.max("max_speed").alias("max_speed")]
+
 
-    def weighted_marts(self, *attributes: str, types: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
-        """The rows of `weighted` that belong to the marts of these types."""
-        return self.weighted(*attributes).where(F.col("event_type").isin(*types))
+def tally_mean_speed() -> Column:
+    """The mean of the non-null speeds behind a group of tally rows, as `avg_speed`."""
+    return F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_speed")

@@ -20,6 +20,7 @@ from ultralake.operators.relational import (
 )
 from ultralake.operators.star import Star
 from ultralake.schemas import DISTANCE, EVENT_TYPES, IDS, SPEED
+from ultralake.sources import scratch
 
 # Speeds have three decimals, so the length they imply is only good to about this many km.
 LENGTH_TOLERANCE = 0.25
@@ -58,26 +59,30 @@ def mart_fanout(star: Star) -> DataFrame:
         in_a_mart = in_scope & event_type.isin(*EVENT_TYPES)
         return F.struct(
             F.lit(scope).alias("scope"),
-            F.count_if(in_scope).alias("fact_rows"),
-            total(F.when(in_a_mart, F.col("weight"))).alias("mart_rows"),
+            total(F.when(in_scope, F.col("facts"))).alias("fact_rows"),
+            total(F.when(in_a_mart, F.col("rows"))).alias("mart_rows"),
         )
 
     scopes = {kind: event_type == kind for kind in EVENT_TYPES} | {"all": F.lit(True)}
-    counts = one_row_each(star.weighted(), [figures(*scope) for scope in scopes.items()])
+    counts = one_row_each(star.tally(), [figures(*scope) for scope in scopes.items()])
     return counts.withColumn("passed", F.col("fact_rows") == F.col("mart_rows"))
 
 
 def orphan_facts(star: Star) -> DataFrame:
-    """The facts whose event or profile is missing from its dimension, and which one is."""
-    events = lookup(star.events, ["event_id"], row_count("events"))
-    athletes = lookup(star.athletes, ["athlete_id"], row_count("athletes"))
+    """The facts whose event or profile is missing from its dimension, and which one is.
+
+    The missing events are found from the keys alone. If they are few, no fact is shuffled.
+    """
+    used = star.facts.select("event_id", F.lit(True).alias("lost")).distinct()
+    lost = used.join(star.events.select("event_id").distinct(), "event_id", "left_anti")
+    athletes = lookup(star.athletes, ["athlete_id"], row_count("profiles"))
     return (
-        star.facts.join(events, "event_id", "left")
-        .join(athletes, "athlete_id", "left")
+        star.facts.join(athletes, "athlete_id", "left")
+        .join(scratch.stage(lost, "missing-events"), "event_id", "left")
         .select(
             *IDS,
-            F.isnull("events").alias("event_missing"),
-            F.isnull("athletes").alias("athlete_missing"),
+            F.isnotnull("lost").alias("event_missing"),
+            F.isnull("profiles").alias("athlete_missing"),
         )
         .where(F.col("event_missing") | F.col("athlete_missing"))
     )
@@ -104,14 +109,16 @@ def distance_mismatches(facts: DataFrame, events: DataFrame) -> DataFrame:
     shown = events.select("event_id", F.col("event_distance_km").alias("shown_km")).distinct()
     run_km, shown_km = F.col("run_km"), F.col("shown_km")
     differs = shown_km.isNull() | (F.abs(shown_km - run_km) > LENGTH_TOLERANCE)
+    # By a struct, because grouping by the join key itself would keep a hot event in one task.
     return (
         runs.join(shown, "event_id")
-        .groupBy("event_id", "shown_km")
+        .groupBy(F.struct("event_id", "shown_km").alias("shown"))
         .agg(
             F.count(run_km).alias("checked_results"),
             F.count(F.when(differs, run_km)).alias("mismatched_results"),
         )
         .where(F.col("mismatched_results") > 0)
+        .select("shown.*", "checked_results", "mismatched_results")
     )
 
 

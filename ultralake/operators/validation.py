@@ -75,6 +75,13 @@ def date_range_readings(results: DataFrame) -> DataFrame:
     return ranges.groupBy("event_dates", "event_date").agg(row_count())
 
 
+def year_conflicts(results: DataFrame) -> DataFrame:
+    """Rows per event and declared year, null included, that is not the year of its start date."""
+    differs = ~F.col("year_of_event").eqNullSafe(F.year("event_date"))
+    misfiled = results.where(F.col("event_date").isNotNull() & differs)
+    return misfiled.groupBy("event_name", "event_date", "year_of_event").agg(row_count())
+
+
 def mixed_type_events(results: DataFrame) -> DataFrame:
     """The events that have more than one race type."""
     events = results.groupBy("event_id").agg(distinct_count("event_type", "type_count"))

@@ -1,7 +1,5 @@
 """Jobs that account for what cleaning does to the raw rows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ultralake.operators import cleaning_audits
@@ -56,7 +54,7 @@ def stream_delivery_quality(
     late_after_days: int = 30,
 ) -> DataFrame:
     """Watch the raw stream day by day: how much arrives, is rejected and comes late."""
-    warehouse = Warehouse(spark, location)
-    job = partial(monitors.track_delivery_quality, warehouse, late_after_days=late_after_days)
-    replay(inputs.raw_results(spark, source), job, "delivery_id", increments)
+    warehouse, raw = Warehouse(spark, location), inputs.raw_results(spark, source)
+    for stream in replay(raw, warehouse.inbox("raw"), "delivery_id", increments):
+        monitors.track_delivery_quality(warehouse, stream, late_after_days)
     return warehouse.read(tables.DELIVERY_QUALITY)

@@ -41,6 +41,11 @@ def date_range_readings(spark: SparkSession, source: Source) -> DataFrame:
     return validation.date_range_readings(inputs.stored_results(spark, source))
 
 
+def event_year_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the events filed under another year than they started in, which skews yearly reports."""
+    return validation.year_conflicts(inputs.stored_results(spark, source))
+
+
 def mixed_type_events(spark: SparkSession, source: Source) -> DataFrame:
     """Find the events that have both distance and time classes under one id."""
     return validation.mixed_type_events(inputs.stored_results(spark, source))
@@ -96,7 +101,7 @@ def orphan_facts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def event_type_disagreement(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the results that the event's type, instead of their own, would put in the wrong mart."""
+    """Count the results that would land in the wrong mart if their event's type decided."""
     facts, events = inputs.result_facts(spark, source), inputs.event_dim(spark, source)
     return star_checks.type_disagreement(facts, events)
 

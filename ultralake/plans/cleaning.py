@@ -1,7 +1,5 @@
 """Jobs that make the cleaned (silver) layer."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ultralake import schemas
@@ -24,10 +22,14 @@ def silver_results(spark: SparkSession, source: Source, location: str | None = N
 def silver_results_stream(
     spark: SparkSession, source: Source, location: str | None = None, increments: int = 3
 ) -> DataFrame:
-    """Clean the raw table as a stream, storing each result once however late its copies come."""
-    warehouse = Warehouse(spark, location)
-    job = partial(silver.clean_arrivals, warehouse)
-    replay(inputs.raw_results(spark, source), job, "delivery_id", increments)
+    """Clean the raw table as a stream, storing each result once however late its copies come.
+
+    The stream stops after each increment, and a last start finds nothing new.
+    """
+    warehouse, raw = Warehouse(spark, location), inputs.raw_results(spark, source)
+    for stream in replay(raw, warehouse.inbox("raw"), "delivery_id", increments):
+        silver.clean_arrivals(warehouse, stream)
+    silver.clean_arrivals(warehouse, stream)
     return warehouse.read(tables.RESULTS)
 
 
@@ -35,9 +37,9 @@ def silver_results_lenient(
     spark: SparkSession, source: Source, location: str | None = None, increments: int = 3
 ) -> DataFrame:
     """Clean the raw table as a stream under the earlier rules, which keep doubtful rows."""
-    warehouse = Warehouse(spark, location)
-    job = partial(silver.clean_arrivals, warehouse, table=tables.LENIENT_RESULTS, rules=LENIENT)
-    replay(inputs.raw_results(spark, source), job, "delivery_id", increments)
+    warehouse, raw = Warehouse(spark, location), inputs.raw_results(spark, source)
+    for stream in replay(raw, warehouse.inbox("raw"), "delivery_id", increments):
+        silver.clean_arrivals(warehouse, stream, tables.LENIENT_RESULTS, LENIENT)
     return warehouse.read(tables.LENIENT_RESULTS)
 
 
@@ -51,7 +53,8 @@ def recompute_speed(spark: SparkSession, source: Source) -> DataFrame:
     """Read every raw label and performance as numbers and recompute the speed, dropping nothing."""
     measured = cleaning.with_measures(cleaning.with_speed(inputs.raw_results(spark, source)))
     given = "delivery_id", LABEL, "athlete_performance"
-    return measured.select(*given, *schemas.MEASURES.names, "event_distance_km", "event_type", SPEED)
+    derived = *schemas.MEASURES.names, "event_distance_km", "event_type", SPEED
+    return measured.select(*given, *derived)
 
 
 def rejected_results(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
@@ -70,6 +73,5 @@ def silver_rule_upgrade(
 ) -> DataFrame:
     """Store a cleaned table anew under the current rules; list the ids that change or vanish."""
     stored = inputs.stored_results(spark, source)
-    upgraded = cleaning.clean_results(stored.select(*schemas.SOURCE.names))
-    Warehouse(spark, location).replace(tables.RESULTS, upgraded)
+    Warehouse(spark, location).replace(tables.RESULTS, cleaning.clean_results(stored))
     return cleaning_audits.changed_ids(stored)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ultralake.operators import landing_checks
 from ultralake.operators.cleaning import snake_case_columns
-from ultralake.sources import inputs, landing, scratch, tables
+from ultralake.sources import inputs, landing, tables
 from ultralake.sources.warehouse import Warehouse
 from ultralake.streaming import bronze
 from ultralake.streaming.increments import turn_of
@@ -22,6 +22,11 @@ def landing_schema_inference(spark: SparkSession, source: str) -> DataFrame:
     return landing_checks.infer_types(landing.read_fields(spark, folder))
 
 
+def landing_repeated_files(spark: SparkSession, source: str) -> DataFrame:
+    """Find the files that were sent again under another name, and so inflate the raw table."""
+    return landing_checks.repeated_files(inputs.landing_files(spark, source))
+
+
 def normalize_headers(spark: SparkSession, source: str) -> DataFrame:
     """Turn every file's headers into column names and flag those that drift or collide."""
     return landing_checks.header_report(inputs.landing_files(spark, source))
@@ -35,10 +40,14 @@ def landing_malformed_records(spark: SparkSession, source: str) -> DataFrame:
 def bronze_ingest_stream(
     spark: SparkSession, source: str, location: str | None = None, increments: int = 2
 ) -> DataFrame:
-    """Stream all delivered files into the raw table, restarting after each wave, and return it."""
-    warehouse, folder = Warehouse(spark, location), scratch.new_folder(spark, "landing")
-    deliveries = inputs.landing_files(spark, source)
+    """Stream all delivered files into the raw table, each exactly once, and return that table.
+
+    The files land in waves. The stream stops after each, and a last start finds nothing new.
+    """
+    warehouse, deliveries = Warehouse(spark, location), inputs.landing_files(spark, source)
+    folder = warehouse.inbox("files")
     for wave in range(increments):
         landing.land(deliveries.where(turn_of("file_id", increments) == wave), folder)
         bronze.ingest_landing(warehouse, folder)
+    bronze.ingest_landing(warehouse, folder)
     return snake_case_columns(warehouse.read(tables.RAW_RESULTS))

@@ -1,9 +1,10 @@
 """Reports on participation and speed."""
 
-from functools import partial
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ultralake.functions.keys import IDENTIFYING_COLUMNS
 from ultralake.operators import cleaning, placings, reports, series, sketches
 from ultralake.schemas import SPEED
 from ultralake.sources import inputs, tables
@@ -40,9 +41,9 @@ def top_events(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
 
 def top_events_from_raw(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """Find the races with the most valid finishers straight from the raw table."""
-    valid = cleaning.valid_results(inputs.raw_results(spark, source))
-    needed = valid.select("result_id", *reports.RACE, "year_of_event", SPEED)
-    return reports.top_events(cleaning.keep_one_copy(needed), k)
+    valid = cleaning.valid_rows(inputs.raw_results(spark, source))
+    needed = "year_of_event", SPEED, "event_country", "event_type", *IDENTIFYING_COLUMNS
+    return reports.top_events(cleaning.keep_one_copy(valid.select(*needed)), k)
 
 
 def speed_by_gender(spark: SparkSession, source: Source) -> DataFrame:
@@ -89,6 +90,25 @@ def approx_yearly_kpis(
     return sketches.estimates_by_year(stored)
 
 
+def approx_kpis_for_years(
+    spark: SparkSession, source: Source, years: Collection[int] | None = None
+) -> DataFrame:
+    """Estimate distinct results, races and profiles over any set of years, or all if none.
+
+    A warehouse in which `approx_yearly_kpis` has stored its sketches is answered from those alone.
+    """
+    if isinstance(source, Warehouse) and source.versions(tables.YEARLY_SKETCHES):
+        by_year = source.read(tables.YEARLY_SKETCHES)
+    else:
+        by_year = sketches.yearly_sketches(inputs.stored_results(spark, source))
+    return sketches.estimates_for_years(by_year, years)
+
+
+def course_records(spark: SparkSession, source: Source) -> DataFrame:
+    """Trace how the men's and the women's record of each course has fallen over its editions."""
+    return reports.course_records(inputs.stored_results(spark, source))
+
+
 def race_placings(spark: SparkSession, source: Source) -> DataFrame:
     """Give every finisher their overall and gender place in their class, mass races included."""
     return placings.placings(inputs.stored_results(spark, source))
@@ -103,7 +123,7 @@ def stream_participation(
     spark: SparkSession, source: Source, location: str | None = None, increments: int = 3
 ) -> DataFrame:
     """Keep yearly participation current from the raw stream, counting each valid result once."""
-    warehouse = Warehouse(spark, location)
-    job = partial(monitors.track_participation, warehouse)
-    replay(inputs.raw_results(spark, source), job, "delivery_id", increments)
+    warehouse, raw = Warehouse(spark, location), inputs.raw_results(spark, source)
+    for stream in replay(raw, warehouse.inbox("raw"), "delivery_id", increments):
+        monitors.track_participation(warehouse, stream)
     return warehouse.read(tables.PARTICIPATION)

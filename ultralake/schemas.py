@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 DATE, TIMESTAMP, BINARY = DateType(), TimestampType(), BinaryType()
 
-# A distance race fixes the length and is scored by time; a time race is the other way round.
+# A distance race fixes the length and is scored by time; a time race does the opposite.
 DISTANCE, TIME = "distance", "time"
 EVENT_TYPES = (DISTANCE, TIME)
 

@@ -17,6 +17,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Deliveries are small files and results compress well: pack the first, split the second.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording a call site for every expression takes longer than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM's own Unicode case rules spare every executor seconds of loading another set.

@@ -1,6 +1,9 @@
 """Folder operations on whichever file system Spark itself would use for a path."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +13,8 @@ def _hadoop(spark: SparkSession):
     return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects for a path."""
     hadoop_path, configuration = _hadoop(spark)
     location = hadoop_path(path)
     return location.getFileSystem(configuration), location
@@ -18,34 +22,42 @@ def _resolve(spark: SparkSession, path: str):
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, which means the same on every machine."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The last parts of the paths that match a glob pattern, sorted."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return sorted(entry.getPath().getName() for entry in system.globStatus(location) or [])
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents if they are missing."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.mkdirs(location):
         raise OSError(f"Could not create {path}")
 
 
-def publish(spark: SparkSession, finished: str, target: str) -> None:
-    """Give a finished folder its public name in one step. The name must be free."""
-    system, source = _resolve(spark, finished)
-    _, destination = _resolve(spark, target)
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder another name in one step. The name must be free."""
+    system, source = resolve(spark, path)
+    _, destination = resolve(spark, target)
     if system.exists(destination):
         raise FileExistsError(f"{target} exists already; is another job writing there?")
     if not system.rename(source, destination):
-        raise OSError(f"Could not rename {finished} to {target}")
+        raise OSError(f"Could not rename {path} to {target}")
+
+
+@contextmanager
+def publishing(spark: SparkSession, target: str) -> Iterator[str]:
+    """A path to write to that Spark's readers skip, and that becomes `target` if all goes well."""
+    draft = f"{target.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    yield draft
+    rename(spark, draft, target)

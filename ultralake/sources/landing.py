@@ -68,13 +68,13 @@ def manifest(deliveries: DataFrame, folder: str) -> DataFrame:
 
 
 def land(deliveries: DataFrame, folder: str | None = None) -> str:
-    """Write each delivery's `csv_text`, byte for byte, into the folder or a new one; return it.
+    """Write each delivery's `csv_text`, byte for byte, into a folder and return that folder.
 
     Files are named by `file_id`, since a sender's names need be neither unique nor safe. Each is
     renamed into place when complete, so a stream never sees part of one and a retry is harmless.
     """
     spark = deliveries.sparkSession
-    folder = folder or scratch.new_folder(spark, "landing")
+    folder = folder or scratch.temporary_folder(spark, "landing")
     files.make_folder(spark, folder)
     address = _arrow_address(files.qualified(spark, folder))
 

@@ -36,6 +36,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A `new_folder` that is removed when this Spark application ends."""
+    folder = new_folder(spark, purpose)
+    system, location = files.resolve(spark, folder)
+    system.deleteOnExit(location)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, and cut their lineage."""
     context = rows.sparkSession.sparkContext
@@ -50,6 +58,6 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table is compressed, is read column by column, and tells Spark its
     true size when a join strategy is chosen.
     """
-    path = f"{new_folder(rows.sparkSession, purpose)}/rows"
+    path = f"{temporary_folder(rows.sparkSession, purpose)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -111,3 +111,21 @@ YEARLY_SKETCHES = Table(
     "Per year, HyperLogLog sketches of results, races and profiles that merge across years.",
     schema(year_of_event=INT, total_rows=LONG, results=BINARY, events=BINARY, profiles=BINARY),
 )
+
+ALL = (
+    RAW_RESULTS,
+    DELIVERY_QUALITY,
+    RESULTS,
+    LENIENT_RESULTS,
+    QUARANTINE,
+    COUNTED_RESULTS,
+    EVENTS,
+    COUNTED_EVENTS,
+    EVENT_CLASSES,
+    ATHLETES,
+    FACTS,
+    *MARTS.values(),
+    RACE_PARTICIPATION,
+    PARTICIPATION,
+    YEARLY_SKETCHES,
+)

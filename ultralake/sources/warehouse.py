@@ -10,7 +10,6 @@ write and a failed job changes nothing. Nothing is ever deleted. Each table has
 import hashlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,6 +55,12 @@ class Warehouse:
         """The name under which SQL finds the table."""
         return f"{self._namespace(table.layer)}.`{table.name}`"
 
+    def inbox(self, name: str) -> str:
+        """A folder beside the tables, created if missing, for input that a stream will take in."""
+        folder = f"{self.location}/inbox/{name}"
+        files.make_folder(self.spark, folder)
+        return folder
+
     def home(self, table: Table) -> str:
         """The folder that holds all versions of the table."""
         return f"{self.location}/{table.layer}/{table.name}"
@@ -94,11 +99,17 @@ class Warehouse:
         self._describe(table, versions[-1])
         return versions[-1]
 
+    def register(self, tables: Iterable[Table]) -> None:
+        """Enter those of the tables that exist in the catalog, so that SQL can read them."""
+        for table in tables:
+            if versions := self.versions(table):
+                self._describe(table, versions[-1])
+
     def replace(self, table: Table, rows: DataFrame, increment: str = "all") -> DataFrame:
         """Make `rows`, which may derive from the table itself, its content; return it as stored."""
-        version, pending = self._version_after(table, self.versions(table)), self._pending(table)
-        _write(table, rows, f"{pending}/{increment}")
-        files.publish(self.spark, pending, version)
+        version = self._version_after(table, self.versions(table))
+        with files.publishing(self.spark, version) as draft:
+            rows.to(table.schema).write.parquet(f"{draft}/{increment}")
         self._describe(table, version)
         return self._scan(table, f"{version}/{increment}")
 
@@ -106,9 +117,8 @@ class Warehouse:
         """Add `rows`, unless this increment was added before; return the increment as stored."""
         path = self.path(table)
         if not files.exists(self.spark, f"{path}/{increment}"):
-            pending = self._pending(table)
-            _write(table, rows, pending)
-            files.publish(self.spark, pending, f"{path}/{increment}")
+            with files.publishing(self.spark, f"{path}/{increment}") as draft:
+                rows.to(table.schema).write.parquet(draft)
             self._describe(table, path)
             self.spark.catalog.refreshTable(self.catalog_name(table))
         return self._scan(table, f"{path}/{increment}")
@@ -131,9 +141,6 @@ class Warehouse:
         latest = int(versions[-1].rpartition("/v")[2]) if versions else 0
         return f"{self.home(table)}/v{latest + 1:08d}"
 
-    def _pending(self, table: Table) -> str:
-        return f"{self.home(table)}/_pending-{uuid4().hex}"
-
     def _scan(self, table: Table, *folders: str) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*folders)
 
@@ -142,19 +149,25 @@ class Warehouse:
         name = self.catalog_name(table)
         if self._described.get(name) == version:
             return
+        if name not in self._described:
+            self._claim_namespace(table.layer)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(version)}")
         else:
-            namespace, folder = self._namespace(table.layer), f"{self.location}/{table.layer}"
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_sql_text(folder)}")
             self.spark.catalog.createTable(
                 name, version, "parquet", table.schema, table.description, **WHOLE_FOLDER
             )
         self._described[name] = version
 
-
-def _write(table: Table, rows: DataFrame, path: str) -> None:
-    rows.to(table.schema).write.parquet(path)
+    def _claim_namespace(self, layer: str) -> None:
+        namespace, folder = self._namespace(layer), f"{self.location}/{layer}"
+        purpose = f"The {layer} layer of the race-results warehouse at {self.location}"
+        self.spark.sql(
+            f"CREATE SCHEMA IF NOT EXISTS {namespace}"
+            f" COMMENT {_sql_text(purpose)} LOCATION {_sql_text(folder)}"
+        )
+        if self.spark.catalog.getDatabase(namespace).description != purpose:
+            raise ValueError(f"{namespace} belongs to something else; choose another name")
 
 
 def _sql_text(text: str) -> str:

@@ -1,13 +1,16 @@
 """Running a stream to the end of what has arrived, and replaying a stored table as one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ultralake.sources import files, scratch
+from ultralake.sources import files
 from ultralake.sources.warehouse import stream_parquet
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def increment_name(feed: str, number: int) -> str:
     """What the warehouse calls a feed's micro-batch."""
@@ -15,28 +18,38 @@ def increment_name(feed: str, number: int) -> str:
 
 
 def catch_up(
-    stream: DataFrame,
-    home: str,
-    feed: str,
-    handle: Callable[[DataFrame, str], object],
-    output_mode: str = "append",
+    stream: DataFrame, home: str, feed: str, handle: Callable[[DataFrame, str], object]
 ) -> None:
     """Pass each new micro-batch to `handle` with its increment name, then stop.
 
     Progress is kept under `home`. A batch that was cut short comes again with the same rows and
     the same name, and the warehouse skips the writes that it already holds under that name.
     """
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, number: handle(rows, increment_name(feed, number)))
+    writer = (
+        stream.writeStream.foreachBatch(lambda rows, n: handle(rows, increment_name(feed, n)))
         .option("checkpointLocation", f"{home}/_progress/{feed}")
         .trigger(availableNow=True)
-        .start()
     )
+    with _one_listing_task_per_core(stream.sparkSession):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            if query.isActive:
+                query.stop()
+
+
+@contextmanager
+def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Unless told otherwise Spark starts a task to look up each new file, however small."""
+    if spark.conf.get(LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
     try:
-        query.awaitTermination()
+        yield
     finally:
-        query.stop()
+        spark.conf.unset(LISTING_TASKS)
 
 
 def turn_of(key: str, increments: int) -> Column:
@@ -44,18 +57,19 @@ def turn_of(key: str, increments: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(increments))
 
 
-def replay(rows: DataFrame, job: Callable[[DataFrame], None], by: str, increments: int) -> None:
-    """Feed all `rows`, unchanged, to a streaming job that stops and restarts after each increment.
+def replay(rows: DataFrame, folder: str, by: str, increments: int) -> Iterator[DataFrame]:
+    """Deliver all `rows` to the folder, unchanged, and yield it as a stream after each increment.
 
     Rows that agree on the column `by` arrive together; otherwise they arrive in no useful order.
+    A folder receives the rows only once, so a replay that was cut short can simply be repeated.
     """
-    spark = rows.sparkSession
-    folder = scratch.new_folder(spark, "replay")
-    dealt = rows.withColumn("increment", turn_of(by, increments))
-    dealt.write.partitionBy("increment").parquet(f"{folder}/waiting")
-    files.make_folder(spark, f"{folder}/arrived")
-    for number in range(increments):
-        waiting = f"{folder}/waiting/increment={number}"
-        if files.exists(spark, waiting):
-            files.publish(spark, waiting, f"{folder}/arrived/{number}")
-        job(stream_parquet(spark, f"{folder}/arrived", rows.schema))
+    spark, waiting, arrived = rows.sparkSession, f"{folder}/waiting", f"{folder}/arrived"
+    if not files.exists(spark, waiting):
+        with files.publishing(spark, waiting) as draft:
+            dealt = rows.withColumn("turn", turn_of(by, increments))
+            dealt.write.partitionBy("turn").parquet(draft)
+    files.make_folder(spark, arrived)
+    for turn in range(increments):
+        if files.exists(spark, f"{waiting}/turn={turn}"):
+            files.rename(spark, f"{waiting}/turn={turn}", f"{arrived}/{turn}")
+        yield stream_parquet(spark, arrived, rows.schema)

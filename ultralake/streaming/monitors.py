@@ -44,8 +44,8 @@ def track_participation(warehouse: Warehouse, raw: DataFrame) -> None:
     def handle(batch: DataFrame, increment: str) -> None:
         unseen = append_cleaned(warehouse, tables.COUNTED_RESULTS, CURRENT, batch, increment)
         race = ["start_year", "event_type", "event_name"]
-        counts = unseen.withColumn("start_year", F.year("event_date")).groupBy(race).agg(row_count())
-        add = partial(_add_counts, counts, race)
+        dated = unseen.withColumn("start_year", F.year("event_date"))
+        add = partial(_add_counts, dated.groupBy(race).agg(row_count()), race)
         tally = warehouse.update(tables.RACE_PARTICIPATION, add, increment)
         figures = tally.groupBy("start_year", "event_type").agg(
             F.sum("total_results").alias("total_results"),
