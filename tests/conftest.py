@@ -4,26 +4,13 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.support import TABLES, write_tables
-from ultralake.session import build_session
+from tests.support import TABLES, start_session, write_tables
 from ultralake.sources.warehouse import Warehouse
 
-# No test runs long enough to gain from the optimising compiler or a concurrent collector.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session = start_session(tmp_path_factory.mktemp("spark"))
     yield session
     session.stop()
 

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ultralake import schemas
+from ultralake.session import build_session
 from ultralake.sources.warehouse import Table, Warehouse
 
 TABLES = {
@@ -41,6 +42,22 @@ SHORT_NAMES = {
     "date": "event_date",
     "host": "event_country",
 }
+# No test runs long enough to gain from the optimising compiler or a concurrent collector.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+
+def start_session(folder: Path, more: dict | None = None):
+    usual = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.sql.warehouse.dir": str(folder / "catalog"),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    }
+    session = build_session("local[*]", usual | (more or {}))
+    session.sparkContext.setLogLevel("ERROR")
+    return session
 
 
 def spelled_out(**values) -> dict:

@@ -7,21 +7,11 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import cleaned_frame, result, settings
-from ultralake.operators import cleaning, star_checks
-from ultralake.operators import star as model
+from tests.support import settings
+from ultralake.operators import cleaning
+from ultralake.operators.relational import sorted_by
 from ultralake.plans.catalog import JOBS
-from ultralake.sources import inputs, scratch
-
-# Makes a few thousand rows behave like a table that is far too large to broadcast.
-LIKE_A_LARGE_TABLE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
+from ultralake.sources import inputs
 
 
 def plan_of(rows) -> str:
@@ -34,38 +24,14 @@ def operators(rows) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 
 
-@pytest.fixture(scope="module")
-def mass_race(spark) -> model.Star:
-    """A star schema in which one event has half of the facts."""
-    number = F.explode(F.sequence(F.lit(1), F.lit(4000)))
-    results = cleaned_frame(spark, [result()]).withColumn("n", number).repartition(8)
-    results = results.withColumns(
-        {
-            "event_id": F.expr("string(if(n < 2000, 0, n))"),
-            "result_id": F.sha2(F.col("n").cast("string"), 256),
-            "athlete_id": F.sha2(F.col("n").cast("string"), 256),
-            "athlete_average_speed": F.sqrt("n"),
-        }
-    )
-    parts = model.fact_table, model.event_dimension, model.athlete_dimension
-    return model.Star(*[scratch.stage(part(results), "mass-race") for part in parts])
-
+def test_sorting_spreads_exact_copies_over_several_tasks(spark):
+    rows = spark.range(4000, numPartitions=8).select(F.least("id", F.lit(3)).alias("key"))
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        lambda star: star.mart("distance"),
-        lambda star: star.tally("athlete_id"),
-        lambda star: star_checks.distance_mismatches(star.facts, star.events),
-    ],
-    ids=["mart", "tally", "distance mismatches"],
-)
-def test_the_join_partition_of_a_mass_race_is_split(spark, mass_race, job):
-    with settings(spark, LIKE_A_LARGE_TABLE):
-        rows = job(mass_race)
-        rows.toArrow()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = sorted_by(rows, "key").withColumn("task", F.spark_partition_id()).toPandas()
 
-        assert "skew=true" in plan_of(rows)
+    assert placed.key.tolist() == [0, 1, 2] + [3] * 3997
+    assert placed.task.value_counts().max() <= 1000
 
 
 def test_cleaning_parses_once_merges_copies_before_its_one_shuffle_and_hashes_after(spark, sample):

@@ -30,7 +30,7 @@ def placings(results: DataFrame, mass_field: int = MASS_FIELD) -> DataFrame:
     scored = results.select(*ENTRY, _score().alias("score"))
     entries = where_derived(scored, F.col("score").isNotNull())
     sizes = results.groupBy(*CLASS).agg(row_count("mass_rows"))
-    mass_classes = scratch.checkpoint(sizes.where(F.col("mass_rows") > mass_field))
+    mass_classes = scratch.stage(sizes.where(F.col("mass_rows") > mass_field), "mass-classes")
     if mass_classes.isEmpty():
         placed = _by_ranking(entries)
     else:

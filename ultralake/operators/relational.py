@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COPIES_PER_CHUNK = 10_000
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
@@ -51,7 +49,7 @@ def lookup(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     shuffle. A plain `groupBy` on the join key hands its partitioning to the join and so switches
     that off; grouping by one more column, itself fixed by the key, does not.
     """
-    grouped = rows.groupBy(*keys, F.isnull(keys[0]).alias("_apart"))
+    grouped = rows.groupBy(*keys, F.hash(keys[0]).alias("_apart"))
     return grouped.agg(*figures).drop("_apart")
 
 
@@ -64,16 +62,10 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def repeat_in_order(counted: DataFrame, key: str) -> DataFrame:
-    """Each row as often as its `copies` column says, sorted by `key`.
+def sorted_by(rows: DataFrame, key: str) -> DataFrame:
+    """The rows in `key` order.
 
-    Only the counted rows are shuffled. Their copies are sorted in chunks, so that a row with very
-    many is written out by many tasks.
+    Ties are ordered by the task they come from, so that Spark can spread the rows of one key over
+    many tasks even if they are exact copies.
     """
-    copies, chunk = F.col("copies"), F.col("_chunk")
-    last_chunk = F.floor((copies - 1) / COPIES_PER_CHUNK)
-    chunks = counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
-    ordered = chunks.orderBy(key, *[name for name in chunks.columns if name != key])
-    size = F.least(copies - chunk * COPIES_PER_CHUNK, F.lit(COPIES_PER_CHUNK))
-    repeated = ordered.withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-    return repeated.drop("copies", "_chunk", "_copy")
+    return rows.withColumn("_task", F.spark_partition_id()).orderBy(key, "_task").drop("_task")

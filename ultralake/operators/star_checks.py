@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from ultralake.functions.figures import distinct_count, row_count, total
 from ultralake.functions.measures import elapsed_seconds
-from ultralake.operators.relational import (
-    as_rows,
-    lookup,
-    one_row_each,
-    repeat_in_order,
-    union_labelled,
-)
+from ultralake.operators.relational import as_rows, lookup, one_row_each, sorted_by, union_labelled
 from ultralake.operators.star import Star
 from ultralake.schemas import DISTANCE, EVENT_TYPES, IDS, SPEED
 from ultralake.sources import scratch
@@ -35,8 +29,7 @@ def grain(dimension: DataFrame, key: str) -> DataFrame:
 def repeated_key_rows(dimension: DataFrame, key: str) -> DataFrame:
     """Every row whose key occurs more than once, with that number as `key_rows`, in key order."""
     repeated = lookup(dimension, [key], row_count("key_rows")).where(F.col("key_rows") > 1)
-    variants = dimension.join(repeated, key).groupBy(*dimension.columns, "key_rows")
-    return repeat_in_order(variants.agg(row_count("copies")), key)
+    return sorted_by(dimension.join(repeated, key), key)
 
 
 def design_fanout(results: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

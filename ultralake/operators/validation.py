@@ -11,8 +11,9 @@ from ultralake.functions.attributes import UNKNOWN_COUNTRY, is_gender_conflict
 from ultralake.functions.figures import distinct_count, distinct_count_with_null, row_count
 from ultralake.functions.keys import ID_PARTS, derived_id
 from ultralake.functions.text import is_true, matches
-from ultralake.operators.relational import as_rows, repeat_in_order, union_all
+from ultralake.operators.relational import as_rows, sorted_by, union_all
 from ultralake.schemas import DISTANCE, EVENT_TYPES, IDS, LABEL, SPEED, TIME
+from ultralake.sources import scratch
 
 # Stored speeds have three decimals; the last may differ by one.
 SPEED_TOLERANCE = 0.0015
@@ -90,10 +91,9 @@ def mixed_type_events(results: DataFrame) -> DataFrame:
 
 def mixed_type_rows(results: DataFrame) -> DataFrame:
     """The event columns of every result of a mixed event, in `event_id` order."""
-    shown = results.groupBy("event_id", "event_name", "event_date", "event_type", LABEL)
-    classes = shown.agg(row_count("copies"))
-    mixed = classes.join(mixed_type_events(results), "event_id", "left_semi")
-    return repeat_in_order(mixed, "event_id")
+    mixed = scratch.stage(mixed_type_events(results), "mixed-events")
+    shown = results.select("event_id", "event_name", "event_date", "event_type", LABEL)
+    return sorted_by(shown.join(mixed, "event_id", "left_semi"), "event_id")
 
 
 def type_consistency(results: DataFrame) -> DataFrame:

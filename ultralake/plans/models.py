@@ -7,9 +7,14 @@ from ultralake.sources import inputs
 from ultralake.sources.inputs import Source
 
 
-def course_difficulty(spark: SparkSession, source: Source, sweeps: int = 10) -> DataFrame:
+def course_difficulty(
+    spark: SparkSession,
+    source: Source,
+    sweeps: int = 10,
+    few_profiles: int = difficulty.FEW_PROFILES,
+) -> DataFrame:
     """Rate how fast each course is after allowing for who runs it, so races compare fairly."""
-    return difficulty.course_difficulty(inputs.stored_results(spark, source), sweeps)
+    return difficulty.course_difficulty(inputs.stored_results(spark, source), sweeps, few_profiles)
 
 
 def speed_factor_model(spark: SparkSession, source: Source) -> DataFrame:

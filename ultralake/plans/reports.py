@@ -109,9 +109,11 @@ def course_records(spark: SparkSession, source: Source) -> DataFrame:
     return reports.course_records(inputs.stored_results(spark, source))
 
 
-def race_placings(spark: SparkSession, source: Source) -> DataFrame:
+def race_placings(
+    spark: SparkSession, source: Source, mass_field: int = placings.MASS_FIELD
+) -> DataFrame:
     """Give every finisher their overall and gender place in their class, mass races included."""
-    return placings.placings(inputs.stored_results(spark, source))
+    return placings.placings(inputs.stored_results(spark, source), mass_field)
 
 
 def race_series_linking(spark: SparkSession, source: Source, min_shared: int = 3) -> DataFrame:

@@ -23,6 +23,7 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM's own Unicode case rules spare every executor seconds of loading another set.
     "spark.sql.icu.caseMappings.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
