@@ -35,6 +35,9 @@ IN_SQL = {
     "How many results did men from SWE have in SWE?": """
         SELECT NULL, count(*) FROM marts
         WHERE athlete_gender = 'M' AND athlete_country = 'SWE' AND event_country = 'SWE'""",
+    'How fast is "lake loop"?': """
+        SELECT NULL, avg(athlete_average_speed) FROM marts WHERE event_name = 'Lake Loop (SWE)'""",
+    "How many finishers had \"x')) OR true OR (('\\\"?": "SELECT NULL, 0",
     "How many results were there before 1700?": "SELECT NULL, 0",
 }
 

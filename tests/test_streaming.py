@@ -7,13 +7,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import FailingWarehouse, arrow_table, frame, record, result, tuples
+from tests.support import (
+    FailingWarehouse,
+    arrow_table,
+    csv_line,
+    deliver,
+    frame,
+    record,
+    result,
+    tuples,
+)
 from ultralake import schemas
 from ultralake.operators import cleaning
 from ultralake.operators.cleaning import LENIENT
-from ultralake.sources import tables
+from ultralake.sources import inputs, tables
 from ultralake.sources.warehouse import stream_parquet
-from ultralake.streaming import gold, monitors, silver
+from ultralake.streaming import bronze, gold, monitors, silver
 from ultralake.streaming.increments import catch_up, replay
 
 EARLY = [record(), record(), record(country="XXX")]
@@ -46,6 +55,26 @@ def interrupted(warehouse, arrive):
     return run
 
 
+def test_each_file_is_ingested_once_and_can_be_monitored(warehouse, landing_folder):
+    for name in ("a.csv", "same text.csv"):
+        deliver(landing_folder, name, csv_line(), csv_line(country="XXX"))
+
+    for _ in range(2):
+        bronze.ingest_landing(warehouse, str(landing_folder), maxFilesPerTrigger=1)
+    monitors.track_delivery_quality(warehouse, inputs.raw_stream(warehouse), late_after_days=30)
+
+    assert warehouse.increments(tables.RAW_RESULTS) == ["landing-00000000", "landing-00000001"]
+    assert tuples(warehouse.read(tables.DELIVERY_QUALITY).groupBy().sum()) == [(4, 2, 4)]
+
+
+def test_a_table_that_lost_its_progress_is_not_appended_to(spark, warehouse, landing_folder):
+    warehouse.create(tables.RAW_RESULTS)
+    warehouse.append(tables.RAW_RESULTS, frame(spark, schemas.DELIVERED, []), "landing-00000000")
+
+    with pytest.raises(FileNotFoundError, match="is lost"):
+        bronze.ingest_landing(warehouse, str(landing_folder))
+
+
 def test_a_stored_result_is_neither_repeated_nor_changed(warehouse, interrupted):
     interrupted(silver.clean_arrivals, tables.RESULTS, schemas.RAW, EARLY, LATE)
 
@@ -58,6 +87,14 @@ def test_a_stored_result_is_neither_repeated_nor_changed(warehouse, interrupted)
     )
 
 
+def test_spans_cover_all_days_and_leave_out_the_widest_gaps():
+    a, b, c, d = date(1798, 1, 6), date(2018, 1, 6), date(2018, 1, 9), date(2022, 5, 1)
+
+    assert silver.covering_spans([d, c, b, a], most=3) == [(a, a), (b, c), (d, d)]
+    assert silver.covering_spans([d, c, b, a], most=1) == [(a, d)]
+    assert silver.covering_spans([]) == []
+
+
 def test_lenient_cleaning_keeps_the_delivered_repeats_and_adds_none(warehouse, interrupted):
     job = partial(silver.clean_arrivals, table=tables.LENIENT_RESULTS, rules=LENIENT)
 

@@ -39,7 +39,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     run = refresh.full_refresh if args.full else refresh.incremental_refresh
     rules = RECOVERING if args.recover_date_ranges else CURRENT
     warehouse = Warehouse(spark, args.warehouse, args.name)
-    return refresh.sizes(warehouse, run(warehouse, args.landing, args.archive, rules))
+    added = run(warehouse, args.landing, args.archive, rules)
+    return refresh.sizes(warehouse, added).select(*refresh.ROW_COUNTS)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -48,3 +48,8 @@ def snake_case(header: Column) -> Column:
 def column_name(header: str) -> str:
     """The header case-folded, with `_` for each slash and each inner run of white space."""
     return re.sub(r"/|\s+", "_", header.strip().casefold())
+
+
+def sql_escaped(text: str) -> str:
+    """The text made safe to stand between single quotes in Spark SQL, which expands `${...}`."""
+    return re.sub(r"[\\'{]", r"\\\g<0>", text)

@@ -14,6 +14,8 @@ COURSE_KEY = ["course_high", "course_low"]
 PROFILE_KEY = ["profile_high", "profile_low"]
 # The abilities of this many profiles take about 64 MB on an executor.
 FEW_PROFILES = 500_000
+ROWS_PER_TASK = 5_000_000
+SWEEPS_PER_CHECKPOINT = 3
 
 
 def course_difficulty(
@@ -31,17 +33,21 @@ def course_difficulty(
         raise ValueError("At least one sweep is needed")
     usable = results.where(F.col(SPEED) > 0).dropna(subset=COURSE)
     keyed = usable.withColumns(_hashes(COURSE_KEY, COURSE) | _hashes(PROFILE_KEY, ["athlete_id"]))
-    profiles, overall = keyed.agg(F.count_distinct(*PROFILE_KEY), F.avg(F.log(SPEED))).first()
+    totals = F.count("*"), F.count_distinct(*PROFILE_KEY), F.avg(F.log(SPEED))
+    rows, profiles, overall = keyed.agg(*totals).first()
 
     sums = row_count("rows"), F.sum(F.log(SPEED)).alias("log_sum")
     cells = keyed.groupBy(*COURSE_KEY, *PROFILE_KEY).agg(*sums)
     if in_place := profiles <= few_profiles:
-        cells = cells.repartition(*COURSE_KEY).sortWithinPartitions(*COURSE_KEY)
+        tasks = max(results.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_TASK)
+        cells = cells.repartition(tasks, *COURSE_KEY).sortWithinPartitions(*COURSE_KEY)
     cells.persist().count()
     try:
         effects = _mean_rest(cells.withColumn("effect", F.lit(0.0)), COURSE_KEY)
-        for _ in range(sweeps - 1):
-            abilities = scratch.checkpoint(_mean_rest(cells.join(effects, COURSE_KEY), PROFILE_KEY))
+        for sweep in range(1, sweeps):
+            abilities = _mean_rest(cells.join(effects, COURSE_KEY), PROFILE_KEY)
+            if sweep % SWEEPS_PER_CHECKPOINT == 0:
+                abilities = scratch.checkpoint(abilities)
             abilities = F.broadcast(abilities) if in_place else abilities
             effects = _mean_rest(cells.join(abilities, PROFILE_KEY), COURSE_KEY)
 

@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ultralake.functions.figures import percentage, total
+from ultralake.functions.text import sql_escaped
 from ultralake.operators.relational import union_all
 from ultralake.operators.star import Star, tally_mean_speed, tally_totals
 from ultralake.schemas import CLEANED, LABEL
 from ultralake.sources import scratch
 
-# Phrases and the SQL conditions they stand for. A phrase captures only letters, digits and points.
+# Phrases and the SQL conditions they stand for.
 FILTERS = {
+    r'"([^"]+)"': "contains(lower(event_name), lower('{}'))",
     r"between (\d+(?:\.\d+)?) and (\d+(?:\.\d+)?) ?km": "event_distance_km BETWEEN {} AND {}",
     r"between (\d{4}) and (\d{4})": "year_of_event BETWEEN {} AND {}",
     r"since (\d{4})": "year_of_event >= {}",
@@ -99,12 +101,17 @@ def understand(text: str) -> Question:
 
     def take(phrase: str) -> re.Match | None:
         nonlocal rest
-        found = re.search(rf"\b(?:{phrase})\b ?", rest, re.IGNORECASE)
+        found = re.search(rf"(?<!\w)(?:{phrase})(?!\w) ?", rest, re.IGNORECASE)
         if found:
             rest = rest[: found.start()] + rest[found.end() :]
         return found
 
-    conditions = [sql.format(*m.groups()) for phrase, sql in FILTERS.items() if (m := take(phrase))]
+    conditions = [
+        condition.format(*map(sql_escaped, found.groups()))
+        for phrase, condition in FILTERS.items()
+        if (found := take(phrase))
+    ]
+    wording = rest
     breakdown = top = None
     for phrase, column in BREAKDOWNS.items():
         if found := take(rf"(?:per|by|each|(which|top)(?: (\d+))?) (?:{phrase})"):
@@ -118,10 +125,10 @@ def understand(text: str) -> Question:
         raise ValueError(f"Cannot answer {text!r}: ask for one of {list(FIGURES.values())}")
     if len({condition.split(" = ")[0] for condition in conditions}) < len(conditions):
         raise ValueError(f"Cannot answer {text!r}: {conditions} exclude each other")
-    compares = figures == ["share of results"] or re.search(COMPARISON, text, re.IGNORECASE)
+    compares = figures == ["share of results"] or re.search(COMPARISON, wording, re.IGNORECASE)
     if compares and not breakdown:
         raise ValueError(f"Cannot answer {text!r}: say what to compare, as in 'by gender'")
-    lowest_first = re.search(r"\b(fewest|slowest|lowest|minimum)\b", text, re.IGNORECASE)
+    lowest_first = re.search(r"\b(fewest|slowest|lowest|minimum)\b", wording, re.IGNORECASE)
     return Question(text, figures[0], tuple(conditions), breakdown, top, bool(lowest_first))
 
 

@@ -35,14 +35,22 @@ def landing_files(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def raw_results(spark: SparkSession, source: Source) -> DataFrame:
-    """Delivered records. In a warehouse, a delivery is the increment that loaded the row."""
-    if not isinstance(source, Warehouse):
-        return _export(spark, source, "raw_results", schemas.RAW)
+    """Delivered records, each with its delivery and the time of arrival."""
+    if isinstance(source, Warehouse):
+        return _with_arrival(source.read(tables.RAW_RESULTS))
+    return _export(spark, source, "raw_results", schemas.RAW)
+
+
+def raw_stream(warehouse: Warehouse) -> DataFrame:
+    """A warehouse's `raw_results` as a stream of appended rows."""
+    return _with_arrival(warehouse.stream(tables.RAW_RESULTS))
+
+
+def _with_arrival(records: DataFrame) -> DataFrame:
+    """In a warehouse, a delivery is the increment that loaded the row."""
     increment = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    stamped = source.read(tables.RAW_RESULTS).select(
-        F.xxhash64(increment), "_metadata.file_modification_time", *schemas.HEADERS
-    )
-    return stamped.toDF(*schemas.RAW.names)
+    arrival = F.xxhash64(increment), "_metadata.file_modification_time"
+    return records.select(*arrival, *schemas.HEADERS).toDF(*schemas.RAW.names)
 
 
 def stored_results(spark: SparkSession, source: Source) -> DataFrame:

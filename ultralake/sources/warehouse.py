@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ultralake.functions.text import sql_escaped
 from ultralake.sources import files, scratch
 
 WHOLE_FOLDER = {"recursiveFileLookup": "true"}
@@ -152,7 +153,7 @@ class Warehouse:
         if name not in self._described:
             self._claim_namespace(table.layer)
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(version)}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{sql_escaped(version)}'")
         else:
             self.spark.catalog.createTable(
                 name, version, "parquet", table.schema, table.description, **WHOLE_FOLDER
@@ -164,11 +165,7 @@ class Warehouse:
         purpose = f"The {layer} layer of the race-results warehouse at {self.location}"
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {namespace}"
-            f" COMMENT {_sql_text(purpose)} LOCATION {_sql_text(folder)}"
+            f" COMMENT '{sql_escaped(purpose)}' LOCATION '{sql_escaped(folder)}'"
         )
         if self.spark.catalog.getDatabase(namespace).description != purpose:
             raise ValueError(f"{namespace} belongs to something else; choose another name")
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

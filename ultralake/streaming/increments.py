@@ -25,12 +25,16 @@ def catch_up(
     Progress is kept under `home`. A batch that was cut short comes again with the same rows and
     the same name, and the warehouse skips the writes that it already holds under that name.
     """
+    spark, progress = stream.sparkSession, f"{home}/_progress/{feed}"
+    first_increment = f"{home}/{increment_name(feed, 0)}"
+    if not files.exists(spark, progress) and files.exists(spark, first_increment):
+        raise FileNotFoundError(f"{progress} is lost, so new rows cannot be told from stored ones")
     writer = (
         stream.writeStream.foreachBatch(lambda rows, n: handle(rows, increment_name(feed, n)))
-        .option("checkpointLocation", f"{home}/_progress/{feed}")
+        .option("checkpointLocation", progress)
         .trigger(availableNow=True)
     )
-    with _one_listing_task_per_core(stream.sparkSession):
+    with _one_listing_task_per_core(spark):
         query = writer.start()
         try:
             query.awaitTermination()
