@@ -60,7 +60,8 @@ def header_report(deliveries: DataFrame) -> DataFrame:
 def malformed_records(deliveries: DataFrame) -> DataFrame:
     """The records that have the wrong number of fields or an unreadable number, and why."""
     lines = deliveries.select("file_id", csv.split_lines(F.col("csv_text")).alias("lines"))
-    header_number = F.array_position(F.transform("lines", csv.has_content), True)
+    # Made non-null, or Spark would split every file a second time just to check that it is.
+    header_number = F.zeroifnull(F.array_position(F.transform("lines", csv.has_content), True))
     records = (
         lines.withColumn("header_number", header_number)
         .select("file_id", "header_number", F.posexplode_outer("lines").alias("index", "line"))

@@ -54,8 +54,8 @@ def _link_refiled(links: DataFrame, filings: DataFrame, min_shared: int) -> Data
     by_size = Window.partitionBy("fingerprint").orderBy(F.desc("filings"), NAME)
     width = 1
     while True:
-        pivots = unsettled.withColumn("turn", F.row_number().over(by_size))
-        pivots = pivots.where(F.col("turn") <= width)
+        queued = unsettled.withColumn("turn", F.row_number().over(by_size))
+        pivots = scratch.stage(queued.where(F.col("turn") <= width), "pivots")
         found = _sharing_enough(_candidates(unsettled, pivots), filings, min_shared)
         links = smallest_connected(links.union(found))
 
@@ -76,8 +76,9 @@ def _telling_filings(filings: DataFrame, min_shared: int) -> DataFrame:
     commonest_first = Window.partitionBy(NAME).orderBy(F.desc("spread"), F.desc("fingerprint"))
     ranked = filings.withColumn("rank", F.row_number().over(commonest_first))
     cuts = ranked.where(F.col("rank") == min_shared).select(NAME, commonness.alias("cut"))
+    sizes = filings.groupBy(NAME).agg(row_count("filings"))
     return (
-        filings.join(cuts.join(filings.groupBy(NAME).agg(row_count("filings")), NAME), NAME)
+        filings.join(scratch.stage(cuts.join(sizes, NAME), "cuts"), NAME)
         .where(commonness <= F.col("cut"))
         .select("fingerprint", NAME, "filings", F.col(NAME).alias("series_name"))
     )
