@@ -33,6 +33,21 @@ def test_a_refreshed_warehouse_serves_jobs_and_questions(spark, landing_folder,
     assert "|50km" in shown
 
 
+def test_a_landing_folder_is_audited_in_place(spark, landing_folder, tmp_path):
+    landed = deliver(landing_folder, "week 1+2.csv", csv_line(), "", csv_line(finishers="n/a"))
+
+    for job in ("landing_manifest", "landing_malformed_records"):
+        main(["run", job, "--landing", str(landing_folder), "--output", str(tmp_path / job)])
+
+    manifest = pq.read_table(tmp_path / "landing_manifest")
+    malformed = pq.read_table(tmp_path / "landing_malformed_records")
+    assert tuples(manifest, "file_name", "size_bytes", "record_count") == [
+        (landed.name, landed.stat().st_size, 2)
+    ]
+    assert tuples(malformed, "line_number", "reason") == [(4, "bad_number")]
+    assert tuples(malformed, "file_id") == tuples(manifest, "file_id")
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [

@@ -15,11 +15,14 @@ from tests.support import (
     frame,
     record,
     result,
+    run_sql,
     tuples,
 )
 from ultralake import schemas
 from ultralake.operators import cleaning
 from ultralake.operators.cleaning import LENIENT
+from ultralake.plans import sql
+from ultralake.plans.cleaning import silver_results_stream
 from ultralake.sources import inputs, tables
 from ultralake.sources.warehouse import stream_parquet
 from ultralake.streaming import bronze, gold, monitors, silver
@@ -87,6 +90,16 @@ def test_a_stored_result_is_neither_repeated_nor_changed(warehouse, interrupted)
     )
 
 
+def test_streaming_the_sample_stores_one_whole_copy_of_each_valid_result(spark, sample):
+    columns = ", ".join(schemas.CLEANED.names)
+    copies = run_sql(sample, f"{sql.statement('shared/cleaned_raw')} SELECT {columns} FROM valid")
+
+    stored = silver_results_stream(spark, sample).toArrow()
+
+    assert tuples(stored, "result_id") == sorted(set(tuples(copies, "result_id")))
+    assert set(tuples(stored)) <= set(tuples(copies))
+
+
 def test_spans_cover_all_days_and_leave_out_the_widest_gaps():
     a, b, c, d = date(1798, 1, 6), date(2018, 1, 6), date(2018, 1, 9), date(2022, 5, 1)
 

@@ -13,8 +13,11 @@ from ultralake.operators.questions import Question, answer, understand
 from ultralake.plans.catalog import JOBS
 from ultralake.session import build_session
 from ultralake.sources import inputs, tables
+from ultralake.sources.landing import LandingFolder
 from ultralake.sources.warehouse import Warehouse
 
+REPEATED_PAIR = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command and show or store its result."""
@@ -28,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.command == "run" and (unknown := dict(args.set).keys() - _settings_of(args.job)):
         parser.error(f"{args.job} takes {_settings_of(args.job)}, not {sorted(unknown)}")
 
-    result = args.action(build_session(args.master), args)
+    result = args.action(build_session(args.master, dict(args.conf)), args)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -56,18 +59,23 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> inputs.Source:
-    return args.tables or Warehouse(spark, args.warehouse)
+def _source(spark: SparkSession, args: argparse.Namespace) -> inputs.Source | LandingFolder:
+    return args.tables or args.landing or Warehouse(spark, args.warehouse)
 
 
 def _settings_of(job: str) -> list[str]:
     return list(inspect.signature(JOBS[job]).parameters)[2:]
 
 
-def _setting(text: str) -> tuple[str, object]:
+def _pair(text: str) -> tuple[str, str]:
     name, is_pair, value = text.partition("=")
     if not is_pair:
         raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
+def _setting(text: str) -> tuple[str, object]:
+    name, value = _pair(text)
     try:
         return name, ast.literal_eval(value)
     except (SyntaxError, ValueError):
@@ -84,6 +92,7 @@ def _question(text: str) -> Question:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; by default spark-submit's")
+    common.add_argument("--conf", type=_pair, help="a Spark setting", **REPEATED_PAIR)
     common.add_argument("--output", metavar="DIR", help="write the result to this new folder")
     common.add_argument("--rows", type=int, default=50, help="how many rows to show otherwise")
 
@@ -91,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     source = reading.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", metavar="DIR", help="read <table>.parquet exports from here")
     source.add_argument("--warehouse", metavar="DIR", help="read the warehouse at this location")
+    source.add_argument("--landing", metavar="DIR", type=LandingFolder, help="read these CSV files")
 
     named = argparse.ArgumentParser(add_help=False, parents=[common])
     named.add_argument("--warehouse", metavar="DIR", required=True, help="where the tables are")
@@ -111,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[reading], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list of jobs")
-    run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--set", type=_setting, help="a setting of the job", **REPEATED_PAIR)
     run.set_defaults(action=_run)
 
     ask = commands.add_parser("ask", parents=[reading], help="ask about the marts in plain words")

@@ -1,6 +1,7 @@
 """The jobs: each reads its tables from a source, runs the operators and returns a DataFrame.
 
 A job is a function of `(spark, source)`, where `source` is a folder of `<table>.parquet` exports
-or a `Warehouse`. Jobs that store tables also take the `location` of the warehouse to write to;
-without it they use a fresh one in the session's checkpoint folder.
+or a `Warehouse`; jobs on delivered files take a `LandingFolder` in place of the latter. Jobs that
+store tables also take the `location` of the warehouse to write to. Without it they use a fresh one
+in the session's checkpoint folder.
 """

@@ -5,40 +5,43 @@ from pyspark.sql import DataFrame, SparkSession
 from ultralake.operators import landing_checks
 from ultralake.operators.cleaning import snake_case_columns
 from ultralake.sources import inputs, landing, tables
+from ultralake.sources.inputs import Deliveries
 from ultralake.sources.warehouse import Warehouse
 from ultralake.streaming import bronze
 from ultralake.streaming.increments import turn_of
 
 
-def landing_manifest(spark: SparkSession, source: str) -> DataFrame:
+def landing_manifest(spark: SparkSession, source: Deliveries) -> DataFrame:
     """List the landed files with their arrival time, size and number of records."""
+    if isinstance(source, landing.LandingFolder):
+        return landing.list_files(spark, source.path)
     deliveries = inputs.landing_files(spark, source)
     return landing.manifest(deliveries, landing.land(deliveries))
 
 
-def landing_schema_inference(spark: SparkSession, source: str) -> DataFrame:
+def landing_schema_inference(spark: SparkSession, source: Deliveries) -> DataFrame:
     """Infer each field's type from all landed records, to set or check the stream's schema."""
-    folder = landing.land(inputs.landing_files(spark, source))
+    folder = inputs.landing_folder(spark, source)
     return landing_checks.infer_types(landing.read_fields(spark, folder))
 
 
-def landing_repeated_files(spark: SparkSession, source: str) -> DataFrame:
+def landing_repeated_files(spark: SparkSession, source: Deliveries) -> DataFrame:
     """Find the files that were sent again under another name, and so inflate the raw table."""
     return landing_checks.repeated_files(inputs.landing_files(spark, source))
 
 
-def normalize_headers(spark: SparkSession, source: str) -> DataFrame:
+def normalize_headers(spark: SparkSession, source: Deliveries) -> DataFrame:
     """Turn every file's headers into column names and flag those that drift or collide."""
     return landing_checks.header_report(inputs.landing_files(spark, source))
 
 
-def landing_malformed_records(spark: SparkSession, source: str) -> DataFrame:
+def landing_malformed_records(spark: SparkSession, source: Deliveries) -> DataFrame:
     """Find the records that would be loaded with fields silently missing."""
     return landing_checks.malformed_records(inputs.landing_files(spark, source))
 
 
 def bronze_ingest_stream(
-    spark: SparkSession, source: str, location: str | None = None, increments: int = 2
+    spark: SparkSession, source: Deliveries, location: str | None = None, increments: int = 2
 ) -> DataFrame:
     """Stream all delivered files into the raw table, each exactly once, and return that table.
 

@@ -1,4 +1,4 @@
-"""The tables that jobs read, from a folder of `<table>.parquet` exports or from a warehouse."""
+"""The tables that jobs read, from `<table>.parquet` exports, a warehouse or a landing folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +6,18 @@ from pyspark.sql.types import StructType
 
 from ultralake import schemas
 from ultralake.operators.star import Star
-from ultralake.sources import tables
+from ultralake.sources import landing, tables
+from ultralake.sources.landing import LandingFolder
 from ultralake.sources.warehouse import Table, Warehouse
 
 Source = str | Warehouse
+Deliveries = str | LandingFolder
 
 
 def export_path(folder: str, name: str) -> str:
     """Where a folder of exports keeps the table `name`, be it one file or a folder of files."""
+    if isinstance(folder, Warehouse | LandingFolder):
+        raise ValueError(f"This job needs {name}, which a {type(folder).__name__} cannot supply")
     return f"{folder}/{name}.parquet"
 
 
@@ -27,13 +31,20 @@ def _read(spark: SparkSession, source: Source, name: str, table: Table) -> DataF
     return _export(spark, source, name, table.schema)
 
 
-def landing_files(spark: SparkSession, source: Source) -> DataFrame:
+def landing_files(spark: SparkSession, source: Deliveries) -> DataFrame:
     """Delivered CSV files, one row per file with its whole text."""
-    if isinstance(source, Warehouse):
-        raise ValueError("A warehouse keeps no delivered files; give a folder of exports")
+    if isinstance(source, LandingFolder):
+        return landing.read_files(spark, source.path)
     return _export(spark, source, "landing_files", schemas.LANDING_FILES)
 
 
+def landing_folder(spark: SparkSession, source: Deliveries) -> str:
+    """A folder that holds the delivered files. An export is unpacked into a temporary one."""
+    if isinstance(source, LandingFolder):
+        return source.path
+    return landing.land(landing_files(spark, source))
+
+
 def raw_results(spark: SparkSession, source: Source) -> DataFrame:
     """Delivered records, each with its delivery and the time of arrival."""
     if isinstance(source, Warehouse):

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from uuid import uuid4
 
 import pyarrow as pa
@@ -19,6 +20,13 @@ CSV_FORMAT = {"header": "true", "encoding": "UTF-8", "enforceSchema": "true", "m
 TEXT_FIELDS = schemas.schema(**dict.fromkeys(schemas.HEADERS, schemas.TEXT))
 
 
+@dataclass(frozen=True)
+class LandingFolder:
+    """Marks a job's source as a folder of CSV files, not one of Parquet exports."""
+
+    path: str
+
+
 def read_fields(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every record in the folder as twelve text fields; empty and missing ones are null."""
     return spark.read.options(**{**CSV_FORMAT, **options}).csv(folder, schema=TEXT_FIELDS)
@@ -42,28 +50,38 @@ def _with_numbers(fields: DataFrame) -> DataFrame:
     )
 
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file that is not empty, with its whole text. A file must be under 2 GB."""
+    whole = spark.read.text(folder, wholetext=True)
+    return whole.select(*_file_identity(), F.col("value").alias("csv_text"))
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Name, modification time, size and number of records of each file that is not empty.
+    """One row per file that is not empty, with its size and number of records.
 
     Files are read line by line, so a very large one is counted by many tasks.
     """
-    per_file = spark.read.text(folder).groupBy(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-    )
+    size = F.col("_metadata.file_size").alias("size_bytes")
+    per_file = spark.read.text(folder).groupBy(*_file_identity(), size)
     lines = F.count_if(csv.has_content(F.col("value")))
     return per_file.agg(F.greatest(lines - 1, F.lit(0)).alias("record_count"))
 
 
+def _file_identity() -> list[Column]:
+    return [
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    ]
+
+
 def manifest(deliveries: DataFrame, folder: str) -> DataFrame:
     """Each delivery with the size and record count of the file that `land` made of it."""
-    listed = list_files(deliveries.sparkSession, folder).withColumnRenamed("file_name", "landed_as")
+    counts = "size_bytes", "record_count"
+    listed = list_files(deliveries.sparkSession, folder)
+    listed = listed.select(F.col("file_name").alias("landed_as"), *counts)
     return deliveries.join(listed, _landed_name() == F.col("landed_as"), "left").select(
-        "file_id",
-        "file_name",
-        "landed_at",
-        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("size_bytes", "record_count")],
+        "file_id", "file_name", "landed_at", *[F.zeroifnull(name).alias(name) for name in counts]
     )
 
 
@@ -71,7 +89,7 @@ def land(deliveries: DataFrame, folder: str | None = None) -> str:
     """Write each delivery's `csv_text`, byte for byte, into a folder and return that folder.
 
     Files are named by `file_id`, since a sender's names need be neither unique nor safe. Each is
-    renamed into place when complete, so a stream never sees part of one and a retry is harmless.
+    renamed into place when complete, so a stream never sees part of one, and none is replaced.
     """
     spark = deliveries.sparkSession
     folder = folder or scratch.temporary_folder(spark, "landing")
@@ -82,6 +100,8 @@ def land(deliveries: DataFrame, folder: str | None = None) -> str:
         system, root = FileSystem.from_uri(address)
         for batch in batches:
             for name, text in zip(batch["name"].to_pylist(), batch["csv_text"]):
+                if system.get_file_info(f"{root}/{name}").is_file:
+                    continue
                 hidden = f"{root}/.{uuid4().hex}"
                 with system.open_output_stream(hidden) as file:
                     file.write(text.as_buffer())
