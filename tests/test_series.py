@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations, pairwise, product
+from unittest.mock import Mock
 
 from tests.support import cleaned_frame, frame, result, tuples
 from ultralake.operators.components import smallest_connected
@@ -56,3 +57,20 @@ def test_links_hidden_among_widely_shared_results_are_found(spark):
     filed = grid | twins | clique | strangers
 
     assert tuples(race_series(cleaned_frame(spark, filings(filed)), 3)) == series_by_hand(filed)
+
+
+def test_many_names_with_the_same_stock_results_take_few_passes(spark, monkeypatch):
+    stock = [set(results) for results in combinations("abcd", 3)]
+    filed = {f"Run {kind}-{n}": results for kind, results in enumerate(stock) for n in range(100)}
+    passes = Mock(wraps=smallest_connected)
+    monkeypatch.setattr("ultralake.operators.series.smallest_connected", passes)
+
+    assert tuples(race_series(cleaned_frame(spark, filings(filed)), 3)) == series_by_hand(filed)
+    assert passes.call_count <= 3
+
+
+def test_randomly_overlapping_names(spark):
+    rng = random.Random(3)
+    filed = {f"Run {n}": set(rng.sample(range(24), rng.randint(1, 6))) for n in range(60)}
+
+    assert tuples(race_series(cleaned_frame(spark, filings(filed)), 3)) == series_by_hand(filed)

@@ -3,6 +3,7 @@
 Everything up to the removal of copies works row by row, without a shuffle, on batches and streams.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 from operator import or_
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ultralake import schemas
 from ultralake.functions import attributes, dates, measures
-from ultralake.functions.keys import derived_id, result_identity
+from ultralake.functions.keys import IDENTIFYING_COLUMNS, derived_id, result_identity
 from ultralake.functions.text import column_name
 from ultralake.operators.relational import where_derived
 from ultralake.schemas import LABEL, SPEED
@@ -47,13 +48,22 @@ LENIENT = Rules(**_EARLIER)
 COMPLETE = Rules(**_EARLIER, complete_only=True)
 RECOVERING = Rules(recover_date_ranges=True)
 
+# The source columns that `interpret` reads.
+INTERPRETED = ("event_dates", "event_name", LABEL, "athlete_performance", *schemas.PROFILE)
 
-def clean_results(raw: DataFrame, rules: Rules = CURRENT) -> DataFrame:
-    """The cleaned table for `raw`, whose columns may still bear the delivered headers."""
-    results = valid_rows(snake_case_columns(raw).select(*schemas.SOURCE.names), rules)
+
+def clean_results(
+    raw: DataFrame, rules: Rules = CURRENT, columns: Sequence[str] = tuple(schemas.CLEANED.names)
+) -> DataFrame:
+    """The cleaned table for `raw`, whose columns may still bear the delivered headers.
+
+    Name the `columns` if fewer are needed: Spark cannot prune them from a choice of whole rows.
+    """
+    results = valid_rows(snake_case_columns(raw), rules)
     if not rules.keep_copies:
-        results = keep_one_copy(results)
-    return with_ids(results).select(*schemas.CLEANED.names)
+        needed = {*columns, *IDENTIFYING_COLUMNS} - set(schemas.IDS)
+        results = keep_one_copy(results.select([c for c in schemas.CLEANED.names if c in needed]))
+    return with_ids(results).select(*columns)
 
 
 def snake_case_columns(rows: DataFrame) -> DataFrame:

@@ -95,8 +95,8 @@ def merged_results(raw: DataFrame) -> DataFrame:
 def recoverable_results(raw: DataFrame) -> DataFrame:
     """The distinct results that are lost only because their dates cross a month or a year."""
     crossing = raw.where(dates.is_long_range(F.col("event_dates")))
-    recovered = cleaning.clean_results(crossing, RECOVERING)
-    return recovered.select(*IDS, "event_name", "event_date", "event_type", "athlete_performance")
+    columns = *IDS, "event_name", "event_date", "event_type", "athlete_performance"
+    return cleaning.clean_results(crossing, RECOVERING, columns)
 
 
 def cross_month_loss(raw: DataFrame, stored: DataFrame) -> DataFrame:

@@ -63,6 +63,10 @@ def _link_refiled(links: DataFrame, filings: DataFrame, min_shared: int) -> Data
         unsettled = scratch.stage(_in_several_series(_with_series(waiting, links)), "unsettled")
         if unsettled.isEmpty():
             return links
+
+        stand_ins = _stand_ins(_in_several_series(_with_series(filings, links)), min_shared)
+        links = links.union(stand_ins)
+        unsettled = unsettled.join(stand_ins.where(f"{NAME} = stand_in"), NAME, "left_semi")
         width = min(2 * width, MOST_PIVOTS_PER_PASS)
 
 
@@ -84,6 +88,18 @@ def _telling_filings(filings: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
+def _stand_ins(contested: DataFrame, min_shared: int) -> DataFrame:
+    """The names that can still join two series, each with the first that holds the same results.
+
+    Such names are linked to each other and to the same others, so one can go on for them all.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *RESULT)) for seed in range(2)]
+    held = lookup(contested, [NAME], row_count("results"), F.struct(*halves).alias("digest"))
+    held = scratch.stage(held.where(F.col("results") >= min_shared), "contested-names")
+    first = lookup(held, ["digest"], F.min(NAME).alias("stand_in"))
+    return held.join(first, "digest").select(NAME, "stand_in")
+
+
 def _candidates(unsettled: DataFrame, pivots: DataFrame) -> DataFrame:
     pivots = pivots.select(
         "fingerprint", F.col(NAME).alias("pivot"), F.col("series_name").alias("pivot_series")

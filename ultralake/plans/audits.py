@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ultralake.operators import cleaning_audits
+from ultralake.operators import cleaning, cleaning_audits
 from ultralake.sources import inputs, tables
 from ultralake.sources.inputs import Source
 from ultralake.sources.warehouse import Warehouse
@@ -54,7 +54,8 @@ def stream_delivery_quality(
     late_after_days: int = 30,
 ) -> DataFrame:
     """Watch the raw stream day by day: how much arrives, is rejected and comes late."""
-    warehouse, raw = Warehouse(spark, location), inputs.raw_results(spark, source)
-    for stream in replay(raw, warehouse.inbox("raw"), "delivery_id", increments):
+    warehouse = Warehouse(spark, location)
+    raw = inputs.raw_results(spark, source).select("landed_at", *cleaning.INTERPRETED)
+    for stream in replay(raw, warehouse.inbox("arrivals"), "landed_at", increments):
         monitors.track_delivery_quality(warehouse, stream, late_after_days)
     return warehouse.read(tables.DELIVERY_QUALITY)

@@ -4,7 +4,6 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ultralake.functions.keys import IDENTIFYING_COLUMNS
 from ultralake.operators import cleaning, placings, reports, series, sketches
 from ultralake.schemas import SPEED
 from ultralake.sources import inputs, tables
@@ -41,9 +40,9 @@ def top_events(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
 
 def top_events_from_raw(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """Find the races with the most valid finishers straight from the raw table."""
-    valid = cleaning.valid_rows(inputs.raw_results(spark, source))
-    needed = "year_of_event", SPEED, "event_country", "event_type", *IDENTIFYING_COLUMNS
-    return reports.top_events(cleaning.keep_one_copy(valid.select(*needed)), k)
+    needed = *reports.RACE, "year_of_event", SPEED
+    results = cleaning.clean_results(inputs.raw_results(spark, source), columns=needed)
+    return reports.top_events(results, k)
 
 
 def speed_by_gender(spark: SparkSession, source: Source) -> DataFrame:
@@ -125,7 +124,8 @@ def stream_participation(
     spark: SparkSession, source: Source, location: str | None = None, increments: int = 3
 ) -> DataFrame:
     """Keep yearly participation current from the raw stream, counting each valid result once."""
-    warehouse, raw = Warehouse(spark, location), inputs.raw_results(spark, source)
-    for stream in replay(raw, warehouse.inbox("raw"), "delivery_id", increments):
+    warehouse = Warehouse(spark, location)
+    raw = inputs.raw_results(spark, source).select("delivery_id", *cleaning.INTERPRETED)
+    for stream in replay(raw, warehouse.inbox("participation"), "delivery_id", increments):
         monitors.track_participation(warehouse, stream)
     return warehouse.read(tables.PARTICIPATION)

@@ -1,2 +1,2 @@
-WITH cleaned AS (FROM stored_results)
+WITH results AS (FROM stored_results)
 {{top_events}}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ultralake.functions.dates import utc_date
 from ultralake.functions.figures import row_count
 from ultralake.operators import cleaning
-from ultralake.operators.cleaning import CURRENT
+from ultralake.operators.cleaning import CURRENT, INTERPRETED
 from ultralake.sources import tables
 from ultralake.sources.warehouse import Warehouse
 from ultralake.streaming.increments import catch_up
@@ -31,7 +31,7 @@ def track_delivery_quality(warehouse: Warehouse, raw: DataFrame, late_after_days
         warehouse.update(table, partial(_add_counts, counts, ["landing_day"]), increment)
 
     warehouse.create(table)
-    catch_up(raw, warehouse.home(table), "raw", handle)
+    catch_up(raw.select("landed_at", *INTERPRETED), warehouse.home(table), "raw", handle)
 
 
 def track_participation(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -55,7 +55,7 @@ def track_participation(warehouse: Warehouse, raw: DataFrame) -> None:
 
     for table in (tables.COUNTED_RESULTS, tables.RACE_PARTICIPATION, tables.PARTICIPATION):
         warehouse.create(table)
-    catch_up(raw, warehouse.path(tables.COUNTED_RESULTS), "raw", handle)
+    catch_up(raw.select(*INTERPRETED), warehouse.path(tables.COUNTED_RESULTS), "raw", handle)
 
 
 def _add_counts(arrived: DataFrame, keys: list[str], stored: DataFrame) -> DataFrame:
