@@ -20,6 +20,12 @@ ASCENDING = {
     "yearly_participation": "year_of_event",
 }
 DESCENDING = {"gender_conflicts": "cnt", "top_countries": "total_results"}
+ROWS_FROM_NOTHING = {
+    "ad_hoc_questions": 2,
+    "approx_kpis_for_years": 1,
+    "speed_factor_model": 5,
+    "speed_quartiles": 1,
+}
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +63,5 @@ def test_job_handles_empty_tables(outcomes, empty, name):
 
     if name in sql.names():
         assert_same_table(actual, run_sql(empty, sql.statement(name)))
+    else:
+        assert actual.num_rows == ROWS_FROM_NOTHING.get(name, 0)

@@ -157,6 +157,17 @@ def test_a_stop_between_the_two_marts_neither_loses_nor_doubles_rows(spark, ware
     assert tuples(gold.read_marts(warehouse), "event_type") == [("distance",)] * 2 + [("time",)]
 
 
+def test_a_large_event_dimension_gives_the_same_mart_rows(spark, warehouse, arrive, monkeypatch):
+    monkeypatch.setattr(gold, "FEW_EVENTS", 2)
+    facts = arrive(schemas.FACTS, [result(), result(name="Unlisted Run")])
+    events = frame(spark, schemas.EVENTS, [result(), result(), result(name="Unused Run")])
+
+    gold.feed_marts(warehouse, facts, events, frame(spark, schemas.ATHLETES, []))
+
+    names = tuples(gold.read_marts(warehouse), "event_name")
+    assert names == [(None,), ("Lake Loop (SWE)",), ("Lake Loop (SWE)",)]
+
+
 def test_a_replay_that_was_cut_short_delivers_the_rest_once(spark, tmp_path):
     rows, folder = spark.range(30), str(tmp_path / "inbox")
 

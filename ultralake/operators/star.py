@@ -96,6 +96,12 @@ class Star:
             .select(*schemas.MART.names)
         )
 
+    def with_used_events_only(self) -> "Star":
+        """The same facts with just their own events, so that few facts do not shuffle them all."""
+        used = scratch.stage(self.facts.select("event_id").distinct(), "used-event-ids")
+        events = scratch.stage(self.events.join(used, "event_id", "left_semi"), "used-events")
+        return Star(self.facts, events, self.athletes)
+
     def tally(self, *attributes: str) -> DataFrame:
         """Partial totals of the joined rows, fine enough to regroup by type and these attributes.
 

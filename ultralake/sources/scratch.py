@@ -56,7 +56,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows as a working table and read them back.
 
     Unlike a checkpoint, the table is compressed, is read column by column, and tells Spark its
-    true size when a join strategy is chosen.
+    size when a join strategy is chosen.
     """
     path = f"{temporary_folder(rows.sparkSession, purpose)}/rows"
     rows.write.parquet(path)
