@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames, independent of where the tables are stored."""
+"""Transformations from DataFrames to DataFrames, independent of where the tables are stored.
+
+Most are lazy. Those that reuse an intermediate result compute it at once, into the scratch space.
+"""
