@@ -54,9 +54,11 @@ def test_a_landing_folder_is_audited_in_place(spark, landing_folder, tmp_path):
         (["run", "top_events", "--tables", "x", "--set", "n=3"], "top_events takes ['k']"),
         (["run", "top_events", "--tables", "x", "--set", "3"], "NAME=VALUE"),
         (["ask", "Who won?", "--tables", "x"], "not understood"),
+        (["run", "top_events", "--warehouse", "/nowhere"], "has no table silver.results"),
+        (["run", "top_events", "--landing", "x"], "needs stored_results"),
     ],
 )
-def test_mistakes_are_explained(capsys, arguments, complaint):
+def test_mistakes_are_explained(spark, capsys, arguments, complaint):
     with pytest.raises(SystemExit):
         main(arguments)
 

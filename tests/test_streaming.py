@@ -18,14 +18,14 @@ from tests.support import (
     run_sql,
     tuples,
 )
-from ultralake import schemas
+from ultralake import gold, schemas
 from ultralake.operators import cleaning
 from ultralake.operators.cleaning import LENIENT
 from ultralake.plans import sql
 from ultralake.plans.cleaning import silver_results_stream
 from ultralake.sources import inputs, tables
 from ultralake.sources.warehouse import stream_parquet
-from ultralake.streaming import bronze, gold, monitors, silver
+from ultralake.streaming import bronze, monitors, serving, silver
 from ultralake.streaming.increments import catch_up, replay
 
 EARLY = [record(), record(), record(country="XXX")]
@@ -136,7 +136,7 @@ def test_delivery_quality_counts_each_row_once(warehouse, interrupted):
 def test_events_are_inserted_and_updated_once(warehouse, interrupted):
     second = [result(finishers=4), result(name="Moor Run", finishers=None)]
 
-    interrupted(gold.upsert_events, tables.COUNTED_EVENTS, schemas.CLEANED, [result()], second)
+    interrupted(serving.upsert_events, tables.COUNTED_EVENTS, schemas.CLEANED, [result()], second)
 
     columns = "event_name", "event_number_of_finishers", "total_results"
     assert tuples(warehouse.read(tables.COUNTED_EVENTS), *columns) == [
@@ -150,10 +150,10 @@ def test_a_stop_between_the_two_marts_neither_loses_nor_doubles_rows(spark, ware
     dimensions = frame(spark, schemas.EVENTS, [result()]), frame(spark, schemas.ATHLETES, [])
 
     with pytest.raises(StreamingQueryException, match="power cut"):
-        gold.feed_marts(FailingWarehouse(warehouse, tables.MARTS["time"]), facts, *dimensions)
+        serving.feed_marts(FailingWarehouse(warehouse, tables.MARTS["time"]), facts, *dimensions)
     assert tuples(gold.read_marts(warehouse), "event_type") == [("distance",)] * 2
 
-    gold.feed_marts(warehouse, facts, *dimensions)
+    serving.feed_marts(warehouse, facts, *dimensions)
     assert tuples(gold.read_marts(warehouse), "event_type") == [("distance",)] * 2 + [("time",)]
 
 
@@ -162,7 +162,7 @@ def test_a_large_event_dimension_gives_the_same_mart_rows(spark, warehouse, arri
     facts = arrive(schemas.FACTS, [result(), result(name="Unlisted Run")])
     events = frame(spark, schemas.EVENTS, [result(), result(), result(name="Unused Run")])
 
-    gold.feed_marts(warehouse, facts, events, frame(spark, schemas.ATHLETES, []))
+    serving.feed_marts(warehouse, facts, events, frame(spark, schemas.ATHLETES, []))
 
     names = tuples(gold.read_marts(warehouse), "event_name")
     assert names == [(None,), ("Lake Loop (SWE)",), ("Lake Loop (SWE)",)]

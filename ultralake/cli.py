@@ -31,7 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.command == "run" and (unknown := dict(args.set).keys() - _settings_of(args.job)):
         parser.error(f"{args.job} takes {_settings_of(args.job)}, not {sorted(unknown)}")
 
-    result = args.action(build_session(args.master, dict(args.conf)), args)
+    try:
+        result = args.action(build_session(args.master, dict(args.conf)), args)
+    except (FileNotFoundError, ValueError) as mistake:
+        parser.exit(1, f"{parser.prog}: {mistake}\n")
     if args.output:
         result.write.parquet(args.output)
     else:
