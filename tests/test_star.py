@@ -5,7 +5,7 @@ from dataclasses import replace
 from tests.support import cleaned_frame, result, tuples
 from ultralake.operators import dashboard, star_checks
 from ultralake.operators import star as model
-from ultralake.schemas import LABEL, PROFILE
+from ultralake.schemas import ATHLETES, EVENTS, LABEL, PROFILE
 
 
 def star_of(spark, rows) -> model.Star:
@@ -65,6 +65,19 @@ def test_fanout_of_a_billion_rows_is_counted_without_making_them(spark):
     assert ("distance", 1000, 10**9, False) in tuples(star_checks.mart_fanout(star))
 
 
+def test_crowded_dimension_keys_give_the_same_mart(spark, monkeypatch):
+    rows = [result(), result(name="Moor Run"), result(country="NOR"), result(name="Unlisted Run")]
+    stored = cleaned_frame(spark, rows[:3] + rows[:1] * 2)
+    events, athletes = stored.select(*EVENTS.names), stored.select(*ATHLETES.names)
+    star = replace(star_of(spark, rows), events=events, athletes=athletes)
+    expected = tuples(star.mart("distance"))
+
+    monkeypatch.setattr(model, "CROWDED_KEY", 2)
+
+    assert len(expected) == 4 * 4 + 1 * 4 + 4 * 1 + 1 * 4
+    assert tuples(replace(star).mart("distance")) == expected
+
+
 def test_dashboard_filters_take_their_bounds_and_years(spark):
     races = [(45.0, 2001), (60.0, 2002), (61.0, None)]
     star = star_of(spark, [result(name=f"Race {km}", km=km, year=year) for km, year in races])

@@ -1,10 +1,11 @@
 """The star schema: two dimensions, the facts, and the marts that join them.
 
-No join here forces a broadcast. Spark broadcasts a dimension while its size is under
+No dimension is broadcast by force. Spark broadcasts one while its size is under
 `spark.sql.autoBroadcastJoinThreshold`; beyond that it shuffles and splits hot keys adaptively.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from ultralake.schemas import EVENT_ATTRIBUTES, EVENT_TYPES, LABEL, PROFILE, SPE
 from ultralake.sources import scratch
 
 FINISHERS = "event_number_of_finishers"
+# The most dimension rows of one key that a single task is asked to join.
+CROWDED_KEY = 50_000
 
 
 def event_dimension(results: DataFrame) -> DataFrame:
@@ -89,12 +92,12 @@ class Star:
 
     def mart(self, event_type: str) -> DataFrame:
         """Each fact of that type with every matching row of both dimensions, or with nulls."""
-        return (
-            self.facts.where(F.col("event_type") == event_type)
-            .join(self.athletes, "athlete_id", "left")
-            .join(self.events.drop("event_type"), "event_id", "left")
-            .select(*schemas.MART.names)
-        )
+        return self._joined.where(F.col("event_type") == event_type).select(*schemas.MART.names)
+
+    @cached_property
+    def _joined(self) -> DataFrame:
+        with_athletes = _join_dimension(self.facts, self.athletes, "athlete_id")
+        return _join_dimension(with_athletes, self.events.drop("event_type"), "event_id")
 
     def with_used_events_only(self) -> "Star":
         """The same facts with just their own events, so that few facts do not shuffle them all."""
@@ -136,6 +139,29 @@ class Star:
         return self.tally(*attributes).where(F.col("event_type").isin(*types))
 
 
+def _join_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """A left join that also copes with a hot key in the dimension.
+
+    Spark splits only the left side of a left join, but both sides of an inner one. A crowded key
+    is certain to match, so an inner join serves it.
+    """
+    if (crowded := _crowded_keys(dimension, key)) is None:
+        return facts.join(dimension, key, "left")
+    usual_facts, usual_rows = (side.join(crowded, key, "left_anti") for side in (facts, dimension))
+    crowded_rows = dimension.join(crowded, key, "left_semi")
+    return usual_facts.join(usual_rows, key, "left").unionByName(facts.join(crowded_rows, key))
+
+
+def _crowded_keys(dimension: DataFrame, key: str) -> DataFrame | None:
+    """The keys with very many rows, if any. Each has over 0.01% of them, so there are few."""
+    if (rows := dimension.count()) <= CROWDED_KEY:
+        return None
+    sizes = dimension.groupBy(key).count()
+    crowded = sizes.where(F.col("count") > max(CROWDED_KEY, rows / 10_000))
+    crowded = scratch.stage(crowded, "crowded-keys")
+    return None if crowded.isEmpty() else F.broadcast(crowded)
+
+
 def tally_totals() -> list[Column]:
     """The aggregates that make one row of a tally out of several."""
     sums = [F.sum(name).alias(name) for name in ("facts", "rows", "speeds", "speed_sum")]
