@@ -5,6 +5,7 @@ A fact whose event or profile is stored several times counts as often as the mar
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from ultralake.functions.figures import distinct_count, percentage, total
 from ultralake.operators.relational import as_rows, largest, one_row_each, union_all
 from ultralake.operators.star import Star, tally_mean_speed, tally_totals
 from ultralake.schemas import DISTANCE, EVENT_TYPES
+from ultralake.session import side_by_side
 from ultralake.sources import scratch
 
 RACE_SIDE = ("event_name", "event_type", "year_of_event")
@@ -22,15 +24,15 @@ ATHLETE_SIDE = ("athlete_id", "athlete_country", "athlete_gender", "athlete_age_
 def panels(star: Star, countries: int, races: int) -> DataFrame:
     """The four headline figures and the six charts, one row per panel, item and detail.
 
-    No panel mixes race and athlete attributes. So one pass over the facts sums them up by either
-    side, and every panel is rolled up from that summary.
+    No panel mixes race and athlete attributes. So the facts are summed up by either side, which
+    needs no shuffle of single facts, and every panel is rolled up from one of the two summaries.
     """
-    summary = scratch.checkpoint(
-        star.mart_tally(*RACE_SIDE, *ATHLETE_SIDE)
-        .groupingSets([RACE_SIDE, ATHLETE_SIDE], *RACE_SIDE, *ATHLETE_SIDE)
-        .agg((F.grouping("athlete_id") == 1).alias("by_race"), *tally_totals())
-    )
-    by_race, by_athlete = summary.where("by_race"), summary.where("NOT by_race")
+
+    def summary(side: tuple[str, ...]) -> DataFrame:
+        return scratch.checkpoint(star.mart_tally(*side).groupBy(*side).agg(*tally_totals()))
+
+    sides = partial(summary, RACE_SIDE), partial(summary, ATHLETE_SIDE)
+    by_race, by_athlete = side_by_side(star.facts.sparkSession, *sides)
     men_and_women = by_athlete.where(F.col("athlete_gender").isin("M", "F"))
     categorised = men_and_women.where(F.col("athlete_age_category").isNotNull())
     ties = "item", "detail"

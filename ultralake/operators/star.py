@@ -114,13 +114,6 @@ class Star:
         Facts are summed up before they meet the large event dimension, and dimension rows that
         agree on the attributes are counted instead of joined, so repeated keys cost nothing.
         """
-
-        def with_copies(rows: DataFrame, dimension: DataFrame, key: str, own: list) -> DataFrame:
-            counted = lookup(dimension, [key, *own], row_count("copies"))
-            copies = F.coalesce("copies", F.lit(1))
-            scaled = {name: F.col(name) * copies for name in ("rows", "speeds", "speed_sum")}
-            return rows.join(counted, key, "left").withColumns(scaled).drop("copies")
-
         of_profile = [name for name in PROFILE if name in attributes]
         of_event = [name for name in EVENT_ATTRIBUTES if name in set(attributes) - {"event_type"}]
         speed, one = F.col(SPEED), F.lit(1).cast("long")
@@ -128,17 +121,33 @@ class Star:
             dict(facts=one, rows=one, speeds=speed.isNotNull().cast("long"))
             | dict(speed_sum=speed, min_speed=speed, max_speed=speed)
         )
-        rows = with_copies(rows, self.athletes, "athlete_id", of_profile)
-        # A profile rarely runs an event twice, so summing up per profile would gain nothing.
-        if "athlete_id" not in attributes:
+        rows = _multiplied(rows, _counted(self.athletes, "athlete_id", of_profile), "athlete_id")
+        events = _counted(self.events, "event_id", of_event)
+        if "athlete_id" in attributes:
+            # A profile rarely runs an event twice, so there is nothing to sum up. But once Spark
+            # knows that the events are few, it leaves the facts unshuffled.
+            events = scratch.stage(events, "counted-events")
+        else:
             rows = rows.groupBy("event_id", "event_type", *of_profile).agg(*tally_totals())
-        return with_copies(rows, self.events, "event_id", of_event)
+        return _multiplied(rows, events, "event_id")
 
     def mart_tally(self, *attributes: str, types: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
         """The part of `tally` that belongs to the marts of these types."""
         return self.tally(*attributes).where(F.col("event_type").isin(*types))
 
 
+def _counted(dimension: DataFrame, key: str, attributes: list[str]) -> DataFrame:
+    """The `copies` of each key and attributes. Without attributes, only repeated keys matter."""
+    counted = lookup(dimension, [key, *attributes], row_count("copies"))
+    return counted if attributes else counted.where(F.col("copies") > 1)
+
+
+def _multiplied(tally: DataFrame, counted: DataFrame, key: str) -> DataFrame:
+    copies = F.coalesce("copies", F.lit(1))
+    scaled = {name: F.col(name) * copies for name in ("rows", "speeds", "speed_sum")}
+    return tally.join(counted, key, "left").withColumns(scaled).drop("copies")
+
+
 def _join_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """A left join that also copes with a hot key in the dimension.
 

@@ -1,4 +1,4 @@
-"""The Spark session the jobs are tuned for, and running independent writes side by side."""
+"""The Spark session the jobs are tuned for, and running independent actions side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
