@@ -1,5 +1,6 @@
 """Folder operations on whichever file system Spark itself would use for a path."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
@@ -26,6 +27,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_address(spark: SparkSession, path: str) -> str:
+    """The path as Arrow's file systems spell it: bare if local, and with one scheme for S3."""
+    return re.sub(r"^s3[an]:", "s3:", qualified(spark, path).removeprefix("file:"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = resolve(spark, path)

@@ -1,6 +1,5 @@
 """The landing folder, where result files arrive as UTF-8 CSV with a header line."""
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from uuid import uuid4
@@ -94,7 +93,7 @@ def land(deliveries: DataFrame, folder: str | None = None) -> str:
     spark = deliveries.sparkSession
     folder = folder or scratch.temporary_folder(spark, "landing")
     files.make_folder(spark, folder)
-    address = _arrow_address(files.qualified(spark, folder))
+    address = files.arrow_address(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(address)
@@ -115,8 +114,3 @@ def land(deliveries: DataFrame, folder: str | None = None) -> str:
 
 def _landed_name() -> Column:
     return F.concat(F.col("file_id").cast("string"), F.lit(".csv"))
-
-
-def _arrow_address(path: str) -> str:
-    """A Hadoop path in Arrow's spelling, which has bare local paths and one scheme for S3."""
-    return re.sub(r"^s3[an]:", "s3:", path.removeprefix("file:"))
