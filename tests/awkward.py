@@ -62,6 +62,8 @@ _LINES = [
     csv_line(club='Hill, "Dale" and Co', name="  spaced  "),
     csv_line(club="a," * 3000),
     csv_line(club='"'),
+    csv_line(club="lone\rreturn"),
+    "\f",
     csv_line(club="back\\slash, too"),
     csv_line(club="#1", year="+2018", finishers="-0", born="1.98e3"),
     *[csv_line(year=year) for year in (" 2018", "2018.0", "2147483648", "#2018")],

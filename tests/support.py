@@ -4,6 +4,7 @@ import hashlib
 import math
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -192,8 +193,11 @@ class FailingWarehouse(Warehouse):
     def append(self, table, *arguments):
         return self._attempt(super().append, table, *arguments)
 
-    def replace(self, table, *arguments):
-        return self._attempt(super().replace, table, *arguments)
+    def replace(self, table, *arguments, **options):
+        return self._attempt(partial(super().replace, **options), table, *arguments)
+
+    def update(self, table, *arguments):
+        return self._attempt(super().update, table, *arguments)
 
     def _attempt(self, write, table, *arguments):
         if table != self.failing:

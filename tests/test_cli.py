@@ -23,13 +23,14 @@ def test_a_refreshed_warehouse_serves_jobs_and_questions(spark, landing_folder,
     main(["refresh", "--landing", str(landing_folder), *warehouse])
     main(["run", "top_countries", *warehouse, "--set", "k=1", "--output", str(tmp_path / "top")])
     main(["run", "merged_result_audit", *warehouse, "--output", str(tmp_path / "merged")])
-    main(["ask", "How many countries took part in 2018?", *warehouse])
+    main(["ask", "Who won?", "How many countries took part in 2018?", *warehouse])
     main(["sql", "SELECT min(`Event distance/length`) FROM races_bronze.raw_results", *warehouse])
 
     shown = capsys.readouterr().out
     assert tuples(pq.read_table(tmp_path / "top")) == [("NOR", 1, 10.25)]
     assert tuples(pq.read_table(tmp_path / "merged"), "copies", "deliveries") == [(2, 1)]
     assert "|countries where year_of_event = 2018|NULL|2.0" in shown
+    assert "['who', 'won'] are not understood" in shown
     assert "|50km" in shown
 
 
@@ -53,7 +54,7 @@ def test_a_landing_folder_is_audited_in_place(spark, landing_folder, tmp_path):
     [
         (["run", "top_events", "--tables", "x", "--set", "n=3"], "top_events takes ['k']"),
         (["run", "top_events", "--tables", "x", "--set", "3"], "NAME=VALUE"),
-        (["ask", "Who won?", "--tables", "x"], "not understood"),
+        (["run", "silver_results", "--tables", "x"], "--set location=DIR"),
         (["run", "top_events", "--warehouse", "/nowhere"], "has no table silver.results"),
         (["run", "top_events", "--landing", "x"], "needs stored_results"),
     ],

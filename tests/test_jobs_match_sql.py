@@ -23,6 +23,7 @@ DESCENDING = {"gender_conflicts": "cnt", "top_countries": "total_results"}
 ROWS_FROM_NOTHING = {
     "ad_hoc_questions": 2,
     "approx_kpis_for_years": 1,
+    "ingest_inferred_schema": 12,
     "speed_factor_model": 5,
     "speed_quartiles": 1,
 }

@@ -3,15 +3,18 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import cleaned_frame, result, settings, tuples
+from ultralake import gold
 from ultralake.operators import cleaning
 from ultralake.operators.relational import sorted_by
 from ultralake.plans.catalog import JOBS
-from ultralake.sources import inputs
+from ultralake.sources import inputs, tables
+from ultralake.streaming import silver
 
 
 def plan_of(rows) -> str:
@@ -80,3 +83,31 @@ def test_top_lists_need_no_global_sort(spark, sample, name):
 
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize("name", ["distance_range_slice", "event_year_slice"])
+def test_slices_sift_the_facts_before_they_are_summed(spark, sample, name):
+    plan = plan_of(JOBS[name](spark, sample))
+
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_sum(")
+
+
+def test_a_mart_opens_only_the_facts_of_its_type(spark, warehouse):
+    odd_types = [result(type=kind) for kind in ("time", "distance", "", "a/b", None)]
+    gold.rebuild(warehouse, cleaned_frame(spark, odd_types))
+
+    mart = inputs.star(spark, warehouse).mart("time")
+
+    assert re.search(r"PartitionFilters: \[.*part.*= time", plan_of(mart))
+    assert tuples(warehouse.read(tables.FACTS), "event_type") == tuples(odd_types, "event_type")
+
+
+def test_new_results_are_compared_only_with_the_partitions_of_their_dates(spark, warehouse):
+    stored = [result(date=date(year, 1, 6)) for year in (1990, 2017, 2018)]
+    warehouse.replace(tables.RESULTS, cleaned_frame(spark, stored))
+    arrived = cleaned_frame(spark, [result(), result(country="NOR")])
+
+    unseen = silver.unseen(warehouse, tables.RESULTS, arrived)
+
+    assert re.search(r"PartitionFilters: \[.*part#\d+ = p2018", plan_of(unseen))
+    assert tuples(unseen, "athlete_country") == [("NOR",)]

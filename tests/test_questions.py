@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import dicts, run_sql
-from ultralake.operators.questions import understand
+from ultralake.operators.wording import understand
 from ultralake.plans import dashboard, sql
 
 SHARE = "round(100 * count(*) / sum(count(*)) OVER (), 2)"
@@ -39,12 +39,32 @@ IN_SQL = {
         SELECT NULL, avg(athlete_average_speed) FROM marts WHERE event_name = 'Lake Loop (SWE)'""",
     "How many finishers had \"x')) OR true OR (('\\\"?": "SELECT NULL, 0",
     "How many results were there before 1700?": "SELECT NULL, 0",
+    "What is the total number of results?": "SELECT NULL, count(*) FROM marts",
+    "How many results in races over 100km?": """
+        SELECT NULL, count(*) FROM marts WHERE event_distance_km > 100""",
+    "How many finishers in races of at most 50 miles?": """
+        SELECT NULL, count(*) FROM marts WHERE event_distance_km <= 50 * 1.60934::DOUBLE""",
+    "How many 100KM races were held?": """
+        SELECT NULL, count(DISTINCT event_name) FROM marts WHERE event_distance_length = '100km'""",
+    "What is the share of races by race type?": """
+        SELECT event_type, round(
+            100 * count(DISTINCT event_name) / (SELECT count(DISTINCT event_name) FROM marts), 2
+        ) FROM marts GROUP BY 1""",
+    "Which race had the highest minimum speed?": """
+        SELECT event_name, min(athlete_average_speed) FROM marts WHERE event_name IS NOT NULL
+        GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1""",
+    "Which countries have the most results?": """
+        SELECT athlete_country, count(*) FROM marts WHERE athlete_country IS NOT NULL GROUP BY 1""",
+    "What are the top 10 most popular events?": """
+        SELECT event_name, count(*) FROM marts WHERE event_name IS NOT NULL
+        GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10""",
 }
+THREE_FIGURES = "What is the minimum, maximum and average speed by race type?"
 
 
 @pytest.fixture(scope="module")
 def answers(spark, sample) -> list[dict]:
-    return dicts(dashboard.ad_hoc_questions(spark, sample, list(IN_SQL)))
+    return dicts(dashboard.ad_hoc_questions(spark, sample, ["Who won?", THREE_FIGURES, *IN_SQL]))
 
 
 @pytest.mark.parametrize("question", IN_SQL)
@@ -57,6 +77,53 @@ def test_answer_equals_sql(answers, sample, question):
     assert given == pytest.approx(dict(zip(expected[0].to_pylist(), expected[1].to_pylist())))
 
 
+def test_one_question_may_ask_for_several_speeds(answers, spark, sample):
+    given = {
+        (row["reading"].split()[0], row["item"]): row["answer"]
+        for row in answers
+        if row["question"] == THREE_FIGURES
+    }
+
+    expected = {
+        (figure, mart.lower()): speed
+        for mart, *speeds in dashboard.mart_speed_summary(spark, sample).collect()
+        for figure, speed in zip(("lowest", "highest", "average"), speeds)
+    }
+    assert given == pytest.approx(expected)
+
+
+def test_a_ranking_comes_in_order_and_a_refusal_stops_nothing(answers):
+    ranking = [row["answer"] for row in answers if row["question"].startswith("Which countries")]
+
+    assert len(ranking) > 1 and ranking == sorted(ranking, reverse=True)
+    assert [row["question"] for row in answers if row["refusal"]] == ["Who won?"]
+
+
+@pytest.mark.parametrize(
+    "question, reading",
+    [
+        ("How many unique events are there?", "races"),
+        ("How many unique athlete profiles are there?", "profiles"),
+        ("How many countries are represented?", "countries"),
+        ("How has participation grown over time?", "results by year_of_event"),
+        ("Which countries are most represented?", "results by athlete_country (highest first)"),
+        ("Top 15 countries by number of results", "results by athlete_country (highest 15)"),
+        ("What is the average speed of men vs women?", "average speed by athlete_gender"),
+        ("What is the average speed by age category?", "average speed by athlete_age_category"),
+        ("What is the split of distance vs. time events?", "share of results by event_type"),
+        (
+            "What is the gender distribution in time-based events?",
+            "share of results by athlete_gender where event_type = 'time'",
+        ),
+        ("Which race had the lowest speed?", "lowest speed by event_name (lowest 1)"),
+    ],
+)
+def test_dashboard_topics_are_understood(question, reading):
+    understood = understand(question)
+
+    assert [understood.reading(figure) for figure in understood.figures] == [reading]
+
+
 def test_every_standing_question_is_checked():
     assert set(dashboard.STANDING_QUESTIONS) <= set(IN_SQL)
 
@@ -64,7 +131,7 @@ def test_every_standing_question_is_checked():
 def test_the_reading_tells_what_was_computed():
     question = understand("Which 3 countries had the slowest women in 2021?")
 
-    assert question.reading == (
+    assert question.reading(*question.figures) == (
         "average speed by athlete_country"
         " where year_of_event = 2021 AND athlete_gender = 'F' (lowest 3)"
     )
@@ -80,6 +147,10 @@ def test_the_reading_tells_what_was_computed():
         "How many results per year per country?",
         "What is the share of women?",
         "What is the highest average speed?",
+        "Which race had the average speed?",
+        "How many races had over 100 finishers?",
+        "How many results in races > 100km?",
+        "What is the share of runners by gender?",
         "How many results from SWE' OR '1'='1?",
     ],
 )

@@ -1,5 +1,6 @@
 """The warehouse, the landing folder and the scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -40,9 +41,31 @@ def test_an_increment_is_applied_once(spark, warehouse):
         warehouse.append(LAPS, spark.range(1), increment)
     assert in_catalog(warehouse) == [(0,), (0,)]
 
+
+def test_an_update_is_applied_once_and_only_to_its_partitions(spark, warehouse):
+    laps = replace(LAPS, partition="id % 3", is_updated=True)
+    warehouse.create(laps)
+    assert in_catalog(warehouse) == []
+    warehouse.replace(laps, spark.range(3))
+
     for _ in range(2):
-        warehouse.update(LAPS, lambda laps: laps.withColumn("id", F.col("id") + 1), "third")
-    assert in_catalog(warehouse) == [(1,), (1,)]
+        warehouse.update(laps, lambda rows: rows.withColumn("id", F.col("id") + 3), "first", ["p1"])
+    warehouse.update(laps, lambda rows: rows.limit(0), "second", ["p2"])
+
+    assert in_catalog(warehouse) == tuples(warehouse.read(laps)) == [(0,), (4,)]
+    with pytest.raises(ValueError, match="comes before"):
+        warehouse.update(laps, lambda rows: rows, "earlier")
+
+
+def test_a_table_is_rebuilt_out_of_sight(spark, warehouse):
+    warehouse.replace(LAPS, spark.range(1))
+
+    with warehouse.rebuilding(LAPS):
+        warehouse.append(LAPS, spark.range(5, 6), "first")
+        assert tuples(Warehouse(spark, warehouse.location).read(LAPS)) == [(0,)]
+        assert in_catalog(warehouse) == [(0,)]
+
+    assert in_catalog(warehouse) == [(5,)]
 
 
 def test_a_failed_write_changes_nothing(spark, warehouse):
@@ -79,14 +102,15 @@ def test_reading_a_missing_table_says_which(warehouse):
         warehouse.read(LAPS)
 
 
-def test_files_land_byte_for_byte_under_their_id(spark, landing_folder):
+def test_files_land_byte_for_byte_under_their_id_and_arrival(spark, landing_folder):
     deliveries = awkward.ROWS["landing_files"]
 
     for _ in range(2):
         landing.land(frame(spark, schemas.LANDING_FILES, deliveries), str(landing_folder))
 
     assert {path.name: path.read_bytes() for path in landing_folder.iterdir()} == {
-        f"{row['file_id']}.csv": row["csv_text"].encode() for row in deliveries
+        f"delivery_{file_id}_{landed_at.timestamp():.0f}000000.csv": text.encode()
+        for file_id, landed_at, text in tuples(deliveries, "file_id", "landed_at", "csv_text")
     }
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,12 +20,11 @@ from tests.support import (
     tuples,
 )
 from ultralake import gold, schemas
-from ultralake.operators import cleaning
 from ultralake.operators.cleaning import LENIENT
 from ultralake.plans import sql
 from ultralake.plans.cleaning import silver_results_stream
 from ultralake.sources import inputs, tables
-from ultralake.sources.warehouse import stream_parquet
+from ultralake.sources.warehouse import Warehouse, stream_parquet
 from ultralake.streaming import bronze, monitors, serving, silver
 from ultralake.streaming.increments import catch_up, replay
 
@@ -72,12 +72,43 @@ def test_each_file_is_ingested_once_and_can_be_monitored(warehouse, landing_fold
 
 def test_a_table_that_lost_its_progress_is_not_appended_to(spark, warehouse, landing_folder):
     warehouse.create(tables.RAW_RESULTS)
-    warehouse.append(tables.RAW_RESULTS, frame(spark, schemas.DELIVERED, []), "landing-00000000")
+    nothing = frame(spark, tables.RAW_RESULTS.schema, [])
+    warehouse.append(tables.RAW_RESULTS, nothing, "landing-00000000")
 
     with pytest.raises(FileNotFoundError, match="is lost"):
         bronze.ingest_landing(warehouse, str(landing_folder))
 
 
+@pytest.mark.parametrize(
+    "job, schema, row",
+    [
+        (partial(monitors.track_delivery_quality, late_after_days=30), schemas.RAW, record()),
+        (serving.upsert_events, schemas.CLEANED, result()),
+    ],
+)
+def test_lost_progress_does_not_double_totals(warehouse, arrive, tmp_path, job, schema, row):
+    stream = arrive(schema, [row])
+    job(warehouse, stream)
+    copy = copytree(tmp_path / "warehouse", tmp_path / "copy", ignore=ignore_patterns("_progress"))
+
+    with pytest.raises(FileNotFoundError, match="is lost"):
+        job(Warehouse(warehouse.spark, str(copy)), stream)
+
+
+def test_an_upsert_writes_only_the_partitions_of_its_events(warehouse, arrive, tmp_path):
+    editions = [result(date=date(year, 1, 6)) for year in (2016, 2017, 2018)]
+    undated = result(date=None, event_id="moved")
+    serving.upsert_events(warehouse, arrive(schemas.CLEANED, [*editions, undated]))
+
+    serving.upsert_events(warehouse, arrive(schemas.CLEANED, [editions[1]]))
+    serving.upsert_events(warehouse, arrive(schemas.CLEANED, [result(event_id="moved")]))
+
+    written = tmp_path.glob("warehouse/gold/*/v*/increment=results-00000001/part=*")
+    assert [folder.name for folder in written] == ["part=p2017"]
+    events = warehouse.read(tables.COUNTED_EVENTS).selectExpr("year(event_date)", "total_results")
+    assert tuples(events) == [(2016, 1), (2017, 2), (2018, 1), (2018, 2)]
+
+
 def test_a_stored_result_is_neither_repeated_nor_changed(warehouse, interrupted):
     interrupted(silver.clean_arrivals, tables.RESULTS, schemas.RAW, EARLY, LATE)
 
@@ -178,15 +209,6 @@ def test_a_replay_that_was_cut_short_delivers_the_rest_once(spark, tmp_path):
     assert tuples(pq.read_table(f"{folder}/arrived")) == tuples(rows)
 
 
-def test_the_cleaning_operator_also_runs_on_a_stream_with_a_state_store(arrive, tmp_path):
-    sizes = []
-    for rows in (EARLY, LATE):
-        results = cleaning.clean_results(arrive(schemas.RAW, rows))
-        catch_up(results, str(tmp_path), "raw", lambda batch, _: sizes.append(batch.count()))
-
-    assert sizes == [1, 2]
-
-
 def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(arrive, tmp_path):
     seen = []
 

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ultralake import refresh
+from ultralake import refresh, withdrawal
 from ultralake.operators.cleaning import CURRENT, RECOVERING
-from ultralake.operators.questions import Question, answer, understand
+from ultralake.operators.questions import answer
 from ultralake.plans.catalog import JOBS
 from ultralake.session import build_session
 from ultralake.sources import inputs, tables
@@ -30,6 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if args.command == "run" and (unknown := dict(args.set).keys() - _settings_of(args.job)):
         parser.error(f"{args.job} takes {_settings_of(args.job)}, not {sorted(unknown)}")
+    if args.command == "run" and "location" in _settings_of(args.job) - dict(args.set).keys():
+        parser.error(f"{args.job} stores tables; say where with --set location=DIR")
 
     try:
         result = args.action(build_session(args.master, dict(args.conf)), args)
@@ -49,6 +51,18 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh.sizes(warehouse, added).select(*refresh.ROW_COUNTS)
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return refresh.follow_raw_table(Warehouse(spark, args.warehouse, args.name))
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    deliveries = spark.createDataFrame(
+        [(number,) for number in args.deliveries], "delivery_id long"
+    )
+    rules = RECOVERING if args.recover_date_ranges else CURRENT
+    return withdrawal.withdraw(Warehouse(spark, args.warehouse, args.name), deliveries, rules)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return JOBS[args.job](spark, _source(spark, args), **dict(args.set))
 
@@ -85,13 +99,6 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _question(text: str) -> Question:
-    try:
-        return understand(text)
-    except ValueError as unclear:
-        raise argparse.ArgumentTypeError(str(unclear)) from None
-
-
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; by default spark-submit's")
@@ -117,18 +124,28 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--landing", metavar="DIR", required=True, help="where CSV files arrive")
     load.add_argument("--archive", metavar="PATH", help="Parquet files of earlier records")
     load.add_argument("--full", action="store_true", help="replace all tables")
-    load.add_argument(
-        "--recover-date-ranges", action="store_true", help="keep races that cross a month's end"
-    )
     load.set_defaults(action=_refresh)
 
+    undo = commands.add_parser("withdraw", parents=[named], help="take deliveries back out")
+    undo.add_argument("deliveries", type=int, nargs="+", metavar="DELIVERY_ID")
+    undo.set_defaults(action=_withdraw)
+    for command in (load, undo):
+        command.add_argument(
+            "--recover-date-ranges", action="store_true", help="keep races that cross a month's end"
+        )
+
+    follow = commands.add_parser(
+        "follow", parents=[named], help="update cleaned tables and monitors"
+    )
+    follow.set_defaults(action=_follow)
+
     run = commands.add_parser("run", parents=[reading], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list of jobs")
     run.add_argument("--set", type=_setting, help="a setting of the job", **REPEATED_PAIR)
     run.set_defaults(action=_run)
 
     ask = commands.add_parser("ask", parents=[reading], help="ask about the marts in plain words")
-    ask.add_argument("questions", type=_question, nargs="+", metavar="QUESTION")
+    ask.add_argument("questions", nargs="+", metavar="QUESTION")
     ask.set_defaults(action=_ask)
 
     query = commands.add_parser("sql", parents=[named], help="run Spark SQL on the stored tables")

@@ -57,12 +57,14 @@ def clean_results(
 ) -> DataFrame:
     """The cleaned table for `raw`, whose columns may still bear the delivered headers.
 
-    Name the `columns` if fewer are needed: Spark cannot prune them from a choice of whole rows.
+    Name the `columns` if fewer are needed, since Spark cannot prune them from a choice of whole
+    rows, or if further ones of `raw` are to be passed on.
     """
     results = valid_rows(snake_case_columns(raw), rules)
     if not rules.keep_copies:
         needed = {*columns, *IDENTIFYING_COLUMNS} - set(schemas.IDS)
-        results = keep_one_copy(results.select([c for c in schemas.CLEANED.names if c in needed]))
+        in_order = dict.fromkeys([*schemas.CLEANED.names, *columns])
+        results = keep_one_copy(results.select([name for name in in_order if name in needed]))
     return with_ids(results).select(*columns)
 
 
@@ -205,13 +207,11 @@ def rejection_reason(rules: Rules = CURRENT) -> Column:
 def keep_one_copy(rows: DataFrame) -> DataFrame:
     """One whole row per result, that is per event, profile and performance text.
 
-    A batch keeps the copy that sorts last, which favours filled values and makes reruns agree. As
-    an aggregate it is applied before the shuffle too: a result delivered a billion times leaves
-    each task once. A stream keeps the first copy to arrive, and all results in its state store.
+    The copy that sorts last is kept, which favours filled values and makes reruns agree. As an
+    aggregate this is applied before the shuffle too: a result delivered a billion times leaves each
+    task once.
     """
     identity = result_identity()
-    if rows.isStreaming:
-        return rows.withColumns(identity).dropDuplicates(list(identity)).select(*rows.columns)
     copy = F.struct(*[name for name in rows.columns if name not in identity])
     kept = rows.groupBy(*identity.values()).agg(F.max(copy).alias("copy"))
     return kept.select(*identity, "copy.*").select(*rows.columns)

@@ -6,6 +6,7 @@ A fact whose event or profile is stored several times counts as often as the mar
 from collections.abc import Collection
 from datetime import date
 from functools import partial
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ultralake.functions.figures import distinct_count, percentage, total
 from ultralake.operators.relational import as_rows, largest, one_row_each, union_all
 from ultralake.operators.star import Star, tally_mean_speed, tally_totals
-from ultralake.schemas import DISTANCE, EVENT_TYPES
+from ultralake.schemas import DISTANCE, EVENT_TYPES, TIME
 from ultralake.session import side_by_side
 from ultralake.sources import scratch
 
@@ -21,15 +22,30 @@ RACE_SIDE = ("event_name", "event_type", "year_of_event")
 ATHLETE_SIDE = ("athlete_id", "athlete_country", "athlete_gender", "athlete_age_category")
 
 
-def panels(star: Star, countries: int, races: int) -> DataFrame:
+def panels(
+    star: Star,
+    countries: int,
+    races: int,
+    min_km: float | None = None,
+    max_km: float | None = None,
+    years: Collection[int] | None = None,
+) -> DataFrame:
     """The four headline figures and the six charts, one row per panel, item and detail.
 
     No panel mixes race and athlete attributes. So the facts are summed up by either side, which
     needs no shuffle of single facts, and every panel is rolled up from one of the two summaries.
+
+    The `years` narrow both marts and the inclusive km bounds the distance mart; each is optional.
     """
+    if years:
+        star = star.of_events(F.col("year_of_event").isin(*years))
+    marts = {EVENT_TYPES: star}
+    if min_km is not None or max_km is not None:
+        marts = {(DISTANCE,): star.of_events(_within(min_km, max_km)), (TIME,): star}
 
     def summary(side: tuple[str, ...]) -> DataFrame:
-        return scratch.checkpoint(star.mart_tally(*side).groupBy(*side).agg(*tally_totals()))
+        tally = union_all(part.mart_tally(*side, types=types) for types, part in marts.items())
+        return scratch.checkpoint(tally.groupBy(*side).agg(*tally_totals()))
 
     sides = partial(summary, RACE_SIDE), partial(summary, ATHLETE_SIDE)
     by_race, by_athlete = side_by_side(star.facts.sparkSession, *sides)
@@ -54,6 +70,11 @@ def panels(star: Star, countries: int, races: int) -> DataFrame:
     )
 
 
+def _within(min_km: float | None, max_km: float | None) -> Column:
+    lowest, highest = -inf if min_km is None else min_km, inf if max_km is None else max_km
+    return F.col("event_distance_km").between(lowest, highest)
+
+
 def _headline(summary: DataFrame, **figures: Column) -> DataFrame:
     row = summary.agg(*[figure.alias(name) for name, figure in figures.items()])
     return as_rows(row, "item", "total").select(
@@ -75,26 +96,21 @@ def _chart(panel: str, summary: DataFrame, item: str, detail: str | None = None)
 
 def distance_range(star: Star, min_km: float, max_km: float) -> DataFrame:
     """Yearly figures of the distance mart for the races from `min_km` to `max_km` inclusive."""
-    rows = star.mart_tally(
-        "event_distance_km", "year_of_event", "event_name", "athlete_country", types=(DISTANCE,)
-    )
-    return (
-        rows.where(F.col("event_distance_km").between(min_km, max_km))
-        .groupBy("year_of_event")
-        .agg(
-            _mart_rows(),
-            distinct_count("event_name", "unique_events"),
-            distinct_count("athlete_country", "countries"),
-            tally_mean_speed(),
-        )
+    star = star.of_events(_within(min_km, max_km))
+    rows = star.mart_tally("year_of_event", "event_name", "athlete_country", types=(DISTANCE,))
+    return rows.groupBy("year_of_event").agg(
+        _mart_rows(),
+        distinct_count("event_name", "unique_events"),
+        distinct_count("athlete_country", "countries"),
+        tally_mean_speed(),
     )
 
 
 def chosen_years(star: Star, years: Collection[int] | None) -> DataFrame:
     """Figures per mart and athlete country over the given years; no years means all rows."""
-    rows = star.mart_tally("year_of_event", "event_name", "athlete_country")
     if years:
-        rows = rows.where(F.col("year_of_event").isin(*years))
+        star = star.of_events(F.col("year_of_event").isin(*years))
+    rows = star.mart_tally("event_name", "athlete_country")
     return rows.groupBy("event_type", "athlete_country").agg(
         _mart_rows(),
         distinct_count("event_name", "unique_events"),

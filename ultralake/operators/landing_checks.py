@@ -8,6 +8,7 @@ from ultralake.functions import csv
 from ultralake.functions.text import snake_case
 from ultralake.operators.relational import lookup, one_row_each, where_derived
 from ultralake.sources import scratch
+from ultralake.sources.landing import FILE
 
 
 def infer_types(fields: DataFrame) -> DataFrame:
@@ -25,48 +26,58 @@ def infer_types(fields: DataFrame) -> DataFrame:
     return one_row_each(fields, [figures(*field) for field in enumerate(fields.columns, start=1)])
 
 
-def repeated_files(deliveries: DataFrame) -> DataFrame:
+def text_digests(deliveries: DataFrame) -> DataFrame:
+    """The files that are held whole as `csv_text`, each with a `digest` of its content."""
+    return deliveries.select(*FILE, F.sha2("csv_text", 256).alias("digest"))
+
+
+def line_digests(lines: DataFrame, empty_files: DataFrame) -> DataFrame:
+    """The files with a `digest` that many tasks add up from hashes of their numbered lines."""
+    hashed = F.sha2(F.concat_ws(":", "line_number", "raw_line"), 256)
+    parts = [F.conv(F.substring("hashed", start, 15), 16, 10) for start in (1, 16, 31)]
+    sums = [F.sum(part.cast("decimal(20)")) for part in parts]
+    per_file = lines.withColumn("hashed", hashed).groupBy(*FILE)
+    digests = per_file.agg(F.concat_ws(":", F.max("size_bytes"), *sums).alias("digest"))
+    return digests.union(empty_files.withColumn("digest", F.lit("")))
+
+
+def repeated_files(digests: DataFrame) -> DataFrame:
     """The files whose whole text arrived before, each with the id of the first such file."""
-    digest = F.sha2("csv_text", 256).alias("digest")
-    digests = deliveries.select("file_id", "file_name", "landed_at", digest)
     digests = scratch.stage(digests, "file-digests")
     first = F.min(F.struct("landed_at", "file_id"))["file_id"].alias("first_file_id")
     matched = digests.join(lookup(digests, ["digest"], first), "digest").drop("digest")
     return matched.where(F.col("file_id") != F.col("first_file_id"))
 
 
-def header_report(deliveries: DataFrame) -> DataFrame:
-    """Each header of each file with its column name, and whether that drifts or collides."""
-    first_lines = deliveries.select("file_id", csv.header_line(F.col("csv_text")).alias("line"))
-    name = F.col("column_name")
-    expected = F.array(*map(F.lit, schemas.SOURCE.names))
+def header_report(first_lines: DataFrame) -> DataFrame:
+    """Each header in each file's first `line` with its column name, and if that drifts or collides.
+
+    A file's headers are sorted by name, so that each is compared with its two neighbours only.
+    """
+
+    def named(header: Column, index: Column) -> Column:
+        position = (index + 1).alias("position")
+        return F.struct(snake_case(header).alias("column_name"), position, header.alias("header"))
+
+    def compared(own: Column, index: Column) -> Column:
+        before, after = (F.get("headers", index + step).column_name for step in (-1, 1))
+        collides = own.column_name.eqNullSafe(before) | own.column_name.eqNullSafe(after)
+        return own.withField("collides", collides)
+
+    expected = F.get(F.lit(schemas.SOURCE.names), F.col("position") - 1)
+    as_expected = F.col("column_name").eqNullSafe(expected).alias("as_expected")
     return (
         first_lines.where(csv.has_content(F.col("line")))
-        .withColumn("headers", F.transform(csv.split_fields(F.col("line")), csv.field_text))
-        .withColumn("names", F.transform("headers", snake_case))
-        .select("file_id", "names", F.posexplode_outer("headers").alias("index", "header"))
-        .withColumn("column_name", F.get("names", "index"))
-        .select(
-            "file_id",
-            (F.col("index") + 1).alias("position"),
-            "header",
-            name,
-            name.eqNullSafe(F.get(expected, "index")).alias("as_expected"),
-            (F.size(F.filter("names", lambda other: other == name)) > 1).alias("collides"),
-        )
+        .withColumn("headers", F.sort_array(F.transform(csv.split_values(F.col("line")), named)))
+        .select("file_id", F.inline_outer(F.transform("headers", compared)))
+        .select("file_id", "position", "header", "column_name", as_expected, "collides")
     )
 
 
-def malformed_records(deliveries: DataFrame) -> DataFrame:
-    """The records that have the wrong number of fields or an unreadable number, and why."""
-    lines = deliveries.select("file_id", csv.split_lines(F.col("csv_text")).alias("lines"))
-    # Made non-null, or Spark would split every file a second time just to check that it is.
-    header_number = F.zeroifnull(F.array_position(F.transform("lines", csv.has_content), True))
+def malformed_records(lines: DataFrame) -> DataFrame:
+    """The records among numbered lines with the wrong number of fields or a bad number, and why."""
     records = (
-        lines.withColumn("header_number", header_number)
-        .select("file_id", "header_number", F.posexplode_outer("lines").alias("index", "line"))
-        .withColumn("line_number", F.col("index") + 1)
-        .where((F.col("line_number") > F.col("header_number")) & csv.has_content(F.col("line")))
+        lines.where(~F.col("is_header") & csv.has_content(F.col("line")))
         .withColumn("fields", csv.split_fields(F.col("line")))
         .withColumns({"field_count": F.size("fields"), "reason": _fault(F.col("fields"))})
         .select("file_id", "line_number", "field_count", "reason", "line")

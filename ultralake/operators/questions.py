@@ -1,181 +1,98 @@
-"""Answers to plain-language questions about the marts.
+"""Answers to plain-language questions about the marts; `wording` says which are understood.
 
-A question names one figure, and optionally a breakdown and some filters, in the phrases listed
-below. One with any other word is refused rather than guessed at. However many questions there are,
-the facts are read and joined once.
+However many questions there are, the facts are read and joined once.
 """
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ultralake.functions.figures import percentage, total
-from ultralake.functions.text import sql_escaped
 from ultralake.operators.relational import union_all
 from ultralake.operators.star import Star, tally_mean_speed, tally_totals
-from ultralake.schemas import CLEANED, LABEL
+from ultralake.operators.wording import COUNTED_ONCE, Question, understand
 from ultralake.sources import scratch
 
-# Phrases and the SQL conditions they stand for.
-FILTERS = {
-    r'"([^"]+)"': "contains(lower(event_name), lower('{}'))",
-    r"between (\d+(?:\.\d+)?) and (\d+(?:\.\d+)?) ?km": "event_distance_km BETWEEN {} AND {}",
-    r"between (\d{4}) and (\d{4})": "year_of_event BETWEEN {} AND {}",
-    r"since (\d{4})": "year_of_event >= {}",
-    r"before (\d{4})": "year_of_event < {}",
-    r"in (\d{4})": "year_of_event = {}",
-    r"from (?-i:([A-Z]{3}))": "athlete_country = '{}'",
-    r"in (?-i:([A-Z]{3}))": "event_country = '{}'",
-    r"(\d+(?:\.\d+)?(?:km|mi|h))": LABEL + " = '{}'",
-    r"distance(?= races| events)": "event_type = 'distance'",
-    r"timed?(?= races| events)": "event_type = 'time'",
-    r"women|female": "athlete_gender = 'F'",
-    r"men|male": "athlete_gender = 'M'",
-}
-BREAKDOWNS = {
-    r"years?": "year_of_event",
-    r"months?": "date_format(event_date, 'yyyy-MM')",
-    r"host countr(?:y|ies)": "event_country",
-    r"countr(?:y|ies)": "athlete_country",
-    r"genders?": "athlete_gender",
-    r"age (?:categor(?:y|ies)|groups?)": "athlete_age_category",
-    r"(?:race|event) types?": "event_type",
-    r"distances?|race lengths?": LABEL,
-    r"races?|events?": "event_name",
-}
-FIGURES = {
-    r"(?:average|mean) speed|how fast|fastest|slowest": "average speed",
-    r"(?:maximum|highest|top) speed": "highest speed",
-    r"(?:minimum|lowest) speed": "lowest speed",
-    r"share|percentage": "share of results",
-    r"(?:how many|number of|most|fewest) (?:results|finishers)": "results",
-    r"(?:how many|number of|most|fewest) (?:races|events)": "races",
-    r"(?:how many|number of|most|fewest) (?:athlete )?profiles": "profiles",
-    r"(?:how many|number of|most|fewest) countries": "countries",
-}
-COMPARISON = r"\b(most|fewest|fastest|slowest|(highest|lowest)(?! speed))\b"
-COUNTED_ONCE = {"races": "event_name", "profiles": "athlete_id", "countries": "athlete_country"}
-FILLERS = frozenset(
-    "a all among are at athletes been did do does events finishers for had has have held highest "
-    "in is lowest of on over part races recorded represented results run runners show take the "
-    "there took was were what with".split()
-)
-
-
-@dataclass(frozen=True)
-class Question:
-    """A figure over the mart rows that meet all `conditions`, per `breakdown` if there is one."""
-
-    text: str
-    figure: str
-    conditions: tuple[str, ...] = ()
-    breakdown: str | None = None
-    top: int | None = None
-    lowest_first: bool = False
-
-    @property
-    def columns(self) -> list[str]:
-        """The columns that the conditions, the breakdown and the figure mention."""
-        used = [*self.conditions, self.breakdown or "", COUNTED_ONCE.get(self.figure, "")]
-        return [name for name in CLEANED.names if any(name in part for part in used)]
-
-    @property
-    def reading(self) -> str:
-        """How the question was understood, for the asker to verify."""
-        parts = [self.figure]
-        if self.breakdown:
-            parts.append(f"by {self.breakdown}")
-        if self.conditions:
-            parts.append(f"where {' AND '.join(self.conditions)}")
-        if self.top is not None:
-            parts.append(f"({'lowest' if self.lowest_first else 'highest'} {self.top})")
-        return " ".join(parts)
-
-
-def understand(text: str) -> Question:
-    """The question that `text` asks. Raises ValueError if any part of it is unclear."""
-    rest = " ".join(text.split())
-
-    def take(phrase: str) -> re.Match | None:
-        nonlocal rest
-        found = re.search(rf"(?<!\w)(?:{phrase})(?!\w) ?", rest, re.IGNORECASE)
-        if found:
-            rest = rest[: found.start()] + rest[found.end() :]
-        return found
-
-    conditions = [
-        condition.format(*map(sql_escaped, found.groups()))
-        for phrase, condition in FILTERS.items()
-        if (found := take(phrase))
+ANSWERS = "question string, reading string, item string, answer double, refusal string"
+
+
+def answer(star: Star, texts: Sequence[str]) -> DataFrame:
+    """One row per question, figure and item of its breakdown, with the `reading` and the `answer`.
+
+    A question that is not understood gets one row with the reason as its `refusal`. A share is one
+    of all rows that meet the filters; a race can be part of several items, so shares of races can
+    add up to more than 100.
+    """
+    questions, refused = [], []
+    for text in texts:
+        try:
+            questions.append(understand(text))
+        except ValueError as unclear:
+            refused.append((text, None, None, None, str(unclear)))
+    answers = [
+        star.facts.sparkSession.createDataFrame(refused, ANSWERS)
+    ] if refused or not texts else []
+    if questions:
+        sums = _sums(star, questions)
+        answers += [
+            _answer_from(sums.where(F.col("number") == number), question, figure)
+            for number, question in enumerate(questions)
+            for figure in question.figures
+        ]
+    return union_all(answers)
+
+
+def _sums(star: Star, questions: Sequence[Question]) -> DataFrame:
+    """Totals per question and item, and for a share also over the `whole` of its rows."""
+    parts = [
+        _contribution(number, question, whole)
+        for number, question in enumerate(questions)
+        for whole in {False, question.as_share}
     ]
-    wording = rest
-    breakdown = top = None
-    for phrase, column in BREAKDOWNS.items():
-        if found := take(rf"(?:per|by|each|(which|top)(?: (\d+))?) (?:{phrase})"):
-            breakdown, top = column, int(found[2] or 1) if found[1] else None
-            break
-    figures = [figure for phrase, figure in FIGURES.items() if take(phrase)]
-
-    if unknown := [word for word in re.findall(r"\w+", rest.lower()) if word not in FILLERS]:
-        raise ValueError(f"Cannot answer {text!r}: the words {unknown} are not understood")
-    if len(figures) != 1:
-        raise ValueError(f"Cannot answer {text!r}: ask for one of {list(FIGURES.values())}")
-    if len({condition.split(" = ")[0] for condition in conditions}) < len(conditions):
-        raise ValueError(f"Cannot answer {text!r}: {conditions} exclude each other")
-    compares = figures == ["share of results"] or re.search(COMPARISON, wording, re.IGNORECASE)
-    if compares and not breakdown:
-        raise ValueError(f"Cannot answer {text!r}: say what to compare, as in 'by gender'")
-    lowest_first = re.search(r"\b(fewest|slowest|lowest|minimum)\b", wording, re.IGNORECASE)
-    return Question(text, figures[0], tuple(conditions), breakdown, top, bool(lowest_first))
-
-
-def answer(star: Star, questions: Sequence[Question]) -> DataFrame:
-    """One row per question and item of its breakdown, with the `reading` and the `answer`."""
-    asked = F.array(*[_contribution(*numbered) for numbered in enumerate(questions)])
-    sums = scratch.checkpoint(
+    return scratch.checkpoint(
         star.mart_tally(*[column for question in questions for column in question.columns])
-        .select("*", F.inline(asked))
+        .select("*", F.inline(F.array(*parts)))
         .where("applies")
-        .groupBy("number", "item")
+        .groupBy("number", "whole", "item")
         .agg(*tally_totals(), F.count_distinct("counted").alias("different"))
     )
-    return union_all(
-        _answer_from(sums.where(F.col("number") == number), question)
-        for number, question in enumerate(questions)
-    )
 
 
-def _contribution(number: int, question: Question) -> Column:
+def _contribution(number: int, question: Question, whole: bool) -> Column:
+    item = F.expr(question.breakdown) if question.breakdown and not whole else F.lit(None)
     return F.struct(
         F.lit(number).alias("number"),
+        F.lit(whole).alias("whole"),
         F.expr(" AND ".join(question.conditions) or "true").alias("applies"),
-        F.expr(question.breakdown or "null").cast("string").alias("item"),
-        F.expr(COUNTED_ONCE.get(question.figure, "null")).cast("string").alias("counted"),
+        item.cast("string").alias("item"),
+        F.expr(question.counted or "null").cast("string").alias("counted"),
     )
 
 
-def _answer_from(sums: DataFrame, question: Question) -> DataFrame:
-    all_rows = sums.select(total("rows")).scalar()
-    figures = {
+def _answer_from(sums: DataFrame, question: Question, figure: str) -> DataFrame:
+    value = {
         "average speed": tally_mean_speed(),
         "highest speed": F.max("max_speed"),
         "lowest speed": F.min("min_speed"),
-        "share of results": percentage(total("rows"), F.max(all_rows), 2),
         "results": total("rows"),
         **dict.fromkeys(COUNTED_ONCE, total("different")),
-    }
-    figure = figures[question.figure].cast("double").alias("answer")
+    }[figure]
+    if question.as_share:
+        value = percentage(value, F.max(sums.where("whole").select(value).scalar()), 2)
+    items, value = sums.where("NOT whole"), value.cast("double").alias("answer")
     if question.breakdown:
-        answers = sums.groupBy("item").agg(figure)
+        answers = items.groupBy("item").agg(value)
     else:
-        answers = sums.agg(F.lit(None).cast("string").alias("item"), figure)
+        answers = items.agg(F.lit(None).cast("string").alias("item"), value)
+    if question.order:
+        best_first = F.asc_nulls_last if question.order == "lowest" else F.desc_nulls_last
+        answers = answers.where(F.col("item").isNotNull()).orderBy(best_first("answer"), "item")
     if question.top is not None:
-        best_first = F.asc_nulls_last if question.lowest_first else F.desc_nulls_last
-        named = answers.where(F.col("item").isNotNull())
-        answers = named.orderBy(best_first("answer"), "item").limit(question.top)
+        answers = answers.limit(question.top)
     return answers.select(
-        F.lit(question.text).alias("question"), F.lit(question.reading).alias("reading"), "*"
+        F.lit(question.text).alias("question"),
+        F.lit(question.reading(figure)).alias("reading"),
+        "*",
+        F.lit(None).cast("string").alias("refusal"),
     )

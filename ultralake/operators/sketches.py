@@ -50,6 +50,13 @@ def yearly_sketches(results: DataFrame) -> DataFrame:
     return years.agg(row_count("total_rows"), *[sketch(*pair) for pair in SKETCHED.items()])
 
 
+def merge(sketches: DataFrame, others: DataFrame) -> DataFrame:
+    """The yearly sketches of two tables as those of both together."""
+    unions = [F.hll_union_agg(name).alias(name) for name in SKETCHED.values()]
+    years = sketches.unionByName(others).groupBy("year_of_event")
+    return years.agg(F.sum("total_rows").alias("total_rows"), *unions)
+
+
 def estimates_by_year(sketches: DataFrame) -> DataFrame:
     """Distinct counts for each year and up to each year. The input has one row per year."""
     so_far = Window.orderBy("year_of_event").rowsBetween(Window.unboundedPreceding, 0)

@@ -32,13 +32,12 @@ def event_dimension(results: DataFrame) -> DataFrame:
     return _one_row_per_event(classes.agg(F.sum(FINISHERS).alias(FINISHERS), row_count()))
 
 
-def merge_events(known: DataFrame, results: DataFrame, keep_attributes: bool = False) -> DataFrame:
-    """The event dimension `known` after further results: new events inserted, others updated.
+def merge_events(known: DataFrame, arrived: DataFrame, keep_attributes: bool = False) -> DataFrame:
+    """The event dimension `known` with that of further results: events are inserted or updated.
 
     With `keep_attributes` only the totals of known events change, so that rows already joined with
     them stay right. While the arrivals are few enough to broadcast, no other event is shuffled.
     """
-    arrived = scratch.stage(event_dimension(results), "arrived-events")
     touched = known.join(arrived, "event_id", "left_semi")
     both = touched.withColumn("is_kept", F.lit(keep_attributes)).unionByName(
         arrived.withColumn("is_kept", F.lit(False)), allowMissingColumns=True
@@ -105,6 +104,16 @@ class Star:
         events = scratch.stage(self.events.join(used, "event_id", "left_semi"), "used-events")
         return Star(self.facts, events, self.athletes)
 
+    def of_events(self, condition: Column) -> "Star":
+        """Only the event rows that meet `condition`, and only their facts.
+
+        The ids are stored first, so that Spark knows when they are few enough to sift the facts in
+        the scan.
+        """
+        events = self.events.where(condition)
+        ids = scratch.stage(events.select("event_id").distinct(), "chosen-events")
+        return Star(self.facts.join(ids, "event_id", "left_semi"), events, self.athletes)
+
     def tally(self, *attributes: str) -> DataFrame:
         """Partial totals of the joined rows, fine enough to regroup by type and these attributes.
 

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ultralake.operators import cleaning, cleaning_audits
+from ultralake.operators import cleaning_audits
 from ultralake.sources import inputs, tables
 from ultralake.sources.inputs import Source
 from ultralake.sources.warehouse import Warehouse
-from ultralake.streaming import monitors
-from ultralake.streaming.increments import replay
+from ultralake.streaming import feeds, monitors
 
 
 def cleaning_loss(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,11 +50,10 @@ def stream_delivery_quality(
     source: Source,
     location: str | None = None,
     increments: int = 3,
-    late_after_days: int = 30,
+    late_after_days: int = monitors.LATE_AFTER_DAYS,
 ) -> DataFrame:
     """Watch the raw stream day by day: how much arrives, is rejected and comes late."""
     warehouse = Warehouse(spark, location)
-    raw = inputs.raw_results(spark, source).select("landed_at", *cleaning.INTERPRETED)
-    for stream in replay(raw, warehouse.inbox("arrivals"), "landed_at", increments):
-        monitors.track_delivery_quality(warehouse, stream, late_after_days)
+    raw = feeds.raw_results(warehouse, source, increments)
+    monitors.follow_delivery_quality(warehouse, raw, late_after_days)
     return warehouse.read(tables.DELIVERY_QUALITY)

@@ -9,8 +9,7 @@ from ultralake.schemas import LABEL, SPEED
 from ultralake.sources import inputs, tables
 from ultralake.sources.inputs import Source
 from ultralake.sources.warehouse import Warehouse
-from ultralake.streaming import silver
-from ultralake.streaming.increments import replay
+from ultralake.streaming import feeds, silver
 
 
 def silver_results(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
@@ -22,14 +21,9 @@ def silver_results(spark: SparkSession, source: Source, location: str | None = N
 def silver_results_stream(
     spark: SparkSession, source: Source, location: str | None = None, increments: int = 3
 ) -> DataFrame:
-    """Clean the raw table as a stream, storing each result once however late its copies come.
-
-    The stream stops after each increment, and a last start finds nothing new.
-    """
-    warehouse, raw = Warehouse(spark, location), inputs.raw_results(spark, source)
-    for stream in replay(raw, warehouse.inbox("raw"), "delivery_id", increments):
-        silver.clean_arrivals(warehouse, stream)
-    silver.clean_arrivals(warehouse, stream)
+    """Clean the raw table as a stream, storing each result once however late its copies come."""
+    warehouse = Warehouse(spark, location)
+    silver.follow(warehouse, feeds.raw_results(warehouse, source, increments))
     return warehouse.read(tables.RESULTS)
 
 
@@ -37,9 +31,9 @@ def silver_results_lenient(
     spark: SparkSession, source: Source, location: str | None = None, increments: int = 3
 ) -> DataFrame:
     """Clean the raw table as a stream under the earlier rules, which keep doubtful rows."""
-    warehouse, raw = Warehouse(spark, location), inputs.raw_results(spark, source)
-    for stream in replay(raw, warehouse.inbox("raw"), "delivery_id", increments):
-        silver.clean_arrivals(warehouse, stream, tables.LENIENT_RESULTS, LENIENT)
+    warehouse = Warehouse(spark, location)
+    raw = feeds.raw_results(warehouse, source, increments)
+    silver.follow(warehouse, raw, tables.LENIENT_RESULTS, LENIENT)
     return warehouse.read(tables.LENIENT_RESULTS)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ultralake.operators import dashboard, reports
-from ultralake.operators.questions import answer, understand
+from ultralake.operators.questions import answer
 from ultralake.sources import inputs
 from ultralake.sources.inputs import Source
 
@@ -28,6 +28,19 @@ def dashboard_refresh(
     return dashboard.panels(inputs.star(spark, source), countries, races)
 
 
+def dashboard_filtered_refresh(
+    spark: SparkSession,
+    source: Source,
+    min_km: float | None = 45,
+    max_km: float | None = 100,
+    years: Collection[int] | None = (1977, 2022),
+    countries: int = 15,
+    races: int = 10,
+) -> DataFrame:
+    """Compute the whole dashboard under the distance slider and the year filter together."""
+    return dashboard.panels(inputs.star(spark, source), countries, races, min_km, max_km, years)
+
+
 def dashboard_filter_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Prepare the headline figures for every filter choice, as distinct counts do not add up."""
     return reports.filter_totals(inputs.stored_results(spark, source))
@@ -66,4 +79,4 @@ def ad_hoc_questions(
     spark: SparkSession, source: Source, questions: Sequence[str] = STANDING_QUESTIONS
 ) -> DataFrame:
     """Answer plain-language questions about the marts, and say how each was understood."""
-    return answer(inputs.star(spark, source), [understand(text) for text in questions])
+    return answer(inputs.star(spark, source), questions)

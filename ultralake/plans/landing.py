@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ultralake import inferred, refresh, schemas
+from ultralake.functions import csv
 from ultralake.operators import landing_checks
-from ultralake.operators.cleaning import snake_case_columns
 from ultralake.sources import inputs, landing, tables
 from ultralake.sources.inputs import Deliveries
 from ultralake.sources.warehouse import Warehouse
-from ultralake.streaming import bronze
+from ultralake.streaming import bronze, feeds, silver
 from ultralake.streaming.increments import turn_of
 
 
@@ -21,36 +22,81 @@ def landing_manifest(spark: SparkSession, source: Deliveries) -> DataFrame:
 
 def landing_schema_inference(spark: SparkSession, source: Deliveries) -> DataFrame:
     """Infer each field's type from all landed records, to set or check the stream's schema."""
-    folder = inputs.landing_folder(spark, source)
-    return landing_checks.infer_types(landing.read_fields(spark, folder))
+    as_text = schemas.schema(**dict.fromkeys(schemas.HEADERS, schemas.TEXT))
+    fields = landing.read_fields(spark, inputs.landing_folder(spark, source), as_text)
+    return landing_checks.infer_types(fields)
 
 
 def landing_repeated_files(spark: SparkSession, source: Deliveries) -> DataFrame:
     """Find the files that were sent again under another name, and so inflate the raw table."""
-    return landing_checks.repeated_files(inputs.landing_files(spark, source))
+    if isinstance(source, landing.LandingFolder):
+        lines = landing.numbered_lines(spark, source.path)
+        digests = landing_checks.line_digests(lines, landing.empty_files(spark, source.path))
+    else:
+        digests = landing_checks.text_digests(inputs.landing_files(spark, source))
+    return landing_checks.repeated_files(digests)
 
 
 def normalize_headers(spark: SparkSession, source: Deliveries) -> DataFrame:
     """Turn every file's headers into column names and flag those that drift or collide."""
-    return landing_checks.header_report(inputs.landing_files(spark, source))
+    if isinstance(source, landing.LandingFolder):
+        return landing_checks.header_report(landing.header_lines(spark, source.path))
+    deliveries = inputs.landing_files(spark, source)
+    first_lines = deliveries.withColumn("line", csv.header_line(deliveries.csv_text))
+    return landing_checks.header_report(first_lines)
 
 
 def landing_malformed_records(spark: SparkSession, source: Deliveries) -> DataFrame:
     """Find the records that would be loaded with fields silently missing."""
-    return landing_checks.malformed_records(inputs.landing_files(spark, source))
+    return landing_checks.malformed_records(inputs.landing_lines(spark, source))
 
 
 def bronze_ingest_stream(
     spark: SparkSession, source: Deliveries, location: str | None = None, increments: int = 2
 ) -> DataFrame:
-    """Stream all delivered files into the raw table, each exactly once, and return that table.
+    """Stream all delivered files into the raw table, each exactly once, and return their records.
+
+    A folder is read in place. An export lands in so many waves, and the stream stops after each.
+    """
+    warehouse = Warehouse(spark, location)
+    if isinstance(source, landing.LandingFolder):
+        bronze.ingest_landing(warehouse, source.path)
+    else:
+        deliveries, folder = inputs.landing_files(spark, source), warehouse.inbox("files")
+        for wave in range(increments):
+            landing.land(deliveries.where(turn_of("file_id", increments) == wave), folder)
+            bronze.ingest_landing(warehouse, folder)
+    return inputs.raw_results(spark, warehouse).select(*schemas.SOURCE.names)
+
+
+def ingest_inferred_schema(
+    spark: SparkSession, source: Deliveries, location: str | None = None, seed: int | None = None
+) -> DataFrame:
+    """Load and clean all files under the schema of one, keeping columns beyond the usual twelve.
+
+    `seed` is that file's id. The schema is inferred in the first run and holds for all later ones.
+    """
+    warehouse = Warehouse(spark, location)
+    if not warehouse.versions(tables.INFERRED_SCHEMA):
+        schema = inferred.infer_schema(inputs.landing_lines(spark, source), seed)
+        warehouse.replace(tables.INFERRED_SCHEMA, schema)
+    layout = inferred.layout_of(warehouse)
+    inferred.load(warehouse, inputs.landing_folder(spark, source, warehouse.inbox("files")), layout)
+    return inferred.fill_report(warehouse, layout)
+
+
+def landing_load_ledger(
+    spark: SparkSession, source: Deliveries, location: str | None = None
+) -> DataFrame:
+    """Load new files and account for each one's records: rejected, known, repeated or new.
 
-    The files land in waves. The stream stops after each, and a last start finds nothing new.
+    A folder of exports first fills the warehouse with its `raw_results`.
     """
-    warehouse, deliveries = Warehouse(spark, location), inputs.landing_files(spark, source)
-    folder = warehouse.inbox("files")
-    for wave in range(increments):
-        landing.land(deliveries.where(turn_of("file_id", increments) == wave), folder)
-        bronze.ingest_landing(warehouse, folder)
-    bronze.ingest_landing(warehouse, folder)
-    return snake_case_columns(warehouse.read(tables.RAW_RESULTS))
+    warehouse = Warehouse(spark, location)
+    if isinstance(source, landing.LandingFolder):
+        return refresh.load_with_ledger(warehouse, source.path)
+    bronze.ingest_archive(warehouse, inputs.export_path(source, "raw_results"))
+    silver.follow(warehouse, feeds.raw_results(warehouse, warehouse))
+    deliveries = inputs.landing_files(spark, source)
+    folder = landing.land(deliveries, warehouse.inbox("files"))
+    return refresh.load_with_ledger(warehouse, folder, deliveries)

@@ -9,8 +9,7 @@ from ultralake.schemas import SPEED
 from ultralake.sources import inputs, tables
 from ultralake.sources.inputs import Source
 from ultralake.sources.warehouse import Warehouse
-from ultralake.streaming import monitors
-from ultralake.streaming.increments import replay
+from ultralake.streaming import feeds, monitors
 
 
 def headline_kpis(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,23 +83,28 @@ def approx_yearly_kpis(
     spark: SparkSession, source: Source, location: str | None = None
 ) -> DataFrame:
     """Store a sketch per year, and estimate distinct results, races and profiles from them."""
-    by_year = sketches.yearly_sketches(inputs.stored_results(spark, source))
-    stored = Warehouse(spark, location).replace(tables.YEARLY_SKETCHES, by_year)
-    return sketches.estimates_by_year(stored)
+    return sketches.estimates_by_year(_current_sketches(spark, source, location))
 
 
 def approx_kpis_for_years(
-    spark: SparkSession, source: Source, years: Collection[int] | None = None
+    spark: SparkSession,
+    source: Source,
+    years: Collection[int] | None = (2018, 2019, 2020, 2021, 2022),
+    location: str | None = None,
 ) -> DataFrame:
     """Estimate distinct results, races and profiles over any set of years, or all if none.
 
-    A warehouse in which `approx_yearly_kpis` has stored its sketches is answered from those alone.
+    The answer comes from the stored yearly sketches, into which only new cleaned rows are merged.
     """
-    if isinstance(source, Warehouse) and source.versions(tables.YEARLY_SKETCHES):
-        by_year = source.read(tables.YEARLY_SKETCHES)
-    else:
-        by_year = sketches.yearly_sketches(inputs.stored_results(spark, source))
-    return sketches.estimates_for_years(by_year, years)
+    return sketches.estimates_for_years(_current_sketches(spark, source, location), years)
+
+
+def _current_sketches(spark: SparkSession, source: Source, location: str | None) -> DataFrame:
+    """The sketches at `location`, or else in the warehouse that is read, brought up to date."""
+    in_source = isinstance(source, Warehouse) and location is None
+    warehouse = source if in_source else Warehouse(spark, location)
+    monitors.follow_sketches(warehouse, feeds.stored_results(warehouse, source))
+    return warehouse.read(tables.YEARLY_SKETCHES)
 
 
 def course_records(spark: SparkSession, source: Source) -> DataFrame:
@@ -125,7 +129,5 @@ def stream_participation(
 ) -> DataFrame:
     """Keep yearly participation current from the raw stream, counting each valid result once."""
     warehouse = Warehouse(spark, location)
-    raw = inputs.raw_results(spark, source).select("delivery_id", *cleaning.INTERPRETED)
-    for stream in replay(raw, warehouse.inbox("participation"), "delivery_id", increments):
-        monitors.track_participation(warehouse, stream)
+    monitors.follow_participation(warehouse, feeds.raw_results(warehouse, source, increments))
     return warehouse.read(tables.PARTICIPATION)

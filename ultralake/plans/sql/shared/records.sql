@@ -9,8 +9,9 @@ numbered_records AS (
     FROM lines
     WHERE NOT is_header
 ),
-records AS (
+filed_records AS (
     SELECT
+        file_id,
         year AS year_of_event,
         nullif(fields[2], '') AS event_dates,
         nullif(fields[3], '') AS event_name,
@@ -24,4 +25,5 @@ records AS (
         nullif(fields[11], '') AS athlete_age_category,
         nullif(fields[12], '') AS athlete_average_speed
     FROM numbered_records
-)
+),
+records AS (SELECT * EXCLUDE (file_id) FROM filed_records)

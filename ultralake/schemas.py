@@ -66,6 +66,7 @@ SOURCE = schema(
 )
 DELIVERED = schema(**{header: field.dataType for header, field in zip(HEADERS, SOURCE)})
 RAW = schema(schema(delivery_id=LONG, landed_at=TIMESTAMP), SOURCE)
+ORIGIN = schema(delivery_id=LONG, landed_at=TIMESTAMP, file_name=TEXT)
 LANDING_FILES = schema(file_id=LONG, file_name=TEXT, landed_at=TIMESTAMP, csv_text=TEXT)
 
 _RETYPED = {"athlete_year_of_birth": INT, SPEED: DOUBLE}

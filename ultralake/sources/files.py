@@ -38,10 +38,36 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file and not a folder."""
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def paths_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted part by part."""
+    system, location = resolve(spark, pattern)
+    paths = [entry.getPath().toString() for entry in system.globStatus(location) or []]
+    return sorted(paths, key=lambda path: path.split("/"))
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The last parts of the paths that match a glob pattern, sorted."""
-    system, location = resolve(spark, pattern)
-    return sorted(entry.getPath().getName() for entry in system.globStatus(location) or [])
+    return sorted(path.rpartition("/")[2] for path in paths_matching(spark, pattern))
+
+
+def copy(spark: SparkSession, path: str, target: str) -> None:
+    """Copy a small folder, if it exists, within its file system."""
+    system, source = resolve(spark, path)
+    if system.exists(source):
+        utilities = spark._jvm.org.apache.hadoop.fs.FileUtil
+        utilities.copy(system, source, system, resolve(spark, target)[1], False, _hadoop(spark)[1])
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

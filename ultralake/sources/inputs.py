@@ -1,7 +1,6 @@
 """The tables that jobs read, from `<table>.parquet` exports, a warehouse or a landing folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ultralake import schemas
@@ -31,37 +30,39 @@ def _read(spark: SparkSession, source: Source, name: str, table: Table) -> DataF
     return _export(spark, source, name, table.schema)
 
 
-def landing_files(spark: SparkSession, source: Deliveries) -> DataFrame:
-    """Delivered CSV files, one row per file with its whole text."""
-    if isinstance(source, LandingFolder):
-        return landing.read_files(spark, source.path)
+def landing_files(spark: SparkSession, source: str) -> DataFrame:
+    """An export of delivered CSV files, one row per file with its whole text."""
     return _export(spark, source, "landing_files", schemas.LANDING_FILES)
 
 
-def landing_folder(spark: SparkSession, source: Deliveries) -> str:
-    """A folder that holds the delivered files. An export is unpacked into a temporary one."""
+def landing_lines(spark: SparkSession, source: Deliveries) -> DataFrame:
+    """Each `line` of the delivered files, with `file_id`, `line_number` and `is_header`."""
+    if isinstance(source, LandingFolder):
+        return landing.numbered_lines(spark, source.path)
+    return landing.split_deliveries(landing_files(spark, source))
+
+
+def landing_folder(spark: SparkSession, source: Deliveries, into: str | None = None) -> str:
+    """A folder with the delivered files. An export is unpacked `into` one, or a temporary one."""
     if isinstance(source, LandingFolder):
         return source.path
-    return landing.land(landing_files(spark, source))
+    return landing.land(landing_files(spark, source), into)
 
 
 def raw_results(spark: SparkSession, source: Source) -> DataFrame:
     """Delivered records, each with its delivery and the time of arrival."""
     if isinstance(source, Warehouse):
-        return _with_arrival(source.read(tables.RAW_RESULTS))
+        return _as_exported(source.read(tables.RAW_RESULTS))
     return _export(spark, source, "raw_results", schemas.RAW)
 
 
 def raw_stream(warehouse: Warehouse) -> DataFrame:
     """A warehouse's `raw_results` as a stream of appended rows."""
-    return _with_arrival(warehouse.stream(tables.RAW_RESULTS))
+    return _as_exported(warehouse.stream(tables.RAW_RESULTS))
 
 
-def _with_arrival(records: DataFrame) -> DataFrame:
-    """In a warehouse, a delivery is the increment that loaded the row."""
-    increment = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    arrival = F.xxhash64(increment), "_metadata.file_modification_time"
-    return records.select(*arrival, *schemas.HEADERS).toDF(*schemas.RAW.names)
+def _as_exported(records: DataFrame) -> DataFrame:
+    return records.select("delivery_id", "landed_at", *schemas.HEADERS).toDF(*schemas.RAW.names)
 
 
 def stored_results(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,22 +1,27 @@
-"""The landing folder, where result files arrive as UTF-8 CSV with a header line."""
+"""The landing folder, where result files arrive as UTF-8 CSV with a header line.
+
+Files are read line by line, so one of any size is shared among many tasks. Loading and auditing
+split lines and fields by the same expressions, those of `functions.csv`.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ultralake import schemas
 from ultralake.functions import csv
 from ultralake.sources import files, scratch
 from ultralake.sources.warehouse import FILES_OF_ANY_AGE
 
-# Fields fill the columns by position, whatever the header says, and no record is dropped.
-CSV_FORMAT = {"header": "true", "encoding": "UTF-8", "enforceSchema": "true", "mode": "PERMISSIVE"}
-TEXT_FIELDS = schemas.schema(**dict.fromkeys(schemas.HEADERS, schemas.TEXT))
+FILE = "file_id", "file_name", "landed_at"
+# The name under which `land` files a delivery: its id, and its arrival in microseconds.
+_LANDED_NAME = r"^delivery_(-?\d+)_(-?\d+)\.csv$"
 
 
 @dataclass(frozen=True)
@@ -26,69 +31,156 @@ class LandingFolder:
     path: str
 
 
-def read_fields(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """Every record in the folder as twelve text fields; empty and missing ones are null."""
-    return spark.read.options(**{**CSV_FORMAT, **options}).csv(folder, schema=TEXT_FIELDS)
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every `line` of every file, with the columns `FILE`.
+
+    A file is read in blocks, each by one task. Within a `block`, `position` counts up by one.
+    """
+    return with_positions(_lines(spark.read.text(folder, lineSep="\n")))
 
 
-def read_records(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """Every record in the folder under the usual headers. Unreadable numbers are null."""
-    return _with_numbers(read_fields(spark, folder, **options))
+def stream_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The lines of each new file, once. A micro-batch still needs `with_positions`."""
+    reader = spark.readStream.options(**{**FILES_OF_ANY_AGE, **options})
+    return _lines(reader.text(folder, lineSep="\n")).drop("raw_line", "size_bytes")
 
 
-def stream_records(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The rows of `read_records` as a stream that takes in each new file once."""
-    reader = spark.readStream.options(**{**CSV_FORMAT, **FILES_OF_ANY_AGE, **options})
-    return _with_numbers(reader.csv(folder, schema=TEXT_FIELDS))
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Number lines in the order in which a scan gives them."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def _with_numbers(fields: DataFrame) -> DataFrame:
-    # The CSV reader's own conversion would accept "1980d" and "NaN" as birth years.
-    return fields.select(
-        *[csv.typed(fields[f.name], f.dataType).alias(f.name) for f in schemas.DELIVERED]
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `read_lines` with their `line_number`, from 1, and whether each `is_header`."""
+    lines = scratch.stage(read_lines(spark, folder), "lines")
+    blocks = lines.groupBy("file_id", "block").agg(
+        F.count("*").alias("lines"),
+        F.min("position").alias("first"),
+        F.min(F.when(csv.has_content(F.col("line")), F.col("position"))).alias("first_filled"),
+    )
+    up_to_here = Window.partitionBy("file_id").orderBy("block")
+    shift = F.sum("lines").over(up_to_here) - F.col("lines") - F.col("first") + 1
+    header = F.min(F.col("first_filled") + F.col("shift")).over(up_to_here).alias("header")
+    blocks = blocks.withColumn("shift", shift).select("file_id", "block", "shift", header)
+    number = F.col("position") + F.col("shift")
+    return (
+        lines.join(scratch.stage(blocks, "blocks"), ["file_id", "block"])
+        .withColumns(
+            {"line_number": number.cast("int"), "is_header": number.eqNullSafe(F.col("header"))}
+        )
+        .drop("shift", "header")
     )
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file that is not empty, with its whole text. A file must be under 2 GB."""
-    whole = spark.read.text(folder, wholetext=True)
-    return whole.select(*_file_identity(), F.col("value").alias("csv_text"))
+def split_deliveries(deliveries: DataFrame) -> DataFrame:
+    """What `numbered_lines` gives for a folder, for files that are held whole as `csv_text`."""
+    lines = deliveries.select("file_id", csv.split_lines(F.col("csv_text")).alias("lines"))
+    # Made non-null, or Spark would split every file a second time just to check that it is.
+    header = F.zeroifnull(F.array_position(F.transform("lines", csv.has_content), True))
+    number = (F.col("index") + 1).alias("line_number")
+    return (
+        lines.withColumn("header", header)
+        .select("file_id", "header", F.posexplode_outer("lines").alias("index", "line"))
+        .select("file_id", "line", number, (number == F.col("header")).alias("is_header"))
+    )
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file that is not empty, with its size and number of records.
+def header_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_id` and first `line` with content of each file that has one."""
+    filled = read_lines(spark, folder).where(csv.has_content(F.col("line")))
+    return filled.groupBy("file_id").agg(
+        F.min_by("line", F.struct("block", "position")).alias("line")
+    )
+
+
+def without_headers(lines: DataFrame) -> DataFrame:
+    """The records among stored or micro-batched lines: all but blank ones and headers."""
+    filled = lines.where(csv.has_content(F.col("line")))
+    first_of_block = filled.groupBy("file_id", "block").agg(F.min("position").alias("position"))
+    headers = first_of_block.groupBy("file_id").agg(F.min_by("position", "block").alias("position"))
+    return filled.join(
+        scratch.stage(headers.select("position"), "headers"), "position", "left_anti"
+    )
+
+
+def read_fields(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Every record in the folder, with the columns of `schema`."""
+    lines = scratch.stage(read_lines(spark, folder).drop("raw_line"), "lines")
+    return parse_records(without_headers(lines), schema)
 
-    Files are read line by line, so a very large one is counted by many tasks.
-    """
-    size = F.col("_metadata.file_size").alias("size_bytes")
-    per_file = spark.read.text(folder).groupBy(*_file_identity(), size)
-    lines = F.count_if(csv.has_content(F.col("value")))
-    return per_file.agg(F.greatest(lines - 1, F.lit(0)).alias("record_count"))
 
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record in the folder under the usual headers."""
+    return read_fields(spark, folder, schemas.DELIVERED)
 
-def _file_identity() -> list[Column]:
+
+def parse_records(records: DataFrame, schema: StructType, *carried: Column | str) -> DataFrame:
+    """Fill the columns of `schema` by position. Empty, missing and unreadable fields are null."""
+    split = records.withColumn("fields", csv.split_values(F.col("line")))
+    values = [
+        csv.typed(F.nullif(F.get("fields", index), F.lit("")), field.dataType).alias(field.name)
+        for index, field in enumerate(schema)
+    ]
+    return split.select(*values, *carried)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file, with the columns `FILE`, `size_bytes` and `record_count`."""
+    lines = F.count_if(csv.has_content(F.col("line")))
+    per_file = read_lines(spark, folder).groupBy(*FILE, "size_bytes")
+    counted = per_file.agg(F.greatest(lines - 1, F.lit(0)).alias("record_count"))
+    return counted.union(empty_files(spark, folder).select("*", F.lit(0), F.lit(0)))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns `FILE` of the files without a single byte, which no scan ever shows."""
+    system, root = FileSystem.from_uri(files.arrow_address(spark, folder))
+    empty = [
+        (file.path, file.base_name, file.mtime)
+        for file in system.get_file_info(FileSelector(root))
+        if file.is_file and not file.size and not file.base_name.startswith(("_", "."))
+    ]
+    listed = spark.createDataFrame(empty, "path string, name string, modified timestamp")
+    return listed.select(*_file_identity(*map(F.col, listed.columns)))
+
+
+def _lines(text: DataFrame) -> DataFrame:
+    file = F.col("_metadata")
+    name = F.url_decode(F.replace(file.file_name, F.lit("+"), F.lit("%2B")))
+    name = F.when(file.file_name.contains("%"), name).otherwise(file.file_name)
+    return text.select(
+        *_file_identity(file.file_path, name, file.file_modification_time),
+        file.file_size.alias("size_bytes"),
+        file.file_block_start.alias("block"),
+        F.col("value").alias("raw_line"),
+        csv.without_line_end(F.col("value")).alias("line"),
+    )
+
+
+def _file_identity(path: Column, name: Column, modified: Column) -> list[Column]:
+    """A file's id and arrival time: those in its name if `land` wrote it, else from its listing."""
+    given_id, given_time = (
+        F.regexp_extract(name, _LANDED_NAME, n).try_cast("long") for n in (1, 2)
+    )
     return [
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.coalesce(given_id, F.xxhash64(path)).alias("file_id"),
+        name.alias("file_name"),
+        F.coalesce(F.timestamp_micros(given_time), modified).alias("landed_at"),
     ]
 
 
 def manifest(deliveries: DataFrame, folder: str) -> DataFrame:
     """Each delivery with the size and record count of the file that `land` made of it."""
-    counts = "size_bytes", "record_count"
-    listed = list_files(deliveries.sparkSession, folder)
-    listed = listed.select(F.col("file_name").alias("landed_as"), *counts)
-    return deliveries.join(listed, _landed_name() == F.col("landed_as"), "left").select(
-        "file_id", "file_name", "landed_at", *[F.zeroifnull(name).alias(name) for name in counts]
-    )
+    listed = list_files(deliveries.sparkSession, folder).drop("file_name", "landed_at")
+    return deliveries.select(*FILE).join(listed, "file_id")
 
 
 def land(deliveries: DataFrame, folder: str | None = None) -> str:
     """Write each delivery's `csv_text`, byte for byte, into a folder and return that folder.
 
-    Files are named by `file_id`, since a sender's names need be neither unique nor safe. Each is
-    renamed into place when complete, so a stream never sees part of one, and none is replaced.
+    Files are named by `file_id` and `landed_at`, since a sender's names need be neither unique nor
+    safe. Each is renamed into place when complete, so a stream never sees part of one, and none is
+    replaced.
     """
     spark = deliveries.sparkSession
     folder = folder or scratch.temporary_folder(spark, "landing")
@@ -107,10 +199,7 @@ def land(deliveries: DataFrame, folder: str | None = None) -> str:
                 system.move(hidden, f"{root}/{name}")
             yield batch.select(["name"])
 
-    named = deliveries.select(_landed_name().alias("name"), "csv_text")
+    name = F.format_string("delivery_%s_%s.csv", "file_id", F.unix_micros("landed_at"))
+    named = deliveries.select(name.alias("name"), "csv_text")
     named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
     return folder
-
-
-def _landed_name() -> Column:
-    return F.concat(F.col("file_id").cast("string"), F.lit(".csv"))

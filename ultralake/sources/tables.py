@@ -1,20 +1,57 @@
 """Every table that the jobs store in a warehouse."""
 
+from dataclasses import replace
+
 from ultralake import schemas
 from ultralake.schemas import BINARY, DATE, DISTANCE, INT, LABEL, LONG, TEXT, TIME, pick, schema
 from ultralake.sources.warehouse import Table
 
+# A partition per start year. Earlier years have few results and share one: five each from 2000, and
+# all before.
+_PERIOD = """string(CASE
+    WHEN event_date >= DATE '2015-01-01' THEN least(year(event_date), 2100)
+    WHEN event_date >= DATE '2000-01-01' THEN year(event_date) div 5 * 5
+    ELSE 0
+END)"""
+BY_START = {"partition": _PERIOD, "order": ("event_date",)}
+
 RAW_RESULTS = Table(
     "bronze",
     "raw_results",
-    "Every delivered record, untouched, under the headers of the source.",
-    schemas.DELIVERED,
+    "Every delivered record, untouched, under the headers of the source, and where it came from.",
+    schema(schemas.DELIVERED, schemas.ORIGIN),
+)
+WITHDRAWN = Table(
+    "bronze",
+    "withdrawn_results",
+    "The raw rows of deliveries that were taken back out of the warehouse.",
+    RAW_RESULTS.schema,
+)
+LOAD_LEDGER = Table(
+    "bronze",
+    "load_ledger",
+    "Per loaded file, how many of its records were rejected, known, repeated or new.",
+    schema(
+        pick(schemas.LANDING_FILES, "file_id", "file_name", "landed_at"),
+        total_records=LONG,
+        rejected_records=LONG,
+        known_records=LONG,
+        repeated_records=LONG,
+        new_results=LONG,
+    ),
+)
+INFERRED_SCHEMA = Table(
+    "bronze",
+    "inferred_schema",
+    "The columns of the seed file, under which all files are loaded into inferred_results.",
+    schema(position=INT, header=TEXT, inferred_type=TEXT),
 )
 DELIVERY_QUALITY = Table(
     "bronze",
     "delivery_quality",
     "Rows that arrived, were rejected and came late, per UTC day of arrival.",
     schema(landing_day=DATE, total_rows=LONG, rejected_rows=LONG, late_rows=LONG),
+    is_updated=True,
 )
 
 RESULTS = Table(
@@ -22,12 +59,14 @@ RESULTS = Table(
     "results",
     "Typed, valid results: one row per event, athlete profile and performance.",
     schemas.CLEANED,
+    **BY_START,
 )
 LENIENT_RESULTS = Table(
     "silver",
     "lenient_results",
     "Results under the earlier rules, with copies, unknown countries and speeds up to 25 km/h.",
     schemas.CLEANED,
+    **BY_START,
 )
 QUARANTINE = Table(
     "silver",
@@ -40,6 +79,7 @@ COUNTED_RESULTS = Table(
     "counted_results",
     "The results that the participation figures already include.",
     pick(schemas.CLEANED, "result_id", "event_date", "event_type", "event_name"),
+    **BY_START,
 )
 
 EVENTS = Table(
@@ -47,12 +87,16 @@ EVENTS = Table(
     "dim_event",
     "One row per race name and start date, showing one of its classes.",
     schemas.EVENTS,
+    **BY_START,
+    is_updated=True,
 )
 COUNTED_EVENTS = Table(
     "gold",
     "dim_event_counted",
     "The event dimension with the number of results per event, kept current by a stream.",
     schema(schemas.EVENTS, total_results=LONG),
+    **BY_START,
+    is_updated=True,
 )
 EVENT_CLASSES = Table(
     "gold",
@@ -78,6 +122,7 @@ FACTS = Table(
     "fct_results",
     "One row per dated result, with its own race type, performance and speed.",
     schemas.FACTS,
+    partition="event_type",
 )
 MARTS = {
     DISTANCE: Table(
@@ -98,22 +143,42 @@ RACE_PARTICIPATION = Table(
     "race_participation",
     "Valid results per start year, race type and race name.",
     schema(start_year=INT, event_type=TEXT, event_name=TEXT, total_results=LONG),
+    is_updated=True,
 )
 PARTICIPATION = Table(
     "gold",
     "participation",
     "Valid results and distinct races per start year and race type.",
     schema(start_year=INT, event_type=TEXT, total_results=LONG, unique_events=LONG),
+    is_updated=True,
 )
 YEARLY_SKETCHES = Table(
     "gold",
     "yearly_sketches",
     "Per year, HyperLogLog sketches of results, races and profiles that merge across years.",
     schema(year_of_event=INT, total_rows=LONG, results=BINARY, events=BINARY, profiles=BINARY),
+    is_updated=True,
 )
 
+REPAIRED_FACTS = replace(FACTS, layer="repaired", description="One fact per result.")
+REPAIRED_EVENTS = replace(EVENTS, layer="repaired", description="One row per event id.")
+REPAIRED_ATHLETES = replace(ATHLETES, layer="repaired", description="One row per profile id.")
+UNTYPED_FACTS = Table("repaired", "untyped_facts", "Facts that fit neither mart.", schemas.FACTS)
+_WIDE_MART = schema(
+    pick(schemas.CLEANED, "result_id", "event_type", "event_id", "athlete_id"),
+    schemas.MART[1:9],
+    pick(schemas.EVENTS, "event_number_of_finishers"),
+    schemas.MART[9:],
+)
+REPAIRED_MARTS = {
+    kind: replace(mart, layer="repaired", schema=_WIDE_MART) for kind, mart in MARTS.items()
+}
+
 ALL = (
     RAW_RESULTS,
+    WITHDRAWN,
+    LOAD_LEDGER,
+    INFERRED_SCHEMA,
     DELIVERY_QUALITY,
     RESULTS,
     LENIENT_RESULTS,
@@ -128,4 +193,9 @@ ALL = (
     RACE_PARTICIPATION,
     PARTICIPATION,
     YEARLY_SKETCHES,
+    REPAIRED_FACTS,
+    REPAIRED_EVENTS,
+    REPAIRED_ATHLETES,
+    UNTYPED_FACTS,
+    *REPAIRED_MARTS.values(),
 )

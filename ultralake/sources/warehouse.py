@@ -1,35 +1,59 @@
 """Parquet tables in one folder tree, described in the session catalog.
 
-    <location>/<layer>/<table>/v00000002/<increment>/part-*.parquet
+    <location>/<layer>/<table>/v00000002/increment=<name>/[part=<value>/]part-*.parquet
 
-A table is its highest version. Replacing it adds a version and appending adds an increment to the
-current one. Either is written under a hidden name and then renamed, so readers never see half a
-write and a failed job changes nothing. Nothing is ever deleted. Each table has one writer.
+A table is its highest version. Replacing it adds a version; appending to it or updating it adds an
+increment to the current one. Each is written under a hidden name and then renamed, so readers never
+see half a write and a failed job changes nothing. Nothing is ever deleted. Each table has one
+writer.
 """
 
 import hashlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ultralake import schemas
 from ultralake.functions.text import sql_escaped
 from ultralake.sources import files, scratch
 
 WHOLE_FOLDER = {"recursiveFileLookup": "true"}
 # By default a file stream ignores files that are a week older than the newest it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+# Inside a version: how far the streams that write it have come.
+PROGRESS = "_progress"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: where it belongs, what it is for and which columns it has."""
+    """A stored table: where it belongs, what it is for and which columns it has.
+
+    Attributes:
+        partition: A text column, or SQL for a text, by which the files are partitioned.
+        order: The columns by which each file is sorted.
+        is_updated: Whether an increment supersedes the partitions it holds instead of adding rows.
+    """
 
     layer: str
     name: str
     description: str
     schema: StructType
+    partition: str | None = None
+    order: tuple[str, ...] = ()
+    is_updated: bool = False
+
+    def part(self) -> Column:
+        """The name of a row's partition. The prefix keeps Spark from reading "" back as null."""
+        return F.expr(f"concat('p', {self.partition})")
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions, of which a table has few, that these rows belong to."""
+        return [row[0] for row in rows.select(self.part()).distinct().collect()]
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
@@ -51,6 +75,7 @@ class Warehouse:
         self.location = files.qualified(spark, location or scratch.new_folder(spark, "warehouse"))
         self.name = name or f"races_{hashlib.sha256(self.location.encode()).hexdigest()[:10]}"
         self._described: dict[str, str] = {}
+        self._drafts: dict[str, str] = {}
 
     def catalog_name(self, table: Table) -> str:
         """The name under which SQL finds the table."""
@@ -68,6 +93,8 @@ class Warehouse:
 
     def versions(self, table: Table) -> list[str]:
         """The folders of the table's versions, oldest first. All but the last may be discarded."""
+        if draft := self._drafts.get(self.home(table)):
+            return [draft]
         names = files.names_matching(self.spark, f"{self.home(table)}/v[0-9]*")
         return [f"{self.home(table)}/{name}" for name in names]
 
@@ -78,24 +105,32 @@ class Warehouse:
         return versions[-1]
 
     def increments(self, table: Table) -> list[str]:
-        """The names under which the current version was written and extended."""
-        return self._increments_in(self.path(table))
-
-    def read(self, table: Table, increments: Iterable[str] | None = None) -> DataFrame:
-        """The rows that the table, or the named increments, hold now; later writes do not show."""
+        """The names under which the current version was written and extended, sorted."""
+        return increments_in(self.spark, self.path(table))
+
+    def read(
+        self,
+        table: Table,
+        increments: Iterable[str] | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame:
+        """The rows that the table, or the named parts of it, hold now; later writes do not show."""
         path = self.path(table)
-        names = self._increments_in(path) if increments is None else increments
-        return self._scan(table, *[f"{path}/{name}" for name in names])
+        if table.is_updated:
+            folders = self._latest(table, path).values()
+        else:
+            names = increments_in(self.spark, path) if increments is None else increments
+            folders = [_folder_of(path, name) for name in names]
+        return self._scan(table, path, folders, partitions)
 
     def stream(self, table: Table, **options) -> DataFrame:
-        """The table as a stream of appended rows."""
+        """A table that is only appended to, as a stream of its rows."""
         return stream_parquet(self.spark, self.path(table), table.schema, **options)
 
-    def create(self, table: Table, afresh: bool = False) -> str:
-        """Start the table empty if it is missing, or in any case if `afresh`; return its folder."""
-        versions = self.versions(table)
-        if afresh or not versions:
-            versions.append(self._version_after(table, versions))
+    def create(self, table: Table) -> str:
+        """Start the table empty if it is missing; return its folder."""
+        if not (versions := self.versions(table)):
+            versions.append(self._next_version(table))
             files.make_folder(self.spark, versions[-1])
         self._describe(table, versions[-1])
         return versions[-1]
@@ -106,60 +141,153 @@ class Warehouse:
             if versions := self.versions(table):
                 self._describe(table, versions[-1])
 
-    def replace(self, table: Table, rows: DataFrame, increment: str = "all") -> DataFrame:
-        """Make `rows`, which may derive from the table itself, its content; return it as stored."""
-        version = self._version_after(table, self.versions(table))
+    def replace(
+        self, table: Table, rows: DataFrame, increment: str = "all", keep_progress: bool = False
+    ) -> DataFrame:
+        """Make `rows`, which may derive from the table itself, its content; return it as stored.
+
+        With `keep_progress`, the streams that feed the table do not deliver their rows again.
+        """
+        version = self._next_version(table)
         with files.publishing(self.spark, version) as draft:
-            rows.to(table.schema).write.parquet(f"{draft}/{increment}")
+            self._write(table, rows, _folder_of(draft, increment))
+            if keep_progress:
+                files.copy(self.spark, f"{self.path(table)}/{PROGRESS}", f"{draft}/{PROGRESS}")
         self._describe(table, version)
-        return self._scan(table, f"{version}/{increment}")
+        return self._scan(table, version, [_folder_of(version, increment)])
+
+    @contextmanager
+    def rebuilding(self, *tables: Table) -> Iterator[None]:
+        """Let this object fill the tables from empty, while every other reader sees the old rows.
+
+        The new versions are published, in the order given, when the block ends without an error.
+        """
+        drafts = {self.home(table): f"{self.home(table)}/draft-{uuid4().hex}" for table in tables}
+        for draft in drafts.values():
+            files.make_folder(self.spark, draft)
+        published, self._drafts = self._drafts, self._drafts | drafts
+        try:
+            yield
+        finally:
+            self._drafts = published
+        for table in tables:
+            files.rename(self.spark, drafts[self.home(table)], self._next_version(table))
+        self.register(tables)
 
     def append(self, table: Table, rows: DataFrame, increment: str) -> DataFrame:
         """Add `rows`, unless this increment was added before; return the increment as stored."""
         path = self.path(table)
-        if not files.exists(self.spark, f"{path}/{increment}"):
-            with files.publishing(self.spark, f"{path}/{increment}") as draft:
-                rows.to(table.schema).write.parquet(draft)
-            self._describe(table, path)
-            self.spark.catalog.refreshTable(self.catalog_name(table))
-        return self._scan(table, f"{path}/{increment}")
+        if not files.exists(self.spark, folder := _folder_of(path, increment)):
+            with files.publishing(self.spark, folder) as draft:
+                self._write(table, rows, draft)
+            self._describe(table, path, has_changed=True)
+        return self._scan(table, path, [folder])
 
     def update(
-        self, table: Table, change: Callable[[DataFrame], DataFrame], increment: str
+        self,
+        table: Table,
+        change: Callable[[DataFrame], DataFrame],
+        increment: str,
+        partitions: Collection[str] | None = None,
     ) -> DataFrame:
-        """Replace the table by `change` of its rows, unless this increment made the last change."""
-        if increment in self.increments(table):
-            return self.read(table)
-        return self.replace(table, change(self.read(table)), increment)
+        """Apply `change` to the table, unless this increment was applied before; return the table.
+
+        Only the `partitions` are read and written again; `change` must keep its rows within them.
+        The names of a table's increments must ascend.
+        """
+        if not table.is_updated:
+            raise ValueError(f"{table.name} can only be appended to or replaced")
+        path, applied = self.path(table), self.increments(table)
+        if increment not in applied:
+            if applied and increment < applied[-1]:
+                raise ValueError(f"Increment {increment} comes before {applied[-1]}")
+            with files.publishing(self.spark, _folder_of(path, increment)) as draft:
+                self._write(table, change(self.read(table, partitions=partitions)), draft)
+                # A partition that lost its last row must still supersede the earlier one.
+                for part in self._latest(table, path) if table.partition else ():
+                    if partitions is None or part in partitions:
+                        files.make_folder(self.spark, f"{draft}/part={part}")
+            self._describe(table, path, has_changed=True)
+        return self.read(table)
 
     def _namespace(self, layer: str) -> str:
         return f"`{self.name}_{layer}`"
 
-    def _increments_in(self, version: str) -> list[str]:
-        return files.names_matching(self.spark, f"{version}/[^_.]*")
-
-    def _version_after(self, table: Table, versions: list[str]) -> str:
+    def _next_version(self, table: Table) -> str:
+        versions = self.versions(table)
         latest = int(versions[-1].rpartition("/v")[2]) if versions else 0
         return f"{self.home(table)}/v{latest + 1:08d}"
 
-    def _scan(self, table: Table, *folders: str) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*folders)
-
-    def _describe(self, table: Table, version: str) -> None:
+    def _latest(self, table: Table, version: str) -> dict[str, str]:
+        """For each partition of an updated table, the folder that was written last."""
+        if not table.partition:
+            return {"": _folder_of(version, name) for name in increments_in(self.spark, version)}
+        folders = files.paths_matching(self.spark, f"{version}/increment=*/part=*")
+        return {folder.rpartition("=")[2]: folder for folder in folders}
+
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
+        rows = rows.to(table.schema)
+        if table.partition:
+            rows = rows.withColumn("part", table.part())
+            rows.sortWithinPartitions("part", *table.order).write.parquet(
+                folder, partitionBy="part"
+            )
+        else:
+            rows.write.parquet(folder)
+
+    def _scan(
+        self,
+        table: Table,
+        version: str,
+        folders: Iterable[str],
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame:
+        if not table.partition:
+            return self.spark.read.schema(table.schema).parquet(*folders)
+        stored = schemas.schema(table.schema, increment=schemas.TEXT, part=schemas.TEXT)
+        rows = self.spark.read.schema(stored).option("basePath", version).parquet(*folders)
+        if partitions is not None:
+            rows = rows.where(F.col("part").isin(*partitions))
+        if table.partition in table.schema.names:
+            # Taken from the folder name, so that any filter on the column prunes partitions.
+            rows = rows.withColumn(table.partition, F.expr("substring(part, 2)"))
+        return rows.drop("increment", "part")
+
+    def _describe(self, table: Table, version: str, has_changed: bool = False) -> None:
         """Point the catalog at this version, creating the namespace and the entry if missing."""
-        name = self.catalog_name(table)
-        if self._described.get(name) == version:
+        name, catalog = self.catalog_name(table), self.spark.catalog
+        if self.home(table) in self._drafts:
             return
-        if name not in self._described:
+        if self._described.get(name) == version and not has_changed:
+            return
+        if not any(known.startswith(self._namespace(table.layer)) for known in [*self._described]):
             self._claim_namespace(table.layer)
-        if self.spark.catalog.tableExists(name):
+        if table.is_updated:
+            self._describe_latest(table, version)
+        elif catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{sql_escaped(version)}'")
         else:
-            self.spark.catalog.createTable(
+            catalog.createTable(
                 name, version, "parquet", table.schema, table.description, **WHOLE_FOLDER
             )
         self._described[name] = version
 
+    def _describe_latest(self, table: Table, version: str) -> None:
+        """Show an updated table as a view of the folders that nothing supersedes."""
+        folders = [folder[len(version) + 1 :] for folder in self._latest(table, version).values()]
+        pattern = f"{version}/{{{','.join(folders)}}}"
+        if folders and files.has_match(self.spark, f"{pattern}/part-*"):
+            query = f"SELECT * FROM parquet.`{pattern.replace('`', '``')}`"
+        else:
+            nulls = [
+                f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table.schema
+            ]
+            query = f"SELECT {', '.join(nulls)} WHERE false"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.catalog_name(table)}"
+            f" COMMENT '{sql_escaped(table.description)}' AS {query}"
+        )
+
     def _claim_namespace(self, layer: str) -> None:
         namespace, folder = self._namespace(layer), f"{self.location}/{layer}"
         purpose = f"The {layer} layer of the race-results warehouse at {self.location}"
@@ -169,3 +297,13 @@ class Warehouse:
         )
         if self.spark.catalog.getDatabase(namespace).description != purpose:
             raise ValueError(f"{namespace} belongs to something else; choose another name")
+
+
+def increments_in(spark: SparkSession, version: str) -> list[str]:
+    """The names of a version's increments, sorted."""
+    folders = files.names_matching(spark, _folder_of(version, "*"))
+    return [folder.removeprefix("increment=") for folder in folders]
+
+
+def _folder_of(version: str, increment: str) -> str:
+    return f"{version}/increment={increment}"

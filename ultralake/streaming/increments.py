@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ultralake.sources import files
-from ultralake.sources.warehouse import stream_parquet
+from ultralake.sources.warehouse import PROGRESS, increments_in, stream_parquet
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -22,12 +22,13 @@ def catch_up(
 ) -> None:
     """Pass each new micro-batch to `handle` with its increment name, then stop.
 
-    Progress is kept under `home`. A batch that was cut short comes again with the same rows and
-    the same name, and the warehouse skips the writes that it already holds under that name.
+    Progress is kept in `home`, the version of a table that `handle` writes. A batch that was cut
+    short comes again with the same rows and the same name, and the warehouse skips the writes that
+    it already holds under that name.
     """
-    spark, progress = stream.sparkSession, f"{home}/_progress/{feed}"
-    first_increment = f"{home}/{increment_name(feed, 0)}"
-    if not files.exists(spark, progress) and files.exists(spark, first_increment):
+    spark, progress = stream.sparkSession, f"{home}/{PROGRESS}/{feed}"
+    stored = [name for name in increments_in(spark, home) if name.startswith(f"{feed}-")]
+    if stored and not files.exists(spark, f"{progress}/offsets/{int(stored[-1].split('-')[1])}"):
         raise FileNotFoundError(f"{progress} is lost, so new rows cannot be told from stored ones")
     writer = (
         stream.writeStream.foreachBatch(lambda rows, n: handle(rows, increment_name(feed, n)))

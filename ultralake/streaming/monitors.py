@@ -1,4 +1,4 @@
-"""Stored figures that follow the raw stream. There is no watermark: any row may come years late."""
+"""Stored figures that follow a stream. There is no watermark: any row may come years late."""
 
 from functools import partial
 
@@ -7,13 +7,46 @@ from pyspark.sql import functions as F
 
 from ultralake.functions.dates import utc_date
 from ultralake.functions.figures import row_count
-from ultralake.operators import cleaning
+from ultralake.operators import cleaning, sketches
 from ultralake.operators.cleaning import CURRENT, INTERPRETED
 from ultralake.sources import tables
 from ultralake.sources.warehouse import Warehouse
+from ultralake.streaming import feeds
 from ultralake.streaming.increments import catch_up
 from ultralake.streaming.silver import append_cleaned
 
+LATE_AFTER_DAYS = 30
+_PARTICIPATION_TABLES = tables.COUNTED_RESULTS, tables.RACE_PARTICIPATION, tables.PARTICIPATION
+
+
+def follow_delivery_quality(
+    warehouse: Warehouse, raw: feeds.Feed, late_after_days: int = LATE_AFTER_DAYS
+) -> None:
+    """Bring the daily quality figures up to date with a raw table."""
+    job = partial(track_delivery_quality, late_after_days=late_after_days)
+    feeds.follow(warehouse, [tables.DELIVERY_QUALITY], raw, job)
+
+
+def follow_participation(warehouse: Warehouse, raw: feeds.Feed) -> None:
+    """Bring the participation figures up to date with a raw table."""
+    feeds.follow(warehouse, _PARTICIPATION_TABLES, raw, track_participation)
+
+
+def follow_sketches(warehouse: Warehouse, results: feeds.Feed) -> None:
+    """Bring the yearly sketches up to date with a cleaned table."""
+    feeds.follow(warehouse, [tables.YEARLY_SKETCHES], results, track_sketches)
+
+
+def track_sketches(warehouse: Warehouse, results: DataFrame) -> None:
+    """Merge sketches of new cleaned rows into the stored yearly ones."""
+    table = tables.YEARLY_SKETCHES
+
+    def handle(batch: DataFrame, increment: str) -> None:
+        warehouse.update(table, partial(sketches.merge, sketches.yearly_sketches(batch)), increment)
+
+    needed = results.select("year_of_event", *sketches.SKETCHED)
+    catch_up(needed, warehouse.create(table), "results", handle)
+
 
 def track_delivery_quality(warehouse: Warehouse, raw: DataFrame, late_after_days: int) -> None:
     """Add new raw rows to the daily counts of all, rejected and late rows."""
@@ -31,7 +64,7 @@ def track_delivery_quality(warehouse: Warehouse, raw: DataFrame, late_after_days
         warehouse.update(table, partial(_add_counts, counts, ["landing_day"]), increment)
 
     warehouse.create(table)
-    catch_up(raw.select("landed_at", *INTERPRETED), warehouse.home(table), "raw", handle)
+    catch_up(raw.select("landed_at", *INTERPRETED), warehouse.path(table), "raw", handle)
 
 
 def track_participation(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -51,9 +84,9 @@ def track_participation(warehouse: Warehouse, raw: DataFrame) -> None:
             F.sum("total_results").alias("total_results"),
             F.count("event_name").alias("unique_events"),
         )
-        warehouse.replace(tables.PARTICIPATION, figures, increment)
+        warehouse.update(tables.PARTICIPATION, lambda _: figures, increment)
 
-    for table in (tables.COUNTED_RESULTS, tables.RACE_PARTICIPATION, tables.PARTICIPATION):
+    for table in _PARTICIPATION_TABLES:
         warehouse.create(table)
     catch_up(raw.select(*INTERPRETED), warehouse.path(tables.COUNTED_RESULTS), "raw", handle)
 

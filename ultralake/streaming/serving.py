@@ -1,11 +1,9 @@
 """Keeping the event dimension and the marts current from streams of cleaned rows and of facts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from ultralake import gold, schemas
-from ultralake.operators.star import Star, merge_events
+from ultralake.operators.star import Star
 from ultralake.sources import tables
 from ultralake.sources.warehouse import Warehouse
 from ultralake.streaming.increments import catch_up
@@ -16,10 +14,10 @@ def upsert_events(warehouse: Warehouse, results: DataFrame) -> None:
     table = tables.COUNTED_EVENTS
 
     def handle(batch: DataFrame, increment: str) -> None:
-        warehouse.update(table, partial(merge_events, results=batch), increment)
+        gold.upsert_events(warehouse, table, batch, increment)
 
     warehouse.create(table)
-    catch_up(results.select(*schemas.EVENTS.names), warehouse.home(table), "results", handle)
+    catch_up(results.select(*schemas.EVENTS.names), warehouse.path(table), "results", handle)
 
 
 def feed_marts(
