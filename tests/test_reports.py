@@ -44,9 +44,13 @@ def test_filter_totals_tell_a_missing_year_from_all_years(spark):
     ]
 
 
-def test_a_course_record_must_be_beaten_not_equalled(spark):
-    winners = {2015: 10.0, 2016: 9.0, 2017: 10.0, 2018: 11.0}
-    rows = [result(date=date(year, 6, 1), speed=speed) for year, speed in winners.items()]
+def test_a_course_record_must_be_beaten_by_a_believable_speed(spark):
+    def winner(year, km, speed):
+        return result(date=date(year, 6, 1), label="10h", performance=f"{km} km", speed=speed)
+
+    rows = [winner(2015, 100, 10.0), winner(2016, 90, 9.0), winner(2017, 100, 10.0)]
+    too_fast, miscalculated = winner(2016, 240, 24.0), winner(2017, 80, 15.0)
+    rows += [too_fast, miscalculated, winner(2018, 110, 11.0)]
 
     records = reports.course_records(cleaned_frame(spark, rows))
 

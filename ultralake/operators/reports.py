@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ultralake.functions.figures import distinct_count, mean_speed, row_count
+from ultralake.functions.measures import average_speed
+from ultralake.operators.cleaning import CURRENT, Rules
 from ultralake.operators.relational import largest
+from ultralake.operators.validation import SPEED_TOLERANCE
 from ultralake.schemas import DISTANCE, LABEL, SPEED
 
 RACE = ("event_name", "event_country", "event_type")
@@ -95,13 +98,20 @@ def speed_by_distance(results: DataFrame, more_than: int) -> DataFrame:
     return figures.where(F.col("total_results") > more_than).orderBy(*BY_LENGTH)
 
 
-def course_records(results: DataFrame) -> DataFrame:
+def course_records(results: DataFrame, rules: Rules = CURRENT) -> DataFrame:
     """The editions whose best speed beat all earlier ones for that race name, label and gender.
 
+    A speed counts only if it is believable and follows from the row's label and performance. A
+    course's first edition sets its first record, with no `previous_record`. A renamed race starts
+    afresh; `series.race_series` gives the names to merge beforehand.
+
     Only each edition's best enters the window, so its size does not depend on that of the field.
     """
     course = "event_name", LABEL, "athlete_gender"
-    usable = _men_and_women(results).dropna(subset=[*course, "event_date"]).where(F.col(SPEED) > 0)
+    usable = _men_and_women(results).dropna(subset=[*course, "event_date"])
+    recomputed = average_speed(F.col(LABEL), F.col("athlete_performance"))
+    fits = F.abs(F.col(SPEED) - recomputed) <= SPEED_TOLERANCE
+    usable = usable.where(F.col(SPEED).between(*rules.speeds) & fits)
     editions = usable.groupBy(*course, "event_date").agg(F.max(SPEED).alias("record_speed"))
     in_order = Window.partitionBy(*course).orderBy("event_date")
     standing = F.max("record_speed").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,10 +1,16 @@
-WITH editions AS (
+WITH source AS (
+    SELECT * EXCLUDE (event_date, event_distance_km, event_type), event_date AS start_date
+    FROM stored_results
+),
+{{measured}},
+editions AS (
     SELECT
-        event_name, event_distance_length, athlete_gender, event_date,
+        event_name, event_distance_length, athlete_gender, start_date AS event_date,
         max(athlete_average_speed) AS record_speed
-    FROM stored_results
-    WHERE athlete_gender IN ('M', 'F') AND athlete_average_speed > 0 AND event_name IS NOT NULL
-        AND event_distance_length IS NOT NULL AND event_date IS NOT NULL
+    FROM measured
+    WHERE athlete_gender IN ('M', 'F') AND event_name IS NOT NULL AND start_date IS NOT NULL
+        AND athlete_average_speed BETWEEN 0.5 AND 20
+        AND abs(athlete_average_speed - speed) <= 0.0015
     GROUP BY ALL
 )
 SELECT later.*, max(earlier.record_speed) AS previous_record
