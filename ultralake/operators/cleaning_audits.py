@@ -11,8 +11,13 @@ from ultralake.functions.keys import result_identity
 from ultralake.functions.text import matches
 from ultralake.operators import cleaning
 from ultralake.operators.cleaning import COMPLETE, CURRENT, LENIENT, RECOVERING, Rules
-from ultralake.operators.profiling import value_counts
-from ultralake.operators.relational import lookup, one_row_each, union_labelled, where_derived
+from ultralake.operators.relational import (
+    largest,
+    lookup,
+    one_row_each,
+    union_labelled,
+    where_derived,
+)
 from ultralake.schemas import IDS, LABEL, SPEED
 
 # Reported speeds have two or three decimals; closer than this is the same speed.
@@ -127,12 +132,11 @@ def cross_month_breakdown(raw: DataFrame, labels: int) -> DataFrame:
     crossing = raw.where(dates.is_cross_month(text)).select(
         text.substr(-4, 4).alias("year"), text.substr(4, 2).alias("start_month"), LABEL
     )
-    breakdowns = {
-        "year": value_counts(crossing, "year"),
-        "start_month": value_counts(crossing, "start_month"),
-        "label": value_counts(crossing, LABEL, k=labels),
-    }
-    return union_labelled("breakdown", breakdowns).withColumnRenamed("total", "total_results")
+    items = crossing.withColumnRenamed(LABEL, "label").unpivot([], None, "breakdown", "item")
+    counts = scratch.checkpoint(items.groupBy("breakdown", "item").agg(row_count()))
+    is_label = F.col("breakdown") == "label"
+    top_labels = largest(counts.where(is_label), "total_results", labels, ["item"])
+    return counts.where(~is_label).union(top_labels)
 
 
 def reported_speeds(raw: DataFrame) -> DataFrame:
