@@ -27,6 +27,7 @@ _EDGE_MARKS = ".,;:!?()'“”‘’«»"
 _SHAPE_RULES = (
     (r"\p{Lu}\p{Lu}+", "AA"), (r"\p{Lu}", "A"), (r"[\p{Ll}\p{Lo}]+", "a"), (r"\d+", "9")
 )
+# Tokens with digits have classes of their own: a long number says more than a long word.
 _LENGTH_CLASSES = [2, 3, 5, 9, 13, 16, 17, 24]
 _MIN_EXAMPLES = 4
 
@@ -70,6 +71,7 @@ class Tokens:
         endings = pc.if_else(pc.is_in(last, pa.array(list(",:"))), last, "none")
         endings = pc.if_else(pc.is_in(last, pa.array(list(".!?;"))), "stop", endings)
         lengths = np.searchsorted(_LENGTH_CLASSES, pc.utf8_length(self.core).to_numpy(), "right")
+        lengths = np.where(_matches(self.core, "[0-9]"), ~lengths, lengths)
         far, before, own, after = map(self._neighbours, (-2, -1, 0, 1))
         traits = [
             (self.folded, [far, before, own]),
@@ -172,7 +174,7 @@ class Tagger(NamedTuple):
         starts, ends = tokens.extents(inside)
         spans = [[] for _ in range(len(strings))]
         for first, after in zip(runs[:-1], runs[1:]):
-            if has_evidence[first:after].any():
+            if has_evidence[inside[first:after]].any():
                 kind = self.kinds[labels[inside[first]] - 1]
                 span = Span(kind, int(starts[first]), int(ends[after - 1]))
                 spans[tokens.rows[inside[first]]].append(span)

@@ -48,6 +48,7 @@ _DETAILS = (
     *(f"{cue} {{account}}" for cue in ("Account", "Account number:", "IBAN", "SSN:", "Card")),
     "{Word} {word} {account} {word}",
     "{Word} {account} {word} {word}",
+    "{Word} {word} {secret} {word}",
     *(f'{cue} = "{{secret}}"' for cue in ("API_KEY", "api_key", "secret", "token", "access_token")),
     *(f"{cue} {{secret}}" for cue in ("Password:", "The password is", "Bearer", "Secret key:")),
 )
@@ -72,7 +73,7 @@ _HARMLESS = (
 _FORMATS = {
     "contact": ("(999) 999-9999", "999-999-9999", "999.999.9999", "09999 999999", "09 99 99 99 99"),
     "account": ("9" * 16, "9" * 16, "9999-9999-9999-9999", "999-99-9999", "AA" + "9" * 20),
-    "secret": ("x" * 32, "x" * 40, "z" * 36, "z" * 24, "z" * 11 + "9"),
+    "secret": ("x" * 32, "x" * 40, "z" * 36, "z" * 24, "z" * 11 + "9", "AAAAAA9AAA9AAAAAA9AA"),
     "number": ("9", "99", "999", "1999", "9.9", "9.9.9", "99.99", "99999", "2099-09-19", "9,999"),
 }
 _ALPHABETS = {
@@ -93,12 +94,12 @@ def annotated_examples(count: int = 800, seed: int = 0) -> list[tuple[str, list[
 
 
 def _example(random: Random) -> tuple[str, list[Span]]:
-    def invented() -> str:
-        return "".join(random.choices(_SYLLABLES, k=random.randint(2, 4)))
+    def invented(most_syllables: int = 4) -> str:
+        return "".join(random.choices(_SYLLABLES, k=random.randint(2, most_syllables)))
 
     given, family = invented().title(), invented().title()
     names = {"given": given, "family": family, "full": f"{given} {family}"}
-    vocabulary = [invented() for _ in range(20)] + random.sample(_FUNCTION_WORDS, 10)
+    vocabulary = [invented(most) for most in (3, 4, 4, 14) * 5] + random.sample(_FUNCTION_WORDS, 10)
     sentences = random.choices(_HARMLESS, k=8) + random.choices(_DETAILS, k=random.randint(0, 2))
     if random.random() < 0.7:
         introduction = random.choice(_INTRODUCTIONS)

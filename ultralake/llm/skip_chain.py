@@ -76,21 +76,24 @@ def fit(
     labels: np.ndarray,
     n_labels: int,
     n_features: int,
-    steps: int = 60,
-    rate: float = 0.7,
+    steps: int = 80,
+    rate: float = 0.2,
     ridge: float = 0.05,
 ) -> Potentials:
-    """Maximise the penalised likelihood of the labels by AdaGrad."""
+    """Maximise the penalised likelihood of the labels by gradient ascent with RMSProp.
+
+    Long runs of skip edges turn a small step into many changed labels, so the steps die down.
+    """
     truth = np.eye(n_labels)[:, labels]
     shapes = (n_labels, n_features), (len(graph.edges), n_labels, n_labels)
     potentials = Potentials(*map(np.zeros, shapes))
     squares = [np.ones(shape) for shape in shapes]
-    for _ in range(steps):
+    for step in range(steps):
         gradients = _gradients(graph, potentials, truth)
         for values, gradient, square in zip(potentials, gradients, squares):
             gradient -= ridge * values
-            square += gradient**2
-            values += rate * gradient / np.sqrt(square)
+            square += 0.2 * (gradient**2 - square)
+            values += rate * min(1, 2 - 2 * step / steps) * gradient / np.sqrt(square)
     return potentials
 
 
