@@ -73,5 +73,5 @@ def test_odd_rows_can_be_learned_from_and_predicted(spark):
 def test_without_labels_everything_is_undetermined(spark):
     model = train_language_model(table(spark, [], LABELLED))
 
-    assert predict(table(spark, [(1, "text")]), model).first()[:3] == ("und", 0, True)
+    assert predict(table(spark, [(1, "text")]), model).first()[:3] == ("und", 0, False)
     assert predict(table(spark, []), model).collect() == []

@@ -84,6 +84,8 @@ class LanguageModel(NamedTuple):
     def predict(self, strings: pa.Array, min_score: float) -> pa.Array:
         """A `lang_pred`, `score` and `rejected` per string."""
         best, score = np.zeros(len(strings), int), np.zeros(len(strings))
+        has_letter = pc.match_substring_regex(strings, r"\pL").to_numpy(zero_copy_only=False)
+        rejected = ~has_letter
         if self.languages:
             subwords = Subwords.of(strings)
             counts = np.maximum(subwords.totals(np.ones(len(subwords.buckets), np.int32)), 1)
@@ -92,11 +94,10 @@ class LanguageModel(NamedTuple):
             letters = subwords.is_letter.astype(np.int32)
             known = subwords.totals(letters * self.letters[subwords.buckets])
             familiar = known / np.maximum(subwords.totals(letters), 1)
-            has_letter = pc.match_substring_regex(strings, r"\pL").to_numpy(zero_copy_only=False)
             best = np.where(has_letter, probabilities.argmax(axis=0), len(self.languages))
             score = probabilities.max(axis=0) * familiar * has_letter
+            rejected |= score < min_score
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        rejected = (score < min_score) | (best == len(self.languages))
         return pa.StructArray.from_arrays([names, score, rejected], fields=_PREDICTION)
 
 
@@ -106,7 +107,8 @@ def train_language_model(
     """Fit on at most `max_examples` distinct rows of `text` and `lang`, about equal per language.
 
     Rows without a language or a letter are left out. A fifth of the sample is kept aside to
-    calibrate the probabilities. With no rows at all, the model calls every text undetermined.
+    calibrate the probabilities. With no rows at all, the model calls every text undetermined, but
+    has no grounds to reject one that has letters.
     """
     rows = labelled.select(texts.whole_text(), F.col("lang").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
