@@ -14,7 +14,7 @@ from ultralake.sources import files, scratch
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told, by a model of the corpus's own labels.
 
-    If no document has a label, nothing can be identified and nothing stays.
+    If no document has a label, only those without a letter go.
     """
     return language_id.drop_unidentified(docs, language_id.train_language_model(docs))
 
