@@ -1,3 +1,3 @@
 """A Spark warehouse for long-distance race results: ingest, clean, model, report and audit."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -301,7 +301,9 @@ class Warehouse:
 
 def increments_in(spark: SparkSession, version: str) -> list[str]:
     """The names of a version's increments, sorted."""
-    folders = files.names_matching(spark, _folder_of(version, "*"))
+    folders = files.names_matching(spark, f"{version}/[^_.]*")
+    if foreign := [folder for folder in folders if not folder.startswith("increment=")]:
+        raise ValueError(f"{version} holds {foreign}, which are no increments; refresh it in full")
     return [folder.removeprefix("increment=") for folder in folders]
 
 
