@@ -37,11 +37,11 @@ def panels(
 
     The `years` narrow both marts and the inclusive km bounds the distance mart; each is optional.
     """
-    if years:
-        star = star.of_events(F.col("year_of_event").isin(*years))
-    marts = {EVENT_TYPES: star}
+    in_years = F.col("year_of_event").isin(*years) if years else F.lit(True)
+    marts = {EVENT_TYPES: star.of_events(in_years) if years else star}
     if min_km is not None or max_km is not None:
-        marts = {(DISTANCE,): star.of_events(_within(min_km, max_km)), (TIME,): star}
+        in_range = star.of_events(in_years & _within(min_km, max_km))
+        marts = {(DISTANCE,): in_range, (TIME,): marts[EVENT_TYPES]}
 
     def summary(side: tuple[str, ...]) -> DataFrame:
         tally = union_all(part.mart_tally(*side, types=types) for types, part in marts.items())
