@@ -30,9 +30,9 @@ def answer(star: Star, texts: Sequence[str]) -> DataFrame:
             questions.append(understand(text))
         except ValueError as unclear:
             refused.append((text, None, None, None, str(unclear)))
-    answers = [
-        star.facts.sparkSession.createDataFrame(refused, ANSWERS)
-    ] if refused or not texts else []
+    answers = []
+    if refused or not questions:
+        answers.append(star.facts.sparkSession.createDataFrame(refused, ANSWERS))
     if questions:
         sums = _sums(star, questions)
         answers += [

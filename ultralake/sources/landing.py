@@ -6,6 +6,7 @@ split lines and fields by the same expressions, those of `functions.csv`.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from uuid import uuid4
 
 import pyarrow as pa
@@ -98,9 +99,8 @@ def without_headers(lines: DataFrame) -> DataFrame:
     filled = lines.where(csv.has_content(F.col("line")))
     first_of_block = filled.groupBy("file_id", "block").agg(F.min("position").alias("position"))
     headers = first_of_block.groupBy("file_id").agg(F.min_by("position", "block").alias("position"))
-    return filled.join(
-        scratch.stage(headers.select("position"), "headers"), "position", "left_anti"
-    )
+    # Eight bytes a file: far less than the listing that Spark already holds for the scan.
+    return filled.join(F.broadcast(headers.select("position")), "position", "left_anti")
 
 
 def read_fields(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -116,12 +116,17 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_records(records: DataFrame, schema: StructType, *carried: Column | str) -> DataFrame:
     """Fill the columns of `schema` by position. Empty, missing and unreadable fields are null."""
-    split = records.withColumn("fields", csv.split_values(F.col("line")))
-    values = [
+    fields, values = _parser(schema)
+    return records.withColumn("fields", fields).select(*values, *carried)
+
+
+# Cached because a stream would build these expressions anew for every batch.
+@cache
+def _parser(schema: StructType) -> tuple[Column, list[Column]]:
+    return csv.split_values(F.col("line")), [
         csv.typed(F.nullif(F.get("fields", index), F.lit("")), field.dataType).alias(field.name)
         for index, field in enumerate(schema)
     ]
-    return split.select(*values, *carried)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
