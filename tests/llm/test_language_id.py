@@ -28,10 +28,9 @@ def test_held_out_documents_are_identified_without_their_labels(spark, documents
     misleading = F.when(jobs.in_fold(3, 1), "xx").otherwise(F.col("lang"))
     documents.withColumn("lang", misleading).write.parquet(str(tmp_path / "documents.parquet"))
 
-    rows = jobs.languages(
-        spark, str(tmp_path)
-    ).where("held_out").join(documents, "doc_id").collect()
+    predicted = jobs.languages(spark, str(tmp_path))
 
+    rows = predicted.where("held_out").join(documents, "doc_id").collect()
     assert len(rows) > 250
     assert sum(row.lang_pred == row.lang and not row.rejected for row in rows) >= 0.98 * len(rows)
 

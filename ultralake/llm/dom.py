@@ -69,7 +69,8 @@ class _TreeBuilder(HTMLParser):
         self._open = Counter()
         self._run, self._linked, self._tags, self._link_tags = [], [], 0, 0
         self._link_in: Node | None = None
-        self._skipped, self._skipped_depth = "", 0
+        # The element whose content is being left out, how often it is open, and where it began.
+        self._skipped, self._skipped_depth, self._skipped_in = "", 0, self._block
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self._skipped:
