@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from ultralake.llm import arrays, corpus
 
 END = 0xFF  # follows every text; no byte of UTF-8 has this value
+# Contexts are looked up once per slice however often they occur, so larger slices save work.
+SLICE_BYTES = 5 << 20
 _PRIOR = np.float32(0.4)
 _CONFIDENCE_LEVELS = 6
 _GATES = 8 * _CONFIDENCE_LEVELS
@@ -111,7 +113,7 @@ def train_mixing_model(
         refinement[:] = learner.model.refinement * seen
         return state
 
-    totals = corpus.sum_over_tasks(documents, learn, cuts[-1] + 1)
+    totals = corpus.sum_over_tasks(documents, learn, cuts[-1] + 1, SLICE_BYTES)
     counts, weights, refinement, seen = np.split(totals.astype(np.float32), cuts)
     seen = np.maximum(seen, 1)
     return MixingModel(orders, counts, weights.reshape(-1, _GATES) / seen, refinement / seen)

@@ -37,7 +37,10 @@ def without(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def sum_over_tasks(
-    documents: DataFrame, tally: Callable[[Iterator[pa.Array]], np.ndarray], cells: int
+    documents: DataFrame,
+    tally: Callable[[Iterator[pa.Array]], np.ndarray],
+    cells: int,
+    slice_bytes: int = texts.SLICE_BYTES,
 ) -> np.ndarray:
     """Add up the vectors of `cells` numbers that `tally` makes of each task's slices of text.
 
@@ -56,7 +59,7 @@ def sum_over_tasks(
             yield start, np.frombuffer(decompressor.decompress(values.as_py()))
 
     def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part["text"] for part in texts.slices(batches))
+        parts = (part["text"] for part in texts.slices(batches, slice_bytes))
         if (first := next(parts, None)) is not None:
             vector = tally(chain([first], parts)).astype(np.float64, copy=False)
             blocks = {at: vector[at : at + _BLOCK_CELLS] for at in range(0, cells, _BLOCK_CELLS)}

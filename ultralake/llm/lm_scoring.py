@@ -1,6 +1,7 @@
 """Language-model scores of documents: context mixing, beside an exact word unigram baseline."""
 
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log10
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ultralake.llm import arrays, texts
-from ultralake.llm.context_mixing import MixingModel, train_mixing_model
+from ultralake.llm.context_mixing import SLICE_BYTES, MixingModel, train_mixing_model
 from ultralake.sources import scratch
 
 SMOOTHING = 0.1
@@ -29,8 +30,8 @@ def score_documents(
     `n_known` of them occur among the `train_tokens`. Both read A-Z as lower case. A null or empty
     text is just its end. Repeated rows count repeatedly. With nothing to learn from, counts are 0.
 
-    The vocabulary stays on the cluster and is joined. Only its `common_words` most frequent short
-    words go to every task, which takes the hot keys and most of the rows out of that join.
+    The vocabulary stays on the cluster and is joined. At most `common_words` of its most frequent
+    short words go to every task, which takes the hot keys and most of the rows out of that join.
     """
     rows = documents.select(
         F.col("doc_id").cast("long"), held_out.eqNullSafe(True).alias(
@@ -40,15 +41,16 @@ def score_documents(
     training = rows.where(~F.col("held_out"))
     vocabulary = scratch.stage(count_words(training), "vocabulary")
     tokens, distinct = vocabulary.select(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    short = vocabulary.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-    common = short.orderBy(F.col("word") != "", F.desc("count"), "word").limit(common_words + 1)
-    scored = _score_locally(rows, train_mixing_model(training, **mixing), common.toArrow())
+    common = _most_frequent(vocabulary, common_words)
+    scored = _score_locally(rows, train_mixing_model(training, **mixing), common)
     scored = scratch.stage(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
     rare = scored.select("row", F.explode("rare").alias("word"))
-    rare = rare.join(vocabulary, "word").groupBy("row")
-    gain = F.log10(F.col("count") / SMOOTHING + 1).cast("decimal(18,15)")
-    rare = rare.agg(F.count("*").alias("rare_known"), F.sum(gain).cast("double").alias("rare_gain"))
+    # Words often start alike, so they sort much faster behind their hash.
+    rare, known = (side.withColumn("hash", F.xxhash64("word")) for side in (rare, vocabulary))
+    rare = rare.join(known, ["hash", "word"]).groupBy("row")
+    gain = F.log10(F.col("count") / SMOOTHING + 1)
+    rare = rare.agg(F.count("*").alias("rare_known"), F.sum(gain).alias("rare_gain"))
     unseen = log10(SMOOTHING / (tokens + SMOOTHING * (distinct + 1)))
     base_score = F.col("n_tokens") * unseen + F.col("gain") + F.zeroifnull("rare_gain")
     return scored.join(rare, "row", "left").select(
@@ -70,7 +72,7 @@ def count_words(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for part in texts.slices(batches):
+        for part in texts.slices(batches, SLICE_BYTES):
             words = _words(part["text"])
             pending.append(pa.table({"word": words.vocabulary, "count": np.bincount(words.codes)}))
             pending.append(pa.table({"word": [""], "count": [len(part)]}))
@@ -84,6 +86,19 @@ def count_words(documents: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """The end of a text, then at most `limit` short words.
+
+    A histogram of the counts gives the cut-off; a top-k would collect k words from every task.
+    """
+    band = F.floor(8 * F.log2("count")).alias("band")
+    short = vocabulary.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    bands = sorted(short.groupBy(band).count().collect(), reverse=True)
+    sizes = accumulate(size for _, size in bands)
+    too_many = next((row.band for row, size in zip(bands, sizes) if size > limit), -1)
+    return short.where((band > too_many) | (F.col("word") == "")).toArrow().sort_by("word")
+
+
 def _words(strings: pa.Array) -> texts.Words:
     return texts.split_words(pc.ascii_lower(strings), texts.NOT_SPACE)
 
@@ -98,7 +113,7 @@ def _score_locally(rows: DataFrame, model: MixingModel, common: pa.Table) -> Dat
     shared = rows.sparkSession.sparkContext.broadcast(payload)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in texts.slices(batches):
+        for part in texts.slices(batches, SLICE_BYTES):
             parameters, known_words, counts = shared.value
             gains = np.log10(counts / SMOOTHING + 1)
             words = _words(part["text"])

@@ -27,15 +27,15 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
 
 
-def _slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def _slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     _, offsets = arrays.from_blobs(texts, np.uint8)
-    return pairwise(arrays.runs(offsets[:-1] // SLICE_BYTES).tolist())
+    return pairwise(arrays.runs(offsets[:-1] // size).tolist())
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a bounded amount of `text`. No text is cut."""
     for batch in batches:
-        for start, end in _slice_bounds(batch["text"]):
+        for start, end in _slice_bounds(batch["text"], size):
             yield batch[start:end]
 
 
