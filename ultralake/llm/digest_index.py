@@ -74,6 +74,8 @@ class DigestIndex:
         groups = digests.groupBy(DIGEST).agg(
             F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size")
         )
+        # Stored, or Spark would move the anti join below the count and shuffle every single copy.
+        groups = scratch.stage(groups, "groups")
         self.merge(groups, "left_anti").select(DIGEST, "last.doc_id").write.insertInto(self.table)
 
         # Stored first, so that the join below can split the partition of a much-copied text.
