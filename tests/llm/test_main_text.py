@@ -35,8 +35,12 @@ COMMENTS = f"<p>{prose(200, 4)}</p>" * 3
         f"<div>{FIRST}<br>Short.<br>{SECOND}</div></article>",
         f"<div><div>Title</div><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div></div>{LINKS}",
         f'<title>Site</title><script>s = "<p>x</p>"</script>{STORY}<p hidden>Hidden<!-- open',
+        f"<p>{THIRD}</p><article>{STORY}<ul>{LINKS}</ul></article><article>{COMMENTS}</article>",
+        f"<main><h1>Title</h1><section><p>{FIRST}<p>Short.</section><p>{SECOND}</main>",
+        f"<div><h2>Title</h2><table><tr><td><p>{FIRST}<p>Short.</table><ul><li>{SECOND}</ul></div>",
+        f"<div><h1>Site</h1><ul>{LINKS}</ul><div>{STORY.replace('h1', 'h2')}</div>© Site</div>",
     ],
-    ids=range(11),
+    ids=range(15),
 )
 def test_article_is_found_in_many_layouts(page):
     assert main_text(page) == TEXT

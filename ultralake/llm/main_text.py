@@ -18,6 +18,8 @@ from ultralake.llm.dom import Node
 _CONTAINERS = frozenset("article body center div form main section td".split())
 # A further subtree counts as content only if its density sum is this share of the largest.
 _MIN_SHARE = 0.5
+# How many containers above the densest one its title may stand.
+_MAX_WIDENING = 2
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -48,10 +50,7 @@ def main_text(html: str) -> str:
             node.parent.link_tags += node.link_tags
 
     density = [composite_density(node, link_share) for node in nodes]
-    is_content = [False] * len(nodes)
-    for start, end in _content_ranges(nodes, density):
-        is_content[start:end] = [True] * (end - start)
-    return "\n".join(node.text for node, keep in zip(nodes, is_content) if keep and node.text)
+    return "\n".join(nodes[index].text for index in sorted(_content(nodes, density)))
 
 
 def composite_density(node: Node, link_share: float) -> float:
@@ -99,37 +98,81 @@ def _path_to_body(node: Node) -> list[Node]:
     return path
 
 
-def _content_ranges(nodes: list[Node], density: list[float]) -> list[tuple[int, int]]:
-    """The subtree with the largest density sum, and those that the body-path threshold admits."""
+def _density_sums(nodes: list[Node], density: list[float]) -> tuple[list[float], list[Node]]:
+    """Per node, the sum of its children's densities, and the node below it with the largest sum."""
     sums = [0.0] * len(nodes)
-    for node in reversed(nodes[1:]):
-        sums[node.parent.index] += density[node.index]
     for node in nodes[1:]:
+        parent = node.parent
         # A container with a single run of text plays the part of a paragraph.
-        is_paragraph = node.tag in ("div", "td") and node.end == node.index + 2
-        if node.tag not in _CONTAINERS or is_paragraph:
-            sums[node.index] = 0.0
-    densest = list(range(len(nodes)))
+        is_paragraph = parent.tag in ("div", "td") and parent.end == parent.index + 2
+        if parent.tag in _CONTAINERS and not is_paragraph:
+            sums[parent.index] += density[node.index]
+    densest = list(nodes)
     for node in reversed(nodes[1:]):
-        if sums[densest[node.index]] >= sums[densest[node.parent.index]]:
+        if sums[densest[node.index].index] >= sums[densest[node.parent.index].index]:
             densest[node.parent.index] = densest[node.index]
-    if not (largest := sums[densest[0]]):
-        return []
+    return sums, densest
+
+
+def _content(nodes: list[Node], density: list[float]) -> set[int]:
+    """The runs of text in the subtree with the largest density sum, and in others nearly as dense.
 
-    path = _path_to_body(nodes[densest[0]])
+    The threshold for those others is the lowest density on the path from that subtree to the body.
+    """
+    sums, densest = _density_sums(nodes, density)
+    core = densest[_titled_article(nodes).index]
+    if not sums[core.index]:
+        return set()
+    threshold = min(density[node.index] for node in _path_to_body(core))
+
+    roots = [_whole_story(nodes, core)]
+    above = _path_to_body(roots[0]) if roots[0].tag != "article" else []
+    on_path = {node.index for node in above}
+    for node in nodes[1:]:
+        is_beside = node.parent.index in on_path and node.index not in on_path
+        if is_beside and node.parent is not roots[0] and density[node.index] >= threshold:
+            if sums[densest[node.index].index] >= _MIN_SHARE * sums[core.index]:
+                roots.append(densest[node.index])
+
+    content = set()
+    for root in roots:
+        index = _heading_before(nodes, root.index) if root.tag != "article" else root.index
+        while index < root.end:
+            node = nodes[index]
+            if node.text:
+                content.add(index)
+            is_dropped = index > root.index and _is_menu(node) and density[index] < threshold
+            index = node.end if is_dropped else index + 1
+    return content
+
+
+def _is_menu(node: Node) -> bool:
+    return node.tag in (
+        "div", "ol", "ul"
+    ) and node.link_tags > 1 and node.link_chars > 0.7 * node.chars
+
+
+def _titled_article(nodes: list[Node]) -> Node:
+    """Where to search: the `article` with the page's first title if there is one, else the body."""
+    title = next((node for node in nodes if node.tag == "h1" and node.chars), nodes[0])
+    return next((node for node in _path_to_body(title) if node.tag == "article"), nodes[0])
+
+
+def _whole_story(nodes: list[Node], core: Node) -> Node:
+    """Widen one dense section to its `article`, or to a close container that opens with a title."""
+    path = _path_to_body(core)
     if article := next((node for node in path if node.tag == "article"), None):
-        return [(article.index, article.end)]
-    threshold = min(density[node.index] for node in path)
-    ranges, index, on_path = [], 0, {node.index for node in path[1:]}
-    while index < len(nodes):
-        node, best = nodes[index], nodes[densest[index]]
-        if index in on_path:
-            index += 1
-            continue
-        if density[index] >= threshold and sums[best.index] >= _MIN_SHARE * largest:
-            ranges.append((_heading_before(nodes, best.index), best.end))
-        index = node.end
-    return ranges
+        return article
+    story = core
+    for outer in [node for node in path[1:-1] if node.tag in _CONTAINERS][:_MAX_WIDENING]:
+        lead = [node for node in nodes[outer.index + 1 : story.index] if node.chars]
+        has_title = any(node.tag == "h1" for node in nodes[story.index : story.end])
+        if has_title or any(map(_is_menu, lead)):
+            break
+        first = next((node for node in lead if node.text), None)
+        if first and first.parent.tag in ("h1", "h2") and not first.link_chars:
+            story = outer
+    return story
 
 
 def _heading_before(nodes: list[Node], start: int) -> int:
