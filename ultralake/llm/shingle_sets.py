@@ -39,7 +39,7 @@ _DOCUMENT = {
     "holders": pa.list_(pa.int64()),
 }
 _POSTED = pa.schema(
-    _DOCUMENT | {"bucket": pa.int64(), "shingles": pa.binary(), "held": pa.binary()}
+    _DOCUMENT | {"bucket": pa.int32(), "shingles": pa.binary(), "held": pa.binary()}
 )
 _MERGED = pa.schema(
     _DOCUMENT | dict.fromkeys(["holder", "atom", "frequency", "weight"], pa.int64())
@@ -57,8 +57,9 @@ class ShingleSets(NamedTuple):
 def shingle_sets(documents: DataFrame, shingle_words: int) -> ShingleSets:
     """Compute the sets now. Words are split at ASCII white space, with A-Z in lower case."""
     text_bytes = documents.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    parallelism = documents.sparkSession.sparkContext.defaultParallelism
-    buckets = max(parallelism, ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    spark = documents.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(spark.sparkContext.defaultParallelism, ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_holder = TaskContext.get().partitionId() << 36
@@ -70,7 +71,8 @@ def shingle_sets(documents: DataFrame, shingle_words: int) -> ShingleSets:
     # Sorted, so that a task that is run again forms the same slices and numbers the same rows.
     rows = documents.select(F.col("doc_id").cast("long"), corpus.row_key(), texts.whole_text())
     rows = rows.sortWithinPartitions("row_key").withColumn("row", F.monotonically_increasing_id())
-    posted = rows.mapInArrow(post, from_arrow_schema(_POSTED)).groupBy("bucket")
+    posted = rows.mapInArrow(post, from_arrow_schema(_POSTED))
+    posted = posted.repartitionById(min(buckets, tasks), "bucket").groupBy("bucket")
     merged = scratch.stage(posted.applyInArrow(_merge, from_arrow_schema(_MERGED)), "atoms")
 
     described = merged.where(F.col("row").isNotNull())
@@ -120,7 +122,7 @@ def _post(
     for sums, hashes in zip(fingerprints, (shingles, arrays.scramble(shingles))):
         np.add.at(sums, rows, np.repeat(hashes, np.diff(offsets)))
     described = {name: part[name] for name in ("row", "doc_id", "row_key")} | {
-        "bucket": part["row"].to_numpy() % buckets,
+        "bucket": (part["row"].to_numpy() % buckets).astype(np.int32),
         "size": np.bincount(rows, minlength=len(part)),
         "fingerprint": arrays.to_blobs(fingerprints.T.ravel(), 2 * np.arange(len(part) + 1)),
         "holders": pa.ListArray.from_arrays(
@@ -148,7 +150,7 @@ def _by_bucket(
     held = np.rec.fromarrays([holder + first_holder, members[holder], np.diff(runs)], dtype=_HOLDER)
     cuts = arrays.runs(bucket)
     return {
-        "bucket": bucket[cuts[:-1]],
+        "bucket": bucket[cuts[:-1]].astype(np.int32),
         "shingles": arrays.to_blobs(packed, runs[cuts]),
         "held": arrays.to_blobs(held, cuts),
     }
