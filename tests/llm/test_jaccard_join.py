@@ -65,11 +65,45 @@ def test_threshold_is_inclusive_and_the_smallest_id_stays(spark):
     assert bag(kept, "doc_id") == Counter([(1,), (3,), (4,), (5,), (6,)])
 
 
+def test_pages_from_one_template_are_linked_without_comparing_them(spark, monkeypatch):
+    alike = [(n, f"{prose(40, 1)} number{n}") for n in range(3000)]
+    apart = [(n, f"{prose(40, 2)} {prose(7, n)}") for n in range(3000, 3100)]
+    join, compared = voronoi.join_regions, []
+
+    def counting_join(members, *settings):
+        compared.append(members.count())
+        return join(members, *settings)
+
+    monkeypatch.setattr(voronoi, "join_regions", counting_join)
+    groups = near_duplicate_groups(table(spark, alike + apart))
+
+    expected = {(0, 2999): 3000} | {(doc_id, 0): 1 for doc_id, _ in apart}
+    assert bag(groups, "component_id", "n_links") == expected
+    assert compared[0] < 10
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_table_without_words_has_no_links(spark, rows):
     assert bag(near_duplicate_groups(table(spark, rows)), *RESULT) == by_brute_force(rows)
 
 
+def test_a_large_region_is_cut_by_pivots_until_it_fits(spark):
+    random = Random(5)
+    sets = [range(at, at + random.randint(20, 30)) for at in random.sample(range(700), 400)]
+    members = spark.createDataFrame(
+        [(0, node, len(own), 1, list(own), [1] * len(own), 0) for node, own in enumerate(sets)],
+        ["region", *voronoi.MEMBER],
+    )
+
+    found = voronoi.join_regions(members, 75, region_size=20).groupBy("node").sum("links")
+
+    expected = Counter()
+    for (one, left), (other, right) in combinations(enumerate(map(set, sets)), 2):
+        if 100 * len(left & right) >= 75 * len(left | right):
+            expected.update([one, other])
+    assert dict(found.collect()) == expected
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_every_linked_pair_meets_in_exactly_one_cell(seed):
     random = np.random.default_rng(seed)

@@ -5,7 +5,7 @@ So the space is first taken apart into islands that provably no link leaves, and
 regions with which the pivot join of `voronoi` starts. Nothing is sampled or capped.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ultralake.llm import corpus, voronoi
@@ -28,14 +28,8 @@ def near_duplicate_groups(
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     sets = shingle_sets(documents, shingle_words)
-    found = voronoi.join_regions(_islands(sets.atoms, percent), percent, region_size)
-    found = scratch.stage(found.hint("rebalance"), "links")
-
-    nodes = (
-        sets.nodes.join(smallest_connected(found.select("node", "root")), "node", "left")
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
+    linked = _link(_candidates(sets.atoms, percent), percent, region_size)
+    nodes = sets.nodes.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "node")).alias("first")
     groups = nodes.join(lookup(nodes, ["root"], first), "root").select(
         "fingerprint", "first", (F.zeroifnull("links") + F.col("copies") - 1).alias("links")
@@ -56,32 +50,81 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     return corpus.only(documents, near_duplicate_groups(documents, **settings).where("kept"))
 
 
-def _islands(atoms: DataFrame, percent: int) -> DataFrame:
-    """The sets that may have a partner, each with a `region` that holds all its partners.
-
-    A set shares at least `percent` of its shingles with a partner. With shingles ordered rarest
-    first, the first common one therefore comes before that share of either set is all that is left
-    (the prefix filter). Islands are the components of sets that share such an early atom.
-    """
+def _candidates(atoms: DataFrame, percent: int) -> DataFrame:
+    """The sets of which enough is `shared` for them to have a partner, with atoms rarest first."""
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "atom", "weight")))
-    spare = 100 * F.sum("weight") - percent * F.col("size")
     sets = atoms.groupBy("node", "size", "copies").agg(
-        rarest_first.alias("all"), spare.alias("spare")
+        rarest_first.alias("all"), F.sum("weight").alias("shared")
     )
-    parts = {"atoms": F.col("all.atom"), "weights": F.col("all.weight")}
-    sets = sets.where(F.col("spare") >= 0).withColumns(parts).drop("all")
-    sets = scratch.stage(sets.hint("rebalance"), "candidates")
-
-    def count_if_early(so_far, weight):
-        is_early = (100 * so_far.passed <= F.col("spare")).cast("int")
-        return F.struct(
-            (so_far.early + is_early).alias("early"), (so_far.passed + weight).alias("passed")
+    sets = sets.where(100 * F.col("shared") >= percent * F.col("size"))
+    sets = sets.withColumns({"atoms": F.col("all.atom"), "weights": F.col("all.weight")})
+    template = F.concat_ws(":", F.col("atoms")[0], F.xxhash64("size", "atoms"))
+    return scratch.stage(sets.drop("all").withColumn("template", template), "candidates")
+
+
+def _link(candidates: DataFrame, percent: int, region_size: int) -> DataFrame:
+    """Each `node` with the `root` of its component, if it has `links` to other sets, and those.
+
+    Sets of one size that differ only in shingles of their own, like pages from one template, are
+    equally far from every other set. So one of them stands for all in the join.
+    """
+    templates = candidates.groupBy("template", "size", "shared", "atoms", "weights")
+    templates = templates.agg(F.min("node").alias("node"), F.sum("copies").alias("copies"))
+    templates = scratch.stage(templates, "templates")
+    found = voronoi.join_regions(_regions(templates, percent, region_size), percent, region_size)
+    found = scratch.stage(found.hint("rebalance"), "links")
+
+    shared, outward = F.col("shared"), F.zeroifnull("links")
+    is_close = 100 * shared >= percent * (2 * F.col("size") - shared)
+    outcomes = (
+        templates.join(smallest_connected(found.select("node", "root")), "node", "left")
+        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .select(
+            "template",
+            F.when(is_close | (outward > 0), F.coalesce("root", "node")).alias("root"),
+            outward.alias("outward"),
+            F.when(is_close, F.col("copies")).alias("alike"),
         )
+    )
+    links = F.col("outward") + F.zeroifnull(F.col("alike") - F.col("copies"))
+    return candidates.join(outcomes, "template").select("node", "root", links.alias("links"))
+
+
+def _early_atoms(percent: int) -> Column:
+    """How many of a set's atoms could be the first that it has in common with a partner.
+
+    A set shares at least `percent` of its shingles with a partner, so the first common one comes
+    before that share of either set is all that is left (the prefix filter).
+    """
+    spare = 100 * F.col("shared") - percent * F.col("size")
+
+    def count_if_early(so_far: Column, weight: Column) -> Column:
+        early = so_far.early + (100 * so_far.passed <= spare).cast("int")
+        return F.struct(early.alias("early"), (so_far.passed + weight).alias("passed"))
 
     start = F.struct(F.lit(0).alias("early"), F.lit(0).cast("long").alias("passed"))
-    prefix = F.slice("atoms", 1, F.aggregate("weights", start, count_if_early).early)
-    early = sets.select("node", F.explode(prefix).alias("atom"))
-    ties = early.join(lookup(early, ["atom"], F.min("node").alias("root")), "atom")
-    stars = smallest_connected(ties.select("node", "root"))
-    regions = stars.union(stars.select("root", "root").distinct()).toDF("node", "region")
-    return sets.drop("spare").join(regions, "node")
+    return F.aggregate("weights", start, count_if_early).early
+
+
+def _regions(sets: DataFrame, percent: int, region_size: int) -> DataFrame:
+    """The sets that may have a partner, in regions such that every two partners meet once.
+
+    As a rule a region is an island: a component of sets that share early atoms. A large island that
+    is only a loose web, as pages made of quotations form, becomes one region per early atom.
+    """
+    early = sets.select("node", F.explode(F.slice("atoms", 1, _early_atoms(percent))).alias("atom"))
+    uses = early.groupBy("atom").agg(F.min("node").alias("root"), F.count("*").alias("sets"))
+    uses = scratch.stage(uses.where(F.col("sets") > 1), "early-atoms")
+    stars = smallest_connected(early.join(uses, "atom").select("node", "root"))
+    islands = stars.union(stars.select("root", "root").distinct()).toDF("node", "region")
+
+    pairs = uses.groupBy(F.col("root").alias("node")).agg(F.sum(F.col("sets") ** 2).alias("pairs"))
+    is_loose = (F.count("*") > region_size) & (F.sum("pairs") < (F.count("*") / 2) ** 2)
+    kinds = lookup(islands.join(pairs, "node", "left"), ["region"], is_loose.alias("is_loose"))
+    places = F.when(F.col("is_loose"), _early_atoms(percent)).otherwise(1)
+    region = F.when(F.col("is_loose"), F.get("atoms", "passed")).otherwise(F.col("region"))
+    return (
+        sets.join(islands.join(kinds, "region"), "node")
+        .withColumn("passed", F.explode(F.sequence(F.lit(0), places - 1)))
+        .select(region.alias("region"), *voronoi.MEMBER)
+    )

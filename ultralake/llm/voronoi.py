@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ultralake.llm import arrays
-from ultralake.operators.relational import lookup, union_all
+from ultralake.operators.relational import union_all
 from ultralake.sources import scratch
 
 # Unrelated sets are all equally far from every pivot and would fall into every window. So cells
@@ -29,6 +29,7 @@ _USEFUL_SHRINKAGE = 0.8
 _MAX_LEVELS = 30
 _ATOMS_AT_ONCE = 2048
 _ROUNDING = 1e-9
+MEMBER = "node", "size", "copies", "atoms", "weights", "passed"
 _LINKS = "node long, root long, links long"
 
 
@@ -48,6 +49,11 @@ class Sets(NamedTuple):
         )
         return cls(members["size"].to_numpy(), offsets, atoms, weights)
 
+    def heads(self, lengths: np.ndarray) -> "Sets":
+        positions = arrays.ranges(self.offsets[:-1], lengths)
+        offsets = arrays.offsets_of(lengths)
+        return Sets(self.sizes, offsets, self.atoms[positions], self.weights[positions])
+
     def take(self, chosen: np.ndarray) -> "Sets":
         positions, offsets = arrays.take_segments(self.offsets, chosen)
         return Sets(self.sizes[chosen], offsets, self.atoms[positions], self.weights[positions])
@@ -56,33 +62,24 @@ class Sets(NamedTuple):
 def join_regions(members: DataFrame, percent: int, region_size: int) -> DataFrame:
     """Link the sets of each `region` that have a similarity of `percent` or more.
 
-    `members` has `region`, `node`, `size`, `copies`, `atoms` and `weights`. Returns rows of `node`,
-    a `root` that it is connected with, and `links`; a node's `links` add up to the `copies` of all
-    its partners. No task holds much more than `region_size` sets at a time.
+    `members` has `region` and the columns `MEMBER`. Two sets with a common atom among the first
+    `passed` of each are counted in another region. Returns rows of `node`, a `root` that it is
+    connected with, and `links`; a node's `links` add up to the `copies` of all its partners. No
+    task holds much more than `region_size` sets at a time.
     """
     # Bit n of `guest` marks a copy made at level n. Two sets that share such a bit meet elsewhere.
-    members = members.withColumns(
-        {"guest": F.lit(0).cast("long"), "before": F.lit(None).cast("long")}
-    )
+    # `before` is the size of the region that this one was cut from.
+    members = members.selectExpr("*", "0L AS guest", "CAST(NULL AS BIGINT) AS before")
     ready = []
     for level in range(_MAX_LEVELS + 1):
         members = scratch.stage(members, "regions")
-        counts = lookup(
-            members, ["region"], F.count("*").alias("count"), F.max("before").alias("of")
-        )
-        shrank = F.col("of").isNull() | (F.col("count") <= _USEFUL_SHRINKAGE * F.col("of"))
-        crowded = counts.where(F.col("count") > region_size)
-        crowded = crowded.select(
-            "region", "count", (shrank & F.lit(level < _MAX_LEVELS)).alias("cut")
-        )
-        crowded = scratch.stage(crowded, "crowded")
+        crowded = scratch.stage(_crowded(members, region_size, level < _MAX_LEVELS), "crowded")
         kinds = {row.cut for row in crowded.select("cut").distinct().collect()}
 
         ready.append(members.join(crowded, "region", "left_anti") if kinds else members)
         if False in kinds:
-            ready.append(
-                _tiles(members.join(crowded.where("not cut"), "region"), level, region_size)
-            )
+            stuck = members.join(crowded.where("NOT cut"), "region")
+            ready.append(_tiles(stuck, level, region_size))
         if True not in kinds:
             break
         members = _cells(members.join(crowded.where("cut"), "region"), level, percent, region_size)
@@ -93,6 +90,13 @@ def join_regions(members: DataFrame, percent: int, region_size: int) -> DataFram
     return union_all(ready).groupBy("region").applyInArrow(join, _LINKS)
 
 
+def _crowded(members: DataFrame, region_size: int, may_cut: bool) -> DataFrame:
+    """The regions too large for a task, their `count`, and whether a further `cut` is promising."""
+    counts = members.groupBy("region", "before").count().where(F.col("count") > region_size)
+    shrank = F.isnull("before") | (F.col("count") <= _USEFUL_SHRINKAGE * F.col("before"))
+    return counts.select("region", "count", (shrank & F.lit(may_cut)).alias("cut"))
+
+
 def _cells(members: DataFrame, level: int, percent: int, region_size: int) -> DataFrame:
     """Cut large regions by pivots. Each chunk of a region gets the same candidates for them."""
     chunks = F.ceil(F.col("count") / region_size)
@@ -129,7 +133,7 @@ def _tiles(members: DataFrame, level: int, region_size: int) -> DataFrame:
 def _descend(members: DataFrame, part, guest_bits) -> DataFrame:
     return members.select(
         F.xxhash64("region", part).alias("region"),
-        *("node", "size", "copies", "atoms", "weights"),
+        *MEMBER,
         F.col("guest").bitwiseOR(guest_bits).alias("guest"),
         F.col("count").alias("before"),
     )
@@ -203,9 +207,13 @@ def link_matrix(sets: Sets, percent: int) -> np.ndarray:
 
 def _join_region(region: pa.Table, percent: int) -> pa.Table:
     nodes, guest, copies = (region[name].to_numpy() for name in ("node", "guest", "copies"))
-    linked = link_matrix(Sets.of(region), percent)
+    sets = Sets.of(region)
+    linked = link_matrix(sets, percent)
     np.fill_diagonal(linked, False)
-    links = (linked & (guest[:, None] & guest == 0)) @ copies
+    counts_here = linked & ((guest[:, None] & guest) == 0)
+    if (passed := region["passed"].to_numpy()).any():
+        counts_here &= overlaps(sets.heads(passed), sets.heads(passed))[0] == 0
+    links = counts_here @ copies
 
     roots, has_partner = nodes.copy(), linked.any(axis=1)
     unvisited = has_partner.copy()
