@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_ROWS, prose, table
 from ultralake.llm import packing, tokens
 
-FRAGMENTS = [*" \n\t\r\x85\xa0 　\x00.'<é東🏃7", " ", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x85\xa0 　\x00.,'<éíЖ×東🏃7", " ", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,7 @@ def sequence_sizes(pieces, capacity: int) -> list[int]:
     return list(filled.values())
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1000)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), max_size=5))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(tokenizer, encoder, strings):
     ids, offsets = encoder.encode(pa.array(strings, pa.string()))

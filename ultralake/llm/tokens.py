@@ -2,95 +2,131 @@
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ultralake.llm import arrays, texts
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 256
+_SLICE_BYTES = 3 << 20
+_REMEMBERED_BYTES = 16 << 20
+_WORDS_PER_CALL = 128
+# A space and Latin, Greek or Cyrillic letters: such a word is not split before the merges.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁ]+$"
+# Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SYMBOLS = np.arange(256, dtype="<u2")
+_SYMBOLS[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
 
 
 class Encoder:
     """Gives exactly the ids of a byte-level BPE tokenizer, but encodes each distinct word once.
 
-    Such a tokenizer never merges across the start of a space that a visible character follows, so
-    texts can be cut there into words and the ids of the words put together again.
+    Texts are cut into words only where such a tokenizer splits them anyway, so the ids of the words
+    can be put together again.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        # The tokenizer's own cache outlives it, and would grow a reused worker with every task.
+        self._tokenizer.model._resize_cache(0)
+        self._known = pa.table(dict.fromkeys(["word", "ids"], pa.array([], pa.binary())))
 
         vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens_word[[at for token, at in vocabulary.items() if token.startswith("Ġ")]] = True
         # First bytes of the characters that are surely neither white space nor a special token.
         self._visible = np.arange(256) > 0x20
         self._visible[[0xC2, 0xE1, 0xE2, 0xE3]] = False
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[token_id] = len(token.content.encode())
+        for token in self._tokenizer.get_added_tokens_decoder().values():
             self._visible[token.content.encode()[0]] = False
 
     @staticmethod
     def check(definition: str) -> None:
         """Refuse a tokenizer whose ids depend on more than the word at hand."""
         parts = json.loads(definition)
-        splitter = parts.get("pre_tokenizer") or {}
-        spaced_specials = any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in parts.get("added_tokens", [])
-        )
-        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if not plain or splitter["add_prefix_space"] or parts.get("normalizer") or spaced_specials:
+        splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
+        is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        rewrites = splitter.get("add_prefix_space") or parts.get("normalizer")
+        if (
+            not is_plain
+            or rewrites
+            or model.get("ignore_merges")
+            or any(re.search("[A-Za-z]Ġ|.Ġ[A-Za-z]", token) for token in model["vocab"])
+            or any(
+                token["lstrip"] or token["rstrip"] or not re.fullmatch(
+                    r"<[^\s.,]+>", token["content"]
+                )
+                for token in parts.get("added_tokens", [])
+            )
+        ):
             raise ValueError("Packing needs a byte-level BPE tokenizer that leaves text as it is")
 
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all strings, and the offsets of each string in them."""
         data, bounds = arrays.from_blobs(strings, np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & self._visible.take(data[1:])
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, bounds)
         words = arrays.to_blobs(data, cuts).dictionary_encode()
+        ids, id_offsets = arrays.from_blobs(self._look_up(words.dictionary), "<u4")
+        encoded = pa.ListArray.from_arrays(id_offsets, ids).take(words.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[cuts.searchsorted(bounds)]
 
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Before the space that leads a word, between a letter and a stop, after a single LF."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut[spaces[self._visible[data[spaces + 1]]]] = True
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        is_cut[stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]] = True
+        lines = np.flatnonzero(data[1:-1] == ord("\n")) + 2
+        ends_visibly = (data[lines - 2] > 0x20) & (data[lines - 2] < 0x7F)
+        is_cut[lines[ends_visibly & self._visible[data[lines]]]] = True
+        return np.flatnonzero(is_cut)
+
+    def _look_up(self, words: pa.Array) -> pa.ChunkedArray:
+        """The packed ids of distinct words, of which only the new ones are encoded."""
+        while self._known.nbytes > _REMEMBERED_BYTES:
             # Common words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        self._learn([word for word in distinct if word not in self._known])
-        encoded = pa.array([self._known[word] for word in distinct], pa.binary())
-        ids, id_offsets = arrays.from_blobs(encoded, "<u4")
-        positions, word_offsets = arrays.take_segments(id_offsets, words.indices.to_numpy())
-        return ids[positions], word_offsets[cuts.searchsorted(bounds)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        joinable = []
-        for word in words:
-            if len(word) > 1 and word[0] == 0x20 and self._visible[word[1]]:
-                joinable.append(word)
-            else:
-                self._encode_together([word])
-        for start in range(0, len(joinable), _WORDS_PER_CALL):
-            self._encode_together(joinable[start : start + _WORDS_PER_CALL])
-
-    def _encode_together(self, words: list[bytes]) -> None:
-        text = b"".join(words).decode()
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4")
-        token_starts = arrays.offsets_of(self._token_bytes[ids])
-        cuts = token_starts.searchsorted(arrays.offsets_of([len(word) for word in words]))
-        self._known.update(zip(words, arrays.to_blobs(ids, cuts).to_numpy(zero_copy_only=False)))
+            self._known = self._known[: len(self._known) // 2]
+        places = pc.index_in(words, self._known["word"]).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(new).view(pa.string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        for chosen, encode in (new[is_plain], self._merge), (new[~is_plain], self._split_and_merge):
+            places[chosen] = len(self._known) + np.arange(len(chosen))
+            learned = pa.table({"word": words.take(chosen), "ids": encode(words.take(chosen))})
+            self._known = pa.concat_tables([self._known, learned]).combine_chunks()
+        return self._known["ids"].take(places)
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Encode plain words, several to a call; no merge reaches from one into the next."""
+        data, offsets = arrays.from_blobs(words, np.uint8)
+        symbols, tokenize = _SYMBOLS[data].tobytes().decode(
+            "utf-16-le"
+        ), self._tokenizer.model.tokenize
+        calls = pairwise([*offsets[:-1:_WORDS_PER_CALL].tolist(), len(data)])
+        ids = np.array([t.id for start, end in calls for t in tokenize(symbols[start:end])], "<u4")
+        return arrays.to_blobs(ids, np.append(np.flatnonzero(self._opens_word[ids]), len(ids)))
+
+    def _split_and_merge(self, words: pa.Array) -> pa.Array:
+        packed = []
+        for start in range(0, len(words), 1024):
+            strings = words.view(pa.string())[start : start + 1024].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            packed += [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+        return pa.array(packed, pa.binary())
 
 
 def default_tokenizer() -> str:
@@ -119,10 +155,10 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
-        for part in texts.slices(batches):
+        for part in texts.slices(batches, _SLICE_BYTES):
             encoder = encoder or Encoder(definition)
             ids, offsets = encoder.encode(part["text"])
-            ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+            ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets).astype(np.int64) + 1
             first_pieces = arrays.offsets_of(-(-sizes // capacity))
             row = arrays.owners(first_pieces)
             piece = np.arange(len(row)) - first_pieces[row]
