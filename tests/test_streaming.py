@@ -215,6 +215,6 @@ def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(arrive, tmp_p
     def note(batch, _):
         seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
 
-    catch_up(arrive(schemas.RAW, EARLY), str(tmp_path), "raw", note)
+    catch_up(arrive(schemas.RAW, EARLY), str(tmp_path / "table"), "raw", note)
 
     assert seen == ["true"]
