@@ -19,6 +19,7 @@ _MAX_LANGUAGES = 1000
 _BUCKETS = 1 << 17
 _LONGEST_SUBWORD = 4
 _DIMENSIONS = 16
+_WORDS_AT_ONCE = 10_000
 _BATCH = 32
 _LONGEST_SPAN = 32
 
@@ -36,22 +37,10 @@ class Subwords(NamedTuple):
     @classmethod
     def of(cls, strings: pa.Array) -> "Subwords":
         words = texts.split_words(strings, texts.ALPHABETIC)
-        framed = pc.binary_join_element_wise("<", pc.utf8_lower(words.vocabulary), ">", "")
-        joined = arrays.from_blobs(framed, np.uint8)[0].tobytes().decode()
-        characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-        bounds = arrays.offsets_of(pc.utf8_length(framed).to_numpy())
-        remaining = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(characters))
-
-        grams = np.empty((len(characters), _LONGEST_SUBWORD), np.int32)
-        hashes = np.zeros(len(characters), np.uint64)
-        for extra in range(_LONGEST_SUBWORD):
-            hashes = arrays.scramble(hashes + np.roll(characters, -extra))
-            grams[:, extra] = hashes & np.uint64(_BUCKETS - 1)
-        valid = remaining[:, None] > np.arange(_LONGEST_SUBWORD)
-        valid[:, 0] = (characters != ord("<")) & (characters != ord(">"))
-        is_letter = np.broadcast_to(np.arange(_LONGEST_SUBWORD) == 0, valid.shape)[valid]
-        offsets = np.flatnonzero(valid).searchsorted(bounds * _LONGEST_SUBWORD)
-        return cls(words, grams[valid].astype(np.intp), offsets, is_letter)
+        starts = range(0, max(len(words.vocabulary), 1), _WORDS_AT_ONCE)
+        parts = [_hash_subwords(words.vocabulary[at : at + _WORDS_AT_ONCE]) for at in starts]
+        buckets, counts, is_letter = map(np.concatenate, zip(*parts))
+        return cls(words, buckets, arrays.offsets_of(counts), is_letter)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum over all its subwords of a value that is given beside `buckets`."""
@@ -144,6 +133,26 @@ def drop_unidentified(
     return documents.where(~language_of(model, min_score).rejected)
 
 
+def _hash_subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets of all n-grams of `<word>`, their number per word, and which are one letter."""
+    framed = pc.binary_join_element_wise("<", pc.utf8_lower(words), ">", "")
+    joined = arrays.from_blobs(framed, np.uint8)[0].tobytes().decode()
+    characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    bounds = arrays.offsets_of(pc.utf8_length(framed).to_numpy())
+    remaining = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(characters))
+
+    grams = np.empty((len(characters), _LONGEST_SUBWORD), np.int32)
+    hashes = np.zeros(len(characters), np.uint64)
+    for extra in range(_LONGEST_SUBWORD):
+        hashes = arrays.scramble(hashes + np.roll(characters, -extra))
+        grams[:, extra] = hashes & np.uint64(_BUCKETS - 1)
+    valid = remaining[:, None] > np.arange(_LONGEST_SUBWORD)
+    valid[:, 0] = (characters != ord("<")) & (characters != ord(">"))
+    is_letter = np.broadcast_to(np.arange(_LONGEST_SUBWORD) == 0, valid.shape)[valid]
+    offsets = np.flatnonzero(valid).searchsorted(bounds * _LONGEST_SUBWORD)
+    return grams[valid], np.diff(offsets), is_letter
+
+
 def _fit(strings: pa.Array, names: list[str], steps: int, seed: int) -> LanguageModel:
     random = np.random.default_rng(seed)
     subwords = Subwords.of(strings)

@@ -65,7 +65,7 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """The longest runs of `word_bytes` in each text."""
     data, bounds = arrays.from_blobs(texts, np.uint8)
-    inside = word_bytes.take(data)
+    inside = np.frombuffer(data.tobytes().translate(word_bytes.tobytes()), bool)
     breaks = np.ones(len(data) + 1, bool)
     breaks[1:-1] = inside[1:] != inside[:-1]
     breaks[bounds] = True
