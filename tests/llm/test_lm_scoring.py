@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 from math import log10
 from random import Random
 
@@ -36,11 +37,44 @@ def test_baseline_equals_plain_counting_for_common_and_rare_words(spark):
     assert scored.where("score < 0 AND bits_per_byte > 0").count() == len(rows)
 
 
+def test_scores_do_not_depend_on_how_many_counters_are_collected(spark):
+    rows = [(number, prose(300, number, vocabulary=900)) for number in range(40)] + ODD_ROWS
+    documents, held_out = table(spark, rows), F.col("doc_id") % 4 == 0
+
+    def scores(table_bits):
+        scored = score_documents(documents, held_out, table_bits=table_bits)
+        return [row.score for row in scored.orderBy("doc_id", "n_tokens").collect()]
+
+    assert scores(10) == pytest.approx(scores(23), rel=1e-6)
+
+
+def test_counts_equal_plain_counting_when_tasks_hand_them_over_in_parts(spark):
+    rows = [(number, prose(1, number)) for number in range(25_000)]
+
+    model = context_mixing.train_mixing_model(table(spark, rows).coalesce(1), (2, 7), table_bits=0)
+
+    expected = Counter()
+    for _, text in rows:
+        data = b"\xff" * 7 + text.encode() + b"\xff"
+        for at, order in product(range(7, len(data)), model.orders):
+            context = int.from_bytes(data[at - order : at]) << 8 | order
+            expected[context, data[at] >> 4] += 1
+            expected[context | data[at] & 0xF0 | 8, data[at] & 15] += 1
+    assert expected == {
+        (row["context"] % 2**64, half): count
+        for row in model.others.toArrow().to_pylist()
+        for half, count in enumerate(row["counts"])
+        if count
+    }
+    with pytest.raises(ValueError, match="on the cluster"):
+        model.bits(pa.array(["text"]))
+
+
 def test_probabilities_of_the_next_byte_add_up_to_one(model):
     for history in (b"a wa", b"zzzz"):
         windows = np.arange(256, dtype=np.uint64) | np.uint64(int.from_bytes(history) << 8)
 
-        mixed = model.mix(*context_mixing.counters_of(windows, model.orders, len(model.counts)))
+        mixed = model.mix(*context_mixing.counters_of(windows, model.find(windows)))
 
         assert (1 / (1 + np.exp(-mixed.logits))).prod(axis=1).sum() == pytest.approx(1, abs=1e-4)
 

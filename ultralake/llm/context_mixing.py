@@ -1,23 +1,29 @@
 """A bitwise language model by online logistic context mixing, after Mahoney's PAQ compressors.
 
-Each bit of a text is predicted from counts in several hashed contexts: the last few bytes, and the
-bits of its own byte so far. A mixer adds the predictions in the logistic domain, with the weights
-that a gate selects. An adaptive probability map refines the sum.
+Each bit of a text is predicted from counts in several contexts: the last few bytes, and the bits of
+its own byte so far. A mixer adds the predictions in the logistic domain, with the weights that a
+gate selects. An adaptive probability map refines the sum.
 
-Counts are added up over all training texts. Each task learns mixer and map by online gradient
-descent while it counts, and the tasks' results are averaged. While a text is scored, the mixer goes
-on adapting to it, from the same start for every text, so a score never depends on other rows.
+Counts are exact sums over all training texts, in a table that grows with them. Its most frequent
+contexts go to every task, and the others are joined to the texts that hold them.
+
+Each task learns mixer and map by online gradient descent while it counts, and the tasks' results
+are averaged. While a text is scored, the mixer goes on adapting to it, from the same start for
+every text, so a score never depends on other rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ultralake.llm import arrays, corpus
+from ultralake.llm import arrays, texts
+from ultralake.sources import scratch
 
 END = 0xFF  # follows every text; no byte of UTF-8 has this value
 # Contexts are looked up once per slice however often they occur, so larger slices save work.
@@ -37,15 +43,25 @@ _BYTES, _PLACES = np.arange(256)[:, None], np.arange(8)
 _BITS = _BYTES >> (7 - _PLACES) & 1
 # A bit's counter within the 16 of its half byte: a leading 1, then the half byte's earlier bits.
 _NODES = (np.where(_PLACES < 4, _BYTES >> 4, _BYTES & 15) | 16) >> (4 - _PLACES % 4)
+# The counters of one context: a zero and a one per node. The last 16 count whole half bytes.
+_WIDTH = 32
 
 
 class MixingModel(NamedTuple):
-    """Its size is fixed by the table, whatever the size of the corpus."""
+    """The counts that are at hand, the table of all `others` if there are any, and the mixer."""
 
     orders: Sequence[int]
-    counts: np.ndarray  # per hashed context, its zeros and then its ones
+    contexts: np.ndarray
+    counts: np.ndarray  # the counters of each context, and then the zeros of an unseen one
     weights: np.ndarray  # (orders, gates)
     refinement: np.ndarray  # per place in the byte and step of the mixed logit
+    others: DataFrame | None = None
+
+    def find(self, windows: np.ndarray) -> np.ndarray:
+        """Per order, window and half byte, the position of its context."""
+        wanted = _contexts_of(windows, self.orders)
+        positions = pc.index_in(wanted.ravel(), pa.array(self.contexts))
+        return positions.fill_null(len(self.contexts)).to_numpy().reshape(wanted.shape)
 
     def mix(self, counters: np.ndarray, bits: np.ndarray, own: int = 0) -> "Mixed":
         """Predict bits from the counters of their true values, which include them `own` times."""
@@ -63,13 +79,16 @@ class MixingModel(NamedTuple):
 
     def bits(self, strings: pa.Array) -> np.ndarray:
         """The code length of each string and its end."""
+        if self.others is not None:
+            raise ValueError("Some counts of this model are on the cluster; use code_texts")
         windows, codes, offsets = _windows(strings, max(self.orders))
+        positions = self.find(windows)
         # Per distinct window and bit: the logit, then the inputs. A last row pads short blocks.
         table = np.zeros((len(windows) + 1, 8, len(self.orders) + 1), np.float32)
         table[-1, :, 0] = 60
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             some = windows[start : start + _WINDOWS_AT_ONCE]
-            mixed = self.mix(*counters_of(some, self.orders, len(self.counts)))
+            mixed = self.mix(*counters_of(some, positions[:, start : start + len(some)]))
             np.stack([mixed.logits, *mixed.inputs], axis=-1, out=table[start : start + len(some)])
 
         lengths = np.zeros(len(strings))
@@ -95,49 +114,145 @@ def train_mixing_model(
 ) -> MixingModel:
     """Learn from the whole `text` of every row, with A-Z in lower case, in one pass.
 
-    `orders` are the context lengths in bytes, at most 7; they share `2 ** table_bits` counters.
+    `orders` are the context lengths in bytes, at most 7. Every context has counters of its own.
+    At most `2 ** table_bits` of them are collected, and the others stay on the cluster.
     Without any row, every bit has the probability one half.
     """
-    orders = sorted(orders)
+    orders = sorted(set(orders))
     if not 0 <= orders[0] <= orders[-1] <= 7:
         raise ValueError("A context has 0 to 7 bytes")
-    cuts = np.cumsum([1 << table_bits, len(orders) * _GATES, 8 * _MAP_STEPS])
-
-    def learn(slices: Iterator[pa.Array]) -> np.ndarray:
-        state = np.zeros(cuts[-1] + 1)
-        counts, weights, refinement, seen = np.split(state, cuts)
-        learner = _Learner(orders, counts)
-        for strings in slices:
-            seen += learner.read(strings)
-        weights[:] = learner.model.weights.ravel() * seen
-        refinement[:] = learner.model.refinement * seen
-        return state
-
-    totals = corpus.sum_over_tasks(documents, learn, cuts[-1] + 1, SLICE_BYTES)
-    counts, weights, refinement, seen = np.split(totals.astype(np.float32), cuts)
-    seen = np.maximum(seen, 1)
-    return MixingModel(orders, counts, weights.reshape(-1, _GATES) / seen, refinement / seen)
+    capacity = (1 << table_bits) // _WIDTH
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner, seen = _Learner(orders), 0
+        for part in texts.slices(batches, SLICE_BYTES):
+            if len(learner.model.contexts) > capacity:
+                yield learner.hand_over_counts()
+            seen += learner.read(part["text"])
+        if seen:
+            yield learner.hand_over_counts()
+            yield learner.mixer(seen)
+
+    learned = documents.select(texts.whole_text()).mapInArrow(
+        learn, "context long, place long, count long, value double"
+    )
+    learned = scratch.stage(learned, "learned")
+
+    parameters = np.zeros(len(orders) * _GATES + 8 * _MAP_STEPS, np.float32)
+    mixers = learned.where(F.col("context").isNull()).groupBy("place")
+    for place, mean in mixers.agg(F.expr("sum(value * count) / sum(count)")).collect():
+        parameters[place] = mean
+    weights, refinement = np.split(parameters, [len(orders) * _GATES])
+
+    # A task's rows are distinct already, so they are shuffled while they are still narrow.
+    partial = learned.where(F.col("context").isNotNull()).repartition("context")
+    sums = [F.expr(f"sum(if(place = {half}, count, 0))") for half in range(16)]
+    table = partial.groupBy("context").agg(
+        F.array(sums).alias("counts"), F.sum("count").alias("total")
+    )
+    frequent, others = _split_by_frequency(scratch.stage(table, "contexts"), capacity)
+    contexts = frequent["context"].to_numpy()
+    counts = np.pad(_counters(frequent["counts"].combine_chunks()), (0, _WIDTH))
+    return MixingModel(orders, contexts, counts, weights.reshape(-1, _GATES), refinement, others)
+
+
+def code_texts(
+    rows: DataFrame,
+    model: MixingModel,
+    report: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """What `report` makes of each slice of the rows and the code lengths of their `text`.
+
+    A slice asks once for each context that is not at hand, so copies make no hot key in the join.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(model._replace(others=None)))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in texts.slices(batches, SLICE_BYTES):
+            yield report(part, MixingModel(*shared.value).bits(part["text"]))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in texts.slices(batches, SLICE_BYTES):
+            known = MixingModel(*shared.value)
+            windows, _, _ = _windows(part["text"], max(known.orders))
+            contexts = pc.unique(_contexts_of(windows, known.orders).ravel())
+            wanted = contexts.filter(pc.invert(pc.is_in(contexts, pa.array(known.contexts))))
+            wanted = pa.ListArray.from_arrays([0, len(wanted)], wanted)
+            yield pa.record_batch({"rows": [_packed(part)], "wanted": wanted})
+
+    def code_with_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, found in zip(batch["rows"], batch["found"]):
+                known = MixingModel(*shared.value)
+                if found.is_valid:
+                    contexts, counts = found.values.flatten()
+                    known = known._replace(
+                        contexts=np.concatenate([contexts.to_numpy(), known.contexts]),
+                        counts=np.concatenate([_counters(counts), known.counts]),
+                    )
+                part = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+                yield report(part, known.bits(part["text"]))
+
+    if model.others is None:
+        return rows.mapInArrow(code, schema)
+    slices = rows.mapInArrow(ask, "rows binary, wanted array<long>")
+    slices = scratch.stage(slices.withColumn("slice", F.monotonically_increasing_id()), "slices")
+    wanted = slices.select("slice", F.explode("wanted").alias("context"))
+    found = wanted.join(model.others.hint("merge"), "context").groupBy("slice")
+    found = found.agg(F.collect_list(F.struct("context", "counts")).alias("found"))
+    answered = slices.join(found.hint("merge"), "slice", "left").select("rows", "found")
+    return answered.mapInArrow(code_with_answers, schema)
+
+
+def _split_by_frequency(table: DataFrame, limit: int) -> tuple[pa.Table, DataFrame | None]:
+    """At most `limit` of the most frequent contexts, and the others if there are any."""
+    band = F.floor(8 * F.log2("total")).alias("band")
+    bands = sorted(table.groupBy(band).count().collect(), reverse=True)
+    sizes = accumulate(size for _, size in bands)
+    too_many = next((row.band for row, size in zip(bands, sizes) if size > limit), -1)
+    others = table.where(band <= too_many).drop("total") if too_many >= 0 else None
+    return table.where(band > too_many).drop("total").toArrow(), others
+
+
+def _counters(counts: pa.Array) -> np.ndarray:
+    """The counters of all bits, from each context's 16 counts of half bytes."""
+    tree = np.zeros((len(counts), _WIDTH), np.float32)
+    tree[:, 16:] = counts.flatten().to_numpy().reshape(-1, 16)
+    for first in (8, 4, 2):
+        below = tree[:, 2 * first : 4 * first]
+        tree[:, first : 2 * first] = below[:, ::2] + below[:, 1::2]
+    return tree.ravel()
+
+
+def _packed(part: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, part.schema, options=options) as writer:
+        writer.write_batch(part)
+    return sink.getvalue().to_pybytes()
 
 
 class _Learner:
     """One task's model, updated by AdaGrad as its texts stream past."""
 
-    def __init__(self, orders: Sequence[int], counts: np.ndarray):
+    def __init__(self, orders: Sequence[int]):
         weights = np.full((len(orders), _GATES), 1 / len(orders), np.float32)
-        self.model = MixingModel(orders, counts, weights, np.zeros(8 * _MAP_STEPS, np.float32))
+        refinement = np.zeros(8 * _MAP_STEPS, np.float32)
+        contexts, counts = np.empty(0, np.int64), np.empty(0)
+        self.model = MixingModel(orders, contexts, counts, weights, refinement)
         self._parameters = [*self.model.weights, self.model.refinement]
         self._squares = [np.ones(len(values)) for values in self._parameters]
 
     def read(self, strings: pa.Array) -> int:
         """Count a slice and learn from it; return its number of bytes."""
         windows, codes, _ = _windows(strings, max(self.model.orders))
+        positions = self._make_room(windows)
         repeats = np.bincount(codes).astype(np.float64)[:, None]
         steps = max(len(windows) // _WINDOWS_AT_ONCE, min(len(windows), 32))
         batches = []
         for step in range(steps):
-            counters, bits = counters_of(
-                windows[step::steps], self.model.orders, len(self.model.counts)
-            )
+            counters, bits = counters_of(windows[step::steps], positions[:, step::steps])
             added = np.broadcast_to(repeats[step::steps], counters.shape)
             np.add.at(self.model.counts, counters.ravel(), added.ravel())
             batches.append((counters.astype(np.int32), bits.astype(np.int8), repeats[step::steps]))
@@ -146,6 +261,39 @@ class _Learner:
             self._descend(self.model.mix(counters, bits, own=1), times)
         return len(codes)
 
+    def hand_over_counts(self) -> pa.RecordBatch:
+        """The `count` of each half byte (`place`) in each `context`. Counting then starts anew."""
+        counts = self.model.counts.reshape(-1, _WIDTH)[:, 16:]
+        owners, halves = counts.nonzero()
+        rows = {
+            "context": self.model.contexts[owners],
+            "place": halves,
+            "count": counts[owners, halves].astype(np.int64),
+            "value": pa.nulls(len(owners), pa.float64()),
+        }
+        self.model = self.model._replace(contexts=np.empty(0, np.int64), counts=np.empty(0))
+        return pa.record_batch(rows)
+
+    def mixer(self, seen: int) -> pa.RecordBatch:
+        """The `value` of each parameter (`place`), with the `count` of bytes that it rests on."""
+        values = np.concatenate(self._parameters, dtype=np.float64)
+        rows = {
+            "context": pa.nulls(len(values), pa.int64()),
+            "place": np.arange(len(values)),
+            "count": np.full(len(values), seen),
+            "value": values,
+        }
+        return pa.record_batch(rows)
+
+    def _make_room(self, windows: np.ndarray) -> np.ndarray:
+        """Give the new contexts of these windows counters; return the positions of all of them."""
+        old, wanted = self.model.contexts, _contexts_of(windows, self.model.orders)
+        encoded = pa.array(np.append(old, wanted)).dictionary_encode()
+        contexts = encoded.dictionary.to_numpy()
+        counts = np.pad(self.model.counts, (0, _WIDTH * (len(contexts) - len(old))))
+        self.model = self.model._replace(contexts=contexts, counts=counts)
+        return encoded.indices.to_numpy()[len(old) :].reshape(wanted.shape)
+
     def _descend(self, mixed: Mixed, times: np.ndarray) -> None:
         errors = times * _miss_probability(mixed.logits)
         terms = [*((mixed.gates, inputs) for inputs in mixed.inputs), (mixed.cells, mixed.signs)]
@@ -167,7 +315,7 @@ def _windows(strings: pa.Array, history: int) -> tuple[np.ndarray, np.ndarray, n
     overlapping = np.ndarray(len(padded) - 7, ">u8", padded, strides=1)
     sizes = np.diff(offsets) + 1
     is_predicted = np.ones(len(overlapping), bool)
-    is_predicted[0] = False
+    is_predicted[0] = is_predicted[-7:] = False
     gaps = offsets[1:-1] + 8 * np.arange(len(strings) - 1) + 2
     is_predicted[gaps[:, None] + np.arange(7)] = False
     windows = overlapping & np.uint64((1 << 8 * (history + 1)) - 1)
@@ -175,23 +323,29 @@ def _windows(strings: pa.Array, history: int) -> tuple[np.ndarray, np.ndarray, n
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), arrays.offsets_of(sizes)
 
 
-def counters_of(
-    windows: np.ndarray, orders: Sequence[int], size: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _contexts_of(windows: np.ndarray, orders: Sequence[int]) -> np.ndarray:
+    """Per order, window and half byte, an integer that no other context has.
+
+    It holds the bytes before, and below them the order and, for a second half, the first one.
+    """
+    contexts = np.empty((len(orders), len(windows), 2), np.uint64)
+    for halves, order in zip(contexts, orders):
+        halves[:, 0] = windows & np.uint64((1 << 8 * (order + 1)) - 256) | np.uint64(order)
+        halves[:, 1] = halves[:, 0] | windows & np.uint64(0xF0) | np.uint64(8)
+    return contexts.view(np.int64)
+
+
+def counters_of(windows: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per order, window and bit, the counter of the bit's value; and those values.
 
-    The four counters of a half byte lie side by side, so they cost one fetch from memory.
+    `positions` are those of the windows' contexts. The four counters of a half byte lie side by
+    side, so they cost one fetch from memory.
     """
     byte = (windows & np.uint64(0xFF)).astype(np.intp)
     bits = _BITS[byte]
     within = (2 * _NODES[byte] + bits).reshape(-1, 2, 4)
-    counters = np.empty((len(orders), len(windows), 2, 4), np.intp)
-    for of_order, order in zip(counters, orders):
-        context = windows & np.uint64((1 << 8 * (order + 1)) - 256) | np.uint64(order)
-        halves = np.column_stack([context, context | windows & np.uint64(0xF0) | np.uint64(8)])
-        slots = (arrays.scramble(halves) & np.uint64(size - 2)).astype(np.intp)
-        np.bitwise_xor(slots[:, :, None], within, out=of_order)
-    return counters.reshape(len(orders), -1, 8), bits
+    counters = positions.astype(np.intp)[..., None] * _WIDTH + within
+    return counters.reshape(len(positions), -1, 8), bits
 
 
 def _code_adaptively(

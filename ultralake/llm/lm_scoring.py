@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ultralake.llm import arrays, texts
-from ultralake.llm.context_mixing import SLICE_BYTES, MixingModel, train_mixing_model
+from ultralake.llm.context_mixing import SLICE_BYTES, MixingModel, code_texts, train_mixing_model
 from ultralake.sources import scratch
 
 SMOOTHING = 0.1
@@ -42,7 +42,7 @@ def score_documents(
     vocabulary = scratch.stage(count_words(training), "vocabulary")
     tokens, distinct = vocabulary.select(F.zeroifnull(F.sum("count")), F.count("*")).first()
     common = _most_frequent(vocabulary, common_words)
-    scored = _score_locally(rows, train_mixing_model(training, **mixing), common)
+    scored = _score_texts(rows, train_mixing_model(training, **mixing), common)
     scored = scratch.stage(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
     rare = scored.select("row", F.explode("rare").alias("word"))
@@ -103,38 +103,39 @@ def _words(strings: pa.Array) -> texts.Words:
     return texts.split_words(pc.ascii_lower(strings), texts.NOT_SPACE)
 
 
-def _score_locally(rows: DataFrame, model: MixingModel, common: pa.Table) -> DataFrame:
+def _score_texts(rows: DataFrame, model: MixingModel, common: pa.Table) -> DataFrame:
     """Per row, its code length, what its common tokens `gain` over unseen ones, and its rare words.
 
     `common` is empty or starts with the end of a text.
     """
     common_counts = np.append(common["count"].to_numpy(), 0)
-    payload = tuple(model), common["word"].combine_chunks(), common_counts
+    payload = common["word"].combine_chunks(), common_counts
     shared = rows.sparkSession.sparkContext.broadcast(payload)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in texts.slices(batches, SLICE_BYTES):
-            parameters, known_words, counts = shared.value
-            gains = np.log10(counts / SMOOTHING + 1)
-            words = _words(part["text"])
-            entry = pc.index_in(words.vocabulary, known_words).fill_null(-1).to_numpy()[words.codes]
-            rare = np.flatnonzero(entry < 0)
-            rare_offsets = rare.searchsorted(words.offsets)
-            rare_words = words.vocabulary.take(words.codes[rare])
-            yield pa.record_batch(
-                {
-                    "doc_id": part["doc_id"],
-                    "held_out": part["held_out"],
-                    "n_tokens": np.diff(words.offsets) + 1,
-                    "known": np.diff(words.offsets - rare_offsets) + int(counts[0] > 0),
-                    "gain": arrays.segment_sums(gains[entry], words.offsets) + gains[0],
-                    "rare": pa.ListArray.from_arrays(rare_offsets, rare_words),
-                    "bits": MixingModel(*parameters).bits(part["text"]),
-                    "bytes": pc.binary_length(part["text"]).to_numpy().astype(np.int64) + 1,
-                }
-            )
-
-    return rows.mapInArrow(
+    def score(part: pa.RecordBatch, bits: np.ndarray) -> pa.RecordBatch:
+        known_words, counts = shared.value
+        gains = np.log10(counts / SMOOTHING + 1)
+        words = _words(part["text"])
+        entry = pc.index_in(words.vocabulary, known_words).fill_null(-1).to_numpy()[words.codes]
+        rare = np.flatnonzero(entry < 0)
+        rare_offsets = rare.searchsorted(words.offsets)
+        rare_words = words.vocabulary.take(words.codes[rare])
+        return pa.record_batch(
+            {
+                "doc_id": part["doc_id"],
+                "held_out": part["held_out"],
+                "n_tokens": np.diff(words.offsets) + 1,
+                "known": np.diff(words.offsets - rare_offsets) + int(counts[0] > 0),
+                "gain": arrays.segment_sums(gains[entry], words.offsets) + gains[0],
+                "rare": pa.ListArray.from_arrays(rare_offsets, rare_words),
+                "bits": bits,
+                "bytes": pc.binary_length(part["text"]).to_numpy().astype(np.int64) + 1,
+            }
+        )
+
+    return code_texts(
+        rows,
+        model,
         score,
         "doc_id long, held_out boolean, n_tokens long, known long, gain double, rare array<string>,"
         " bits double, bytes long",
