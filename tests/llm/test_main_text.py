@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from itertools import chain
 
 import pyarrow.parquet as pq
 import pytest
@@ -52,6 +53,27 @@ def test_threshold_admits_a_second_dense_subtree_but_not_the_links_between():
     assert main_text(f"<ul>{LINKS}</ul>".join(halves)) == f"{FIRST}\n{THIRD}\n{SECOND}\n{THIRD}"
 
 
+def paragraphs(lines):
+    return "".join(f"<p>{line}</p>" for line in lines)
+
+
+@pytest.mark.parametrize("sizes", [(10, 4), (4, 10), (10, 4, 2), (3, 10, 1)])
+def test_an_article_in_unequal_sections_is_kept_whole(sizes):
+    parts = [[prose(60, 100 * at + n) for n in range(size)] for at, size in enumerate(sizes)]
+    sections = "</section><section>".join(map(paragraphs, parts))
+    page = f"<nav>{LINKS}</nav><main><section><h1>Title</h1>{sections}</section></main>"
+
+    assert main_text(page).split("\n") == ["Title", *chain(*parts)]
+
+
+def test_threshold_is_followed_into_every_part_of_a_sibling():
+    lines = [prose(60, n) for n in range(18)]
+    one, two, three, last = map(paragraphs, (lines[:10], lines[10:14], lines[14:17], lines[17:]))
+    page = f"<ul>{LINKS}</ul><div>{one}</div><div><div>{two}</div><div>{three}</div>{last}</div>"
+
+    assert main_text(page).split("\n") == lines
+
+
 def test_inline_markup_references_and_white_space():
     page = (
         "<p> Caf&eacute; <b>au</b>\n\t<a href=/>lait</a>s &amp;amp; &#x1F3C3; 1 < 2</p><p>&lt;b&gt;"

@@ -16,8 +16,6 @@ from ultralake.llm.dom import Node
 
 # Elements that can hold an article. Paragraphs, lists and quotations are only ever part of one.
 _CONTAINERS = frozenset("article body center div form main section td".split())
-# A further subtree counts as content only if its density sum is this share of the largest.
-_MIN_SHARE = 0.5
 # How many containers above the densest one its title may stand.
 _MAX_WIDENING = 2
 
@@ -115,7 +113,7 @@ def _density_sums(nodes: list[Node], density: list[float]) -> tuple[list[float],
 
 
 def _content(nodes: list[Node], density: list[float]) -> set[int]:
-    """The runs of text in the subtree with the largest density sum, and in others nearly as dense.
+    """The runs of text in the subtree with the largest density sum, and in all dense enough others.
 
     The threshold for those others is the lowest density on the path from that subtree to the body.
     """
@@ -125,14 +123,21 @@ def _content(nodes: list[Node], density: list[float]) -> set[int]:
         return set()
     threshold = min(density[node.index] for node in _path_to_body(core))
 
-    roots = [_whole_story(nodes, core)]
-    above = _path_to_body(roots[0]) if roots[0].tag != "article" else []
-    on_path = {node.index for node in above}
-    for node in nodes[1:]:
-        is_beside = node.parent.index in on_path and node.index not in on_path
-        if is_beside and node.parent is not roots[0] and density[node.index] >= threshold:
-            if sums[densest[node.index].index] >= _MIN_SHARE * sums[core.index]:
-                roots.append(densest[node.index])
+    story = _whole_story(nodes, core)
+    roots = {story}
+    index = 1 if story.tag != "article" else len(nodes)
+    while index < len(nodes):
+        node = nodes[index]
+        passes = density[index] >= threshold
+        if passes and node not in roots:
+            is_whole = node.tag == "article" or not sums[densest[index].index]
+            roots.add(node if is_whole else densest[index])
+        index = index + 1 if passes and node not in roots else node.end
+
+    # Where the content opens with its title, loose lines above that title are no part of it.
+    start = min(root.index for root in roots if sums[root.index])
+    if next(node for node in nodes[start:] if node.text).parent.tag == "h1":
+        roots = {root for root in roots if root.index >= start}
 
     content = set()
     for root in roots:
