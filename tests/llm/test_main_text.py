@@ -36,7 +36,8 @@ COMMENTS = f"<p>{prose(200, 4)}</p>" * 3
         f"<div>{FIRST}<br>Short.<br>{SECOND}</div></article>",
         f"<div><div>Title</div><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div></div>{LINKS}",
         f'<title>Site</title><script>s = "<p>x</p>"</script>{STORY}<p hidden>Hidden<!-- open',
-        f"<p>{THIRD}</p><article>{STORY}<ul>{LINKS}</ul></article><article>{COMMENTS}</article>",
+        f"<p>{THIRD}</p><article>{STORY}<ul>{LINKS}</ul></article>"
+        f'<article class="comments">{COMMENTS}</article>',
         f"<main><h1>Title</h1><section><p>{FIRST}<p>Short.</section><p>{SECOND}</main>",
         f"<div><h2>Title</h2><table><tr><td><p>{FIRST}<p>Short.</table><ul><li>{SECOND}</ul></div>",
         f"<div><h1>Site</h1><ul>{LINKS}</ul><div>{STORY.replace('h1', 'h2')}</div>© Site</div>",
@@ -74,6 +75,22 @@ def test_threshold_is_followed_into_every_part_of_a_sibling():
     assert main_text(page).split("\n") == lines
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+@pytest.mark.parametrize("lead", [["Lead."], [FIRST], [FIRST, SECOND, THIRD] * 4], ids=range(3))
+def test_a_body_outside_the_titled_article_is_kept(tag, lead):
+    body = [prose(60, 10 + n) for n in range(8)]
+    hero = f"<article><h1>Title</h1>{paragraphs(lead)}</article>"
+    page = f"<nav>{LINKS}</nav>{hero}<{tag}>{paragraphs(body)}</{tag}>"
+
+    assert main_text(page).split("\n") == ["Title", *lead, *body]
+
+
+def test_a_denser_second_article_is_content_unless_it_is_marked_as_something_else():
+    page = f"<p>{THIRD}</p><article>{STORY}<ul>{LINKS}</ul></article><article>{COMMENTS}</article>"
+
+    assert main_text(page) == TEXT + f"\n{prose(200, 4)}" * 3
+
+
 def test_inline_markup_references_and_white_space():
     page = (
         "<p> Caf&eacute; <b>au</b>\n\t<a href=/>lait</a>s &amp;amp; &#x1F3C3; 1 < 2</p><p>&lt;b&gt;"

@@ -118,14 +118,15 @@ def _content(nodes: list[Node], density: list[float]) -> set[int]:
     The threshold for those others is the lowest density on the path from that subtree to the body.
     """
     sums, densest = _density_sums(nodes, density)
-    core = densest[_titled_article(nodes).index]
+    core = densest[0]
     if not sums[core.index]:
         return set()
     threshold = min(density[node.index] for node in _path_to_body(core))
 
-    story = _whole_story(nodes, core)
-    roots = {story}
-    index = 1 if story.tag != "article" else len(nodes)
+    roots = {_whole_story(nodes, core)}
+    if titled := _titled_article(nodes):
+        roots.add(titled)
+    index = 1
     while index < len(nodes):
         node = nodes[index]
         passes = density[index] >= threshold
@@ -157,10 +158,10 @@ def _is_menu(node: Node) -> bool:
     ) and node.link_tags > 1 and node.link_chars > 0.7 * node.chars
 
 
-def _titled_article(nodes: list[Node]) -> Node:
-    """Where to search: the `article` with the page's first title if there is one, else the body."""
+def _titled_article(nodes: list[Node]) -> Node | None:
+    """The `article` with the page's first title, which is content however short it is."""
     title = next((node for node in nodes if node.tag == "h1" and node.chars), nodes[0])
-    return next((node for node in _path_to_body(title) if node.tag == "article"), nodes[0])
+    return next((node for node in _path_to_body(title) if node.tag == "article"), None)
 
 
 def _whole_story(nodes: list[Node], core: Node) -> Node:
