@@ -76,6 +76,21 @@ def test_skip_edges_carry_a_name_to_distant_and_similar_mentions():
     assert tagged(text, chain_only) == [("person", "Okafor")]
 
 
+def test_lower_case_repeats_of_a_name_are_found():
+    text = f"We met Dr. Okafor today. Then {prose(30, 1)} and okafor left."
+
+    assert tagged(text) == [("person", "Okafor"), ("person", "okafor")]
+    assert tagged("Then okafor left and okafor came back.") == []
+
+
+def test_a_cue_reveals_entities_without_capital_or_digit():
+    # The names and the password are made up.
+    assert tagged("We met dr. okafor today.") == [("person", "okafor")]
+    assert tagged("We met Dr. 山田 today. Then 山田 left.") == [("person", "山田")] * 2
+    assert tagged("Password: plumtreeladder") == [("secret", "plumtreeladder")]
+    assert tagged("The password is in the drawer.") == []
+
+
 def test_a_name_does_not_reach_into_the_next_document():
     strings = pa.array(["We met Dr. Okafor", "Okafor left.", "", "no capitals"])
 

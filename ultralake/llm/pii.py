@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ultralake.llm import arrays, skip_chain, texts
-from ultralake.llm.pii_examples import annotated_examples
+from ultralake.llm.pii_examples import annotated_examples, lower_case_examples
 from ultralake.llm.pii_patterns import KINDS, Span, find_patterns
 
 _TOKEN_BYTES = texts.NOT_SPACE & ~np.isin(np.arange(256), list(b'"=<>[]{}|*#$%&'))
@@ -30,6 +30,10 @@ _SHAPE_RULES = (
 # Tokens with digits have classes of their own: a long number says more than a long word.
 _LENGTH_CLASSES = [2, 3, 5, 9, 13, 16, 17, 24]
 _MIN_EXAMPLES = 4
+# Words that announce an entity: by themselves, or before a colon, an equals sign or a verb.
+_CUES = "mr mrs dr prof herr monsieur madame señor señora m'appelle llamo".split()
+_FIELDS = "name password secret key token api_key access_token".split()
+_SUBJECTS, _VERBS = ["name", "password"], ["is", "was", "ist"]
 
 _FINDINGS = pa.struct(
     {f"n_{kind}": pa.int64() for kind in KINDS} | {"base_sha256": pa.string(), "spans": pa.string()}
@@ -39,8 +43,9 @@ _FINDINGS = pa.struct(
 class Tokens:
     """The tokens of several texts, and those among them that are nodes of the field.
 
-    A token that has no digit and does not start with a capital is fixed outside every entity. That
-    removes it from the graph, and it acts only as a feature of its neighbours.
+    A token is a node if it has a digit, starts with a capital or follows a cue such as "password:",
+    or once `open_repeats` has added it. Any other is fixed outside every entity, and acts only as a
+    feature of its neighbours.
     """
 
     def __init__(self, strings: pa.Array):
@@ -53,10 +58,16 @@ class Tokens:
         self.core = pc.replace_substring_regex(trimmed, "['’][sS]$", "")
         self.folded = pc.utf8_lower(self.core)
         self.is_open = _matches(self.core, r"^\p{Lu}|[0-9]")
-        self.nodes = np.flatnonzero(self.is_open[words.codes])
-        self.codes = words.codes[self.nodes]
-        self.rows = words.offsets.searchsorted(self.nodes, "right") - 1
-        self.mentions = self._mentions()
+        self._keys = self._mentions()
+        self._choose(np.flatnonzero(self.is_open[words.codes] | self._follows_cue()))
+
+    def open_repeats(self, mentions: np.ndarray) -> bool:
+        """Make every repeat of these mentions a node, whatever its case; say if any is new."""
+        is_node = pc.is_in(self._keys, pa.array(mentions)).to_numpy(zero_copy_only=False)
+        is_node[self.nodes] = True
+        before = len(self.nodes)
+        self._choose(np.flatnonzero(is_node))
+        return len(self.nodes) > before
 
     def traits(self) -> list[tuple[pa.Array, list[np.ndarray]]]:
         """Per trait, its value for each vocabulary entry and which entries each node looks at."""
@@ -108,16 +119,39 @@ class Tokens:
         starts = ends - pc.utf8_length(self.headed.take(self.codes[chosen])).to_numpy()
         return starts, starts + pc.utf8_length(self.core.take(self.codes[chosen])).to_numpy()
 
+    def _choose(self, nodes: np.ndarray) -> None:
+        self.nodes, self.codes, self.mentions = nodes, self.words.codes[nodes], self._keys[nodes]
+        self.rows = self.words.offsets.searchsorted(nodes, "right") - 1
+
+    def _follows_cue(self) -> np.ndarray:
+        words = self.words
+
+        def among(names: list[str]) -> np.ndarray:
+            found = pc.is_in(self.folded, pa.array(names))
+            return found.to_numpy(zero_copy_only=False)[words.codes]
+
+        def after(flags: np.ndarray) -> np.ndarray:
+            shifted = np.append(False, flags)
+            shifted[words.offsets] = False
+            return shifted[:-1]
+
+        is_cue = among(_CUES) | among(_VERBS) & after(among(_SUBJECTS))
+        data, _ = arrays.from_blobs(self.strings, np.uint8)
+        for at in np.flatnonzero(among(_FIELDS)[:-1]):
+            between = data[words.ends[at] - 1 : words.starts[at + 1]].tobytes()
+            is_cue[at] = b":" in between or b"=" in between
+        return after(is_cue) & _matches(self.core, r"\pL")[words.codes]
+
     def _neighbours(self, step: int) -> np.ndarray:
         at, offsets = self.nodes + step, self.words.offsets
         inside = (at >= offsets[self.rows]) & (at < offsets[self.rows + 1])
         return np.where(inside, self.words.codes.take(at, mode="clip"), len(self.core))
 
     def _mentions(self) -> np.ndarray:
-        """A key per node that is equal within a text if only case, accents and marks differ."""
-        bare = pc.utf8_normalize(self.folded.filter(self.is_open), "NFKD")
+        """A key per token that is equal within a text if only case, accents and marks differ."""
+        bare = pc.utf8_normalize(self.folded, "NFKD")
         forms = pc.replace_substring_regex(bare, r"[^\pL\pN]", "").dictionary_encode()
-        return self.rows << 32 | forms.indices.to_numpy()[np.cumsum(self.is_open)[self.codes] - 1]
+        return arrays.owners(self.words.offsets) << 32 | forms.indices.to_numpy()[self.words.codes]
 
     def _skips(self) -> tuple[np.ndarray, np.ndarray]:
         """Edges from each mention of a word to its next one, unless they are neighbours anyway."""
@@ -138,12 +172,18 @@ class Tagger(NamedTuple):
         """Learn from texts with their spans."""
         kinds = sorted({span.kind for _, spans in examples for span in spans})
         tokens = Tokens(pa.array([text for text, _ in examples], pa.string()))
-        starts, ends = tokens.extents(np.arange(len(tokens.nodes)))
-        labels = np.zeros(len(starts), np.intp)
-        bounds = tokens.rows.searchsorted(np.arange(len(examples) + 1))
-        for (_, spans), own in zip(examples, map(slice, bounds[:-1], bounds[1:])):
-            for kind, start, end in spans:
-                labels[own][(starts[own] < end) & (ends[own] > start)] = kinds.index(kind) + 1
+
+        def label_nodes() -> np.ndarray:
+            starts, ends = tokens.extents(np.arange(len(tokens.nodes)))
+            labels = np.zeros(len(starts), np.intp)
+            bounds = tokens.rows.searchsorted(np.arange(len(examples) + 1))
+            for (_, spans), own in zip(examples, map(slice, bounds[:-1], bounds[1:])):
+                for kind, start, end in spans:
+                    labels[own][(starts[own] < end) & (ends[own] > start)] = kinds.index(kind) + 1
+            return labels
+
+        tokens.open_repeats(tokens.mentions[label_nodes() > 0])
+        labels = label_nodes()
 
         known, n_features = [], 0
         for values, slots in tokens.traits():
@@ -164,9 +204,12 @@ class Tagger(NamedTuple):
         """
         tokens = Tokens(strings)
         graph = tokens.graph(self.known)
-        labels = skip_chain.marginals(graph, self.potentials).argmax(axis=0)
         locally = skip_chain.marginals(graph._replace(edges=graph.edges[:1]), self.potentials)
-        has_evidence = np.isin(tokens.mentions, tokens.mentions[1 - locally[0] >= min_probability])
+        evident = tokens.mentions[1 - locally[0] >= min_probability]
+        if tokens.open_repeats(evident):
+            graph = tokens.graph(self.known)
+        labels = skip_chain.marginals(graph, self.potentials).argmax(axis=0)
+        has_evidence = np.isin(tokens.mentions, evident)
 
         opens = ~tokens.follows() | (np.diff(labels, prepend=0) != 0)
         inside = np.flatnonzero(labels)
@@ -184,7 +227,7 @@ class Tagger(NamedTuple):
 @cache
 def default_tagger() -> Tagger:
     """A tagger trained on the made-up texts of `pii_examples`."""
-    return Tagger.fit(annotated_examples())
+    return Tagger.fit(annotated_examples() + lower_case_examples())
 
 
 def train_tagger(annotated: DataFrame, max_examples: int = 2000) -> Tagger:

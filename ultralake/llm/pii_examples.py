@@ -93,6 +93,30 @@ def annotated_examples(count: int = 800, seed: int = 0) -> list[tuple[str, list[
     return [_example(random) for _ in range(count)]
 
 
+def lower_case_examples(count: int = 200, seed: int = 1) -> list[tuple[str, list[Span]]]:
+    """Such texts without capitals or digits in names and secrets, and cues that announce nothing.
+
+    A quarter spell their names in a script that has no case, with one character per syllable.
+    """
+    letters = str.maketrans(string.digits, "ghijklmnop")
+    uncased = {syllable: chr(0x4E00 + at) for at, syllable in enumerate(_SYLLABLES)}
+    examples = []
+    for number, (original, marked) in enumerate(annotated_examples(count, seed)):
+        text, spans, done = "", [], 0
+        for kind, start, end in marked:
+            value = original[start:end]
+            if kind in ("person", "secret"):
+                value = value.lower().translate(letters)
+            if kind == "person" and number % 4 == 0:
+                value = re.sub(r"\w\w", lambda syllable: uncased[syllable[0]], value)
+            text, done = text + original[done:start] + value, end
+            spans.append(Span(kind, len(text) - len(value), len(text)))
+        text += original[done:]
+        examples.append((text.lower() if number % 2 else text, spans))
+    cues = "The password is", "Her name is", "His name was"
+    return examples + [(f"{cue} {word} one.", []) for cue in cues for word in _FUNCTION_WORDS]
+
+
 def _example(random: Random) -> tuple[str, list[Span]]:
     def invented(most_syllables: int = 4) -> str:
         return "".join(random.choices(_SYLLABLES, k=random.randint(2, most_syllables)))
