@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, bag, table
+from tests.llm.support import ODD_ROWS, bag, prose, table
 from ultralake.llm import jobs
 from ultralake.llm.language_id import drop_unidentified, language_of, train_language_model
 
@@ -69,6 +69,18 @@ def test_odd_rows_can_be_learned_from_and_predicted(spark):
     assert all(0 <= row.score <= 1 for row in predicted)
 
 
+def test_copies_do_not_use_up_a_languages_share_of_the_sample(spark):
+    rows = [(number, prose(8, number), "aa" if number < 10 else "bb") for number in range(60)]
+
+    plain, copied = (
+        train_language_model(table(spark, rows + rows[:1] * copies, LABELLED), 40, steps=3)
+        for copies in (0, 5000)
+    )
+
+    assert copied.languages == ["aa", "bb"]
+    assert (copied.embeddings == plain.embeddings).all()
+
+
 def test_without_labels_everything_is_undetermined(spark):
     model = train_language_model(table(spark, [], LABELLED))
 

@@ -101,7 +101,8 @@ def train_language_model(
     """
     rows = labelled.select(texts.whole_text(), F.col("lang").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(rows.groupBy("lang").count().take(_MAX_LANGUAGES + 1))
+    distinct_texts = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    sizes = dict(distinct_texts.take(_MAX_LANGUAGES + 1))
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
     if not sizes:
