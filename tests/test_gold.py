@@ -4,7 +4,7 @@ from tests.support import cleaned_frame, result, tuples
 from ultralake import gold
 from ultralake.plans.cleaning import silver_rule_upgrade
 from ultralake.schemas import LABEL
-from ultralake.sources import tables
+from ultralake.sources import inputs, tables
 
 
 def test_a_later_class_adds_to_its_event_without_changing_what_the_marts_show(spark, warehouse):
@@ -30,3 +30,33 @@ def test_upgrading_the_cleaned_table_in_place_rebuilds_the_marts(spark, warehous
 
     assert changed.count() == 2
     assert tuples(gold.read_marts(warehouse), "athlete_country") == [("SWE",)]
+
+
+def test_the_marts_equal_the_join_of_the_stored_facts_and_dimensions(spark, warehouse):
+    rows = [
+        result(),
+        result(),
+        result(label="80km", km=80.0, performance="8:00:00 h"),
+        result(label="24h", km=None, type="time", performance="200 km"),
+        result(category=None),
+        result(gender=None, category="M"),
+        result(name="Moor Run", athlete_id=None),
+        result(name="Fell Run", event_id=None),
+        result(name="Zigzag", date=None, event_id="shared"),
+        result(name="Alp Run", event_id="shared"),
+        result(country=None, born=None, gender=None, category=None, athlete_id="shared"),
+        result(country="NOR", athlete_id="shared"),
+    ]
+
+    gold.rebuild(warehouse, cleaned_frame(spark, rows))
+
+    for kind, table in tables.MARTS.items():
+        assert tuples(warehouse.read(table)) == tuples(inputs.star(spark, warehouse).mart(kind))
+
+
+def test_a_stored_id_takes_far_less_room_than_its_64_digits(spark, warehouse, tmp_path):
+    rows = cleaned_frame(spark, [result(performance=str(n)) for n in range(5000)])
+
+    warehouse.replace(tables.FACTS, rows.coalesce(1))
+
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5000 * 45
