@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from ultralake.operators import sieve
+from ultralake.operators.relational import count_ids
 
 
 @pytest.fixture(params=[1, sieve.WORDS], ids=["crowded", "roomy"], autouse=True)
@@ -19,3 +20,10 @@ def test_every_repeat_is_caught_and_every_row_is_on_one_side(spark):
 
     assert sorted(caught + passed) == tuples(rows)
     assert min(passed) >= (40,)
+
+
+def test_ids_are_counted_exactly(spark):
+    ids = spark.range(500).union(spark.range(40)).selectExpr("string(nullif(id, 7)) AS id")
+
+    assert tuples(count_ids(ids, "id")) == [(499,)]
+    assert tuples(count_ids(ids.limit(0), "id")) == [(0,)]
