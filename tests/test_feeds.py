@@ -1,6 +1,7 @@
 """Streaming jobs follow a source that grows, or is replaced, between two runs."""
 
 from functools import partial
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,7 +27,7 @@ from ultralake.plans.catalog import JOBS
 from ultralake.session import side_by_side
 from ultralake.sources import tables
 from ultralake.sources.warehouse import Warehouse
-from ultralake.streaming import bronze
+from ultralake.streaming import bronze, feeds
 
 STREAM_JOBS = (
     "silver_results_stream",
@@ -94,3 +95,20 @@ def test_sketches_are_current_and_only_new_rows_are_read_for_them(spark, warehou
 
     assert figures == [(3, 2), (5, 3), (5, 3)]
     assert len(warehouse.increments(tables.YEARLY_SKETCHES)) == 2
+
+
+def test_the_four_outputs_are_rebuilt_side_by_side(spark, warehouse, monkeypatch):
+    all_started, follow = Barrier(4, timeout=30), feeds.follow
+
+    def follow_together(*arguments, **options):
+        all_started.wait()
+        follow(*arguments, **options)
+
+    monkeypatch.setattr(feeds, "follow", follow_together)
+    warehouse.create(tables.RAW_RESULTS)
+    bronze.append_archived(warehouse, raw_frame(spark, [record(country=c) for c in EARLY]), "early")
+    refresh.follow_raw_table(warehouse)
+    swedes = warehouse.read(tables.RAW_RESULTS).where("`Athlete country` = 'SWE'")
+    warehouse.replace(tables.RAW_RESULTS, swedes)
+
+    assert tuples(refresh.follow_raw_table(warehouse)) == [(2, 1, 2, 1, 1, 1, 2, 0, 0)]

@@ -23,6 +23,7 @@ from ultralake import gold, schemas
 from ultralake.operators.cleaning import LENIENT
 from ultralake.plans import sql
 from ultralake.plans.cleaning import silver_results_stream
+from ultralake.session import SPLIT_SIZE, SPLIT_WITHOUT_IDS
 from ultralake.sources import inputs, tables
 from ultralake.sources.warehouse import Warehouse, stream_parquet
 from ultralake.streaming import bronze, monitors, serving, silver
@@ -218,3 +219,15 @@ def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(arrive, tmp_p
     catch_up(arrive(schemas.RAW, EARLY), str(tmp_path / "table"), "raw", note)
 
     assert seen == ["true"]
+
+
+def test_batches_are_read_in_splits_that_fit_in_memory(spark, arrive, tmp_path):
+    seen = []
+
+    def note(batch, _):
+        seen.append(batch.sparkSession.conf.get(SPLIT_SIZE))
+
+    catch_up(arrive(schemas.RAW, EARLY), str(tmp_path / "table"), "raw", note)
+
+    assert seen == [str(SPLIT_WITHOUT_IDS)]
+    assert spark.conf.get(SPLIT_SIZE, None) is None
