@@ -32,5 +32,11 @@ def result_identity() -> dict[str, Column]:
     return {**own, "profile": _joined("athlete_id").alias("profile")}
 
 
+@cache
+def result_hash() -> Column:
+    """Eight bytes that all copies of a result share. The date, costly to read, is left out."""
+    return F.xxhash64(*[part for name, part in result_identity().items() if name != "event_date"])
+
+
 def _joined(name: str) -> Column:
     return F.concat_ws(SEPARATOR, *[F.col(part).cast("string") for part in ID_PARTS[name]])

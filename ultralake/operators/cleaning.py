@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from ultralake import schemas
 from ultralake.functions import attributes, dates, measures
-from ultralake.functions.keys import IDENTIFYING_COLUMNS, derived_id, result_identity
+from ultralake.functions.keys import IDENTIFYING_COLUMNS, derived_id, result_hash, result_identity
+from ultralake.operators import sieve
 from ultralake.functions.text import column_name
 from ultralake.operators.relational import where_derived
 from ultralake.schemas import LABEL, SPEED
+from ultralake.session import small_splits
+from ultralake.sources import scratch
 
 
 @dataclass(frozen=True)
@@ -204,6 +207,16 @@ def rejection_reason(rules: Rules = CURRENT) -> Column:
     return F.coalesce(*[F.when(applies, name) for name, applies in reasons.items()])
 
 
+def split_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The interpreted rows that may share their result with another, and those that do not.
+
+    The rows are read once at this call, to count their hashes. Neither part needs a shuffle.
+    """
+    with small_splits(rows.sparkSession):
+        repeats = scratch.stage(sieve.of_repeats(rows, result_hash()), "repeated-results")
+    return sieve.split(rows, result_hash(), repeats)
+
+
 def keep_one_copy(rows: DataFrame) -> DataFrame:
     """One whole row per result, that is per event, profile and performance text.
 

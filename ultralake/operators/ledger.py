@@ -15,7 +15,28 @@ def load_ledger(raw: DataFrame, landed: DataFrame) -> DataFrame:
     `raw` is the raw table with its origins; archived rows name no file. A new result is credited to
     the first file that brought it, by arrival and then by id, whatever the order of loading.
     """
-    judged = cleaning.with_ids(cleaning.interpret(raw))
+    suspects, singles = cleaning.split_copies(cleaning.interpret(raw))
+    counts = _count_suspects(suspects)
+    counts = counts.unionByName(_count_singles(singles), allowMissingColumns=True)
+    counts = counts.groupBy("file_id").agg(*[total(n).alias(n) for n in counts.columns[1:]])
+    repeated = F.expr("total_records - rejected_records - known_records - new_results")
+    counts = counts.withColumn("repeated_records", repeated)
+    return landed.join(counts, "file_id", "left").fillna(0, counts.columns[1:])
+
+
+def _count_singles(rows: DataFrame) -> DataFrame:
+    """Per file, its records that have no copy anywhere: each is either rejected or new."""
+    of_files = rows.where(F.col("file_name").isNotNull())
+    return of_files.groupBy(F.col("delivery_id").alias("file_id")).agg(
+        row_count("total_records"),
+        F.count_if(~cleaning.is_valid()).alias("rejected_records"),
+        F.count_if(cleaning.is_valid()).alias("new_results"),
+    )
+
+
+def _count_suspects(rows: DataFrame) -> DataFrame:
+    """Per file, its records that may have copies, all of which are among `rows`."""
+    judged = cleaning.with_ids(rows)
     file = F.struct("landed_at", F.col("delivery_id").alias("file_id"))
     copies = judged.groupBy(
         F.when(F.col("file_name").isNotNull(), file).alias("file"),
@@ -26,12 +47,9 @@ def load_ledger(raw: DataFrame, landed: DataFrame) -> DataFrame:
     results = lookup(copies, ["result_id"], is_known, first)
 
     of_files = copies.where(F.col("file").isNotNull()).join(results, "result_id", "left")
-    counts = of_files.groupBy("file.file_id").agg(
+    return of_files.groupBy("file.file_id").agg(
         total("records").alias("total_records"),
         total(F.when(F.isnull("result_id"), F.col("records"))).alias("rejected_records"),
         total(F.when(F.col("is_known"), F.col("records"))).alias("known_records"),
         F.count_if(~F.col("is_known") & (F.col("file") == F.col("first"))).alias("new_results"),
     )
-    repeated = F.expr("total_records - rejected_records - known_records - new_results")
-    counts = counts.withColumn("repeated_records", repeated)
-    return landed.join(counts, "file_id", "left").fillna(0, counts.columns[1:])
