@@ -1,10 +1,12 @@
 """A sieve may catch too much, but it never misses, loses or repeats a row."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
-from ultralake.operators import sieve
+from tests.support import raw_frame, record, result, tuples
+from ultralake.operators import cleaning, sieve
 from ultralake.operators.relational import count_ids
 
 
@@ -27,3 +29,12 @@ def test_ids_are_counted_exactly(spark):
 
     assert tuples(count_ids(ids, "id")) == [(499,)]
     assert tuples(count_ids(ids.limit(0), "id")) == [(0,)]
+
+
+def test_cleaning_merges_only_true_copies_and_prefers_a_valid_one(spark):
+    rows = [record(), record(label="6d"), record(dates="07.01.2018"), record(country="NOR")]
+    next_day = result(dates="07.01.2018", date=date(2018, 1, 7))
+
+    cleaned = cleaning.clean_results(raw_frame(spark, rows + [record(country="XXX")] * 2))
+
+    assert tuples(cleaned) == tuples([result(), next_day, result(country="NOR")])

@@ -6,6 +6,7 @@ from ultralake import schemas
 from ultralake.operators import cleaning, cleaning_audits
 from ultralake.operators.cleaning import COMPLETE, LENIENT
 from ultralake.schemas import LABEL, SPEED
+from ultralake.session import SPLIT_WITH_IDS, small_splits
 from ultralake.sources import inputs, tables
 from ultralake.sources.inputs import Source
 from ultralake.sources.warehouse import Warehouse
@@ -15,7 +16,8 @@ from ultralake.streaming import feeds, silver
 def silver_results(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Clean the raw table under the current rules and store each valid result once."""
     results = cleaning.clean_results(inputs.raw_results(spark, source))
-    return Warehouse(spark, location).replace(tables.RESULTS, results)
+    with small_splits(spark):
+        return Warehouse(spark, location).replace(tables.RESULTS, results)
 
 
 def silver_results_stream(
@@ -67,5 +69,6 @@ def silver_rule_upgrade(
 ) -> DataFrame:
     """Store a cleaned table anew under the current rules; list the ids that change or vanish."""
     stored = inputs.stored_results(spark, source)
-    Warehouse(spark, location).replace(tables.RESULTS, cleaning.clean_results(stored))
+    with small_splits(spark, SPLIT_WITH_IDS):
+        Warehouse(spark, location).replace(tables.RESULTS, cleaning.clean_results(stored))
     return cleaning_audits.changed_ids(stored)
