@@ -111,3 +111,10 @@ def test_new_results_are_compared_only_with_the_partitions_of_their_dates(spark,
 
     assert re.search(r"PartitionFilters: \[.*part#\d+ = p2018", plan_of(unseen))
     assert tuples(unseen, "athlete_country") == [("NOR",)]
+
+
+def test_the_audit_of_copies_needs_no_shuffled_join_however_many_there_are(spark, sample):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        used = operators(JOBS["merged_result_audit"](spark, sample))
+
+    assert [name for name in used if name.endswith("Join")] == ["BroadcastHashJoin"]

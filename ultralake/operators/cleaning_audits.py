@@ -11,13 +11,7 @@ from ultralake.functions.keys import result_identity
 from ultralake.functions.text import matches
 from ultralake.operators import cleaning
 from ultralake.operators.cleaning import COMPLETE, CURRENT, LENIENT, RECOVERING, Rules
-from ultralake.operators.relational import (
-    largest,
-    lookup,
-    one_row_each,
-    union_labelled,
-    where_derived,
-)
+from ultralake.operators.relational import largest, one_row_each, union_labelled, where_derived
 from ultralake.schemas import IDS, LABEL, SPEED
 from ultralake.sources import scratch
 
@@ -86,9 +80,8 @@ def merged_results(raw: DataFrame) -> DataFrame:
 
     A count of 8-byte hashes first rules out the great majority that were delivered only once.
     """
-    rows = cleaning.interpret(raw).withColumn("hash", F.xxhash64(*result_identity().values()))
-    repeated = lookup(rows, ["hash"], row_count("rows")).where(F.col("rows") > 1)
-    suspects = where_derived(rows.join(repeated, "hash"), cleaning.is_valid())
+    suspects, _ = cleaning.split_copies(cleaning.interpret(raw))
+    suspects = where_derived(suspects, cleaning.is_valid())
     traits = {"delivery_id": "deliveries", "athlete_club": "clubs", LABEL: "labels"}
     return (
         cleaning.with_ids(suspects)
