@@ -1,7 +1,18 @@
 """Limits on a session's settings hold only as long as some block needs them."""
 
+import pytest
+
 from tests.support import settings
-from ultralake.session import SPLIT_SIZE, at_most, small_splits
+from ultralake.session import (
+    INITIAL_PARTITIONS,
+    MERGED_SIZE,
+    MOST_MERGED,
+    PARTITIONS,
+    SPLIT_SIZE,
+    at_most,
+    small_shuffles,
+    small_splits,
+)
 
 
 def test_limits_may_end_in_any_order(spark):
@@ -21,3 +32,16 @@ def test_a_smaller_split_size_of_the_session_stays(spark):
         with small_splits(spark):
             assert spark.conf.get(SPLIT_SIZE) == "1MB"
         assert spark.conf.get(SPLIT_SIZE) == "1MB"
+
+
+@pytest.mark.parametrize("setting", [PARTITIONS, INITIAL_PARTITIONS])
+@pytest.mark.parametrize("own, held", [("2", "30"), ("50", "50")])
+def test_a_shuffle_gets_at_least_the_partitions_of_its_input(spark, setting, own, held):
+    tables = spark.range(100, numPartitions=20), spark.range(100, numPartitions=10)
+
+    with settings(spark, {setting: own}):
+        with small_shuffles(*tables):
+            assert spark.conf.get(setting) == held
+            assert spark.conf.get(MERGED_SIZE) == str(MOST_MERGED)
+        assert spark.conf.get(setting) == own
+        assert spark.conf.get(MERGED_SIZE, None) is None

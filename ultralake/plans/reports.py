@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ultralake.operators import cleaning, placings, reports, series, sketches
 from ultralake.schemas import SPEED
-from ultralake.sources import inputs, tables
+from ultralake.session import small_shuffles, small_splits
+from ultralake.sources import inputs, scratch, tables
 from ultralake.sources.inputs import Source
 from ultralake.sources.warehouse import Warehouse
 from ultralake.streaming import feeds, monitors
@@ -40,8 +41,11 @@ def top_events(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
 def top_events_from_raw(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """Find the races with the most valid finishers straight from the raw table."""
     needed = *reports.RACE, "year_of_event", SPEED
-    results = cleaning.clean_results(inputs.raw_results(spark, source), columns=needed)
-    return reports.top_events(results, k)
+    raw = inputs.raw_results(spark, source)
+    results = cleaning.clean_results(raw, columns=needed)
+    # Tasks are sized when a plan runs, so it has to run inside the block.
+    with small_splits(spark), small_shuffles(raw):
+        return scratch.checkpoint(reports.top_events(results, k))
 
 
 def speed_by_gender(spark: SparkSession, source: Source) -> DataFrame:
