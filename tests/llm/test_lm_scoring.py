@@ -1,3 +1,5 @@
+import tracemalloc
+from base64 import b64encode
 from collections import Counter
 from itertools import product
 from math import log10
@@ -19,6 +21,20 @@ def model(spark):
     return context_mixing.train_mixing_model(table(spark, rows), table_bits=18)
 
 
+def noise(count: int) -> list[str]:
+    # Made up for the test: random texts of 4,000 bytes, in which hardly a window repeats.
+    return [b64encode(Random(number).randbytes(3000)).decode() for number in range(count)]
+
+
+def traced(action):
+    """The result of the action, and the most bytes that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_baseline_equals_plain_counting_for_common_and_rare_words(spark):
     rows = [(number, prose(50, number, vocabulary=900)) for number in range(40)] + ODD_ROWS
 
@@ -99,6 +115,54 @@ def test_mixer_adapts_within_a_text_but_not_across_texts(model):
     assert once == again == pytest.approx(model.bits(pa.array([strange.upper()]))[0])
 
 
+def test_coding_a_full_slice_takes_a_few_times_its_bytes(model):
+    some = [prose(400, number, vocabulary=200) for number in range(50)]
+    copies = context_mixing.SLICE_BYTES // len("".join(some))
+    strings = pa.array(some * copies)
+
+    bits, peak = traced(lambda: model.bits(strings))
+
+    assert peak < 10 * context_mixing.SLICE_BYTES
+    assert bits.tolist() == model.bits(pa.array(some)).tolist() * copies
+
+
+def test_memory_for_varied_text_does_not_follow_its_amount(model):
+    few, many = pa.array(noise(60)), pa.array(noise(300))
+
+    _, small = traced(lambda: model.bits(few))
+    _, large = traced(lambda: model.bits(many))
+
+    assert large < 1.5 * small
+
+
+def test_varied_texts_cost_the_same_together_and_alone(spark):
+    strings = [*noise(80), "", "".join(noise(70)), "the end"]
+    training = table(spark, [(1, prose(2000, 1))])
+    whole, parted = (context_mixing.train_mixing_model(training, table_bits=n) for n in (23, 10))
+
+    def report(part, bits):
+        return pa.record_batch({"doc_id": part["doc_id"], "bits": bits})
+
+    rows = table(spark, enumerate(strings)).coalesce(1)
+    coded = context_mixing.code_texts(rows, parted, report, "doc_id long, bits double")
+
+    alone = [whole.bits(pa.array([text]))[0] for text in strings]
+    assert [row.bits for row in sorted(coded.collect())] == pytest.approx(alone, rel=1e-9)
+
+
+def test_every_byte_of_varied_text_is_counted(spark):
+    strings = noise(150)
+    rows = table(spark, enumerate(strings)).coalesce(1)
+
+    model = context_mixing.train_mixing_model(rows, (0, 4), table_bits=0)
+
+    halves = Counter(byte >> 4 for text in strings for byte in text.lower().encode() + b"\xff")
+    sums = [F.sum(F.col("counts")[half]) for half in range(16)]
+    for order in model.orders:
+        first_halves = model.others.where(f"context & 15 = {order}")
+        assert list(first_halves.select(sums).first()) == [halves[half] for half in range(16)]
+
+
 def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(spark):
     rows = table(spark, [(1, "two words"), (2, None)])
 

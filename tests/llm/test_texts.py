@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, bag, table
-from ultralake.llm import corpus, texts
+from ultralake.llm import arrays, corpus, texts
 
 
 @settings(deadline=None)
@@ -55,3 +55,25 @@ def test_verdicts_find_their_rows_although_ids_repeat_or_are_null(spark):
     assert chosen.columns == others.columns == documents.columns
     assert bag(chosen, "doc_id", "text") == {(1, "a"): 1, (None, None): 1}
     assert bag(others, "doc_id", "text") == {(1, "b"): 1, (None, "a"): 1}
+
+
+def test_gathered_slices_do_not_depend_on_the_size_of_batches():
+    rows = pa.table({"text": ["x" * (number % 7) for number in range(25_000)]})
+    expected = list(texts.slices(rows.to_batches(10_000), 7000))
+
+    for size in (333, 10_000, 25_000):
+        assert list(texts.gathered_slices(rows.to_batches(size), 7000)) == expected
+    assert list(texts.gathered_slices([expected[0][:0]], 7000)) == []
+
+
+def test_numbering_equals_that_of_a_dictionary():
+    random = np.random.default_rng(0)
+    pool = np.append(random.integers(-(2**63), 2**63, 50_000), [0, -1, -(2**63), 2**63 - 1])
+    numbering, plain = arrays.Numbering(pool[:0]), {}
+
+    for size in (0, 1, 2, 40, 9000, 300_000, 0):
+        assert numbering.find(pool).tolist() == [plain.get(value, -1) for value in pool.tolist()]
+        values = random.choice(pool, size)
+        expected = [plain.setdefault(value, len(plain)) for value in values.tolist()]
+        assert numbering.number(values).tolist() == expected
+    assert numbering.values.tolist() == list(plain)

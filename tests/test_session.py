@@ -1,15 +1,18 @@
 """Limits on a session's settings hold only as long as some block needs them."""
 
+import pyarrow as pa
 import pytest
 
 from tests.support import settings
 from ultralake.session import (
+    BATCH_SIZE,
     INITIAL_PARTITIONS,
     MERGED_SIZE,
     MOST_MERGED,
     PARTITIONS,
     SPLIT_SIZE,
     at_most,
+    small_batches,
     small_shuffles,
     small_splits,
 )
@@ -45,3 +48,19 @@ def test_a_shuffle_gets_at_least_the_partitions_of_its_input(spark, setting, own
             assert spark.conf.get(MERGED_SIZE) == str(MOST_MERGED)
         assert spark.conf.get(setting) == own
         assert spark.conf.get(MERGED_SIZE, None) is None
+
+
+def test_small_batches_bring_python_all_rows_a_megabyte_at_a_time(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [len(batch)], "size": [batch.nbytes]})
+
+    rows = spark.range(2000, numPartitions=1).selectExpr("repeat('x', 4000) AS text")
+    before = spark.conf.get(BATCH_SIZE)
+
+    with small_batches(spark):
+        batches = rows.mapInArrow(measure, "rows long, size long").collect()
+
+    assert sum(batch.rows for batch in batches) == 2000
+    assert max(batch.size for batch in batches) < 1.1 * 2**20
+    assert spark.conf.get(BATCH_SIZE) == before

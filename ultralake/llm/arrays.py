@@ -1,8 +1,12 @@
 """NumPy idioms for ragged data: flat values, and offsets at which each segment starts and ends."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
+_VALUES_AT_ONCE = 1 << 17
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit hash of each integer, without collisions (the SplitMix64 step)."""
@@ -74,3 +78,73 @@ def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np
     offsets = np.frombuffer(offset_buffer, np.int64, len(blobs) + 1, 8 * blobs.offset)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+class Numbering:
+    """Numbers distinct 64-bit integers, its `values`, in the order in which they first come.
+
+    Unlike Arrow's dictionary encoding, it goes on from call to call and takes little memory.
+    """
+
+    def __init__(self, distinct: np.ndarray):
+        self.values, self._slots = distinct[:0], np.full(2, -1, np.int32)
+        self._append(distinct)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The number of each value, or -1 if it has none."""
+        return _in_steps(self._find, values)
+
+    def number(self, values: np.ndarray) -> np.ndarray:
+        """The number of each value. New values get the next ones."""
+        return _in_steps(self._number, values)
+
+    def _number(self, values: np.ndarray) -> np.ndarray:
+        numbers = self._find(values)
+        new = np.flatnonzero(numbers < 0)
+        encoded = pa.array(values[new]).dictionary_encode()
+        numbers[new] = len(self.values) + encoded.indices.to_numpy()
+        self._append(encoded.dictionary.to_numpy())
+        return numbers
+
+    def _find(self, values: np.ndarray) -> np.ndarray:
+        slots = self._first_slots(values)
+        numbers = self._slots.take(slots)
+        if not len(self.values):
+            return numbers
+        left = np.flatnonzero((self.values.take(numbers) != values) & (numbers >= 0))
+        while len(left):
+            slots[left] += 1
+            numbers[left] = found = self._slots.take(slots[left], mode="wrap")
+            left = left[(self.values.take(found) != values[left]) & (found >= 0)]
+        return numbers
+
+    def _append(self, distinct: np.ndarray) -> None:
+        numbers = len(self.values) + np.arange(len(distinct))
+        self.values = np.append(self.values, distinct)
+        if 3 * len(self.values) > len(self._slots):
+            self._slots = np.full(4 << len(self.values).bit_length(), -1, np.int32)
+            numbers = np.arange(len(self.values))
+        slots = self._first_slots(self.values[numbers])
+        while len(numbers):
+            free = self._slots[slots] < 0
+            self._slots[slots[free]] = numbers[free]
+            left = self._slots[slots] != numbers
+            numbers, slots = numbers[left], (slots[left] + 1) % len(self._slots)
+
+    def _first_slots(self, values: np.ndarray) -> np.ndarray:
+        hashes = values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        hashes >>= np.uint64(65 - len(self._slots).bit_length())
+        return hashes.view(np.int64)
+
+
+def _in_steps(numbers_of: Callable[[np.ndarray], np.ndarray], values: np.ndarray) -> np.ndarray:
+    flat, numbers = values.ravel(), np.empty(values.size, np.int32)
+    for start in range(0, len(flat), _VALUES_AT_ONCE):
+        numbers[start : start + _VALUES_AT_ONCE] = numbers_of(flat[start : start + _VALUES_AT_ONCE])
+    return numbers.reshape(values.shape)
+
+
+def release_unused() -> None:
+    """Give freed memory back. Arrow and NumPy each keep theirs, so their peaks would add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

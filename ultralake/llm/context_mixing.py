@@ -23,11 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ultralake.llm import arrays, texts
+from ultralake.session import small_batches
 from ultralake.sources import scratch
 
 END = 0xFF  # follows every text; no byte of UTF-8 has this value
 # Contexts are looked up once per slice however often they occur, so larger slices save work.
 SLICE_BYTES = 5 << 20
+# Memory follows the distinct windows, so a slice of very varied text is taken in several runs.
+_WINDOWS_PER_RUN = 1 << 18
+# A row that holds a slice fills a Parquet page; by default a hundred would be buffered for one.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
+# A task hands its counts over after so many bytes at the latest, before 32 bits can overflow.
+_BYTES_PER_COUNT = 1 << 30
 _PRIOR = np.float32(0.4)
 _CONFIDENCE_LEVELS = 6
 _GATES = 8 * _CONFIDENCE_LEVELS
@@ -59,9 +66,9 @@ class MixingModel(NamedTuple):
 
     def find(self, windows: np.ndarray) -> np.ndarray:
         """Per order, window and half byte, the position of its context."""
-        wanted = _contexts_of(windows, self.orders)
-        positions = pc.index_in(wanted.ravel(), pa.array(self.contexts))
-        return positions.fill_null(len(self.contexts)).to_numpy().reshape(wanted.shape)
+        positions = arrays.Numbering(self.contexts).find(_contexts_of(windows, self.orders))
+        positions[positions < 0] = len(self.contexts)
+        return positions
 
     def mix(self, counters: np.ndarray, bits: np.ndarray, own: int = 0) -> "Mixed":
         """Predict bits from the counters of their true values, which include them `own` times."""
@@ -81,7 +88,12 @@ class MixingModel(NamedTuple):
         """The code length of each string and its end."""
         if self.others is not None:
             raise ValueError("Some counts of this model are on the cluster; use code_texts")
-        windows, codes, offsets = _windows(strings, max(self.orders))
+        lengths = np.zeros(len(strings))
+        for run in _runs(strings, max(self.orders)):
+            lengths[run.rows] = self._code(run.windows, run.codes, run.offsets)
+        return lengths
+
+    def _code(self, windows: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         positions = self.find(windows)
         # Per distinct window and bit: the logit, then the inputs. A last row pads short blocks.
         table = np.zeros((len(windows) + 1, 8, len(self.orders) + 1), np.float32)
@@ -91,9 +103,9 @@ class MixingModel(NamedTuple):
             mixed = self.mix(*counters_of(some, positions[:, start : start + len(some)]))
             np.stack([mixed.logits, *mixed.inputs], axis=-1, out=table[start : start + len(some)])
 
-        lengths = np.zeros(len(strings))
+        lengths = np.zeros(len(offsets) - 1)
         longest_first = np.argsort(-np.diff(offsets))
-        for start in range(0, len(strings), _TEXTS_AT_ONCE):
+        for start in range(0, len(lengths), _TEXTS_AT_ONCE):
             rows = longest_first[start : start + _TEXTS_AT_ONCE]
             lengths[rows] = _code_adaptively(table, codes, offsets[rows], offsets[rows + 1])
         return lengths
@@ -109,6 +121,15 @@ class Mixed(NamedTuple):
     logits: np.ndarray
 
 
+class _Run(NamedTuple):
+    """Consecutive texts, so that work on a window is done once however often it occurs."""
+
+    rows: slice
+    windows: np.ndarray  # distinct, in the order in which they first occur
+    codes: np.ndarray  # of each byte and end in the windows
+    offsets: np.ndarray  # of each text in the codes
+
+
 def train_mixing_model(
     documents: DataFrame, orders: Sequence[int] = (1, 2, 3, 4), table_bits: int = 23
 ) -> MixingModel:
@@ -125,10 +146,11 @@ def train_mixing_model(
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner, seen = _Learner(orders), 0
-        for part in texts.slices(batches, SLICE_BYTES):
-            if len(learner.model.contexts) > capacity:
-                yield learner.hand_over_counts()
-            seen += learner.read(part["text"])
+        for part in texts.gathered_slices(batches, SLICE_BYTES):
+            for windows, repeats in map(_tally, _runs(part["text"], max(orders))):
+                if len(learner.model.contexts) > capacity or learner.counted > _BYTES_PER_COUNT:
+                    yield learner.hand_over_counts()
+                seen += learner.read(windows, repeats)
         if seen:
             yield learner.hand_over_counts()
             yield learner.mixer(seen)
@@ -136,7 +158,8 @@ def train_mixing_model(
     learned = documents.select(texts.whole_text()).mapInArrow(
         learn, "context long, place long, count long, value double"
     )
-    learned = scratch.stage(learned, "learned")
+    with small_batches(documents.sparkSession):
+        learned = scratch.stage(learned, "learned")
 
     parameters = np.zeros(len(orders) * _GATES + 8 * _MAP_STEPS, np.float32)
     mixers = learned.where(F.col("context").isNull()).groupBy("place")
@@ -169,35 +192,27 @@ def code_texts(
     shared = rows.sparkSession.sparkContext.broadcast(tuple(model._replace(others=None)))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in texts.slices(batches, SLICE_BYTES):
+        for part in texts.gathered_slices(batches, SLICE_BYTES):
             yield report(part, MixingModel(*shared.value).bits(part["text"]))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in texts.slices(batches, SLICE_BYTES):
-            known = MixingModel(*shared.value)
-            windows, _, _ = _windows(part["text"], max(known.orders))
-            contexts = pc.unique(_contexts_of(windows, known.orders).ravel())
-            wanted = contexts.filter(pc.invert(pc.is_in(contexts, pa.array(known.contexts))))
-            wanted = pa.ListArray.from_arrays([0, len(wanted)], wanted)
-            yield pa.record_batch({"rows": [_packed(part)], "wanted": wanted})
+        for part in texts.gathered_slices(batches, SLICE_BYTES):
+            yield from _questions(part, MixingModel(*shared.value))
 
     def code_with_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed, found in zip(batch["rows"], batch["found"]):
-                known = MixingModel(*shared.value)
-                if found.is_valid:
-                    contexts, counts = found.values.flatten()
-                    known = known._replace(
-                        contexts=np.concatenate([contexts.to_numpy(), known.contexts]),
-                        counts=np.concatenate([_counters(counts), known.counts]),
-                    )
+                arrays.release_unused()
                 part = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
-                yield report(part, known.bits(part["text"]))
+                bits = _with_answers(MixingModel(*shared.value), found).bits(part["text"])
+                yield report(part, bits)
 
     if model.others is None:
         return rows.mapInArrow(code, schema)
     slices = rows.mapInArrow(ask, "rows binary, wanted array<long>")
-    slices = scratch.stage(slices.withColumn("slice", F.monotonically_increasing_id()), "slices")
+    slices = slices.withColumn("slice", F.monotonically_increasing_id())
+    with small_batches(rows.sparkSession):
+        slices = scratch.stage(slices, "slices", **_LARGE_ROWS)
     wanted = slices.select("slice", F.explode("wanted").alias("context"))
     found = wanted.join(model.others.hint("merge"), "context").groupBy("slice")
     found = found.agg(F.collect_list(F.struct("context", "counts")).alias("found"))
@@ -225,6 +240,26 @@ def _counters(counts: pa.Array) -> np.ndarray:
     return tree.ravel()
 
 
+def _questions(part: pa.RecordBatch, known: MixingModel) -> Iterator[pa.RecordBatch]:
+    """Per run of a slice, its packed `rows` and the `wanted` contexts that are not at hand."""
+    at_hand = arrays.Numbering(known.contexts)
+    for run in _runs(part["text"], max(known.orders)):
+        contexts = _contexts_of(run.windows, known.orders)
+        wanted = pc.unique(contexts[at_hand.find(contexts) < 0])
+        wanted = pa.ListArray.from_arrays([0, len(wanted)], wanted)
+        yield pa.record_batch({"rows": [_packed(part[run.rows])], "wanted": wanted})
+
+
+def _with_answers(known: MixingModel, found: pa.ListScalar) -> MixingModel:
+    if not found.is_valid:
+        return known
+    contexts, counts = found.values.flatten()
+    return known._replace(
+        contexts=np.concatenate([contexts.to_numpy(), known.contexts]),
+        counts=np.concatenate([_counters(counts), known.counts]),
+    )
+
+
 def _packed(part: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -239,27 +274,27 @@ class _Learner:
     def __init__(self, orders: Sequence[int]):
         weights = np.full((len(orders), _GATES), 1 / len(orders), np.float32)
         refinement = np.zeros(8 * _MAP_STEPS, np.float32)
-        contexts, counts = np.empty(0, np.int64), np.empty(0)
-        self.model = MixingModel(orders, contexts, counts, weights, refinement)
+        contexts, counts = np.empty(0, np.int64), np.empty(0, np.uint32)
+        self.model, self.counted = MixingModel(orders, contexts, counts, weights, refinement), 0
         self._parameters = [*self.model.weights, self.model.refinement]
         self._squares = [np.ones(len(values)) for values in self._parameters]
 
-    def read(self, strings: pa.Array) -> int:
-        """Count a slice and learn from it; return its number of bytes."""
-        windows, codes, _ = _windows(strings, max(self.model.orders))
+    def read(self, windows: np.ndarray, repeats: np.ndarray) -> int:
+        """Count distinct windows and learn from them; return the number of bytes they stand for."""
         positions = self._make_room(windows)
-        repeats = np.bincount(codes).astype(np.float64)[:, None]
         steps = max(len(windows) // _WINDOWS_AT_ONCE, min(len(windows), 32))
-        batches = []
         for step in range(steps):
-            counters, bits = counters_of(windows[step::steps], positions[:, step::steps])
-            added = np.broadcast_to(repeats[step::steps], counters.shape)
+            counters, _ = counters_of(windows[step::steps], positions[:, step::steps])
+            added = np.broadcast_to(repeats[step::steps, None].astype(np.uint32), counters.shape)
             np.add.at(self.model.counts, counters.ravel(), added.ravel())
-            batches.append((counters.astype(np.int32), bits.astype(np.int8), repeats[step::steps]))
-        for counters, bits, times in batches:
+        for step in range(steps):
+            counters, bits = counters_of(windows[step::steps], positions[:, step::steps])
+            times = repeats[step::steps, None].astype(np.float64)
             # A bit is taken out of its own counts, or the mixer would trust rare contexts too much.
             self._descend(self.model.mix(counters, bits, own=1), times)
-        return len(codes)
+        size = int(repeats.sum())
+        self.counted += size
+        return size
 
     def hand_over_counts(self) -> pa.RecordBatch:
         """The `count` of each half byte (`place`) in each `context`. Counting then starts anew."""
@@ -271,7 +306,8 @@ class _Learner:
             "count": counts[owners, halves].astype(np.int64),
             "value": pa.nulls(len(owners), pa.float64()),
         }
-        self.model = self.model._replace(contexts=np.empty(0, np.int64), counts=np.empty(0))
+        contexts, counts = np.empty(0, np.int64), np.empty(0, np.uint32)
+        self.model, self.counted = self.model._replace(contexts=contexts, counts=counts), 0
         return pa.record_batch(rows)
 
     def mixer(self, seen: int) -> pa.RecordBatch:
@@ -288,11 +324,11 @@ class _Learner:
     def _make_room(self, windows: np.ndarray) -> np.ndarray:
         """Give the new contexts of these windows counters; return the positions of all of them."""
         old, wanted = self.model.contexts, _contexts_of(windows, self.model.orders)
-        encoded = pa.array(np.append(old, wanted)).dictionary_encode()
-        contexts = encoded.dictionary.to_numpy()
+        numbering = arrays.Numbering(old)
+        positions, contexts = numbering.number(wanted), numbering.values
         counts = np.pad(self.model.counts, (0, _WIDTH * (len(contexts) - len(old))))
         self.model = self.model._replace(contexts=contexts, counts=counts)
-        return encoded.indices.to_numpy()[len(old) :].reshape(wanted.shape)
+        return positions
 
     def _descend(self, mixed: Mixed, times: np.ndarray) -> None:
         errors = times * _miss_probability(mixed.logits)
@@ -307,20 +343,51 @@ def _miss_probability(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(logits, 60)))
 
 
-def _windows(strings: pa.Array, history: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte below those before it, as one integer: distinct values, codes and text offsets."""
+def _runs(strings: pa.Array, history: int) -> Iterator[_Run]:
+    """The strings in runs of at most `_WINDOWS_PER_RUN` windows, plus those of the last one begun.
+
+    A window takes eight times the room of its byte, so only a few strings are spelled out at once.
+    """
+    offsets = arrays.offsets_of(pc.binary_length(strings).to_numpy() + 1)
+    codes = np.empty(offsets[-1], np.int32)
+
+    def run(start: int, end: int, windows: np.ndarray) -> _Run:
+        own = offsets[start : end + 1]
+        return _Run(slice(start, end), windows, codes[own[0] : own[-1]], own - own[0])
+
+    first, distinct = 0, arrays.Numbering(np.empty(0, np.uint64))
+    for start, end in texts.slice_bounds(strings, _WINDOWS_PER_RUN):
+        before, windows = distinct.values, _windows(strings[start:end], history)
+        numbers = distinct.number(windows)
+        if len(distinct.values) > _WINDOWS_PER_RUN and start > first:
+            yield run(first, start, before)
+            first, distinct = start, arrays.Numbering(before[:0])
+            numbers = distinct.number(windows)
+        codes[offsets[start] : offsets[end]] = numbers
+    if len(strings):
+        yield run(first, len(strings), distinct.values)
+
+
+def _tally(run: _Run) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows, and how often each occurs."""
+    repeats = np.zeros(len(run.windows), np.int64)
+    for start in range(0, len(run.codes), _WINDOWS_PER_RUN):
+        np.add.at(repeats, run.codes[start : start + _WINDOWS_PER_RUN], 1)
+    return run.windows, repeats
+
+
+def _windows(strings: pa.Array, history: int) -> np.ndarray:
+    """Every byte and end below the bytes before it, as one integer."""
     data, offsets = arrays.from_blobs(pc.ascii_lower(strings), np.uint8)
     # Eight end marks between texts: one is predicted, and seven are the next text's history.
     padded = np.insert(data, np.repeat(offsets, 8), END)
     overlapping = np.ndarray(len(padded) - 7, ">u8", padded, strides=1)
-    sizes = np.diff(offsets) + 1
     is_predicted = np.ones(len(overlapping), bool)
     is_predicted[0] = is_predicted[-7:] = False
     gaps = offsets[1:-1] + 8 * np.arange(len(strings) - 1) + 2
     is_predicted[gaps[:, None] + np.arange(7)] = False
     windows = overlapping & np.uint64((1 << 8 * (history + 1)) - 1)
-    encoded = pa.array(windows[is_predicted]).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), arrays.offsets_of(sizes)
+    return windows[is_predicted]
 
 
 def _contexts_of(windows: np.ndarray, orders: Sequence[int]) -> np.ndarray:

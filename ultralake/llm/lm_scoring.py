@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ultralake.llm import arrays, texts
 from ultralake.llm.context_mixing import SLICE_BYTES, MixingModel, code_texts, train_mixing_model
+from ultralake.session import small_batches
 from ultralake.sources import scratch
 
 SMOOTHING = 0.1
@@ -39,11 +40,13 @@ def score_documents(
         ), texts.whole_text()
     )
     training = rows.where(~F.col("held_out"))
-    vocabulary = scratch.stage(count_words(training), "vocabulary")
+    with small_batches(documents.sparkSession):
+        vocabulary = scratch.stage(count_words(training), "vocabulary")
     tokens, distinct = vocabulary.select(F.zeroifnull(F.sum("count")), F.count("*")).first()
     common = _most_frequent(vocabulary, common_words)
     scored = _score_texts(rows, train_mixing_model(training, **mixing), common)
-    scored = scratch.stage(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    with small_batches(documents.sparkSession):
+        scored = scratch.stage(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
     rare = scored.select("row", F.explode("rare").alias("word"))
     # Words often start alike, so they sort much faster behind their hash.
@@ -72,7 +75,7 @@ def count_words(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for part in texts.slices(batches, SLICE_BYTES):
+        for part in texts.gathered_slices(batches, SLICE_BYTES):
             words = _words(part["text"])
             pending.append(pa.table({"word": words.vocabulary, "count": np.bincount(words.codes)}))
             pending.append(pa.table({"word": [""], "count": [len(part)]}))

@@ -1,7 +1,8 @@
 """Words and n-grams of many texts at once, for use inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from ultralake.llm import arrays
 
 # A task works on about this much text at a time, plus the rest of the last text begun.
 SLICE_BYTES = 2 << 20
+_GATHERED_ROWS = 10_000
 
 # Which bytes of UTF-8 belong to a word. Every character beyond ASCII does.
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -27,7 +29,8 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
 
 
-def _slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Where the slices of about `size` bytes of whole texts start and end."""
     _, offsets = arrays.from_blobs(texts, np.uint8)
     return pairwise(arrays.runs(offsets[:-1] // size).tolist())
 
@@ -35,10 +38,31 @@ def _slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[in
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a bounded amount of `text`. No text is cut."""
     for batch in batches:
-        for start, end in _slice_bounds(batch["text"], size):
+        for start, end in slice_bounds(batch["text"], size):
             yield batch[start:end]
 
 
+def gathered_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The `slices` of each `_GATHERED_ROWS` rows, however small the batches that bring them."""
+
+    def pieces() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+        group = rows = taken = 0
+        for batch in batches:
+            while len(batch):
+                head = batch[: _GATHERED_ROWS - rows]
+                offsets = taken + arrays.from_blobs(head["text"], np.uint8)[1]
+                numbers = offsets[:-1] // size
+                for start, end in pairwise(arrays.runs(numbers).tolist()):
+                    yield (group, numbers[start]), head[start:end]
+                batch, rows, taken = batch[len(head) :], rows + len(head), offsets[-1]
+                if rows == _GATHERED_ROWS:
+                    group, rows, taken = group + 1, 0, 0
+
+    for _, together in groupby(pieces(), itemgetter(0)):
+        arrays.release_unused()
+        yield pa.concat_batches([piece for _, piece in together])
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array], result: pa.DataType, column: str = "text"
 ) -> Column:
@@ -46,7 +70,7 @@ def per_text(
 
     @F.arrow_udf(from_arrow_type(result))
     def over_slices(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts[start:end]).cast(result) for start, end in _slice_bounds(texts)]
+        parts = [compute(texts[start:end]).cast(result) for start, end in slice_bounds(texts)]
         return pa.chunked_array(parts, result).combine_chunks()
 
     return over_slices(whole_text(column))

@@ -40,6 +40,8 @@ MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 # The shuffled bytes of some 700,000 hashes, which one task can count in memory.
 MOST_MERGED = 8 * 2**20
 
+BATCH_SIZE, MOST_BATCHED = "spark.sql.execution.arrow.maxBytesPerBatch", 2**20
+
 # Per session and setting that is being held: its own value, and the limits now in force.
 _limited: dict[tuple[SparkSession, str], tuple[str | None, list[int]]] = {}
 _limiting = Lock()
@@ -79,6 +81,14 @@ def small_shuffles(rows: DataFrame, *more: DataFrame) -> Iterator[None]:
         yield
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Python gets a task's rows about a megabyte at a time.
+
+    A batch is held several times over outside the heap, where Spark can neither count nor spill it.
+    """
+    return at_most(spark, BATCH_SIZE, MOST_BATCHED)
+
+
 def at_most(spark: SparkSession, setting: str, limit: int) -> AbstractContextManager:
     """Hold a count or size of the session down to `limit`. Threads may do so at once."""
     return _held(spark, setting, limit, min)

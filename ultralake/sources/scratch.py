@@ -52,12 +52,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write the rows as a working table and read them back.
 
     Unlike a checkpoint, the table is compressed, is read column by column, and tells Spark its
-    size when a join strategy is chosen.
+    size when a join strategy is chosen. `options` go to the Parquet writer.
     """
     path = f"{temporary_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
