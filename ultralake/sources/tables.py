stream_follow_raw_table: hold less in the sort before a write

Symptom: Tasks that write the cleaned tables sort a whole raw file at once, so their memory grows with the file until they spill.
Evidence: On 3.6M raw rows the largest task sorted 613,000 rows in 336 MB. A raw file was one row group, which a small split cannot cut, and every row carried three 64-digit ids.
Fix: Raw row groups end at 200,000 rows, so the split size bounds the sort, and the ids are derived after it. Cleaned files keep their columns and date order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5394 -> 4669 s, shuffle 1.47 -> 1.36 GB, spill 3.89 -> 0.00 GB, read 10.48 -> 10.98 GB, longest task 92 -> 24 s, peak JVM execution memory of a task 940 -> 288 MB; at 6 GB of input CPU 21445 -> 20433 s, shuffle 11.29 -> 10.33 GB, spill 32.87 -> 0.00 GB, read 63.15 -> 66.48 GB, longest task 94 -> 32 s, peak JVM execution memory of a task 946 -> 386 MB; with hot keys, at 1 GB of input CPU 4685 -> 4898 s, shuffle 1.56 -> 1.46 GB, spill 3.50 -> 0.00 GB, read 10.99 -> 11.52 GB, longest task 66 -> 34 s, peak JVM execution memory of a task 1394 -> 287 MB.

@@ -20,6 +20,8 @@ RAW_RESULTS = Table(
     "raw_results",
     "Every delivered record, untouched, under the headers of the source, and where it came from.",
     schema(schemas.DELIVERED, schemas.ORIGIN),
+    # Well under one of `session.small_splits`, so that those can cut a file of any size.
+    group_rows=200_000,
 )
 WITHDRAWN = Table(
     "bronze",

@@ -37,6 +37,7 @@ class Table:
         partition: A text column, or SQL for a text, by which the files are partitioned.
         order: The columns by which each file is sorted.
         is_updated: Whether an increment supersedes the partitions it holds instead of adding rows.
+        group_rows: The most rows of a Parquet row group, which one task always reads whole.
     """
 
     layer: str
@@ -46,6 +47,7 @@ class Table:
     partition: str | None = None
     order: tuple[str, ...] = ()
     is_updated: bool = False
+    group_rows: int | None = None
 
     def part(self) -> Column:
         """The name of a row's partition. The prefix keeps Spark from reading "" back as null."""
@@ -178,12 +180,22 @@ class Warehouse:
             files.rename(self.spark, drafts[self.home(table)], self._next_version(table))
         self.register(tables)
 
-    def append(self, table: Table, rows: DataFrame, increment: str) -> DataFrame:
-        """Add `rows`, unless this increment was added before; return the increment as stored."""
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        increment: str,
+        derive: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Add `rows`, unless this increment was added before; return the increment as stored.
+
+        `derive` adds, row by row, the columns that `rows` lack. It is applied once they are in the
+        order of the files, so that the sort does not hold those columns.
+        """
         path = self.path(table)
         if not files.exists(self.spark, folder := _folder_of(path, increment)):
             with files.publishing(self.spark, folder) as draft:
-                self._write(table, rows, draft)
+                self._write(table, rows, draft, derive)
             self._describe(table, path, has_changed=True)
         return self._scan(table, path, [folder])
 
@@ -229,14 +241,21 @@ class Warehouse:
         folders = files.paths_matching(self.spark, f"{version}/increment=*/part=*")
         return {folder.rpartition("=")[2]: folder for folder in folders}
 
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
-        rows = rows.to(table.schema)
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        folder: str,
+        derive: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        parts = {"part": schemas.TEXT} if table.partition else {}
         if table.partition:
-            rows = rows.withColumn("part", table.part())
-            writer = rows.sortWithinPartitions("part", *table.order).write.partitionBy("part")
-        else:
-            writer = rows.write
-        writer.options(**files.COMPACT_PARQUET).parquet(folder)
+            rows = rows.withColumn("part", table.part()).sortWithinPartitions("part", *table.order)
+        rows = (derive(rows) if derive else rows).to(schemas.schema(table.schema, **parts))
+        writer = rows.write.partitionBy(*parts).options(**files.COMPACT_PARQUET)
+        if table.group_rows:
+            writer = writer.option("parquet.block.row.count.limit", table.group_rows)
+        writer.parquet(folder)
 
     def _scan(
         self,
