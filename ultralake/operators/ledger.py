@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ultralake.functions.figures import row_count, total
-from ultralake.operators import cleaning
+from ultralake.functions.keys import IDENTIFYING_COLUMNS, event_hash
+from ultralake.operators import cleaning, sieve
 from ultralake.operators.relational import lookup
+from ultralake.schemas import ORIGIN, SPEED
+from ultralake.session import small_splits
 from ultralake.sources import scratch
 
 
@@ -15,8 +18,9 @@ def load_ledger(raw: DataFrame, landed: DataFrame) -> DataFrame:
     `raw` is the raw table with its origins; archived rows name no file. A new result is credited to
     the first file that brought it, by arrival and then by id, whatever the order of loading.
     """
-    suspects, singles = cleaning.split_copies(cleaning.interpret(raw))
-    counts = _count_suspects(suspects)
+    with small_splits(raw.sparkSession):
+        suspects, singles = cleaning.split_copies(_of_landed_events(cleaning.interpret(raw)))
+        counts = _count_suspects(suspects)
     counts = counts.unionByName(_count_singles(singles), allowMissingColumns=True)
     counts = counts.groupBy("file_id").agg(*[total(n).alias(n) for n in counts.columns[1:]])
     repeated = F.expr("total_records - rejected_records - known_records - new_results")
@@ -24,6 +28,17 @@ def load_ledger(raw: DataFrame, landed: DataFrame) -> DataFrame:
     return landed.join(counts, "file_id", "left").fillna(0, counts.columns[1:])
 
 
+def _of_landed_events(rows: DataFrame) -> DataFrame:
+    """A working table of all the files' records, and the archived ones of the same events.
+
+    No other archived row can share a result with a file, so the archive is read only this once.
+    """
+    events = sieve.of(rows.where(F.col("file_name").isNotNull()), event_hash())
+    of_events, _ = sieve.split(rows, event_hash(), events)
+    needed = of_events.select(*ORIGIN.names, *IDENTIFYING_COLUMNS, SPEED)
+    return scratch.stage(needed, "landed-events")
+
+
 def _count_singles(rows: DataFrame) -> DataFrame:
     """Per file, its records that have no copy anywhere: each is either rejected or new."""
     of_files = rows.where(F.col("file_name").isNotNull())
